@@ -55,7 +55,9 @@ def _same(left, right, tolerance: float) -> bool:
 
 
 def assert_rows(
-    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = TOLERANCE
+    actual: DataFrame | Iterable[Sequence],
+    expected: Iterable[Sequence],
+    tolerance: float = TOLERANCE,
 ) -> None:
     """The same rows in any order, with floats equal within the tolerance."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_row_order)
@@ -68,5 +70,5 @@ def assert_rows(
 def assert_matches_sql(frame: DataFrame, statement: str, tables: str | Path) -> None:
     actual, expected = frame.toArrow(), run_sql(statement, tables)
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(table_rows(actual), table_rows(expected))

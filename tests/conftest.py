@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import made_up
+from yearling.operators import grouping
 from yearling.session import get_spark
 
 
@@ -38,8 +39,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_pieces(configure):
-    """Small Arrow batches and no merging of partitions, so that little data behaves like much."""
+def many_pieces(configure, monkeypatch):
+    """Small batches and lanes, and no merging of partitions, so little data behaves like much."""
+    monkeypatch.setattr(grouping, "LANE_ROWS", 6)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 

@@ -69,10 +69,10 @@ def odd_lines() -> list[str]:
     good = [f"{year},0.1{rest}" for year in ("1995.", "+1995", "01995", "1.995E+03", " \t1995 ")]
     good += [f"1980,{value}{rest}" for value in (".25", "2.5e-1", "-0", "1e-999", "\t0.5")]
     fields = ["", " ", "?", "NaN", "Infinity", "1e999", "0.25f", "1d", "0x1p3", "1_0", "1 0", "."]
-    fields += ["+", "1e", "e1", "1.2.3", "--1", '"1"', "١", "−1", "1\x0b", "\xa01", "1 "]
+    fields += ["+", "1e", "e1", "1.2.3", "--1", '"1"', "١", "−1", "1\x0b", "\xa01", "1\u2028"]
     bad = [f"1900,{field}{rest}" for field in fields] + [f"{field},0{rest}" for field in fields]
     bad += ["", " \t", "year" + ",f" * 12, "1900", f"1900{rest}", f"1900,0{rest},", "1900;0;1"]
-    bad += [f"1900,0{rest}" * 900, f"1900,0{rest}\x85", f"﻿1900,0{rest}"]
+    bad += [f"1900,0{rest}" * 900, f"1900,0{rest}\x85", f"\ufeff1900,0{rest}"]
     return good + bad
 
 
@@ -105,7 +105,9 @@ def search_cells() -> list[tuple]:
 
 def _instant(random: np.random.Generator) -> datetime | None:
     """On the half hour within three weeks, so that times tie and fall on window edges."""
-    return None if random.random() < 0.03 else MONDAY + timedelta(minutes=30 * int(random.integers(1000)))
+    if random.random() < 0.03:
+        return None
+    return MONDAY + timedelta(minutes=30 * int(random.integers(1000)))
 
 
 def _redelivered(rows: list[tuple]) -> list[tuple]:
@@ -145,8 +147,8 @@ def scored_pairs() -> list[tuple]:
     pairs += [(4, 1950.0, value) for value in (None, NAN, INF)] + [(4, -INF, 1950.0), (5, 3.0, 1.0)]
     pairs += [(6, 1950.0, value) for value in (-3e6, 1e30, 0.0, -0.0, 1919.999, 2020.0)]
     rows = [
-        (number, run, None if number % 40 == 0 else number % 300, label, prediction, _instant(random))
-        for number, (run, label, prediction) in enumerate(pairs)
+        (number, run, None if number % 40 == 0 else number % 300, *pair, _instant(random))
+        for number, (run, *pair) in enumerate(pairs)
     ]
     return _redelivered(rows)
 

@@ -31,7 +31,7 @@ def test_models_per_artist_when_artists_span_batches(spark, odd_tables, many_pie
 
 
 @pytest.mark.parametrize("data", ["small_tables", "odd_tables"])
-def test_offsets_solve_the_joint_problem(spark, request, data):
+def test_offsets_solve_the_joint_problem(spark, request, data, many_pieces):
     folder = request.getfixturevalue(data)
     songs = brute_force.usable_songs(folder)
     train = songs["train"]
@@ -43,7 +43,12 @@ def test_offsets_solve_the_joint_problem(spark, request, data):
     penalties = np.concatenate([np.full(12, 0.1), [0], np.full(len(known), 5)])
     theta = penalised_optimum(design(train), train.labels, penalties)
     expected = [
-        (split, len(part), np.isin(part.artists, known).sum(), rmse(design(part) @ theta - part.labels))
+        (
+            split,
+            len(part),
+            np.isin(part.artists, known).sum(),
+            rmse(design(part) @ theta - part.labels),
+        )
         for split, part in ((split, songs[split]) for split in ("train", "val", "test"))
     ]
     assert_rows(fits.fit_artist_offsets(spark, folder), expected)

@@ -22,7 +22,8 @@ def assert_quantile(estimate: float, values: np.ndarray, share: float) -> None:
 def test_feature_quantiles(spark, tables):
     x = brute_force.usable_songs(tables, "wide_points", 90).x
     rows = sorted(observations.approx_feature_quantiles(spark, tables).collect())
-    assert [row[:2] for row in rows] == [(i, p) for i in range(90) for p in (1, 5, 25, 50, 75, 95, 99)]
+    percents = 1, 5, 25, 50, 75, 95, 99
+    assert [row[:2] for row in rows] == [(pos, p) for pos in range(90) for p in percents]
     for pos, percent, n_rows, estimate in rows:
         assert n_rows == len(x)
         assert_quantile(estimate, x[:, pos], percent / 100)

@@ -43,7 +43,7 @@ def test_ridge_penalty_path(spark, tables):
 
 
 def forward_selection(songs) -> list[tuple]:
-    train, val, chosen, rounds = songs["train"], songs["val"], [], []
+    train, val, chosen, steps = songs["train"], songs["val"], [], []
 
     def errors(pairs):
         a, b = (
@@ -54,10 +54,11 @@ def forward_selection(songs) -> list[tuple]:
         return rmse(a @ theta - train.labels), rmse(b @ theta - val.labels)
 
     for number in range(1, 11):
-        unused = (p for p in itertools.combinations_with_replacement(range(12), 2) if p not in chosen)
+        products = itertools.combinations_with_replacement(range(12), 2)
+        unused = (pair for pair in products if pair not in chosen)
         chosen.append(min(unused, key=lambda pair: round(errors([*chosen, pair])[0], 9)))
-        rounds.append((number, *chosen[-1], *errors(chosen)))
-    return rounds
+        steps.append((number, *chosen[-1], *errors(chosen)))
+    return steps
 
 
 @pytest.mark.parametrize("data", ["small_tables", "odd_tables"])

@@ -84,7 +84,7 @@ def test_unusable_points_are_quarantined_unchanged(spark, odd_tables, tmp_path):
 
 def test_evaluation_names_the_models_it_cannot_use(spark, odd_tables, caplog):
     stored_models.evaluate_holdout(spark, odd_tables)
-    for entry in ("32 (bad_intercept)", "29 (bad_label_offset)", "26 (no_weights)", "2 (bad_weight)"):
+    for entry in "32 (bad_intercept)", "29 (bad_label_offset)", "26 (no_weights)", "2 (bad_weight)":
         assert entry in caplog.text
 
 
@@ -99,7 +99,7 @@ def test_publishing_again_replaces_the_predictions(spark, odd_tables, prediction
     assert_matches_sql(predictions.published(), stored_models_sql.PREDICT_MODEL, odd_tables)
     alone = spark.read.parquet(str(tmp_path / "catalogue/commit-00000001/predictions/model_id=50"))
     assert 2 * alone.count() == predictions.published().count()
-    assert dict(predictions.unusable().groupBy("kind").count().collect()) == {"song": 9, "model": 11}
+    assert_rows(predictions.unusable().groupBy("kind").count(), [("song", 9), ("model", 11)])
 
 
 def test_merges_may_be_repeated_and_come_in_any_order(spark, odd_tables, predictions, tmp_path):

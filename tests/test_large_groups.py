@@ -1,5 +1,6 @@
 """The paths that only large data takes, forced on small data."""
 
+import math
 from collections import Counter
 
 import pytest
@@ -12,6 +13,7 @@ from yearling.operators import grouping
 from yearling.operators.scoring import Scorer, usable_models
 from yearling.operators.uncertainty import compare_models_paired
 from yearling.queries.inputs import stored_models, usable_songs
+from yearling.sources.frames import small_frame
 
 
 @pytest.fixture
@@ -25,13 +27,27 @@ def skewed(spark, many_pieces):
 def test_a_hot_group_is_spread_over_slices_and_still_summed_exactly(skewed):
     sliced = grouping.slice_by_range(skewed, ["key"], "value")
     assert max(Counter(rows_of(sliced.select("_slice"))).values()) < 600
-    totals = grouping.running_totals(sliced, ["key"], "value", {"n": F.lit(1)})
+    totals = grouping.running_total(sliced, ["key"], ["value", "id"], F.lit(1), "n")
     group = Window.partitionBy("key")
-    ordered = group.orderBy("value")
-    expected = skewed.select(
-        "id", F.rank().over(ordered) - 1, F.count("*").over(ordered), F.count("*").over(group)
+    place = F.row_number().over(group.orderBy("value", "id"))
+    expected = skewed.select("id", place, F.count("*").over(group))
+    assert_rows(totals.select("id", "n_so_far", "n_total"), rows_of(expected))
+
+
+def test_order_statistics_are_exact_for_any_spread_of_values(spark):
+    groups = {
+        0: [1 + n * 2.0**-52 for n in range(50)] + [0.0, 1e3, 1e9, 1e300, math.inf],
+        1: [2.5] * 40 + [1.0, 3.0],
+        2: [1.0] * 29,
+        3: [0.0] + [math.inf] * 40,
+    }
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = small_frame(spark, pairs, "key int, value double")
+    wanted = rows.groupBy("key").agg(
+        F.lit(30).alias("k"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    assert_rows(totals.select("id", "n_below", "n_up_to", "n_total"), rows_of(expected))
+    found = dict(rows_of(grouping.kth_smallest(rows, "key", "value", wanted)))
+    assert found == {key: sorted(groups[key])[29] for key in (0, 1, 3)}
 
 
 @pytest.mark.parametrize("pruned_groups", [3, 10_000])
@@ -43,11 +59,14 @@ def test_top_k_is_exact_for_pruned_and_unpruned_groups(skewed, monkeypatch, prun
     assert_rows(top.select("id", "place"), rows_of(expected))
 
 
-@pytest.mark.parametrize("max_rows, broadcast", [(10, True), (9, False)])
-def test_only_a_counted_small_table_is_broadcast(spark, configure, capsys, max_rows, broadcast):
+@pytest.mark.parametrize("prepare", [grouping.broadcast_if_small, grouping.settled])
+@pytest.mark.parametrize("max_rows", [9, 10])
+def test_only_a_counted_small_table_is_broadcast(spark, configure, capsys, prepare, max_rows):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.range(99).join(grouping.broadcast_if_small(spark.range(10), max_rows), "id").explain()
-    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+    joined = spark.range(99).join(prepare(spark.range(10), max_rows), "id")
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == (max_rows == 10)
+    assert joined.count() == 10
 
 
 def test_many_models_are_joined_with_the_same_result(spark, odd_tables):

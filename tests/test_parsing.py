@@ -41,7 +41,7 @@ def test_random_lines_are_parsed_by_the_grammar(spark, lines):
 
 
 def test_text_files_round_trip(spark, tmp_path):
-    lines = ["﻿marked"] * 8 + made_up.odd_lines() + ["", ""]
+    lines = ["\ufeffmarked"] * 8 + made_up.odd_lines() + ["", ""]
     write_text_records(as_frame(spark, lines), str(tmp_path / "text"))
     scanned = scan_text_records(spark, str(tmp_path / "text"))
     assert sorted(line for (line,) in rows_of(scanned)) == sorted(lines)

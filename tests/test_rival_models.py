@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
-from tests.brute_force import rmse, with_one
+from tests.brute_force import rmse, split_of, with_one
 from tests.compare import assert_rows, rows_of
 from yearling.operators.nearby import search_rows
 from yearling.operators.neighbours import neighbour_year_estimate
@@ -53,7 +53,8 @@ def share_of_true_neighbours(result, songs) -> float:
 
 def search(spark, folder, **sizes):
     songs = usable_songs(spark, folder)
-    return neighbour_year_estimate(songs.where("split = 'train'"), songs.where("split = 'test'"), **sizes)
+    train, test = songs.where("split = 'train'"), songs.where("split = 'test'")
+    return neighbour_year_estimate(train, test, **sizes)
 
 
 def test_neighbours(spark, tables):
@@ -76,8 +77,8 @@ def test_neighbours_when_a_third_of_all_songs_are_copies(spark, tmp_path):
 
 
 def test_all_songs_are_listed_when_there_are_fewer_than_ten(spark, tmp_path):
-    keys = {split: [k for k in range(99) if brute_force.split_of(k) == split] for split in ("train", "test")}
-    rows = [(key, None, *song) for key, song in zip(keys["train"][:4] + keys["test"], made_up.songs(7))]
+    train, test = ([k for k in range(99) if split_of(k) == split] for split in ("train", "test"))
+    rows = [(key, None, *song) for key, song in zip(train[:4] + test, made_up.songs(7))]
     folder = made_up.write_tables(tmp_path, {"song_points": rows})
     assert share_of_true_neighbours(search(spark, folder), brute_force.usable_songs(folder)) == 1
 

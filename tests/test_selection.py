@@ -24,7 +24,8 @@ def test_the_earliest_lowest_finite_error_wins(errors, winner):
 
 
 def test_the_untuned_model_stands_if_no_cell_beats_plain_ridge(spark, odd_tables):
-    final = selection.refit_and_test(usable_songs(spark, odd_tables), [Settings(1e-5, 5, 1.0)]).first()
+    hopeless = [Settings(1e-5, 5, 1.0)]
+    final = selection.refit_and_test(usable_songs(spark, odd_tables), hopeless).first()
     assert (final.step, final.max_iter, final.reg) == LIGHT_RIDGE[:3]
 
 
@@ -34,14 +35,16 @@ def test_adaptive_search_keeps_its_budget_and_rivals_the_grid(spark, tables):
     (best,) = [row for row in candidates if row.is_best]
     assert sum(row.iterations_spent for row in candidates) <= 8000
     assert [sum(row.rung >= rung for row in candidates) for rung in (1, 2, 3, 4)] == [81, 27, 9, 3]
-    assert best.val_rmse <= 1.02 * selection.search_full_grid(songs).where("is_best").first().val_rmse
+    grid_winner = selection.search_full_grid(songs).where("is_best").first()
+    assert best.val_rmse <= 1.02 * grid_winner.val_rmse
 
     rows = brute_force.usable_songs(tables)
     train, val = rows["train"], rows["val"]
     a = with_one(with_products(train.x))
     theta, _ = brute_force.ridge_descent(a, train.y, best.step, best.iterations_run, best.reg)
     np.testing.assert_allclose([*best.weights, best.intercept], theta, atol=1e-3)
-    assert best.val_rmse == pytest.approx(rmse(with_one(with_products(val.x)) @ theta - val.y), 1e-4)
+    error = rmse(with_one(with_products(val.x)) @ theta - val.y)
+    assert best.val_rmse == pytest.approx(error, rel=1e-4)
 
 
 def test_adaptive_search_refuses_a_budget_that_cannot_try_everyone(spark, odd_tables):

@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force, made_up
+from tests.brute_force import predict, rmse
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql, table_rows
 from yearling.operators.training import coefficients
 from yearling.queries import streams, streams_sql, text_jobs_sql
 from yearling.queries.inputs import models_in_use
 from yearling.sources.output import OutputFolder
-from yearling.sources.tables import stream_table
+from yearling.sources.tables import read_table, stream_table
 from yearling.streaming import job as streaming_job
 from yearling.streaming.ingest import LineIngest
 from yearling.streaming.learning import OnlineDescent, RidgeRefit
@@ -104,17 +105,19 @@ def test_late_pairs_correct_their_hour(spark, odd_tables, inbox, tmp_path, run_w
     assert_matches_sql(job.windows(), streams_sql.STREAM_RMSE_WINDOWS, odd_tables)
 
 
-def test_either_side_of_a_match_may_come_first(spark, odd_tables, inbox, tmp_path):
+def test_either_side_of_a_match_may_come_first(spark, odd_tables, inbox, tmp_path, many_pieces):
     job, names = ReportMatching(spark, str(tmp_path / "job")), ("song_feed", "year_reports")
     for part in range(3):
         for table in names:
             deliver_table(inbox, table)(part)
+        job.spread_busy_songs(*(read_table(spark, str(inbox), table) for table in names))
         sources = (stream_table(spark, str(inbox), table) for table in names)
         job.start(*sources, models_in_use(spark, odd_tables)).awaitTermination()
         if part == 1:
             # Without its last commit record, Spark takes the batch for unfinished and replays it.
             for name in ("1", ".1.crc"):
                 (tmp_path / "job/checkpoint/commits" / name).unlink(missing_ok=True)
+    assert len(OutputFolder(spark, str(tmp_path / "job/lanes")).commits()) == 1
     assert_matches_sql(job.matches(), streams_sql.STREAM_MATCH_REPORTS, odd_tables)
 
 
@@ -123,7 +126,7 @@ def assert_refit_is_current(job: RidgeRefit, tables) -> None:
     assert_matches_sql(published, streams_sql.STREAM_REFIT_RIDGE, tables)
 
 
-def test_the_refitted_model_counts_each_song_once(spark, odd_tables, inbox, tmp_path, run_with_stops):
+def test_a_refit_counts_each_song_once(spark, odd_tables, inbox, tmp_path, run_with_stops):
     job = RidgeRefit(spark, str(tmp_path / "job"))
     run_with_stops(
         deliver_table(inbox, "song_feed"),
@@ -171,12 +174,12 @@ def test_online_descent_scores_a_batch_before_learning_it(spark, inbox, tmp_path
         lambda: job.start(stream_table(spark, str(inbox), "song_feed")),
     )
     updates = [row.asDict() for row in job.updates().orderBy("model_id").collect()]
-    assert [(update["n_songs"], update["n_seen"]) for update in updates] == [(80, 80), (80, 160), (80, 240)]
+    assert [(row["n_songs"], row["n_seen"]) for row in updates] == [(80, 80), (80, 160), (80, 240)]
     untrained = {"weights": [0.0] * 12, "intercept": 0.0, "label_offset": 1922.0}
     for before, update, rows in zip([untrained, *updates], updates, batches):
         years, x = (np.array(column) for column in list(zip(*rows))[3:])
         for model, error in (before, "rmse_before"), (update, "rmse_after"):
-            assert update[error] == pytest.approx(brute_force.rmse(brute_force.predict(model, x) - years))
+            assert update[error] == pytest.approx(rmse(predict(model, x) - years))
         assert update["rmse_after"] < update["rmse_before"]
     assert rows_of(job.model()) == [tuple(updates[-1].values())]
 
@@ -185,4 +188,4 @@ def test_online_descent_beats_the_baseline_on_songs_it_never_saw(spark, medium_t
     model = max(streams.stream_online_descent(spark, medium_tables).collect()).asDict()
     songs = brute_force.usable_songs(medium_tables)["test"]
     assert model["model_id"] > 5
-    assert brute_force.rmse(brute_force.predict(model, songs.x) - songs.labels) < 0.85 * songs.labels.std()
+    assert rmse(predict(model, songs.x) - songs.labels) < 0.85 * songs.labels.std()

@@ -26,7 +26,7 @@ def training_points(spark, songs):
 
 
 @pytest.mark.filterwarnings("ignore:Deprecated in 2.0.0:FutureWarning")
-@pytest.mark.parametrize("cell", [(1.0, 500, 0.1), (1.0, 500, 1.0), (1e-5, 500, 1e-5), (10.0, 5, 0.0)])
+@pytest.mark.parametrize("cell", [(1, 500, 0.1), (1, 500, 1.0), (1e-5, 500, 1e-5), (10, 5, 0.0)])
 def test_ridge_descent_equals_sparks_sgd_trainer(spark, cell):
     songs = made_up.songs(200)
     offset, (step, iterations, reg) = min(songs)[0], cell
@@ -53,7 +53,15 @@ def test_repeated_scans_give_the_same_model_as_moments(spark, odd_tables, intera
 @pytest.mark.parametrize("rows", [1, 3, 400])
 @pytest.mark.parametrize(
     "cell",
-    [(1, 500, 1e-10), (1, 500, 0, 0), (3, 500, 1), (1e-5, 500, 0), (1, 1, 0), (10, 5, 0), (90, 99, 0)],
+    [
+        (1, 500, 1e-10),
+        (1, 500, 0, 0),
+        (3, 500, 1),
+        (1e-5, 500, 0),
+        (1, 1, 0),
+        (10, 5, 0),
+        (90, 99, 0),
+    ],
 )
 def test_descent_by_products_needs_few_scans(cell, rows):
     random = np.random.default_rng(0)
@@ -128,7 +136,8 @@ def test_lasso_meets_the_conditions_of_its_optimum(spark, request, data):
     assert 0 < used.sum() < 90 and abs(residuals.mean()) < 1e-9
     np.testing.assert_allclose(slope[used], -0.1 * np.sign(weights[used]), atol=1e-8)
     assert np.abs(slope[~used]).max() <= 0.1 + 1e-8
-    assert details["objective"] == pytest.approx(rmse(residuals) ** 2 / 2 + 0.1 * abs(weights).sum())
+    objective = rmse(residuals) ** 2 / 2 + 0.1 * abs(weights).sum()
+    assert details["objective"] == pytest.approx(objective)
 
 
 def assert_huber_optimum(theta, objective, x, y):

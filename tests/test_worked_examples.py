@@ -17,7 +17,8 @@ def points(spark, *rows):
 
 
 def model(spark, weights, intercept=0.0, offset=0.0):
-    return small_frame(spark, [(1, weights, intercept, offset)], f"model_id bigint, {MODEL_COLUMNS}")
+    row = 1, weights, intercept, offset
+    return small_frame(spark, [row], f"model_id bigint, {MODEL_COLUMNS}")
 
 
 def pairs(spark, *rows):
@@ -69,11 +70,13 @@ def test_model_prediction_is_a_calendar_year(spark):
 )
 def test_products_follow_the_features_in_order(spark, features, expanded, known_width):
     width = len(features) if known_width else None
-    assert rows_of(prepare.two_way_interactions(points(spark, (1, features)), width)) == [(1, expanded)]
+    result = prepare.two_way_interactions(points(spark, (1, features)), width)
+    assert rows_of(result) == [(1, expanded)]
 
 
 def test_labels_are_compared_as_numbers(spark):
-    records = parse_labeled_records(small_frame(spark, [("1000,1",), ("999,2",)], "line_text string"))
+    lines = small_frame(spark, [("1000,1",), ("999,2",)], "line_text string")
+    records = parse_labeled_records(lines)
     assert rows_of(profile.label_range(records)) == [(999, 1000)]
     shifted = prepare.shift_labels(records.select("label", "features"))
     assert_rows(shifted, [(1.0, [1.0], 999.0, 1000.0), (0.0, [2.0], 999.0, 1000.0)])

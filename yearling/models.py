@@ -8,8 +8,12 @@ import numpy as np
 # A song is described by twelve timbre features, or by ninety in the richer description.
 WIDTH = 12
 RICH_WIDTH = 90
+# The earliest release year: the label offset where the data's own minimum is not known yet.
+FIRST_YEAR = 1922.0
 
 MODEL_COLUMNS = "weights array<double>, intercept double, label_offset double"
+NO_MODEL = (None, None, None)
+SETTINGS_COLUMNS = "step double, max_iter int, reg double"
 
 
 class LinearModel(NamedTuple):

@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearling.functions.splits import hash_bucket
 from yearling.models import FIRST_RIDGE, WIDTH, LinearModel, Settings
-from yearling.operators.batches import feature_matrix, number_vector, positions_by_code
-from yearling.operators.grouping import JOIN_LANES, every_lane
+from yearling.operators.batches import labelled_matrix, list_column, positions_by_code
+from yearling.operators.grouping import salted_join
 from yearling.operators.prepare import random_split, spread_features
 from yearling.operators.summaries import SplitMoments, moments_by_each
 from yearling.operators.training import split_trial
@@ -32,8 +31,6 @@ _ARTIST_MODEL_SCHEMA = (
     "artist_id bigint, n_rows bigint, weights array<double>, intercept double, rmse double"
 )
 _MAX_OPEN_ARTISTS = 10_000
-# This many of the largest artists are spread over several tasks when songs meet their offsets.
-_MAX_SPREAD_ARTISTS = 1_000
 
 
 def artist_holdout_eval(points: DataFrame, settings: Settings = FIRST_RIDGE) -> DataFrame:
@@ -78,10 +75,6 @@ def fit_per_artist(points: DataFrame, min_songs: int = 20, penalty: float = 0.1)
     )
 
 
-def _columns(batch: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([feature_matrix(batch["features"]), number_vector(batch["label"])]).T
-
-
 def _condense_large_artists(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -89,12 +82,15 @@ def _condense_large_artists(
     large = {}
 
     def flush() -> pa.RecordBatch:
-        parts = [(key, m.mean_label, m.mean[:-1], m.n, m.scatter.ravel()) for key, m in large.items()]
+        parts = [
+            (artist, songs.mean_label, songs.mean[:-1], songs.n, songs.scatter.ravel())
+            for artist, songs in large.items()
+        ]
         large.clear()
         return record_batch(parts, schema)
 
     for batch in batches:
-        columns = _columns(batch)
+        columns = labelled_matrix(batch).T
         artists, codes, sizes = np.unique(
             batch["artist_id"].to_numpy(), return_inverse=True, return_counts=True
         )
@@ -103,7 +99,7 @@ def _condense_large_artists(
             artist = int(artists[code])
             large[artist] = large.get(artist, NO_ROWS) + Moments.of(columns[:, members])
         single = batch.filter(~is_large)
-        added = pa.array(np.ones(len(single))), pa.nulls(len(single), schema.field("scatter").type)
+        added = pa.array(np.ones(len(single))), list_column(np.empty((len(single), 0)))
         yield pa.record_batch([*single.columns, *added], schema=schema)
         if len(large) > _MAX_OPEN_ARTISTS:
             yield flush()
@@ -116,7 +112,7 @@ def _pool_sorted_parts(
     """The moments of the artists with enough songs, batch by batch, from parts sorted by artist."""
     pooled = {}
     for batch in batches:
-        columns, sizes = _columns(batch), batch["n_rows"].to_numpy()
+        columns, sizes = labelled_matrix(batch).T, batch["n_rows"].to_numpy()
         artists, starts = np.unique(batch["artist_id"].to_numpy(), return_index=True)
         ends = np.append(starts[1:], len(batch))
         # The first and last artist may have more songs in the neighbouring batches.
@@ -149,14 +145,8 @@ class ArtistOffsetModel:
     def transform(self, points: DataFrame) -> DataFrame:
         """Add the `prediction` to scorable points. An unknown artist has no offset."""
         offsets = materialize(self.offsets, "artist-offsets")
-        largest = offsets.orderBy(F.desc("n_songs"), "artist_id").take(_MAX_SPREAD_ARTISTS)
-        is_hot = F.isnull("artist_id") | F.col("artist_id").isin([r.artist_id for r in largest])
-        lanes = F.when(is_hot, JOIN_LANES).otherwise(1)
-        copies = offsets.select("artist_id", "year_offset", every_lane(lanes).alias("_lane"))
         spread, names = spread_features(points, len(self.linear.weights))
-        joined = spread.withColumn("_lane", hash_bucket(lanes, "song_id")).join(
-            copies, ["artist_id", "_lane"], "left"
-        )
+        joined = salted_join(spread, offsets, "artist_id", "n_songs", row_id="song_id", how="left")
         year = _linear_year(self.linear, names) + F.zeroifnull("year_offset")
         return joined.select(*points.columns, year.alias("prediction"))
 
@@ -206,9 +196,10 @@ def fit_artist_offsets(
         .groupBy("split")
         .agg(F.sum(n).alias("n_known"), F.sum(n * c * (2 * F.col("bias") + c)).alias("change"))
     )
+    filled = {split: part for split, part in splits.by_name().items() if part}
     without_offsets = small_frame(
         points.sparkSession,
-        ((name, part.n_rows, part.rmse(linear) ** 2) for name, part in splits.by_name().items() if part),
+        ((split, part.n_rows, part.rmse(linear) ** 2) for split, part in filled.items()),
         "split string, n_rows bigint, mean_square double",
     )
     mean_square = F.col("mean_square") + F.zeroifnull("change") / F.col("n_rows")

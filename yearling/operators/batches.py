@@ -1,11 +1,17 @@
 """NumPy views of the Arrow batches that Spark hands to a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), max_rows):
+            yield batch.slice(start, max_rows)
+
+
 def number_vector(column: pa.Array, name: str = "label") -> np.ndarray:
     """A numeric column as doubles. Unusable values fail here rather than spoil a sum."""
     values = column.to_numpy(zero_copy_only=False).astype(float, copy=False)
@@ -24,6 +30,11 @@ def feature_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return number_vector(column.flatten(), "feature").reshape(len(column), widths[0])
 
 
+def labelled_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """One row per point: its features, then its label."""
+    return np.column_stack([feature_matrix(batch["features"]), number_vector(batch["label"])])
+
+
 def list_column(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
@@ -32,7 +43,9 @@ def list_column(matrix: np.ndarray) -> pa.ListArray:
 
 def positions_by_code(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct non-negative code with the positions that hold it."""
-    order = np.argsort(codes, kind="stable")
+    # NumPy sorts narrow integers in linear time.
+    narrow = np.min_scalar_type(-1 - int(codes.max(initial=0)))
+    order = np.argsort(codes.astype(narrow), kind="stable")
     starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
     for positions in np.split(order, starts)[1:]:
         yield int(codes[positions[0]]), positions
@@ -42,7 +55,5 @@ def positions_by_key(keys: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
     """Each distinct non-null key with the positions that hold it."""
     encoded = keys.dictionary_encode()
     values = encoded.dictionary.to_pylist()
-    # NumPy sorts narrow integers in linear time.
-    codes = encoded.indices.fill_null(-1).to_numpy().astype(np.min_scalar_type(-len(values) - 1))
-    for code, positions in positions_by_code(codes):
+    for code, positions in positions_by_code(encoded.indices.fill_null(-1).to_numpy()):
         yield values[code], positions

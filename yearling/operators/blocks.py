@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearling.operators.batches import feature_matrix, number_vector, positions_by_key
+from yearling.operators.batches import in_slices, labelled_matrix, positions_by_key
 from yearling.operators.summaries import MERGE_LANES
 from yearling.sources.frames import arrow_schema, record_batch
 
@@ -16,6 +16,8 @@ _BLOCK_SCHEMA = "split string, n_rows int, min_label double, packed binary"
 _SUM_SCHEMA = "packed binary"
 # Small enough that a whole Arrow or cache batch of blocks is still a modest amount of memory.
 _BLOCK_BYTES = 2**14
+# A kernel is given this many blocks at a time.
+_RUN = 64
 
 # Maps a matrix of features and its labels to a vector that adds up over rows.
 Kernel = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -37,12 +39,8 @@ class PointBlocks:
         width, label_offset = self.width, self.label_offset
 
         def apply_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matrices = (
-                _unpack(batch.slice(start, 64)).reshape(-1, width + 1)
-                for batch in batches
-                for start in range(0, len(batch), 64)
-            )
-            return _packed_sum(kernel(rows[:, :-1], rows[:, -1] - label_offset) for rows in matrices)
+            matrices = (_unpack(run).reshape(-1, width + 1) for run in in_slices(batches, _RUN))
+            return _packed_sum(kernel(m[:, :-1], m[:, -1] - label_offset) for m in matrices)
 
         blocks = self._blocks.where(F.col("split") == split).select("packed")
         sums = blocks.mapInArrow(apply_kernel, _SUM_SCHEMA)
@@ -60,8 +58,7 @@ def cached_blocks(points: DataFrame, width: int) -> Iterator[PointBlocks]:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = feature_matrix(batch["features"]).reshape(len(batch), width)
-            values = np.column_stack([features, number_vector(batch["label"])])
+            values = labelled_matrix(batch).reshape(len(batch), width + 1)
             for split, members in positions_by_key(batch["split"]):
                 blocks = np.split(values[members], range(block_rows, len(members), block_rows))
                 rows = ((split, len(b), b[:, -1].min(), b.tobytes()) for b in blocks)

@@ -98,7 +98,9 @@ def select_best(points: DataFrame, models: DataFrame, width: int = WIDTH) -> Dat
     """
     errors = model_errors(models, _holdout_moments(points), width).where(F.isnotnull("val_rmse"))
     best = F.min_by(F.struct("model_id", "val_rmse", "test_rmse"), _merit())
-    winners = errors.groupBy("n_weights").agg(F.count("*").alias("n_candidates"), best.alias("best"))
+    winners = errors.groupBy("n_weights").agg(
+        F.count("*").alias("n_candidates"), best.alias("best")
+    )
     return winners.select("n_weights", "n_candidates", "best.*")
 
 

@@ -20,7 +20,7 @@ from yearling.functions.splits import (
     key_digest,
     split_of,
 )
-from yearling.models import FIRST_RIDGE, LIGHT_RIDGE, Settings
+from yearling.models import FIRST_RIDGE, FIRST_YEAR, LIGHT_RIDGE, Settings
 from yearling.operators.selection import GRID_REGS
 from yearling.operators.summaries import (
     SplitMoments,
@@ -39,7 +39,6 @@ from yearling.solvers.optimum import (
 )
 from yearling.sources.frames import small_frame
 
-FIRST_YEAR = 1922.0
 LEARNING_PERCENTS = (1, 2, 5, 10, 25, 50, 100)
 PATH_REGS = (1e-5, 1e-4, 1e-3, 1e-2, 1e-1, 1.0)
 COMPONENT_COUNTS = (2, 5, 12, 25, 50)
@@ -82,7 +81,9 @@ def cross_validate_penalty(
 
 
 def split_seed_stability(
-    points: DataFrame, seeds: Sequence[int] = range(SEED, SEED + 10), settings: Settings = FIRST_RIDGE
+    points: DataFrame,
+    seeds: Sequence[int] = range(SEED, SEED + 10),
+    settings: Settings = FIRST_RIDGE,
 ) -> DataFrame:
     """Split, fit and validate under each seed, to see how much is the luck of the split."""
     rows = []
@@ -184,7 +185,7 @@ def forward_select_interactions(points: DataFrame, n_products: int = 10) -> Data
 
 
 def ridge_penalty_path(points: DataFrame, regs: Sequence[float] = PATH_REGS) -> DataFrame:
-    """The fully converged interaction model at each penalty, which early stopping falls short of."""
+    """The converged interaction model at each penalty, which early stopping falls short of."""
     splits, rows = SplitMoments.of(points, interactions=True), []
     for cell, reg in enumerate(regs if splits.can_validate else (), 1):
         model = ridge_optimum(splits.train, reg, splits.label_offset)

@@ -1,10 +1,10 @@
 """The feed of messages on new and re-measured songs: its copies, versions and drift."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearling.functions.dates import week_start
-from yearling.operators.grouping import latest_per_key, running_totals, slice_by_range
+from yearling.operators.grouping import latest_per_key, running_total, slice_by_range
 
 # Of a song's messages, the one that is highest in these columns holds.
 MESSAGE_VERSION = ("sent_at", "message_id")
@@ -38,14 +38,18 @@ def feature_drift_by_week(catalogue: DataFrame, feed: DataFrame) -> DataFrame:
     )
     sliced = slice_by_range(values, ["pos"], "value")
     n, in_catalogue = F.col("n"), F.isnull("week_start")
-    beside_catalogue = running_totals(
-        sliced, ["pos"], "value", {"catalogue": F.when(in_catalogue, n).otherwise(0)}
-    ).where(~in_catalogue & (F.col("catalogue_total") > 0))
-    ranked = running_totals(beside_catalogue, ["pos", "week_start"], "value", {"week": n})
+    usual_n = F.when(in_catalogue, n).otherwise(0)
+    # Among equal values the catalogue's row, having no week, sorts first.
+    beside_catalogue = (
+        running_total(sliced, ["pos"], ["value", "week_start"], usual_n, "usual")
+        .withColumn("tied", F.max(usual_n).over(Window.partitionBy("pos", "_slice", "value")))
+        .where(~in_catalogue)
+    )
+    ranked = running_total(beside_catalogue, ["pos", "week_start"], ["value"], n, "week")
     before, at = (
-        F.try_divide(f"week_{side}", "week_total")
-        - F.try_divide(f"catalogue_{side}", "catalogue_total")
-        for side in ("below", "up_to")
+        (F.col("week_so_far") - own) / F.col("week_total")
+        - F.try_divide(F.col("usual_so_far") - tied, "usual_total")
+        for own, tied in ((n, F.col("tied")), (0, 0))
     )
     mean = F.sum(F.col("value") * n) / F.sum(n)
     weeks = ranked.groupBy("week_start", "pos").agg(

@@ -1,5 +1,6 @@
 """Ranking, running totals and joins for keys that may hold a large share of all rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,12 +8,20 @@ from pyspark.sql import functions as F
 
 from yearling.functions.splits import hash_bucket
 from yearling.sources.folders import materialize
+from yearling.sources.frames import small_frame
 
 # The most rows of a few fixed-width columns that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_SETTLED_ROWS = 100_000
 # Top-k prunes this many of the largest groups early. Any others are sorted in full.
 MAX_PRUNED_GROUPS = 10_000
-JOIN_LANES = 64
+# Joins spread a key over one lane per this many rows. Any key that is not among the
+# `MAX_HOT_KEYS` largest holds less than that fraction of the rows.
+LANE_ROWS = 100_000
+MAX_HOT_KEYS = 1_000
+MAX_LANES = 4_096
+
+_RANGE_PARTS = 4096
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -20,16 +29,43 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def settled(rows: DataFrame, max_rows: int = MAX_SETTLED_ROWS) -> DataFrame:
+    """Compute a narrow table for later joins: broadcast if it proves small, else stored."""
+    first = rows.take(max_rows + 1)
+    if len(first) > max_rows:
+        return materialize(rows, "settled")
+    return F.broadcast(small_frame(rows.sparkSession, first, rows.schema.toDDL()))
+
+
 def every_lane(lanes: int | Column) -> Column:
     """One copy of the row for each number in [0, lanes)."""
     return F.explode(F.sequence(F.lit(0), F.lit(lanes) - 1))
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
-    """Join one row per key onto many, spreading each key's rows over `JOIN_LANES` tasks."""
-    spread = rows.withColumn("_lane", hash_bucket(JOIN_LANES, row_id))
-    copies = per_key.withColumn("_lane", every_lane(JOIN_LANES))
-    return spread.join(copies, [key, "_lane"], how).drop("_lane")
+def hot_keys(sizes: DataFrame, key: str, size: str) -> dict[object, int]:
+    """Over how many lanes to spread each of the largest keys that are too large for one task."""
+    hot = sizes.where(F.isnotnull(key) & (F.col(size) > LANE_ROWS)).orderBy(F.desc(size))
+    largest = hot.select(key, size).take(MAX_HOT_KEYS)
+    return {value: min(math.ceil(n / LANE_ROWS), MAX_LANES) for value, n in largest}
+
+
+def lane_count(key: str, hot: Mapping[object, int]) -> Column:
+    """Each row's number of lanes: 1 unless its key is hot."""
+    if not hot:
+        return F.lit(1)
+    lanes = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.coalesce(F.try_element_at(lanes, key), F.lit(1))
+
+
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, key: str, size: str, row_id: str, how: str
+) -> DataFrame:
+    """Join one stored row per key onto many rows, spreading the keys whose `size` is large."""
+    lanes = lane_count(key, hot_keys(per_key, key, size))
+    # Rows without a key match nothing, so they may go anywhere.
+    lane = F.when(F.isnull(key), F.hash(row_id)).otherwise(hash_bucket(lanes, row_id))
+    copies = per_key.withColumn("_lane", every_lane(lanes))
+    return rows.withColumn("_lane", lane).join(copies, [key, "_lane"], how).drop("_lane")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -62,7 +98,7 @@ def top_k_per_group(
     )
     if 0 < len(cut_offs) < MAX_PRUNED_GROUPS:
         # A bound that holds for all groups can reach the scan.
-        rows = rows.where(F.col(order) <= max(cut_offs["_cut"].to_pylist()))
+        rows = rows.where(F.col(order) <= cut_offs["_cut"].sort()[-1].as_py())
     contenders = (
         rows.join(F.broadcast(rows.sparkSession.createDataFrame(cut_offs)), list(keys), "left")
         .where(F.isnull("_cut") | (F.col(order) <= F.col("_cut")))
@@ -82,30 +118,53 @@ def slice_by_range(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return materialize(ranged, "slices")
 
 
-def running_totals(
-    sliced: DataFrame, keys: Sequence[str], order: str, amounts: Mapping[str, Column]
+def running_total(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
 ) -> DataFrame:
-    """Exact cumulative sums within groups of any size, over the result of `slice_by_range`.
+    """An exact cumulative sum within groups of any size, over the result of `slice_by_range`.
 
-    Each amount gains `<name>_below` and `<name>_up_to`, its sums over the group's rows with a
-    lower, and a lower or equal, `order`, and `<name>_total`. A window runs within one slice; what
-    came before the slice is added from a table with one row per group and slice.
+    It adds `<name>_so_far`, which includes the row itself, and `<name>_total`. A window runs
+    within one slice; what came before is added from a table with one row per group and slice.
     """
     slice_keys = [*keys, "_slice"]
     group = Window.partitionBy(*keys).orderBy("_slice")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = sliced.groupBy(*slice_keys).agg(*(F.sum(v).alias(name) for name, v in amounts.items()))
+    sums = sliced.groupBy(*slice_keys).agg(F.sum(amount).alias("_sum"))
     carried = sums.select(
         *slice_keys,
-        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"_{name}_carried") for name in amounts),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
+        F.zeroifnull(F.sum("_sum").over(earlier)).alias("_carried"),
+        F.sum("_sum").over(whole).alias(f"{name}_total"),
+    )
+    within = Window.partitionBy(*slice_keys).orderBy(*order)
+    local = F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        sliced.withColumn("_local", local)
+        .join(carried, slice_keys, "left")
+        .withColumn(f"{name}_so_far", F.col("_carried") + F.col("_local"))
+        .drop("_carried", "_local")
     )
-    within = Window.partitionBy(*slice_keys).orderBy(order)
-    peers = within.rangeBetween(Window.currentRow, Window.currentRow)
-    totals = {}
-    for name, amount in amounts.items():
-        totals[f"{name}_up_to"] = F.col(f"_{name}_carried") + F.sum(amount).over(within)
-        totals[f"{name}_below"] = totals[f"{name}_up_to"] - F.sum(amount).over(peers)
-    joined = sliced.join(carried, slice_keys).withColumns(totals)
-    return joined.drop(*(f"_{name}_carried" for name in amounts))
+
+
+def kth_smallest(rows: DataFrame, key: str, value: str, wanted: DataFrame) -> DataFrame:
+    """One exact order statistic per key, found without sorting or shuffling the (stored) rows.
+
+    `wanted` has a row per key with the rank `k`, counted from 1, and the `low` and `high` ends of
+    the key's values. Each scan counts the values in equal parts of that range and keeps the part
+    that holds the rank, until a single value is left. Keys with fewer than k rows drop out.
+    """
+    number, low, high = F.col(value), F.col("low"), F.col("high")
+    part = F.when(number < high, F.floor((number - low) / (high - low) * _RANGE_PARTS))
+    before = F.sum("n").over(Window.partitionBy(key).orderBy("low")) - F.col("n")
+    while True:
+        narrowed = (
+            rows.join(wanted.select(key, "k", low, high), key)
+            .where(number.between(low, high))
+            .groupBy(key, "k", part)
+            .agg(F.count("*").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+            .select(key, (F.col("k") - before).alias("k"), "n", low, high)
+            .where(F.col("k").between(1, F.col("n")))
+        )
+        wanted = settled(narrowed)
+        if wanted.where(low < high).isEmpty():
+            return wanted.select(key, low.alias(value))

@@ -13,6 +13,7 @@ from yearling.models import Settings, term_count
 from yearling.operators.blocks import PointBlocks
 from yearling.solvers import may_overflow
 from yearling.solvers.descent import Descent, descend_by_products, ridge_start
+from yearling.solvers.optimum import solve_singular
 
 # Newton's method ends once a step promises less than this share of the loss.
 _NEWTON_TOLERANCE = 1e-12
@@ -94,16 +95,14 @@ def huber_by_scans(blocks: PointBlocks, threshold: float) -> tuple[np.ndarray, f
         return _HuberPoint(theta, float(sums[0]), sums[1 : size + 1], *curvatures)
 
     def newton_step(point: _HuberPoint, damping: float) -> np.ndarray:
-        curvature = point.inliers + damping * point.outliers
-        scale = np.sqrt(np.where(np.diag(curvature) > 0, np.diag(curvature), 1.0))
-        scaled = curvature / np.outer(scale, scale)
-        return np.linalg.lstsq(scaled, point.gradient / scale)[0] / scale
+        return solve_singular(point.inliers + damping * point.outliers, point.gradient)
 
     origin = measure(np.zeros(size), math.inf)
+    perfect_loss = _NEWTON_TOLERANCE * origin.loss
     best, damping = measure(-newton_step(origin, 0.0), threshold), 1e-3
     for _ in range(_MAX_NEWTON_SCANS):
         step = newton_step(best, damping)
-        if best.gradient @ step <= _NEWTON_TOLERANCE * (best.loss + _NEWTON_TOLERANCE * origin.loss):
+        if best.gradient @ step <= _NEWTON_TOLERANCE * max(best.loss, perfect_loss):
             return best.theta, best.loss
         candidate = measure(best.theta - step, threshold)
         if candidate.loss < best.loss:

@@ -1,7 +1,7 @@
 """What one task does in the neighbour search: distances between its own blocks of rows."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -9,11 +9,12 @@ import numpy as np
 from yearling.operators.batches import positions_by_code
 
 # Beams are widened until they reach this share of the true neighbours of some pilot queries.
-PILOT_RECALL = 0.98
+PILOT_RECALL = 0.985
 PILOT_QUERIES = 256
 SAMPLE_PER_CENTRE = 32
 
-_DISTANCES_PER_BLOCK = 2**18
+_DISTANCES_PER_BLOCK = 2**17
+_VISITS_PER_PORTION = 2**21
 # Below this many distances, comparing with every row is quicker than building cells.
 _MAX_DIRECT_DISTANCES = 2**25
 _KMEANS_STEPS = 4
@@ -34,29 +35,44 @@ def smallest(values: np.ndarray, count: int) -> np.ndarray:
         return np.broadcast_to(np.arange(values.shape[1]), values.shape)
     if count == 1:
         return values.argmin(axis=1, keepdims=True)
-    return values.argpartition(count - 1, axis=1)[:, :count].copy()
+    fold = math.isqrt(values.shape[1] // (2 * count))
+    if fold < 3:
+        return values.argpartition(count - 1, axis=1)[:, :count].copy()
+    # Minima are far cheaper than selection. Among groups of `fold` values, only the `count`
+    # groups with the lowest minima can hold any of the smallest.
+    groups, rest = divmod(values.shape[1], fold)
+    minima = values[:, rest:].reshape(len(values), fold, groups).min(axis=1)
+    members = smallest(minima, count)[:, :, np.newaxis] + np.arange(rest, values.shape[1], groups)
+    left = np.hstack([members.reshape(len(values), -1), np.tile(np.arange(rest), (len(values), 1))])
+    chosen = np.take_along_axis(values, left, axis=1).argpartition(count - 1, axis=1)[:, :count]
+    return np.take_along_axis(left, chosen, axis=1)
+
+
+def _distance_blocks(queries: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The squared distances to all vectors, for one run of queries after another."""
+    origin = np.sort(vectors[:15], axis=0)[min(len(vectors), 15) // 2].clip(-_FAR, _FAR)
+    q, v = queries.clip(-_FAR, _FAR) - origin, vectors.clip(-_FAR, _FAR) - origin
+    # ‖q − v‖² = (q, ‖q‖², 1)·(−2v, 1, ‖v‖²), which is one matrix product.
+    left = np.column_stack([q, np.einsum("ij,ij->i", q, q), np.ones(len(q))])
+    right = np.column_stack([-2 * v, np.ones(len(v)), np.einsum("ij,ij->i", v, v)]).T
+    step = max(16, _DISTANCES_PER_BLOCK // len(vectors))
+    for start in range(0, len(left), step):
+        yield start, left[start : start + step] @ right
 
 
 def nearest(queries: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions and squared distances of the `count` vectors nearest to each query."""
-    origin = np.median(vectors[:15], axis=0).clip(-_FAR, _FAR)
-    queries, vectors = queries.clip(-_FAR, _FAR) - origin, vectors.clip(-_FAR, _FAR) - origin
-    # ‖q − v‖² − ‖q‖² = (q, 1)·(−2v, ‖v‖²), which is one matrix product.
-    left = np.column_stack([queries, np.ones(len(queries))])
-    right = np.vstack([-2 * vectors.T, np.square(vectors).sum(axis=1)])
-    step = max(1, _DISTANCES_PER_BLOCK // len(vectors))
     found, distances = [], []
-    for start in range(0, len(left), step):
-        block = left[start : start + step] @ right
+    for _, block in _distance_blocks(queries, vectors):
         found.append(smallest(block, count))
         distances.append(np.take_along_axis(block, found[-1], axis=1))
-    return np.vstack(found), np.vstack(distances) + np.square(queries).sum(axis=1, keepdims=True)
+    return np.vstack(found), np.vstack(distances)
 
 
 def nearest_children(
     queries: np.ndarray, parents: np.ndarray, level: Level, count: int
-) -> np.ndarray:
-    """Each query's nearest vectors among the children of its parents; −1 where too few exist."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """As `nearest`, among the children of each query's parents; −1 where there are too few."""
     count = min(count, len(level.vectors))
     found = np.full((parents.size, count), -1)
     distances = np.full(found.shape, np.inf)
@@ -65,8 +81,15 @@ def nearest_children(
         if start < end:
             own, gaps = nearest(queries[slots // parents.shape[1]], level.vectors[start:end], count)
             found[slots, : own.shape[1]], distances[slots, : own.shape[1]] = start + own, gaps
-    best = smallest(distances.reshape(len(queries), -1), count)
-    return np.take_along_axis(found.reshape(len(queries), -1), best, axis=1)
+    return keep_nearest(found.reshape(len(queries), -1), distances.reshape(len(queries), -1), count)
+
+
+def keep_nearest(
+    found: np.ndarray, distances: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Both matrices cut down to the `count` entries of each row with the smallest distances."""
+    kept = smallest(distances, count)
+    return np.take_along_axis(found, kept, axis=1), np.take_along_axis(distances, kept, axis=1)
 
 
 def kmeans(sample: np.ndarray, count: int, min_members: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +115,8 @@ def narrowest_beam(reach: Callable[[int], np.ndarray], homes: np.ndarray, widest
     """How many cells a query must visit, given the `homes` of each pilot's true neighbours."""
     beam = 2
     while beam < widest:
-        if (homes[:, :, np.newaxis] == reach(beam)[:, np.newaxis]).any(axis=2).mean() >= PILOT_RECALL:
+        reached = (homes[:, :, np.newaxis] == reach(beam)[:, np.newaxis]).any(axis=2)
+        if reached.mean() >= PILOT_RECALL:
             break
         beam = math.ceil(beam * 1.15)
     return min(beam, widest)
@@ -104,13 +128,42 @@ def search_rows(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
         return nearest(queries, rows, k)[0]
     random, n_cells = np.random.default_rng(0), 2 * math.isqrt(len(rows))
     centres, _ = kmeans(random.permutation(rows)[: SAMPLE_PER_CENTRE * n_cells], n_cells, k)
-    home = nearest(rows, centres, 1)[0].ravel()
+    occupied, home = np.unique(nearest(rows, centres, 1)[0].ravel(), return_inverse=True)
+    centres = centres[occupied]
     order = np.argsort(home, kind="stable")
     cells = Level(rows[order], np.searchsorted(home[order], np.arange(len(centres) + 1)))
 
     pilots = queries[random.choice(len(queries), PILOT_QUERIES // 2, replace=False)]
     homes = home[nearest(pilots, rows, k)[0]]
     beam = narrowest_beam(lambda width: nearest(pilots, centres, width)[0], homes, len(centres))
-    portions = np.array_split(queries, math.ceil(len(queries) * beam / _DISTANCES_PER_BLOCK))
-    found = [nearest_children(part, nearest(part, centres, beam)[0], cells, k) for part in portions]
-    return order[np.vstack(found)]
+    portions = np.array_split(queries, math.ceil(len(queries) * beam / _VISITS_PER_PORTION))
+    return order[np.vstack([_search_cells(part, centres, cells, beam, k) for part in portions])]
+
+
+def _search_cells(
+    queries: np.ndarray, centres: np.ndarray, cells: Level, beam: int, k: int
+) -> np.ndarray:
+    """Take k rows from each query's nearest cell, and from its other cells only closer ones."""
+    visited, gaps = nearest(queries, centres, beam)
+    everyone, closest = np.arange(len(queries)), gaps.argmin(axis=1)
+    found, distances = nearest_children(queries, visited[everyone, closest, np.newaxis], cells, k)
+    radius = distances.max(axis=1)
+    candidates = [(everyone.repeat(found.shape[1]), found.ravel(), distances.ravel())]
+    others = np.where(np.arange(beam) == closest[:, np.newaxis], -1, visited)
+    for cell, slots in positions_by_code(others.ravel()):
+        first, end = cells.first[cell : cell + 2]
+        visitors = slots // beam
+        for start, block in _distance_blocks(queries[visitors], cells.vectors[first:end]):
+            asking = visitors[start : start + len(block)]
+            hits = np.flatnonzero(block < radius[asking, np.newaxis])
+            if len(hits) > k * len(block):
+                row_starts = np.arange(0, block.size, end - first)
+                hits = (smallest(block, k) + row_starts[:, np.newaxis]).ravel()
+            query, row = np.divmod(hits, end - first)
+            candidates.append((asking[query], first + row, block.ravel()[hits]))
+    query, row, distance = map(np.concatenate, zip(*candidates))
+    # One sort orders by query and then by distance, which is scaled to stay below one.
+    limit = radius.clip(min=1 / _FAR)[query]
+    order = np.argsort(query + distance.clip(0, 2 * limit) / (4 * limit))
+    starts = np.searchsorted(query[order], everyone)
+    return row[order[starts[:, np.newaxis] + np.arange(found.shape[1])]]

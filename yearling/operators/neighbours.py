@@ -8,6 +8,7 @@ pilot queries are answered exactly first.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,15 @@ from yearling.operators.batches import feature_matrix, list_column
 from yearling.operators.grouping import every_lane
 from yearling.operators.nearby import (
     PILOT_QUERIES,
+    PILOT_RECALL,
     SAMPLE_PER_CENTRE,
     Level,
+    keep_nearest,
     kmeans,
     narrowest_beam,
     nearest,
     nearest_children,
     search_rows,
-    smallest,
 )
 from yearling.solvers import may_overflow
 from yearling.sources.folders import materialize
@@ -41,6 +43,7 @@ MAX_REGIONS = 2**19
 
 _SONG = ("song_id", "label", "features")
 _MAX_FANOUT = 256
+_TINY = 1e-100
 # Every block of queries indexes its shard anew, so blocks are neither tiny nor too large to hold.
 _BLOCK_ROWS = (5_000, 500_000)
 _CANDIDATE_SCHEMA = (
@@ -48,6 +51,16 @@ _CANDIDATE_SCHEMA = (
 )
 
 
+class _Reach(NamedTuple):
+    """A row visits those of its `beam` nearest regions that are within `ratio` of the nearest."""
+
+    beam: int
+    ratio: float
+
+
+_HOME = _Reach(1, 1.0)
+
+
 def neighbour_year_estimate(
     known: DataFrame,
     queries: DataFrame,
@@ -66,12 +79,12 @@ def neighbour_year_estimate(
         sizes = {0: n_known}
     else:
         tree = _grow_tree(known, n_known, min(math.ceil(n_known / region_rows), MAX_REGIONS), k)
-        nearest_regions = _router(spark, tree)
-        known = materialize(known.withColumn("region", nearest_regions(1)[0]), "known-songs")
+        regions_within = _router(spark, tree)
+        known = materialize(known.withColumn("region", regions_within(_HOME)[0]), "known-songs")
         known, sizes = _thin_crowded_regions(known, shard_rows, k)
-        beam = _measure_beam(tree, known, queries, k)
-        visits = queries.withColumn("region", F.explode_outer(nearest_regions(beam)))
-        visits = materialize(visits, "visits")
+        queries = materialize(queries, "queries")
+        regions = regions_within(_measure_reach(tree, known, queries, k))
+        visits = materialize(queries.withColumn("region", F.explode_outer(regions)), "visits")
     candidates = _search_regions(known, visits, sizes, shard_rows, k)
     best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
     merged = candidates.groupBy("song_id").agg(F.first("label").alias("label"), best.alias("best"))
@@ -84,26 +97,31 @@ def neighbour_year_estimate(
     )
 
 
-def _walk(tree: Sequence[Level], features: np.ndarray, beam: int) -> np.ndarray:
-    nodes = np.zeros((len(features), 1), int)
+def _walk(tree: Sequence[Level], features: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest regions, and their squared distances as multiples of the smallest."""
+    nodes, distances = np.zeros((len(features), 1), int), np.ones((len(features), 1))
     for level in tree:
-        nodes = nearest_children(features, nodes, level, beam)
-    return nodes
+        nodes, distances = nearest_children(features, nodes, level, beam)
+    distances = distances.clip(min=_TINY)
+    return nodes, distances / distances.min(axis=1, keepdims=True)
 
 
-def _router(spark: SparkSession, tree: Sequence[Level]) -> Callable[[int], Column]:
-    """A function from a beam width to the column of each row's nearest regions."""
+def _router(spark: SparkSession, tree: Sequence[Level]) -> Callable[[_Reach], Column]:
+    """A function from a reach to the column of the regions that each row visits."""
     shared = spark.sparkContext.broadcast([tuple(level) for level in tree])
 
-    def nearest_regions(beam: int) -> Column:
+    def regions_within(reach: _Reach) -> Column:
         @F.arrow_udf("array<int>")
         def route(features: pa.Array) -> pa.Array:
             levels = [Level(*level) for level in shared.value]
-            return list_column(_walk(levels, feature_matrix(features), beam).astype(np.int32))
+            regions, ratios = _walk(levels, feature_matrix(features), reach.beam)
+            near = ratios <= reach.ratio
+            offsets = np.append(0, near.sum(axis=1).cumsum()).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, regions[near].astype(np.int32))
 
         return route("features")
 
-    return nearest_regions
+    return regions_within
 
 
 def _grow_tree(known: DataFrame, n_known: int, n_regions: int, k: int) -> list[Level]:
@@ -125,7 +143,7 @@ def _grow_tree(known: DataFrame, n_known: int, n_regions: int, k: int) -> list[L
         quotas = small_frame(spark, enumerate(shares), "parent int, share double")
         children = (
             known.where(draw <= float(shares.max()))
-            .withColumn("parent", _router(spark, tree)(1)[0])
+            .withColumn("parent", _router(spark, tree)(_HOME)[0])
             .join(F.broadcast(quotas), "parent")
             .where(draw <= F.col("share"))
             .groupBy("parent")
@@ -163,22 +181,22 @@ def _thin_crowded_regions(
     return thinned, _region_sizes(thinned)
 
 
-def _measure_beam(tree: Sequence[Level], known: DataFrame, queries: DataFrame, k: int) -> int:
-    """How many regions a query must visit, from one exact scan on behalf of the pilot queries."""
+def _measure_reach(tree: Sequence[Level], known: DataFrame, queries: DataFrame, k: int) -> _Reach:
+    """How far a query must look, from one exact scan on behalf of the pilot queries."""
     drawn = queries.orderBy(F.xxhash64("song_id")).select("features").take(PILOT_QUERIES)
     if not drawn:
-        return 1
+        return _HOME
     pilots = np.array([row.features for row in drawn])
 
     def best_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distances, regions = np.empty((len(pilots), 0)), np.empty((len(pilots), 0), np.int32)
         for batch in batches:
             found, gaps = nearest(pilots, feature_matrix(batch["features"]), k)
-            both = np.hstack([distances, gaps]), np.hstack([regions, batch["region"].to_numpy()[found]])
-            kept = smallest(both[0], k)
-            distances, regions = (np.take_along_axis(part, kept, axis=1) for part in both)
+            regions = np.hstack([regions, batch["region"].to_numpy()[found]])
+            regions, distances = keep_nearest(regions, np.hstack([distances, gaps]), k)
         numbers = np.repeat(np.arange(len(pilots)), regions.shape[1])
-        yield pa.record_batch({"pilot": numbers, "gap": distances.ravel(), "region": regions.ravel()})
+        columns = [numbers, distances.ravel(), regions.ravel()]
+        yield pa.record_batch(columns, ["pilot", "gap", "region"])
 
     true_neighbours = (
         known.select("features", "region")
@@ -189,7 +207,10 @@ def _measure_beam(tree: Sequence[Level], known: DataFrame, queries: DataFrame, k
         .sort_by("pilot")
     )
     homes = true_neighbours["region"].to_numpy().reshape(len(pilots), -1)
-    return narrowest_beam(lambda beam: _walk(tree, pilots, beam), homes, len(tree[-1].vectors))
+    beam = narrowest_beam(lambda width: _walk(tree, pilots, width)[0], homes, len(tree[-1].vectors))
+    regions, ratios = _walk(tree, pilots, beam)
+    pilot, _, slot = np.nonzero(homes[:, :, np.newaxis] == regions[:, np.newaxis])
+    return _Reach(beam, float(np.quantile(ratios[pilot, slot], PILOT_RECALL)))
 
 
 def _search_regions(
@@ -212,11 +233,12 @@ def _search_regions(
     )
 
     def dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
-        placed = rows.join(F.broadcast(layout), "region").withColumns({"shard": shard, "block": block})
+        placed = rows.join(F.broadcast(layout), "region")
+        placed = placed.withColumns({"shard": shard, "block": block})
         task = F.col("first_task") + F.col("shard") * F.col("blocks") + F.col("block")
         # Both sides may come from one table; renaming tells their columns apart.
         tasks = placed.select(task, *_SONG).toDF("task", *_SONG)
-        return tasks.repartition(2 * int(first_tasks[-1]) + 1, "task").groupBy("task")
+        return tasks.repartitionById(max(int(first_tasks[-1]), 1), "task").groupBy("task")
 
     target = arrow_schema(_CANDIDATE_SCHEMA)
 
@@ -238,8 +260,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, schema: pa.Schema) -
     block, shard = block.sort_by("song_id"), shard.sort_by("song_id")
     queries, rows = feature_matrix(block["features"]), feature_matrix(shard["features"])
     found = search_rows(queries, rows, k)
-    distances = np.column_stack([np.linalg.norm(rows[place] - queries, axis=1) for place in found.T])
+    distances = np.column_stack([np.linalg.norm(rows[at] - queries, axis=1) for at in found.T])
     fields = distances, shard["song_id"].to_numpy()[found], shard["label"].to_numpy()[found]
-    entries = pa.StructArray.from_arrays([part.ravel() for part in fields], ["distance", "id", "year"])
+    entries = pa.StructArray.from_arrays(map(np.ravel, fields), ["distance", "id", "year"])
     lists = pa.ListArray.from_arrays(list_column(found).offsets, entries)
     return pa.table([block["song_id"], block["label"], lists], schema=schema)

@@ -19,7 +19,7 @@ from yearling.operators.summaries import moments_by_each, total_moments
 from yearling.solvers.optimum import centred_ridge
 from yearling.sources.frames import small_frame
 
-HIDDEN_UNITS = 256
+HIDDEN_UNITS = 192
 OUTPUT_REGS = (1e-8, 1e-7, 1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 1e-1)
 
 # The spread of a unit's input. Small values bend the units gently, which favours pairs and
@@ -71,7 +71,7 @@ def _activations(hidden: np.ndarray, features: np.ndarray) -> np.ndarray:
 def fit_year_network(
     points: DataFrame, units: int = HIDDEN_UNITS, seed: int = SEED
 ) -> YearNetwork | None:
-    """Fit on the training split and choose the penalty on validation; None without training rows."""
+    """Fit on the training split, choosing the penalty on validation; None if it has no rows."""
     raw = total_moments(points.where(F.col("split") == "train"))
     if not raw:
         return None

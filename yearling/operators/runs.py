@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yearling.functions.dates import day_number, decade_of
 from yearling.functions.errors import residual, root_mean_square, square
 from yearling.functions.validity import is_finite
-from yearling.operators.grouping import running_totals, slice_by_range
+from yearling.operators.grouping import running_total, slice_by_range
 from yearling.operators.profile import QUANTILE_ACCURACY
 
 FIRST_DECADE, LAST_DECADE = 1920, 2010
@@ -82,8 +82,8 @@ def calibration_by_run(pairs: DataFrame, bins: int = 10) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum("label").alias("labels"))
     )
     sliced = slice_by_range(values, ["run_id"], "prediction")
-    ranked = running_totals(sliced, ["run_id"], "prediction", {"n": F.col("n")})
-    decile = F.call_function("div", bins * F.col("n_below"), F.col("n_total")).cast("int")
+    ranked = running_total(sliced, ["run_id"], ["prediction"], F.col("n"), "n")
+    decile = F.expr(f"int({bins} * (n_so_far - n) div n_total)")
     return ranked.groupBy("run_id", decile.alias("decile")).agg(
         F.sum("n").alias("n_pairs"),
         (F.sum(F.col("prediction") * F.col("n")) / F.sum("n")).alias("mean_prediction"),

@@ -66,14 +66,15 @@ class Scorer:
         self._inlined = first if fits else None
 
     def apply_weights(self, points: DataFrame) -> DataFrame:
-        """One row per point and model, adding `output` = weights·terms and the model's constants."""
+        """One row per point and model, with `output` = weights·terms and the model's constants."""
         paired = self._join(points) if self._inlined is None else self._inline(points)
         return paired.select(*points.columns, "_model.*")
 
     def predict(self, points: DataFrame) -> DataFrame:
         """One row per point and model, adding `model_id` and the `prediction`, a calendar year."""
         year = F.col("output") + F.col("model_intercept") + F.col("model_offset")
-        return self.apply_weights(points).select("model_id", *points.columns, year.alias("prediction"))
+        outputs = self.apply_weights(points)
+        return outputs.select("model_id", *points.columns, year.alias("prediction"))
 
     def _inline(self, points: DataFrame) -> DataFrame:
         spread, names = spread_features(points, self.width)
@@ -126,7 +127,7 @@ def predict_model(points: DataFrame, models: DataFrame, width: int = WIDTH) -> D
 
 
 def predict_linear(points: DataFrame, models: DataFrame, width: int = WIDTH) -> DataFrame:
-    """`prediction` = weights·x without intercept, beside the label on that model's shifted scale."""
+    """`prediction` = weights·x without intercept, beside the label on the model's shifted scale."""
     outputs = Scorer(weight_vectors(models, width), width).apply_weights(points)
     return (
         outputs.withColumn("label", F.col("label") - F.col("model_offset"))

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearling.functions.errors import TIE_DECIMALS
 from yearling.functions.splits import SEED
-from yearling.models import FIRST_RIDGE, LIGHT_RIDGE, MODEL_COLUMNS, Settings
+from yearling.models import (
+    FIRST_RIDGE,
+    LIGHT_RIDGE,
+    MODEL_COLUMNS,
+    NO_MODEL,
+    SETTINGS_COLUMNS,
+    Settings,
+)
 from yearling.operators.summaries import SplitMoments
 from yearling.operators.training import Trial, split_trial
 from yearling.sources.frames import small_frame
@@ -22,8 +29,6 @@ GRID_STEPS = (1e-5, 1e-2, 1e-1, 1.0, 3.0)
 GRID_ITERATIONS = (500, 5, 150)
 GRID_REGS = (1e-10, 1e-5, 1e-2, 1e-1, 1.0)
 
-NO_MODEL = (None, None, None)
-SETTINGS_COLUMNS = "step double, max_iter int, reg double"
 TRIAL_SCHEMA = (
     f"cell int, {SETTINGS_COLUMNS}, iterations_run int, val_rmse double, diverged boolean,"
     f" is_best boolean, model_id bigint, {MODEL_COLUMNS}"
@@ -34,7 +39,9 @@ FINAL_SCHEMA = (
 )
 
 
-def grid(steps: Sequence[float], iterations: Sequence[int], regs: Sequence[float]) -> list[Settings]:
+def grid(
+    steps: Sequence[float], iterations: Sequence[int], regs: Sequence[float]
+) -> list[Settings]:
     """Every combination, with the step outermost and the penalty innermost."""
     return [Settings(*cell) for cell in itertools.product(steps, iterations, regs)]
 

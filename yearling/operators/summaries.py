@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from yearling.functions import ColumnOrName, as_column
 from yearling.functions.splits import SPLITS
-from yearling.operators.batches import feature_matrix, number_vector, positions_by_key
+from yearling.operators.batches import in_slices, labelled_matrix, number_vector, positions_by_key
 from yearling.solvers.moments import NO_ROWS, Moments
 from yearling.sources.frames import arrow_schema, record_batch
 
 # Up to this many tasks merge the partial moments, and each hands on one matrix per group.
 MERGE_LANES = 32
+# Rows are expanded to terms this many at a time, to stay within the processor's cache.
+_EXPANDED_ROWS = 2_500
 
 # Turns a matrix with one line per feature into one with a line per term.
 Expansion = Callable[[np.ndarray], np.ndarray]
@@ -88,17 +90,15 @@ def moments_by_each(
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = _no_groups()
-        for batch in batches:
-            values = np.column_stack(
-                [feature_matrix(batch["features"]), number_vector(batch["label"])]
-            )
+        for batch in in_slices(batches, _EXPANDED_ROWS) if expand else batches:
+            values = labelled_matrix(batch)
             weights = number_vector(batch["weight"], "weight") if weighted else None
             for index, name in enumerate(keys):
-                for key, members in positions_by_key(batch[name]):
-                    columns = np.ascontiguousarray(values.take(members, axis=0).T)
+                for key, own in positions_by_key(batch[name]):
+                    columns = np.ascontiguousarray(values.take(own, axis=0).T)
                     if expand:
                         columns = np.concatenate([expand(columns[:-1]), columns[-1:]])
-                    groups[index, key] += Moments.of(columns, weights[members] if weighted else None)
+                    groups[index, key] += Moments.of(columns, weights[own] if weighted else None)
         yield as_batch(groups)
 
     def merge_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

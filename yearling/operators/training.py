@@ -143,11 +143,9 @@ def fit_minibatch_ridge(
     batches do not depend on the model, so a single scan gathers the moments of them all.
     """
     is_train = F.col("split") == "train"
-    deals = [
-        F.when(is_train, hash_bucket(batches, F.lit(seed), F.lit(epoch), "song_id")).cast("smallint")
-        for epoch in range(epochs)
-    ]
-    whole, *dealt = moments_by_each(points, [is_train.cast("smallint"), *deals])
+    draws = (hash_bucket(batches, F.lit(seed), F.lit(epoch), "song_id") for epoch in range(epochs))
+    deals = [F.when(is_train, draw) for draw in draws]
+    whole, *dealt = moments_by_each(points, [is_train.cast("int"), *deals])
     train, fits = whole[1], []
     if train:
         offset = min(train.min_label, whole[0].min_label)
@@ -198,7 +196,7 @@ def warm_start_refit(
     reg: float = LIGHT_RIDGE.reg,
     width: int = WIDTH,
 ) -> DataFrame:
-    """Continue descent from each usable model on all the points, with the error before and after."""
+    """Continue descent from each usable model on all points, with the error before and after."""
     moments = total_moments(points, interactions=True)
 
     def refit(row: dict) -> Iterator[tuple]:

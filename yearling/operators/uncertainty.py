@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from yearling.functions.errors import residual, square
 from yearling.functions.splits import SEED
 from yearling.models import WIDTH, term_count
-from yearling.operators.batches import feature_matrix, number_vector
-from yearling.operators.grouping import running_totals, slice_by_range
+from yearling.operators.batches import feature_matrix, in_slices, number_vector
+from yearling.operators.grouping import kth_smallest, settled
 from yearling.operators.scoring import predict_model, serving_models, usable_models
+from yearling.sources.folders import materialize
 from yearling.sources.frames import arrow_schema
 
 # Errors that differ by less than this many years, or squared years, count as equal.
@@ -22,6 +23,9 @@ EQUAL_WITHIN = 1e-9
 MAX_MATRIX_MODELS = 256
 RESAMPLES = 500
 
+_RESAMPLED_ROWS = 512
+_COMPARED_ROWS = 2_000
+
 
 def compare_models_paired(
     holdout: DataFrame, models: DataFrame, width: int = WIDTH, max_matrix: int = MAX_MATRIX_MODELS
@@ -75,7 +79,7 @@ def _differences_by_matrix(holdout: DataFrame, models: list[Row], width: int) ->
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = 0
         pivot, total, squares, wins = np.zeros((4, len(serving), len(ids)))
-        for errors in map(squared_errors, batches):
+        for errors in map(squared_errors, in_slices(batches, _COMPARED_ROWS)):
             for slot, incumbent in enumerate(serving):
                 d = errors - errors[incumbent]
                 wins[slot] += np.count_nonzero(d < -EQUAL_WITHIN, axis=1)
@@ -87,7 +91,8 @@ def _differences_by_matrix(holdout: DataFrame, models: list[Row], width: int) ->
             n += errors.shape[1]
         if n:
             pair = np.meshgrid(ids[serving], ids, indexing="ij")
-            stats = np.full(wins.shape, n), pivot + total / n, squares - total**2 / n, wins.astype(int)
+            mean, scatter = pivot + total / n, squares - total**2 / n
+            stats = np.full(wins.shape, n), mean, scatter, wins.astype(int)
             yield pa.record_batch([column.ravel() for column in (*pair, *stats)], schema=target)
 
     keys = ["serving_id", "challenger_id"]
@@ -136,28 +141,33 @@ def prediction_intervals(
     `half_width` is exactly the ⌈percent·(n_val + 1)/100⌉-th smallest absolute validation error,
     null if there are too few. `coverage` is the share of test songs within it.
     """
-    is_val = F.col("split") == "val"
-    # Test errors are ranked among the validation errors, which counts the covered ones as well.
-    error = F.abs(residual()) - F.when(is_val, 0.0).otherwise(EQUAL_WITHIN)
-    counts = (
-        predict_model(points.where(F.col("split") != "train"), models, width)
-        .groupBy("model_id", error.alias("error"))
-        .agg(F.count_if(is_val).alias("val"), F.count_if(~is_val).alias("test"))
+    scored = predict_model(points.where(F.col("split") != "train"), models, width)
+    is_val, error = F.col("is_val"), F.col("error")
+    errors = scored.select(
+        "model_id", (F.col("split") == "val").alias("is_val"), F.abs(residual()).alias("error")
+    )
+    errors = materialize(errors, "holdout-errors")
+    sizes = errors.groupBy("model_id").agg(
+        F.count_if(is_val).alias("n_val"),
+        F.count_if(~is_val).alias("n_test"),
+        F.min(error).alias("low"),
+        F.max(error).alias("high"),
     )
-    sliced = slice_by_range(counts, ["model_id"], "error")
-    ranked = running_totals(
-        sliced, ["model_id"], "error", {"val": F.col("val"), "test": F.col("test")}
+    sizes = settled(sizes.withColumn("k", F.expr(f"({percent} * (n_val + 1) + 99) div 100")))
+    margins = kth_smallest(errors.where(is_val), "model_id", "error", sizes)
+    covered = F.when(~is_val, (error <= F.col("half_width") + EQUAL_WITHIN).cast("int"))
+    coverage = (
+        errors.join(margins.withColumnRenamed("error", "half_width"), "model_id")
+        .groupBy("model_id", "half_width")
+        .agg(F.avg(covered).alias("coverage"))
     )
-    wanted = percent * (F.col("val_total") + 1)
-    is_margin = (100 * F.col("val_below") < wanted) & (wanted <= 100 * F.col("val_up_to"))
-    margins = ranked.groupBy("model_id").agg(
-        F.max("val_total").alias("n_val"),
-        F.max("test_total").alias("n_test"),
-        F.max(F.when(is_margin, F.col("error"))).alias("half_width"),
-        F.max(F.when(is_margin, F.try_divide("test_up_to", "test_total"))).alias("coverage"),
+    return (
+        usable_models(models, width)
+        .select("model_id")
+        .join(sizes.select("model_id", "n_val", "n_test"), "model_id", "left")
+        .join(coverage, "model_id", "left")
+        .fillna(0, ["n_val", "n_test"])
     )
-    every_model = usable_models(models, width).select("model_id")
-    return every_model.join(margins, "model_id", "left").fillna(0, ["n_val", "n_test"])
 
 
 def bootstrap_rmse_interval(
@@ -178,7 +188,7 @@ def bootstrap_rmse_interval(
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantiles, sums = _poisson_quantiles(), {}
-        for rows in (b.slice(start, 512) for b in batches for start in range(0, len(b), 512)):
+        for rows in in_slices(batches, _RESAMPLED_ROWS):
             draws, song = np.unique(rows["draw"].to_numpy(), return_inverse=True)
             model_ids, model = np.unique(rows["model_id"].to_numpy(), return_inverse=True)
             table = np.zeros((len(model_ids), 2, len(draws)))

@@ -59,9 +59,9 @@ def validate_archived_files(lines: DataFrame, width: int = WIDTH) -> DataFrame:
         F.min(F.when(bad, F.col("line_id"))).alias("first_bad_id"),
     )
     files = materialize(files, "files")
-    faulty = files.where(F.col("n_bad") > 0).select("file_name", "first_bad_id")
+    ids, faulty = lines.select("file_name", "line_id"), files.where(F.col("n_bad") > 0)
     places = (
-        salted_join(lines.select("file_name", "line_id"), faulty, "file_name", "line_id", "inner")
+        salted_join(ids, faulty, "file_name", size="n_lines", row_id="line_id", how="inner")
         .where(F.col("line_id") <= F.col("first_bad_id"))
         .groupBy("file_name")
         .agg(F.count("*").alias("first_bad_line"))

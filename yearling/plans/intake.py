@@ -1,12 +1,12 @@
 """Taking in data: strict loads, stored splits, acceptance checks and the quarantine."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yearling.functions.splits import SPLITS
 from yearling.models import WIDTH
-from yearling.operators.parsing import REJECTED, classify_lines
-from yearling.operators.validation import point_verdict, rejects, validate_delivered_files
+from yearling.operators.parsing import classify_lines
+from yearling.operators.validation import OK, point_verdict, validate_delivered_files
 from yearling.plans.study import report_bad_lines
 from yearling.sources.frames import small_frame
 from yearling.sources.output import OutputFolder
@@ -43,29 +43,28 @@ class PreparedSplits:
         self._output = OutputFolder(spark, output)
 
     def prepare(self, path: str, width: int = WIDTH) -> "PreparedSplits":
-        """Parse the text files once, and replace what is stored with them in one commit.
+        """Replace what is stored with the records of the text files, in one commit.
 
         Labels are shifted to start at zero. Each split is a folder of its own, and every row
-        carries the `label_offset`.
+        carries the `label_offset`. One scan sets the bad lines aside and finds that offset, and
+        a second writes the rest, so nothing has to be cached.
         """
         lines = classify_lines(scan_text_records(self._output.spark, path), width)
-        bad_text = F.when(~F.col("is_good"), F.col("line_text")).alias("line_text")
-        parsed = lines.select(F.col("outcome").alias("split"), "label", "features", bad_text).persist()
-        try:
-            offset, n_bad, n_lines = parsed.agg(F.min("label"), F.count("line_text"), F.count("*")).first()
-            report_bad_lines(path, n_bad, n_lines)
-            is_bad, label_offset = F.col("split") == REJECTED, F.lit(offset).cast("double")
-            shifted = parsed.where(~is_bad).select(
-                (F.col("label") - label_offset).alias("label"),
-                label_offset.alias("label_offset"),
+        is_good, first_scan, second_scan = F.col("is_good"), Observation(), Observation()
+        with self._output.commit() as pending:
+            bad = lines.observe(first_scan, F.min("label").alias("offset")).where(~is_good)
+            bad.select("line_text").write.parquet(f"{pending}/quarantine")
+            offset = F.lit(first_scan.get["offset"]).cast("double")
+            counts = F.count_if(~is_good).alias("n_bad"), F.count("*").alias("n_lines")
+            good = lines.observe(second_scan, *counts).where(is_good)
+            shifted = good.select(
+                (F.col("label") - offset).alias("label"),
+                offset.alias("label_offset"),
                 "features",
-                "split",
+                F.col("outcome").alias("split"),
             )
-            with self._output.commit() as pending:
-                shifted.write.partitionBy("split").parquet(f"{pending}/splits")
-                parsed.where(is_bad).select("line_text").write.parquet(f"{pending}/quarantine")
-        finally:
-            parsed.unpersist()
+            shifted.write.partitionBy("split").parquet(f"{pending}/splits")
+        report_bad_lines(path, **second_scan.get)
         return self
 
     def read(self, split: str | None = None) -> DataFrame:
@@ -127,14 +126,23 @@ def acceptance_checks(
         (name, observed, expected, None if expected is None else observed == expected)
         for name, observed, expected in checks
     )
-    return small_frame(spark, rows, "check_name string, observed double, expected double, passed boolean")
+    schema = "check_name string, observed double, expected double, passed boolean"
+    return small_frame(spark, rows, schema)
 
 
 def validate_points(points: DataFrame, output: str, width: int = WIDTH) -> DataFrame:
-    """Publish the unusable observations as `quarantine`, and count all rows by `verdict`."""
-    verdict = point_verdict(width)
-    with OutputFolder(points.sparkSession, output).commit() as pending:
-        rejects(points, verdict).write.parquet(f"{pending}/quarantine")
-    return points.groupBy(verdict.alias("verdict")).agg(
-        F.count("*").alias("n_rows"), F.min("song_id").alias("first_song_id")
+    """Publish the unusable observations as `quarantine`, and count all rows by `verdict`.
+
+    The usable ones are counted as they pass by, so the table is scanned once.
+    """
+    folder, usable = OutputFolder(points.sparkSession, output), Observation()
+    judged, is_ok = points.withColumn("verdict", point_verdict(width)), F.col("verdict") == OK
+    tally = F.count_if(is_ok).alias("n"), F.min(F.when(is_ok, F.col("song_id"))).alias("first")
+    with folder.commit() as pending:
+        judged.observe(usable, *tally).where(~is_ok).write.parquet(f"{pending}/quarantine")
+    passed = [(OK, usable.get["n"], usable.get["first"])] if usable.get["n"] else []
+    quarantine = folder.read_latest("quarantine", "song_id bigint, verdict string")
+    schema = "verdict string, n_rows bigint, first_song_id bigint"
+    return small_frame(points.sparkSession, passed, schema).union(
+        quarantine.groupBy("verdict").agg(F.count("*"), F.min("song_id"))
     )

@@ -11,7 +11,8 @@ from yearling.operators.scoring import Scorer, report_unusable_models, serving_m
 from yearling.operators.validation import feature_verdict, rejects
 from yearling.sources.output import OutputFolder
 
-_KEY = ["model_id", "song_id"]
+# The song comes first, because sorts are quick when their first column tells rows apart.
+_KEY = ["song_id", "model_id"]
 _CATALOGUE_SCHEMA = "song_id bigint, label double, prediction double, model_id bigint"
 _CHANGE_SCHEMA = (
     "model_id bigint, song_id bigint, prediction double, sent_at timestamp, message_id bigint"
@@ -48,7 +49,7 @@ class PredictionTable:
     def published(self) -> DataFrame:
         """The catalogue's predictions. A filter on `model_id` reads that model's folder alone."""
         rows = self._catalogue.read_latest("predictions", _CATALOGUE_SCHEMA)
-        return rows.select(*_KEY, "label", "prediction")
+        return rows.select("model_id", "song_id", "label", "prediction")
 
     def unusable(self) -> DataFrame:
         """The songs and serving models that the last publication had to leave out, and why."""
@@ -84,7 +85,8 @@ class PredictionTable:
             .otherwise("updated")
         )
         return catalogue.join(self._changes(), _KEY, "full").select(
-            *_KEY,
+            "model_id",
+            "song_id",
             F.coalesce("prediction", "published").alias("prediction"),
             "message_id",
             action.alias("action"),

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearling.models import LIGHT_RIDGE, MODEL_COLUMNS, WIDTH, Settings
+from yearling.models import LIGHT_RIDGE, MODEL_COLUMNS, NO_MODEL, SETTINGS_COLUMNS, WIDTH, Settings
 from yearling.operators import selection
 from yearling.operators.evaluation import baseline_table
 from yearling.operators.parsing import REJECTED, classify_lines
@@ -29,7 +29,7 @@ from yearling.sources.text import scan_text_records
 log = logging.getLogger(__name__)
 
 STAGE_SCHEMA = (
-    f"stage string, {selection.SETTINGS_COLUMNS}, val_rmse double, test_rmse double,"
+    f"stage string, {SETTINGS_COLUMNS}, val_rmse double, test_rmse double,"
     f" model_id bigint, {MODEL_COLUMNS}"
 )
 _TESTED_STAGES = ("baseline", "final")
@@ -155,7 +155,7 @@ class Study:
                 trial.val_rmse,
                 self._test_rmse(stage, trial),
                 model_id,
-                *(trial.model or selection.NO_MODEL),
+                *(trial.model or NO_MODEL),
             )
             for model_id, (stage, trial) in enumerate(stages.items())
         )
@@ -191,7 +191,9 @@ def _entry(name: str, error: float | None, settings: Settings) -> str:
     return f"  {name:<12}{'diverged' if error is None else f'{error:.3f}':>14}  {details}".rstrip()
 
 
-def run_study(spark: SparkSession, path: str, output: str | None = None, width: int = WIDTH) -> Study:
+def run_study(
+    spark: SparkSession, path: str, output: str | None = None, width: int = WIDTH
+) -> Study:
     """Run every stage on the text files under `path`, print the report and optionally publish."""
     study = Study.from_text(spark, path, width=width)
     print(study.report())

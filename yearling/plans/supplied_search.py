@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from yearling.functions.errors import TIE_DECIMALS
 from yearling.functions.splits import hash_bucket
 from yearling.functions.validity import is_finite
-from yearling.models import MODEL_COLUMNS, Settings
-from yearling.operators.selection import NO_MODEL, SETTINGS_COLUMNS
+from yearling.models import MODEL_COLUMNS, NO_MODEL, SETTINGS_COLUMNS, Settings
 from yearling.operators.summaries import SplitMoments
 from yearling.operators.training import split_trial
 from yearling.solvers.moments import Moments
@@ -65,8 +64,9 @@ class SuppliedSearch:
         for portion in range(n_portions):
             chosen = pending.where(hash_bucket(n_portions, "cell_id") == portion)
             tasks = math.ceil(n_pending / n_portions / _CELLS_PER_TASK)
+            fitted = fit_cells(chosen.repartition(tasks, "cell_id"), splits)
             with self._fits.commit() as folder:
-                fit_cells(chosen.repartition(tasks, "cell_id"), splits).write.parquet(f"{folder}/cells")
+                fitted.write.parquet(f"{folder}/cells")
         return self._standings(cells)
 
     def _splits(self, points: DataFrame) -> SplitMoments:
@@ -76,8 +76,9 @@ class SuppliedSearch:
             return SplitMoments.from_groups(groups, interactions=True)
         splits = SplitMoments.of(points, interactions=True)
         rows = ((split, part.to_vector()) for split, part in splits.by_name().items())
+        summary = small_frame(points.sparkSession, rows, _SUMMARY_SCHEMA)
         with self._summary.commit() as folder:
-            small_frame(points.sparkSession, rows, _SUMMARY_SCHEMA).write.parquet(f"{folder}/splits")
+            summary.write.parquet(f"{folder}/splits")
         return splits
 
     def _standings(self, cells: DataFrame) -> DataFrame:

@@ -107,4 +107,5 @@ def nonlinear_year_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def neighbour_year_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every test song dated by the ten training songs that sound most like it."""
     songs, split = usable_songs(spark, sf_dir), F.col("split")
-    return neighbours.neighbour_year_estimate(songs.where(split == "train"), songs.where(split == "test"))
+    train, test = songs.where(split == "train"), songs.where(split == "test")
+    return neighbours.neighbour_year_estimate(train, test)

@@ -173,8 +173,9 @@ cells AS (
     SELECT * FROM penalties
     UNION ALL
     SELECT 0, 10 * (cell + 1) + s.position, s.step, s.max_iter, reg
-    FROM penalties,
-         (VALUES (1, 1e-5, 500), (2, 1e-5, 5), (3, 1e1, 500), (4, 1e1, 5)) s(position, step, max_iter)
+    FROM penalties, (
+        VALUES (1, 1e-5, 500), (2, 1e-5, 5), (3, 1e1, 500), (4, 1e1, 5)
+    ) s(position, step, max_iter)
 ),{RIDGE_DESCENT}
 SELECT cell % 10 AS cell, step, max_iter, reg, iterations_run, val_rmse, diverged
 FROM validated

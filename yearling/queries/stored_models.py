@@ -77,7 +77,8 @@ def sampled_model_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def error_by_decade(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For which decades of test songs each serving model is early, late or just imprecise."""
-    return evaluation.error_by_decade(_songs_of("test", spark, sf_dir), models_in_use(spark, sf_dir))
+    songs = _songs_of("test", spark, sf_dir)
+    return evaluation.error_by_decade(songs, models_in_use(spark, sf_dir))
 
 
 def worst_misses_per_year(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,16 +1,29 @@
 """The streaming jobs, run over the tables until they have caught up."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yearling.operators.training import coefficients
 from yearling.queries.inputs import models_in_use, text_folder
 from yearling.sources.folders import scratch_folder
-from yearling.sources.tables import stream_table
+from yearling.sources.tables import read_table, stream_table, table_bytes
 from yearling.streaming.ingest import LineIngest
+from yearling.streaming.job import StreamingJob
 from yearling.streaming.learning import OnlineDescent, RidgeRefit
 from yearling.streaming.monitoring import HourlyErrors, ReportMatching
 from yearling.streaming.scoring import FeedScoring
 
+# A run over at most this much Parquet keeps its state on the heap, and any other in RocksDB.
+SMALL_INPUT_BYTES = 2**27
+
+Job = TypeVar("Job", bound=StreamingJob)
+
+
+def _one_run(kind: type[Job], spark: SparkSession, sf_dir: str, *tables: str) -> Job:
+    is_small = sum(table_bytes(spark, sf_dir, table) for table in tables) <= SMALL_INPUT_BYTES
+    return kind(spark, scratch_folder(spark, "stream"), small_state=is_small)
+
 
 def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines, label range and mean label by outcome, once all text files are taken in."""
@@ -21,7 +34,7 @@ def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_score_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One prediction for every scorable message and serving model."""
-    job = FeedScoring(spark, scratch_folder(spark, "scoring"))
+    job = _one_run(FeedScoring, spark, sf_dir, "song_feed")
     feed = stream_table(spark, sf_dir, "song_feed")
     job.start(feed, models_in_use(spark, sf_dir)).awaitTermination()
     return job.predictions()
@@ -29,15 +42,17 @@ def stream_score_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_rmse_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every run's error hour by hour, late pairs included."""
-    job = HourlyErrors(spark, scratch_folder(spark, "hourly-errors"))
+    job = _one_run(HourlyErrors, spark, sf_dir, "scored_pairs")
     job.start(stream_table(spark, sf_dir, "scored_pairs")).awaitTermination()
     return job.windows()
 
 
 def stream_match_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every message's error against each year reported for its song within a week."""
-    job = ReportMatching(spark, scratch_folder(spark, "matching"))
-    feed, reports = (stream_table(spark, sf_dir, name) for name in ("song_feed", "year_reports"))
+    names = "song_feed", "year_reports"
+    job = _one_run(ReportMatching, spark, sf_dir, *names)
+    job.spread_busy_songs(*(read_table(spark, sf_dir, name) for name in names))
+    feed, reports = (stream_table(spark, sf_dir, name) for name in names)
     job.start(feed, reports, models_in_use(spark, sf_dir)).awaitTermination()
     return job.matches()
 
@@ -51,6 +66,6 @@ def stream_refit_ridge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_online_descent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The online model after each batch of labelled messages, with its error before and after."""
-    job = OnlineDescent(spark, scratch_folder(spark, "online"))
+    job = _one_run(OnlineDescent, spark, sf_dir, "song_feed")
     job.start(stream_table(spark, sf_dir, "song_feed")).awaitTermination()
     return job.updates()

@@ -117,7 +117,9 @@ class Moments:
         squares = contrast @ rows.scatter @ contrast
         if squares < _NOISE * (np.abs(contrast) @ np.sqrt(np.abs(np.diag(rows.scatter)))) ** 2:
             squares = 0.0
-        return math.hypot(bias, scale * np.sqrt(squares / self.n))
+        error = math.hypot(bias, scale * np.sqrt(squares / self.n))
+        # With finite weights, NaN can only come from squares that overflowed.
+        return math.inf if math.isnan(error) and math.isfinite(scale) else error
 
     def mean_model(self, label_offset: float = 0.0) -> LinearModel | None:
         """The baseline that predicts these rows' mean label for every song."""

@@ -11,27 +11,41 @@ RANK_TOLERANCE = 1e-12
 _LASSO_TOLERANCE = 1e-11
 
 
+def solve(curvature: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve normal equations, even if huge features have drowned the penalty in rounding."""
+    try:
+        return np.linalg.solve(curvature, target)
+    except np.linalg.LinAlgError:
+        return solve_singular(curvature, target)
+
+
+def solve_singular(curvature: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """A solution of normal equations that may have many."""
+    return _invert(curvature)[0] @ target
+
+
 def with_free_intercept(train: Moments, weights: np.ndarray, offset: float = 0.0) -> LinearModel:
     """The model with these weights and the intercept that makes its mean residual zero."""
-    return LinearModel(weights, float(train.mean_label - offset - train.mean[:-1] @ weights), offset)
+    intercept = train.mean_label - offset - train.mean[:-1] @ weights
+    return LinearModel(weights, float(intercept), offset)
 
 
 def ridge_optimum(train: Moments, reg: float, label_offset: float) -> LinearModel:
     """Where ridge descent is heading: the minimum of mean(r²) + reg·‖θ‖², intercept included."""
     gram, target = train.normal_equations(label_offset)
-    theta = np.linalg.solve(gram + reg * np.eye(len(gram)), target)
+    theta = solve(gram + reg * np.eye(len(gram)), target)
     return LinearModel.from_theta(theta, label_offset)
 
 
 def centred_ridge(train: Moments, penalty: float) -> LinearModel:
     """The minimum of Σr² + penalty·‖weights‖², with an intercept that is not penalised."""
     penalised = train.scatter[:-1, :-1] + penalty * np.eye(train.n_terms)
-    return with_free_intercept(train, np.linalg.solve(penalised, train.scatter[:-1, -1]))
+    return with_free_intercept(train, solve(penalised, train.scatter[:-1, -1]))
 
 
 def least_squares(train: Moments, label_offset: float = 0.0) -> LinearModel:
     """The minimum of Σr². Among equally good coefficients it takes those of least norm."""
-    inverse, flat = _invert_scatter(train)
+    inverse, flat = _invert(train.scatter[:-1, :-1])
     theta = with_free_intercept(train, inverse @ train.scatter[:-1, -1], label_offset).theta
     if flat.size:
         free, _ = np.linalg.qr(np.vstack([flat, -train.mean[:-1] @ flat]))
@@ -41,7 +55,7 @@ def least_squares(train: Moments, label_offset: float = 0.0) -> LinearModel:
 
 def standard_errors(train: Moments, model: LinearModel) -> np.ndarray | None:
     """Those of a least-squares θ; None if it is not unique or no degree of freedom is left."""
-    inverse, flat = _invert_scatter(train)
+    inverse, flat = _invert(train.scatter[:-1, :-1])
     freedom = train.n - train.n_terms - 1
     if flat.size or freedom <= 0:
         return None
@@ -50,12 +64,11 @@ def standard_errors(train: Moments, model: LinearModel) -> np.ndarray | None:
     return train.rmse(model) * np.sqrt(leverage * train.n / freedom)
 
 
-def _invert_scatter(train: Moments) -> tuple[np.ndarray, np.ndarray]:
-    """A generalised inverse of the terms' scatter, and the directions in which it is flat.
+def _invert(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A generalised inverse of a matrix of cross products, and the directions in which it is flat.
 
     Terms are scaled to unit spread first, so that their units do not decide the rank.
     """
-    scatter = train.scatter[:-1, :-1]
     spread = np.sqrt(np.diag(scatter))
     spread[spread == 0] = 1.0
     variances, axes = np.linalg.eigh(scatter / np.outer(spread, spread))

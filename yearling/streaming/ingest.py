@@ -18,7 +18,8 @@ class LineIngest(StreamingJob):
     def start(self, inbox: str, width: int = WIDTH) -> StreamingQuery:
         lines = classify_lines(stream_text_records(self.spark, inbox), width)
         bad_text = F.when(~F.col("is_good"), F.col("line_text")).alias("line_text")
-        return self._start_batches(lines.select("outcome", "label", "features", bad_text), self._write)
+        parsed = lines.select("outcome", "label", "features", bad_text)
+        return self._start_batches(parsed, self._write)
 
     def records(self) -> DataFrame:
         """The good lines so far. Their labels are not shifted, since the minimum may still fall."""

@@ -21,20 +21,31 @@ MAX_PARTS = 100
 
 
 class StreamingJob:
-    """With an `interval` such as '1 minute' a job runs on; without, it stops when caught up."""
+    """A stream that keeps its checkpoint and its output under `folder`.
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
+    With an `interval` such as '1 minute' it runs on; without, it stops when it has caught up.
+    `small_state` leaves the state on the heap, which is quicker if all input is known to be small.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        small_state: bool = False,
+    ):
         self.spark = spark
         self.folder = folder
         self.output = OutputFolder(spark, f"{folder}/batches")
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._settings = {} if small_state else STATE_SETTINGS
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        unset = [key for key in STATE_SETTINGS if self.spark.conf.get(key, None) is None]
+        unset = [key for key in self._settings if self.spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                self.spark.conf.set(key, STATE_SETTINGS[key])
+                self.spark.conf.set(key, self._settings[key])
             return writer.trigger(**self._trigger).start()
         finally:
             # A started query has its own copy of the settings.

@@ -9,8 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yearling.models import FIRST_RIDGE, MODEL_COLUMNS, WIDTH, LinearModel, Settings
-from yearling.operators.experiments import FIRST_YEAR
+from yearling.models import (
+    FIRST_RIDGE,
+    FIRST_YEAR,
+    MODEL_COLUMNS,
+    NO_MODEL,
+    WIDTH,
+    LinearModel,
+    Settings,
+)
 from yearling.operators.feed import MESSAGE_VERSION, distinct_messages, latest_messages
 from yearling.operators.grouping import broadcast_if_small
 from yearling.operators.prepare import usable_points
@@ -74,7 +81,7 @@ class RidgeRefit(StreamingJob):
             accepted = self._store_newer(latest_messages(batch), f"{folder}/songs")
             train, n_earliest = self._training_set(accepted)
             model = ridge_trial(train, NO_ROWS, settings, train.min_label).model if train else None
-            row = number, *(model or (None,) * 3), train.n_rows, n_earliest, train.to_vector()
+            row = number, *(model or NO_MODEL), train.n_rows, n_earliest, train.to_vector()
             small_frame(self.spark, [row], _REFIT_SCHEMA).write.parquet(f"{folder}/model")
 
         return self._start_batches(usable_points(feed, width), write)
@@ -110,8 +117,9 @@ class RidgeRefit(StreamingJob):
         def signed(rows: DataFrame, sign: int) -> DataFrame:
             return rows.select(F.lit(sign).alias("sign"), "label", "features")
 
-        last = self.output.read_latest("model", _REFIT_SCHEMA).first()
-        before = _TrainingSet(Moments.from_vector(last.moments), last.n_earliest) if last else _TrainingSet()
+        before = _TrainingSet()
+        if last := self.output.read_latest("model", _REFIT_SCHEMA).first():
+            before = _TrainingSet(Moments.from_vector(last.moments), last.n_earliest)
         replaced = accepted.where(F.isnotnull("replaced")).select("replaced.*")
         if after := before.changed_by(signed(accepted, 1).union(signed(replaced, -1))):
             return after
@@ -137,19 +145,19 @@ class OnlineDescent(StreamingJob):
         label_offset: float = FIRST_YEAR,
         width: int = WIDTH,
     ) -> StreamingQuery:
+        untrained = LinearModel(np.zeros(width), 0.0, label_offset)
+
         def write(messages: DataFrame, number: int, folder: str) -> None:
-            rows = [tuple(row) for row in self.model().collect()]
-            update, _, n_seen, _, _, *stored = rows[0] if rows else (0, 0, 0, None, None)
-            model = LinearModel(np.zeros(width), 0.0, label_offset)
-            if stored:
-                model = LinearModel(np.array(stored[0]), *stored[1:])
-            new_rows = []
+            last = self.model().first()
+            update, n_seen = (last.model_id, last.n_seen) if last else (0, 0)
+            model = LinearModel.from_row(last) if last else untrained
+            rows = []
             for batch in _arrival_batches(messages, batch_rows, max_batches):
                 update, n_seen, before = update + 1, n_seen + batch.n_rows, batch.rmse(model)
                 model = learn_from_batch(model, batch, update)
-                new_rows.append((update, batch.n_rows, n_seen, before, batch.rmse(model), *model))
-            small_frame(self.spark, new_rows, _UPDATE_SCHEMA).write.parquet(f"{folder}/updates")
-            newest = (rows + new_rows)[-1:]
+                rows.append((update, batch.n_rows, n_seen, before, batch.rmse(model), *model))
+            newest = rows[-1:] or ([last] if last else [])
+            small_frame(self.spark, rows, _UPDATE_SCHEMA).write.parquet(f"{folder}/updates")
             small_frame(self.spark, newest, _UPDATE_SCHEMA).write.parquet(f"{folder}/model")
 
         labelled = usable_points(feed, width).select("message_id", "label", "features")
@@ -168,11 +176,12 @@ def _arrival_batches(messages: DataFrame, batch_rows: int, max_batches: int) ->
     """The moments of equally wide ranges of `message_id`, which rises with arrival."""
     messages.persist()
     try:
-        n, first, last = messages.agg(F.count("*"), F.min("message_id"), F.max("message_id")).first()
+        arrival = F.col("message_id")
+        n, first, last = messages.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
         if not n:
             return []
         n_batches = min(max(n // batch_rows, 1), max_batches)
-        progress = (F.col("message_id").cast("decimal(20)") - first).cast("double") / float(last - first + 1)
+        progress = (arrival.cast("decimal(20)") - first) / float(last - first + 1)
         batches = moments_by(messages, F.least(F.floor(progress * n_batches), F.lit(n_batches - 1)))
         return [batches[position] for position in sorted(batches)]
     finally:
@@ -190,4 +199,5 @@ def learn_from_batch(model: LinearModel, batch: Moments, update: int) -> LinearM
     gradient = scatter @ model.weights - batch.scatter[:-1, -1]
     full_step = model.weights - gradient / (np.linalg.eigvalsh(scatter)[-1] or 1.0)
     target = with_free_intercept(batch, full_step, model.label_offset)
-    return LinearModel.from_theta(model.theta + rate * (target.theta - model.theta), model.label_offset)
+    theta = model.theta + rate * (target.theta - model.theta)
+    return LinearModel.from_theta(theta, model.label_offset)

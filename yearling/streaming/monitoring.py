@@ -9,14 +9,20 @@ from yearling.functions.errors import residual, root_mean_square, square
 from yearling.functions.splits import hash_bucket
 from yearling.models import WIDTH
 from yearling.operators.feed import distinct_messages
-from yearling.operators.grouping import every_lane, latest_per_key
+from yearling.operators.grouping import every_lane, hot_keys, lane_count, latest_per_key
 from yearling.operators.prepare import scorable_points
 from yearling.operators.runs import comparable_pairs
 from yearling.operators.scoring import predict_model
+from yearling.sources.folders import list_names
+from yearling.sources.frames import small_frame
+from yearling.sources.output import OutputFolder
 from yearling.streaming.job import StreamingJob
 
 MATCH_HOURS = 168
 
+_SPANS_PER_PERIOD = 3
+_SIDES = ("message", "report")
+_LANE_SCHEMA = "side string, song_id bigint, lanes int"
 _WINDOW_KEY = ["run_id", "window_start"]
 _WINDOW_SCHEMA = (
     "run_id bigint, window_start timestamp, n_pairs bigint, rmse double, max_abs_error double,"
@@ -43,7 +49,8 @@ class HourlyErrors(StreamingJob):
         )
 
         def write(changed: DataFrame, number: int, folder: str) -> None:
-            changed.withColumn("batch", F.lit(number).cast("bigint")).write.parquet(f"{folder}/windows")
+            versioned = changed.withColumn("batch", F.lit(number).cast("bigint"))
+            versioned.write.parquet(f"{folder}/windows")
 
         return self._start_batches(windows, write)
 
@@ -64,35 +71,58 @@ class HourlyErrors(StreamingJob):
 class ReportMatching(StreamingJob):
     """Pairs each message with the years reported for its song in the week after it was sent."""
 
+    def spread_busy_songs(self, past_feed: DataFrame, past_reports: DataFrame) -> None:
+        """Give the songs that are busy in these tables several lanes of the join.
+
+        Lanes are part of the state's key, so this has no effect once the job has started.
+        """
+        if list_names(self.spark, self.folder):
+            return
+        counts = (table.groupBy("song_id").count() for table in (past_feed, past_reports))
+        rows = [
+            (side, song, lanes)
+            for side, sizes in zip(_SIDES, counts)
+            for song, lanes in hot_keys(sizes, "song_id", "count").items()
+        ]
+        if rows:
+            with self._lanes.commit() as pending:
+                small_frame(self.spark, rows, _LANE_SCHEMA).write.parquet(f"{pending}/songs")
+
     def start(
         self,
         feed: DataFrame,
         reports: DataFrame,
         models: DataFrame,
         hours: int = MATCH_HOURS,
-        lanes: int = 2,
         width: int = WIDTH,
     ) -> StreamingQuery:
-        """Join the streams by song, period and lane; neither may change for an existing folder.
+        """Join the streams by song, period and lanes. `hours` may not change for one folder.
 
-        A message waits in its own period of `hours`, in one of `lanes`. A report visits every
-        lane of its period and of the one before. So a busy song is spread over many tasks, and
-        rows that are far apart in time never meet.
+        A message waits in its own period and a report in each that it can reach back to, so rows
+        that are far apart in time never meet.
         """
         span = hours * HOUR_MICROS
+        period = _SPANS_PER_PERIOD * span
         timed = scorable_points(feed, width).dropna(subset=["song_id", "sent_at"]).drop("label")
-        messages = distinct_messages(timed).withColumns(
-            {"period": period_number("sent_at", span), "lane": hash_bucket(lanes, "message_id")}
-        )
-        own_period = period_number("reported_at", span)
+        messages = distinct_messages(timed).withColumn("period", period_number("sent_at", period))
+        earliest = F.timestamp_micros(F.unix_micros("reported_at") - span)
+        reach = F.sequence(period_number(earliest, period), period_number("reported_at", period))
         years = (
             reports.dropna(subset=["song_id", "release_year", "reported_at"])
             .dropDuplicates(["report_id"])
-            .withColumn("period", F.explode(F.array(own_period - 1, own_period)))
-            .withColumn("lane", every_lane(lanes))
+            .withColumn("period", F.explode(reach))
+        )
+        busy = self._lanes.read_latest("songs", _LANE_SCHEMA).collect()
+        sides = dict(zip(_SIDES, (messages, years)))
+        for own, other in _SIDES, _SIDES[::-1]:
+            lanes = lane_count("song_id", {song: n for side, song, n in busy if side == own})
+            sides[own] = sides[own].withColumn(f"{own}_lane", hash_bucket(lanes, f"{own}_id"))
+            sides[other] = sides[other].withColumn(f"{own}_lane", every_lane(lanes))
+        matched = (
+            sides["message"]
+            .join(sides["report"], ["song_id", "period", "message_lane", "report_lane"])
+            .where(F.col("sent_at").between(earliest, F.col("reported_at")))
         )
-        delay = F.unix_micros("reported_at") - F.unix_micros("sent_at")
-        matched = messages.join(years, ["song_id", "period", "lane"]).where(delay.between(0, span))
         matches = predict_model(matched, models, width).select(
             "model_id",
             "message_id",
@@ -104,9 +134,13 @@ class ReportMatching(StreamingJob):
         )
         return self._start(matches.writeStream.format("parquet").option("path", self._matches_path))
 
+    def matches(self) -> DataFrame:
+        return self.spark.read.schema(_MATCH_SCHEMA).parquet(self._matches_path)
+
     @property
     def _matches_path(self) -> str:
         return f"{self.folder}/matches"
 
-    def matches(self) -> DataFrame:
-        return self.spark.read.schema(_MATCH_SCHEMA).parquet(self._matches_path)
+    @property
+    def _lanes(self) -> OutputFolder:
+        return OutputFolder(self.spark, f"{self.folder}/lanes")
