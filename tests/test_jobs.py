@@ -133,3 +133,12 @@ def test_command_line(spark, delivery, odd_tables, tmp_path, capsys, caplog, mon
         assert cli.main([command, odd_tables, str(tmp_path / "out")]) == 0
     assert cli.main(["query", "label_mean", odd_tables, "--output", str(tmp_path / "mean")]) == 0
     assert spark.read.parquet(str(tmp_path / "mean")).count() == 1
+    assert cli.main(["study", str(tmp_path / "nowhere")]) == 1 and "nowhere" in caplog.text
+
+
+@pytest.mark.parametrize("job", ["ingest", "score", "errors", "match", "refit", "online"])
+def test_streams_from_the_command_line(spark, delivery, odd_tables, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(cli, "get_spark", lambda: spark)
+    source = delivery if job == "ingest" else odd_tables
+    assert cli.main(["stream", job, source, str(tmp_path / "job")]) == 0
+    assert list((tmp_path / "job").rglob("part-*.parquet"))

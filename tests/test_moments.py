@@ -60,6 +60,12 @@ def test_a_perfect_fit_has_no_error():
     assert moments_of(rows).rmse(LinearModel(weights, 1950.0)) < 1e-11
 
 
+def test_an_overflowed_feature_does_not_spoil_a_model_that_ignores_it():
+    moments = moments_of(ROWS * [1e200, 1, 1, 1])
+    assert moments.rmse(moments.mean_model()) == pytest.approx(ROWS[:, -1].std())
+    assert moments.rmse(LinearModel(np.ones(3))) == np.inf
+
+
 def test_training_on_nothing_is_an_error():
     with pytest.raises(ValueError, match="without rows"):
         NO_ROWS.normal_equations(0.0)

@@ -33,6 +33,7 @@ WITH_ROWS = {
     - {
         "adaptive_search",
         "bootstrap_rmse_interval",
+        "fit_decade_balanced",
         "fit_wide_interactions",
         "forward_select_interactions",
         "neighbour_year_estimate",

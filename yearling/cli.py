@@ -4,7 +4,9 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from yearling.models import WIDTH
 from yearling.operators.prepare import random_split, usable_points
@@ -13,8 +15,13 @@ from yearling.plans.predictions import PredictionTable
 from yearling.plans.study import run_study
 from yearling.plans.supplied_search import SuppliedSearch
 from yearling.queries.index import all_queries
+from yearling.queries.inputs import models_in_use
 from yearling.session import get_spark
-from yearling.sources.tables import read_table
+from yearling.sources.tables import read_table, stream_table
+from yearling.streaming.ingest import LineIngest
+from yearling.streaming.learning import OnlineDescent, RidgeRefit
+from yearling.streaming.monitoring import HourlyErrors, ReportMatching
+from yearling.streaming.scoring import FeedScoring
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +67,12 @@ def search(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    """run or resume a streaming job, until it has caught up unless an interval is given"""
+    _start_stream(spark, options).awaitTermination()
+    return 0
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> int:
     """run a ready-made query; show its first rows or write all of them to a new folder"""
     result = all_queries()[options.name](spark, options.tables)
@@ -75,13 +88,35 @@ def _predictions(spark: SparkSession, options: argparse.Namespace) -> Prediction
     return PredictionTable(options.output, models, options.width)
 
 
+def _start_stream(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:
+    source, place = options.input, (spark, options.output, options.interval)
+    if options.job == "ingest":
+        return LineIngest(*place).start(source, options.width)
+    if options.job == "errors":
+        return HourlyErrors(*place).start(stream_table(spark, source, "scored_pairs"))
+    feed = stream_table(spark, source, "song_feed")
+    if options.job == "refit":
+        return RidgeRefit(*place).start(feed, width=options.width)
+    if options.job == "online":
+        return OnlineDescent(*place).start(feed, width=options.width)
+    models = models_in_use(spark, source)
+    if options.job == "score":
+        return FeedScoring(*place).start(feed, models, options.width)
+    job = ReportMatching(*place)
+    job.spread_busy_songs(*(read_table(spark, source, t) for t in ("song_feed", "year_reports")))
+    return job.start(feed, stream_table(spark, source, "year_reports"), models, width=options.width)
+
+
 _ARGUMENTS = {
+    "job": {"choices": ("ingest", "score", "errors", "match", "refit", "online")},
+    "input": {"help": "folder of text files for 'ingest', else the folder of the Parquet tables"},
     "text": {"help": "folder of headerless text files with lines 'year,f0,f1,…'"},
     "tables": {"help": "folder that holds the Parquet tables"},
     "output": {"help": "folder to publish in"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "see the command 'list'"},
     "--output": {"help": "folder to store the result in"},
     "--width": {"type": int, "default": WIDTH, "help": "features per song (default %(default)s)"},
+    "--interval": {"help": "time between micro-batches, such as '1 minute'"},
     "--strict": {"action": "store_true", "help": "fail on the first bad line"},
 }
 _COMMANDS = {
@@ -91,6 +126,7 @@ _COMMANDS = {
     predict: ("tables", "output", "--width"),
     merge: ("tables", "output", "--width"),
     search: ("tables", "output", "--width"),
+    stream: ("job", "input", "output", "--interval", "--width"),
     query: ("name", "tables", "--output"),
 }
 
@@ -113,6 +149,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("yearling").setLevel(logging.INFO)
     try:
         return options.run(get_spark(), options)
-    except BadLineError as error:
+    except (AnalysisException, BadLineError) as error:
         log.error("%s", error)
         return 1

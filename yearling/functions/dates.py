@@ -7,6 +7,7 @@ from yearling.functions import ColumnOrName
 
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
+FIRST_DECADE, LAST_DECADE = 1920, 2010
 
 
 def _round_down(number: Column, unit: int) -> Column:
@@ -34,3 +35,8 @@ def week_start(instant: ColumnOrName) -> Column:
 def decade_of(year: ColumnOrName) -> Column:
     """A fractional year rounded down to a multiple of ten."""
     return _round_down(F.floor(year), 10)
+
+
+def nearest_decade(year: ColumnOrName) -> Column:
+    """The year's decade, with wild years put in the first or last decade of the catalogue."""
+    return decade_of(F.least(F.greatest(year, F.lit(FIRST_DECADE)), F.lit(LAST_DECADE))).cast("int")

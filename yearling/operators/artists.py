@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearling.models import FIRST_RIDGE, WIDTH, LinearModel, Settings
-from yearling.operators.batches import labelled_matrix, list_column, positions_by_code
+from yearling.operators.batches import in_bulk, labelled_matrix, list_column, positions_by_code
 from yearling.operators.grouping import salted_join
 from yearling.operators.prepare import random_split, spread_features
+from yearling.operators.scoring import output_sql
 from yearling.operators.summaries import SplitMoments, moments_by_each
 from yearling.operators.training import split_trial
 from yearling.solvers.moments import NO_ROWS, Moments
@@ -23,6 +24,8 @@ from yearling.solvers.optimum import centred_ridge
 from yearling.sources.folders import materialize
 from yearling.sources.frames import arrow_schema, record_batch, small_frame
 
+ARTIST_ERROR_SCHEMA = "split string, n_rows bigint, n_known bigint, rmse double"
+
 # A part is one song, or the mean of `n_rows` songs together with their `scatter`.
 _PART_SCHEMA = (
     "artist_id bigint, label double, features array<double>, n_rows double, scatter array<double>"
@@ -30,7 +33,8 @@ _PART_SCHEMA = (
 _ARTIST_MODEL_SCHEMA = (
     "artist_id bigint, n_rows bigint, weights array<double>, intercept double, rmse double"
 )
-_MAX_OPEN_ARTISTS = 10_000
+_CONDENSED_AT_ONCE = 250_000
+_WORTH_CONDENSING = 30
 
 
 def artist_holdout_eval(points: DataFrame, settings: Settings = FIRST_RIDGE) -> DataFrame:
@@ -78,32 +82,20 @@ def fit_per_artist(points: DataFrame, min_songs: int = 20, penalty: float = 0.1)
 def _condense_large_artists(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Partial aggregation: an artist's songs become moments wherever those are the smaller."""
-    large = {}
-
-    def flush() -> pa.RecordBatch:
-        parts = [
-            (artist, songs.mean_label, songs.mean[:-1], songs.n, songs.scatter.ravel())
-            for artist, songs in large.items()
-        ]
-        large.clear()
-        return record_batch(parts, schema)
-
-    for batch in batches:
+    """Partial aggregation: an artist with many of a task's songs is passed on as one part."""
+    for batch in in_bulk(batches, _CONDENSED_AT_ONCE):
         columns = labelled_matrix(batch).T
         artists, codes, sizes = np.unique(
             batch["artist_id"].to_numpy(), return_inverse=True, return_counts=True
         )
-        is_large = (sizes > len(columns))[codes]
+        is_large, parts = (sizes >= _WORTH_CONDENSING)[codes], []
         for code, members in positions_by_code(np.where(is_large, codes, -1)):
-            artist = int(artists[code])
-            large[artist] = large.get(artist, NO_ROWS) + Moments.of(columns[:, members])
+            own = Moments.of(columns[:, members])
+            parts.append((artists[code], own.mean_label, own.mean[:-1], own.n, own.scatter.ravel()))
+        yield record_batch(parts, schema)
         single = batch.filter(~is_large)
         added = pa.array(np.ones(len(single))), list_column(np.empty((len(single), 0)))
         yield pa.record_batch([*single.columns, *added], schema=schema)
-        if len(large) > _MAX_OPEN_ARTISTS:
-            yield flush()
-    yield flush()
 
 
 def _pool_sorted_parts(
@@ -152,11 +144,7 @@ class ArtistOffsetModel:
 
 
 def _linear_year(model: LinearModel, names: list[str]) -> Column:
-    terms = (f"{name} * {weight!r}D" for name, weight in zip(names, model.weights.tolist()))
-    return F.expr(" + ".join(terms)) + model.intercept
-
-
-ARTIST_ERROR_SCHEMA = "split string, n_rows bigint, n_known bigint, rmse double"
+    return F.expr(output_sql(model.weights, names)) + model.intercept
 
 
 def fit_artist_offsets(

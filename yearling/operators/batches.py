@@ -12,6 +12,18 @@ def in_slices(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.R
             yield batch.slice(start, max_rows)
 
 
+def in_bulk(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches joined together, so that all but the last have `min_rows` or a little more."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= min_rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def number_vector(column: pa.Array, name: str = "label") -> np.ndarray:
     """A numeric column as doubles. Unusable values fail here rather than spoil a sum."""
     values = column.to_numpy(zero_copy_only=False).astype(float, copy=False)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from yearling.functions.validity import is_finite, is_vector
 from yearling.models import WIDTH
 from yearling.operators.prepare import spread_features
-from yearling.operators.summaries import total_moments
+from yearling.operators.summaries import MERGE_LANES, total_moments
 from yearling.sources.frames import small_frame
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
-# Estimated quantiles are off by at most one part in this many of the rows.
-QUANTILE_ACCURACY = 4_000
+# At this size a sketch's ranks are off by under 0.04% of the rows 99 times in 100.
+_SKETCH_SIZE = 8_192
 
 
 def label_range(points: DataFrame) -> DataFrame:
@@ -89,14 +89,22 @@ def feature_correlations(points: DataFrame, width: int) -> DataFrame:
 
 
 def feature_quantiles(points: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """An `estimate` of each percentile of each feature, from mergeable sketches."""
-    shares = [percent / 100 for percent in percents]
+    """An `estimate` of each percentile of each feature, within 0.1% of the rows of the true one.
+
+    Every task has a KLL sketch of every feature, so the sketches are merged in two levels.
+    """
+    shares = F.lit([percent / 100 for percent in percents])
+    sketch = F.kll_sketch_agg_double("value", _SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("sketch", _SKETCH_SIZE)
     sketched = (
-        points.select(F.posexplode("features").alias("pos", "value"))
+        points.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .select("lane", F.posexplode("features").alias("pos", "value"))
+        .groupBy("pos", "lane")
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
         .groupBy("pos")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("estimates"),
+            F.sum("n").alias("n_rows"),
+            F.kll_sketch_get_quantile_double(merged, shares).alias("estimates"),
         )
     )
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates"))

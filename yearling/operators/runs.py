@@ -4,16 +4,20 @@ A few long-lived runs hold much of the log, so every report aggregates before it
 as a whole.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearling.functions.dates import day_number, decade_of
+from yearling.functions.dates import day_number, nearest_decade
 from yearling.functions.errors import residual, root_mean_square, square
 from yearling.functions.validity import is_finite
 from yearling.operators.grouping import running_total, slice_by_range
-from yearling.operators.profile import QUANTILE_ACCURACY
 
-FIRST_DECADE, LAST_DECADE = 1920, 2010
+TOLERATED_YEARS = (1, 2, 5, 10, 20)
+
+# Estimated quantiles are off by at most one part in this many of the rows.
+_QUANTILE_ACCURACY = 4_000
 # 2¹⁴ registers count distinct songs with a standard error below 1%.
 _SKETCH_BITS = 14
 
@@ -49,21 +53,32 @@ def rmse_by_run(pairs: DataFrame) -> DataFrame:
     )
 
 
+def accuracy_by_run(pairs: DataFrame, tolerances: Sequence[int] = TOLERATED_YEARS) -> DataFrame:
+    """The `share` of each run's predictions that are off by at most so many `years`."""
+    miss = F.abs(residual())
+    shares = (
+        F.struct(F.lit(years).alias("years"), F.avg((miss <= years).cast("int")).alias("share"))
+        for years in tolerances
+    )
+    return (
+        comparable_pairs(pairs)
+        .groupBy("run_id")
+        .agg(F.count("*").alias("n_pairs"), F.array(*shares).alias("shares"))
+        .select("run_id", "n_pairs", F.inline("shares"))
+    )
+
+
 def predicted_vs_actual(pairs: DataFrame) -> DataFrame:
     """Each run's pairs by true and predicted decade. Wild years fall in the end decades.
 
     `share` is a cell's part of all the run's pairs of that true decade.
     """
-
-    def decade(year: str) -> Column:
-        return decade_of(F.least(F.greatest(year, F.lit(FIRST_DECADE)), F.lit(LAST_DECADE)))
-
     cells = (
         comparable_pairs(pairs)
         .groupBy(
             "run_id",
-            decade("label").cast("int").alias("actual_decade"),
-            decade("prediction").cast("int").alias("predicted_decade"),
+            nearest_decade("label").alias("actual_decade"),
+            nearest_decade("prediction").alias("predicted_decade"),
         )
         .agg(F.count("*").alias("n_pairs"))
     )
@@ -112,7 +127,7 @@ def rolling_rmse(pairs: DataFrame) -> DataFrame:
 
 def error_quantiles(pairs: DataFrame) -> DataFrame:
     """Estimates of each run's median, 90th and 99th percentile error, and of its distinct songs."""
-    quantiles = F.percentile_approx(F.abs(residual()), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(F.abs(residual()), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     songs = F.hll_sketch_estimate(F.hll_sketch_agg("song_id", _SKETCH_BITS))
     return (
         comparable_pairs(pairs)

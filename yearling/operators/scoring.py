@@ -1,9 +1,10 @@
 """Applying stored linear models to songs."""
 
+import itertools
 import logging
+import math
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from yearling.functions.vectors import dot, with_products
 from yearling.models import WIDTH
 from yearling.operators.grouping import every_lane
 from yearling.operators.prepare import spread_features
-from yearling.operators.summaries import total_moments
+from yearling.operators.summaries import product_term, total_moments
 from yearling.operators.validation import OK, model_verdict, rejects
 from yearling.sources.frames import expand_rows
 
@@ -79,8 +80,9 @@ class Scorer:
     def _inline(self, points: DataFrame) -> DataFrame:
         spread, names = spread_features(points, self.width)
         models = ", ".join(
-            f"named_struct('model_id', {m.model_id}L, 'output', {_output_sql(m.weights, names)},"
-            f" 'model_intercept', {m.intercept!r}D, 'model_offset', {m.label_offset!r}D)"
+            f"named_struct('model_id', {m.model_id}L, 'output', {output_sql(m.weights, names)},"
+            f" 'model_intercept', {_literal(m.intercept)},"
+            f" 'model_offset', {_literal(m.label_offset)})"
             for m in self._inlined
         )
         fields = "model_id bigint, output double, model_intercept double, model_offset double"
@@ -108,19 +110,21 @@ class Scorer:
         return paired.withColumn("_model", model)
 
 
-def _output_sql(weights: Sequence[float], names: Sequence[str]) -> str:
-    """weights·terms as SQL. Mirrored products share one factor: Σi xi·(wi + Σj≥i vij·xj)."""
+def output_sql(weights: Sequence[float], names: Sequence[str]) -> str:
+    """weights·terms over these feature columns. Mirrored products are folded into one term."""
     width = len(names)
-    factors = [[f"{weight!r}D"] for weight in weights[:width]]
+    factors = [[_literal(weight)] for weight in weights[:width]]
     if len(weights) > width:
-        products = np.reshape(weights[width:], (width, width))
-        with np.errstate(over="ignore"):
-            folded = (np.triu(products) + np.triu(products.T, 1)).tolist()
-        for i, factor in enumerate(factors):
-            factor.extend(f"double('{folded[i][j]!r}') * {names[j]}" for j in range(i, width))
+        for i, j in itertools.combinations_with_replacement(range(width), 2):
+            mirrored = {product_term(width, i, j), product_term(width, j, i)}
+            factors[i].append(f"{_literal(sum(weights[term] for term in mirrored))} * {names[j]}")
     return " + ".join(f"{name} * ({' + '.join(factor)})" for name, factor in zip(names, factors))
 
 
+def _literal(value: float) -> str:
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
 def predict_model(points: DataFrame, models: DataFrame, width: int = WIDTH) -> DataFrame:
     """Every scorable point's predicted year under every usable model."""
     return Scorer(usable_models(models, width), width).predict(points)

@@ -6,12 +6,14 @@ splits, and features are never rescaled.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearling.functions.dates import nearest_decade
 from yearling.functions.splits import SEED, hash_bucket
 from yearling.models import (
     FIRST_RIDGE,
@@ -25,9 +27,9 @@ from yearling.models import (
 from yearling.operators.blocks import cached_blocks
 from yearling.operators.multipass import huber_by_scans, ridge_by_scans, rmse_by_scan
 from yearling.operators.scoring import usable_models
-from yearling.operators.summaries import SplitMoments, moments_by_each, total_moments
+from yearling.operators.summaries import SplitMoments, moments_by, moments_by_each, total_moments
 from yearling.solvers.descent import PLAIN_ITERATIONS, fixed_descent, ridge_descent, ridge_start
-from yearling.solvers.moments import Moments
+from yearling.solvers.moments import NO_ROWS, Moments
 from yearling.solvers.optimum import lasso, least_squares, standard_errors
 from yearling.sources.frames import expand_rows, small_frame
 
@@ -167,6 +169,18 @@ def fit_least_squares(points: DataFrame) -> DataFrame:
     return model_table(points.sparkSession, fits, "std_errors array<double>, val_rmse double")
 
 
+def fit_decade_balanced(points: DataFrame) -> DataFrame:
+    """Two least-squares models: model 0 weighs every song alike, and model 1 every decade.
+
+    Recent songs far outnumber old ones, so the first dates old songs much too late.
+    """
+    decades = moments_by(points.where(F.col("split") == "train"), nearest_decade("label")).values()
+    equal = (replace(songs, n=1.0, scatter=songs.scatter / songs.n) for songs in decades)
+    pools = {"by song": sum(decades, NO_ROWS), "by decade": sum(equal, NO_ROWS)}
+    fits = [(least_squares(pool), name) for name, pool in pools.items() if pool]
+    return model_table(points.sparkSession, fits, "model_name string")
+
+
 def fit_lasso(points: DataFrame, penalty: float = 0.1) -> DataFrame:
     """A sparse model, with its `objective` mean(r²)/2 + penalty·Σ|weight|."""
     splits, fits = SplitMoments.of(points), []

@@ -1,6 +1,8 @@
 """The stored table of every song's predicted year under every serving model."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from yearling.models import WIDTH
@@ -11,6 +13,8 @@ from yearling.operators.scoring import Scorer, report_unusable_models, serving_m
 from yearling.operators.validation import feature_verdict, rejects
 from yearling.sources.output import OutputFolder
 
+log = logging.getLogger(__name__)
+
 # The song comes first, because sorts are quick when their first column tells rows apart.
 _KEY = ["song_id", "model_id"]
 _CATALOGUE_SCHEMA = "song_id bigint, label double, prediction double, model_id bigint"
@@ -36,7 +40,9 @@ class PredictionTable:
         """Replace the catalogue's predictions, one folder per model, and list what is unusable."""
         songs = catalogue.select("song_id", "label", "features")
         predictions = self._scorer.predict(scorable_points(songs, self._width)).drop("features")
+        left_out = Observation()
         bad_songs = rejects(songs, feature_verdict(self._width))
+        bad_songs = bad_songs.observe(left_out, F.count("*").alias("n"))
         bad_models = report_unusable_models(self._serving, self._width)
         unusable = bad_songs.select(F.lit("song"), "song_id", "verdict").union(
             bad_models.select(F.lit("model"), "model_id", "verdict")
@@ -44,6 +50,8 @@ class PredictionTable:
         with self._catalogue.commit() as pending:
             predictions.write.partitionBy("model_id").parquet(f"{pending}/predictions")
             unusable.toDF("kind", "id", "verdict").write.parquet(f"{pending}/unusable")
+        if n_songs := left_out.get.get("n"):
+            log.warning("%d songs cannot be scored; the table 'unusable' lists them", n_songs)
         return self
 
     def published(self) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearling.models import RICH_WIDTH
-from yearling.operators import artists, neighbours, training
+from yearling.operators import artists, evaluation, influence, neighbours, training
 from yearling.operators.feed import distinct_messages
 from yearling.operators.nonlinear import fit_year_network
 from yearling.operators.prepare import usable_points
 from yearling.operators.profile import commonest_width
 from yearling.operators.training import coefficients
-from yearling.queries.inputs import models_in_use, rich_songs, usable_songs
+from yearling.queries.inputs import models_in_use, rich_songs, songs_of, usable_songs
 from yearling.sources.frames import small_frame
 from yearling.sources.tables import read_table
 
@@ -67,6 +67,18 @@ def fit_least_squares(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def influential_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hundred training songs that move the least-squares fit most, for checking their years."""
+    return influence.influential_songs(songs_of("train", spark, sf_dir))
+
+
+def fit_decade_balanced(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each decade's validation error without and with giving all decades the same weight."""
+    models = training.fit_decade_balanced(usable_songs(spark, sf_dir))
+    errors = evaluation.error_by_decade(songs_of("val", spark, sf_dir), models)
+    return errors.select((F.col("model_id") == 1).alias("balanced"), *errors.columns[1:])
+
+
 def fit_lasso(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sparse model of the 90 rich features, showing which can be left out."""
     return coefficients(training.fit_lasso(rich_songs(spark, sf_dir)), "objective")
@@ -96,16 +108,14 @@ def fit_artist_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nonlinear_year_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every test song's year by a network that finds interactions by itself."""
-    songs = usable_songs(spark, sf_dir)
-    network = fit_year_network(songs)
+    network = fit_year_network(usable_songs(spark, sf_dir))
     if network is None:
         return small_frame(spark, [], "song_id bigint, label double, prediction double")
-    scored = network.transform(songs.where(F.col("split") == "test"))
+    scored = network.transform(songs_of("test", spark, sf_dir))
     return scored.select("song_id", "label", "prediction")
 
 
 def neighbour_year_estimate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every test song dated by the ten training songs that sound most like it."""
-    songs, split = usable_songs(spark, sf_dir), F.col("split")
-    train, test = songs.where(split == "train"), songs.where(split == "test")
+    train, test = songs_of("train", spark, sf_dir), songs_of("test", spark, sf_dir)
     return neighbours.neighbour_year_estimate(train, test)

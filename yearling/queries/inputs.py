@@ -1,6 +1,7 @@
 """The views of the tables that many queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearling.models import RICH_WIDTH
 from yearling.operators.prepare import random_split, usable_points
@@ -19,6 +20,10 @@ def usable_songs(spark: SparkSession, tables: str) -> DataFrame:
     return random_split(usable_points(catalogue(spark, tables)))
 
 
+def songs_of(split: str, spark: SparkSession, tables: str) -> DataFrame:
+    return usable_songs(spark, tables).where(F.col("split") == split)
+
+
 def rich_songs(spark: SparkSession, tables: str, width: int = RICH_WIDTH) -> DataFrame:
     """The usable observations of the richer description, with their `split`."""
     return random_split(usable_points(read_table(spark, tables, "wide_points"), width))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from yearling.models import RICH_WIDTH, WIDTH
 from yearling.operators import evaluation, feed, prepare, profile
 from yearling.plans import intake
-from yearling.queries.inputs import catalogue, rich_songs, usable_songs
+from yearling.queries.inputs import catalogue, rich_songs, songs_of, usable_songs
 from yearling.sources.folders import scratch_folder
 from yearling.sources.tables import read_table
 
@@ -67,7 +67,7 @@ def label_range(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def label_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean release year of the training songs."""
-    return profile.label_mean(usable_songs(spark, sf_dir).where(F.col("split") == "train"))
+    return profile.label_mean(songs_of("train", spark, sf_dir))
 
 
 def baseline_rmse(spark: SparkSession, sf_dir: str) -> DataFrame:

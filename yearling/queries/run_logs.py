@@ -21,6 +21,11 @@ def rmse_by_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return runs.rmse_by_run(_pairs(spark, sf_dir))
 
 
+def accuracy_by_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of every run's predictions that are right to within 1, 2, 5, 10 and 20 years."""
+    return runs.accuracy_by_run(_pairs(spark, sf_dir))
+
+
 def predicted_vs_actual(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every run's predicted decades against the true ones."""
     return runs.predicted_vs_actual(_pairs(spark, sf_dir))

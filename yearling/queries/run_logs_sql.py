@@ -16,6 +16,11 @@ SELECT run_id, count(error) AS n_pairs, n_logged - count(error) AS n_skipped,
        CASE WHEN min(label) < max(label) THEN 1 - avg(error * error) / var_pop(label) END AS r2
 FROM logged LEFT JOIN pairs USING (run_id) GROUP BY run_id, n_logged"""
 
+ACCURACY_BY_RUN = f"""
+WITH {PAIRS}
+SELECT run_id, count(*) AS n_pairs, years, count(*) FILTER (abs(error) <= years) / count(*) AS share
+FROM pairs, (VALUES (1), (2), (5), (10), (20)) tolerances(years) GROUP BY run_id, years"""
+
 PREDICTED_VS_ACTUAL = f"""
 WITH {PAIRS}
 SELECT *, n_pairs / sum(n_pairs) OVER (PARTITION BY run_id, actual_decade) AS share

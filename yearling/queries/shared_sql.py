@@ -74,6 +74,7 @@ pairs AS MATERIALIZED (
 # Gradient descent. It reads `examples(problem, split, a, y)` and `runs(problem, cell, step,
 # max_iter, reg, tol, start)`. `descent` has every iterate, `fits` the last of each run (with a
 # null `theta` if it diverged), and `errors` each fit's RMSE on every split of its problem.
+# A run with `tol` 0 takes all its steps, however large θ grows.
 DESCENT = f"""
 term_values AS MATERIALIZED (
     SELECT problem, pos, list(v ORDER BY id) AS vs, avg(v * y) AS target
@@ -96,11 +97,12 @@ equations AS MATERIALIZED (
 descent(problem, cell, t, theta, diverged, done) AS (
     SELECT problem, cell, 0, start::DOUBLE[], false, false FROM runs
     UNION ALL
-    SELECT problem, cell, t, moved, NOT norm <= 1e12,
-           t >= max_iter OR NOT norm <= 1e12
+    SELECT problem, cell, t, moved, blown_up,
+           t >= max_iter OR blown_up
                OR (t >= 2 AND list_distance(moved, theta) < tol * greatest(norm, 1))
     FROM (
-        SELECT *, sqrt(list_dot_product(moved, moved)) AS norm
+        SELECT *, sqrt(list_dot_product(moved, moved)) AS norm,
+               tol > 0 AND NOT norm <= 1e12 AS blown_up
         FROM (
             SELECT problem, cell, d.t + 1 AS t, theta, max_iter, tol,
                    list_transform(lines, lambda e, i: theta[i] - step / sqrt(d.t + 1)

@@ -1,19 +1,14 @@
 """Scoring the catalogue with the stored models, and judging them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yearling.operators import evaluation, scoring, uncertainty
 from yearling.plans.predictions import PredictionTable
-from yearling.queries.inputs import catalogue, models_in_use, stored_models, usable_songs
+from yearling.queries.inputs import catalogue, models_in_use, songs_of, stored_models, usable_songs
 from yearling.sources.folders import scratch_folder
 from yearling.sources.tables import read_table
 
 
-def _songs_of(split: str, spark: SparkSession, sf_dir: str) -> DataFrame:
-    return usable_songs(spark, sf_dir).where(F.col("split") == split)
-
-
 def _published(spark: SparkSession, sf_dir: str) -> PredictionTable:
     table = PredictionTable(scratch_folder(spark, "predictions"), stored_models(spark, sf_dir))
     return table.publish(catalogue(spark, sf_dir))
@@ -77,7 +72,7 @@ def sampled_model_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def error_by_decade(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For which decades of test songs each serving model is early, late or just imprecise."""
-    songs = _songs_of("test", spark, sf_dir)
+    songs = songs_of("test", spark, sf_dir)
     return evaluation.error_by_decade(songs, models_in_use(spark, sf_dir))
 
 
@@ -89,7 +84,7 @@ def worst_misses_per_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_models_paired(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether a stored challenger really beats a serving model on the validation songs."""
-    songs = _songs_of("val", spark, sf_dir)
+    songs = songs_of("val", spark, sf_dir)
     return uncertainty.compare_models_paired(songs, stored_models(spark, sf_dir))
 
 
@@ -101,6 +96,6 @@ def prediction_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bootstrap_rmse_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A 95% bootstrap interval around each serving model's test error."""
-    songs = _songs_of("test", spark, sf_dir)
+    songs = songs_of("test", spark, sf_dir)
     intervals = uncertainty.bootstrap_rmse_interval(songs, models_in_use(spark, sf_dir))
     return intervals.withColumnRenamed("n_rows", "n_test")

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearling.operators import artists, experiments, selection
+from yearling.functions.validity import is_finite
+from yearling.operators import artists, experiments, influence, selection
 from yearling.operators.feed import distinct_messages
-from yearling.operators.prepare import usable_points
+from yearling.operators.prepare import scorable_points, usable_points
+from yearling.operators.scoring import predict_model
 from yearling.plans.supplied_search import SuppliedSearch
-from yearling.queries.inputs import rich_songs, usable_songs
+from yearling.queries.inputs import catalogue, rich_songs, songs_of, usable_songs
 from yearling.sources.folders import scratch_folder
 from yearling.sources.tables import read_table
 
@@ -35,6 +37,13 @@ def refit_and_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     return final.select("step", "max_iter", "reg", "val_rmse", "test_rmse", "baseline_rmse")
 
 
+def date_unlabelled_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The year of every catalogue song that lacks one, by the best of the 75 interaction models."""
+    final = selection.refit_and_test(usable_songs(spark, sf_dir))
+    undated = scorable_points(catalogue(spark, sf_dir).where(~is_finite("label")))
+    return predict_model(undated, final).select("song_id", "artist_id", "prediction")
+
+
 def search_supplied_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The result of every cell that users asked for, with each search's winner marked."""
     search = SuppliedSearch(spark, scratch_folder(spark, "search"))
@@ -57,6 +66,11 @@ def cross_validate_penalty(spark: SparkSession, sf_dir: str) -> DataFrame:
     return experiments.cross_validate_penalty(usable_songs(spark, sf_dir))
 
 
+def leave_one_out_penalty(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Six penalties of the converged linear model, compared by exact leave-one-out error."""
+    return influence.leave_one_out_penalty(songs_of("train", spark, sf_dir))
+
+
 def split_seed_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The baseline's and the ridge model's validation error under ten seeds of the split."""
     return experiments.split_seed_stability(usable_songs(spark, sf_dir))

@@ -1,6 +1,7 @@
 """What the queries of `tuning` that run gradient descent return, in DuckDB SQL."""
 
 from yearling.queries.shared_sql import (
+    FINAL_CHOICE,
     FINAL_TEST,
     GRID_CELLS,
     MESSAGES,
@@ -10,6 +11,7 @@ from yearling.queries.shared_sql import (
     RIDGE_DESCENT,
     STEP_SWEEP,
     draw,
+    finite_list,
     split,
     split_examples,
     usable_points,
@@ -30,6 +32,17 @@ SWEEP_STEP_ITERS = f"WITH RECURSIVE {POINTS},{STEP_SWEEP}"
 
 REFIT_AND_TEST = f"WITH RECURSIVE {POINTS},{FINAL_TEST}"
 
+DATE_UNLABELLED_SONGS = f"""
+WITH RECURSIVE {POINTS},{FINAL_CHOICE},
+undated AS MATERIALIZED (
+    SELECT * FROM song_points
+    WHERE NOT coalesce(isfinite(label), false) AND {finite_list("features")}
+)
+SELECT song_id, artist_id,
+       list_dot_product(theta, list_append({with_products("features")}, 1))
+           + (SELECT min(label) FROM points) AS prediction
+FROM undated, chosen WHERE theta IS NOT NULL"""
+
 SEARCH_FULL_GRID = f"""
 WITH RECURSIVE {POINTS},
 examples AS MATERIALIZED ({split_examples(with_products("features"), "1")}),

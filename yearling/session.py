@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The smallest split of a file. Spark's 4 MB would leave most cores idle on small inputs.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Rows sent to Python have a known width, so the row limit already bounds an Arrow batch.

@@ -108,9 +108,9 @@ class Moments:
         """The error of a model of the leading terms; None without a model or without rows."""
         if model is None or not self:
             return None
-        width = len(model.weights)
-        rows = self if width == self.n_terms else self.select(range(width))
-        contrast = np.append(model.weights, -1.0)
+        used = np.flatnonzero(model.weights)
+        rows = self if len(used) == self.n_terms else self.select(used)
+        contrast = np.append(model.weights[used], -1.0)
         bias = contrast @ rows.mean + model.intercept + model.label_offset
         scale = np.abs(contrast).max()
         contrast /= scale

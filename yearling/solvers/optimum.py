@@ -67,8 +67,11 @@ def standard_errors(train: Moments, model: LinearModel) -> np.ndarray | None:
 def _invert(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A generalised inverse of a matrix of cross products, and the directions in which it is flat.
 
-    Terms are scaled to unit spread first, so that their units do not decide the rank.
+    Terms are scaled to unit spread first, so that their units do not decide the rank. If
+    the products have overflowed, the inverse is NaN.
     """
+    if not np.isfinite(scatter).all():
+        return np.full(scatter.shape, np.nan), np.empty((len(scatter), 0))
     spread = np.sqrt(np.diag(scatter))
     spread[spread == 0] = 1.0
     variances, axes = np.linalg.eigh(scatter / np.outer(spread, spread))
