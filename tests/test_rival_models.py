@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests import brute_force, made_up
 from tests.brute_force import rmse, split_of, with_one
 from tests.compare import assert_rows, rows_of
-from yearling.operators.nearby import search_rows
+from yearling.operators.nearby import first_copies, search_rows
 from yearling.operators.neighbours import neighbour_year_estimate
 from yearling.operators.nonlinear import YearNetwork, fit_year_network
 from yearling.queries import fits
@@ -83,6 +83,12 @@ def test_all_songs_are_listed_when_there_are_fewer_than_ten(spark, tmp_path):
     assert share_of_true_neighbours(search(spark, folder), brute_force.usable_songs(folder)) == 1
 
 
+def test_a_task_keeps_only_the_first_copies_of_a_row():
+    rows = np.array([[1.0, 2.0], [3.0, 4.0], [1.0, 2.0], [1.0, 2.0], [1.0, 4.0], [1.0, 2.0]])
+    assert first_copies(rows, 2).tolist() == [0, 1, 2, 4]
+    assert first_copies(rows, 10).tolist() == [0, 1, 2, 3, 4, 5]
+
+
 @pytest.mark.parametrize("shape", ["uniform", "far from zero", "tight cluster", "copies"])
 def test_a_task_finds_most_true_neighbours_in_a_large_shard(shape):
     points = np.random.default_rng(0).uniform(size=(32_000, 12))

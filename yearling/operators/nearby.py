@@ -122,8 +122,21 @@ def narrowest_beam(reach: Callable[[int], np.ndarray], homes: np.ndarray, widest
     return min(beam, widest)
 
 
+def first_copies(rows: np.ndarray, k: int) -> np.ndarray:
+    """The positions of all rows but those that have k equal rows before them."""
+    contents = np.ascontiguousarray(rows).view(f"V{rows[0].nbytes}").ravel()
+    order = np.argsort(contents, kind="stable")
+    is_surplus = contents[order[k:]] == contents[order[:-k]]
+    return np.delete(np.arange(len(rows)), order[k:][is_surplus])
+
+
 def search_rows(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     """The positions of about the k nearest rows to each query, looking only in nearby cells."""
+    contenders = first_copies(rows, k)
+    return contenders[_search_contenders(queries, rows[contenders], k)]
+
+
+def _search_contenders(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     if len(queries) <= PILOT_QUERIES or len(queries) * len(rows) <= _MAX_DIRECT_DISTANCES:
         return nearest(queries, rows, k)[0]
     random, n_cells = np.random.default_rng(0), 2 * math.isqrt(len(rows))

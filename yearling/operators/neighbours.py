@@ -171,7 +171,8 @@ def _thin_crowded_regions(
     k of such copies can ever be listed.
     """
     sizes = _region_sizes(known)
-    crowded = [region for region, size in sizes.items() if size > shard_rows]
+    limit = min(shard_rows, 2 * sum(sizes.values()) / len(sizes))
+    crowded = [region for region, size in sizes.items() if size > limit]
     if not crowded:
         return known, sizes
     is_crowded = F.col("region").isin(crowded)

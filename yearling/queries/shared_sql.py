@@ -99,7 +99,7 @@ descent(problem, cell, t, theta, diverged, done) AS (
     UNION ALL
     SELECT problem, cell, t, moved, blown_up,
            t >= max_iter OR blown_up
-               OR (t >= 2 AND list_distance(moved, theta) < tol * greatest(norm, 1))
+               OR (t >= 2 AND tol > 0 AND list_distance(moved, theta) < tol * greatest(norm, 1))
     FROM (
         SELECT *, sqrt(list_dot_product(moved, moved)) AS norm,
                tol > 0 AND NOT norm <= 1e12 AS blown_up
