@@ -1,7 +1,9 @@
 """Comparing Spark's results with DuckDB's and with plain Python values."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -21,6 +23,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return table_rows(frame.toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, tables: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -108,7 +108,15 @@ def test_merges_may_be_repeated_and_come_in_any_order(spark, odd_tables, predict
     predictions.merge(feed.where(is_recent)).merge(feed.where(~is_recent)).compact()
     predictions.merge(feed)
     assert_matches_sql(predictions.read(), stored_models_sql.UPSERT_PREDICTIONS, odd_tables)
-    assert spark.read.parquet(str(tmp_path / "merges/commit-00000002/changes")).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "merges-into-0/commit-00000002/changes")).isEmpty()
+
+
+def test_a_retired_model_leaves_no_merged_rows_behind(spark, odd_tables, predictions, tmp_path):
+    predictions.merge(read_table(spark, odd_tables, "song_feed"))
+    remaining = read_table(spark, odd_tables, "linear_models").where("model_id = 50")
+    table = PredictionTable(str(tmp_path), remaining)
+    table.publish(read_table(spark, odd_tables, "song_points"))
+    assert rows_of(table.read().select("model_id", "action").distinct()) == [(50, "kept")]
 
 
 def test_only_a_newer_message_changes_a_prediction(spark, predictions):

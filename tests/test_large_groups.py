@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.test_queries_against_sql import QUERIES, statement_of
 from yearling.operators import grouping
 from yearling.operators.scoring import Scorer, usable_models
@@ -61,11 +61,10 @@ def test_top_k_is_exact_for_pruned_and_unpruned_groups(skewed, monkeypatch, prun
 
 @pytest.mark.parametrize("prepare", [grouping.broadcast_if_small, grouping.settled])
 @pytest.mark.parametrize("max_rows", [9, 10])
-def test_only_a_counted_small_table_is_broadcast(spark, configure, capsys, prepare, max_rows):
+def test_only_a_counted_small_table_is_broadcast(spark, configure, prepare, max_rows):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     joined = spark.range(99).join(prepare(spark.range(10), max_rows), "id")
-    joined.explain()
-    assert ("BroadcastHashJoin" in capsys.readouterr().out) == (max_rows == 10)
+    assert ("BroadcastHashJoin" in plan_of(joined)) == (max_rows == 10)
     assert joined.count() == 10
 
 

@@ -47,6 +47,15 @@ def test_a_stopped_commit_shows_nothing_and_harms_nothing(output, stop):
     assert bystander.read_text() == "kept"
 
 
+def test_a_reader_sees_later_commits_and_numbers_may_be_skipped(spark, output):
+    reader = OutputFolder(spark, output.root)
+    for count in range(3):
+        assert reader.commits() == list(range(count))
+        add(output, count)
+    add(output, 9, number=9)
+    assert output.commits() == [0, 1, 2, 9]
+
+
 def test_a_number_is_published_only_once(output):
     add(output, 1, number=4)
     with pytest.raises(FileExistsError):

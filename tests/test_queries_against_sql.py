@@ -1,10 +1,11 @@
 """Every query whose result SQL can state gives what DuckDB gives."""
 
 import importlib
+import re
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from yearling.queries.index import all_queries
 
 QUERIES = all_queries()
@@ -23,7 +24,9 @@ SPARSE = ["empty_tables", "train_only_tables", "holdout_only_tables"]
 @pytest.mark.parametrize("data", ["small_tables", "odd_tables", *SPARSE])
 def test_result_equals_sql(spark, request, name, data):
     folder = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, folder), statement_of(name), folder)
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, statement_of(name), folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 # The queries without SQL that have rows when only the named splits have.

@@ -54,7 +54,7 @@ def lane_count(key: str, hot: Mapping[object, int]) -> Column:
     if not hot:
         return F.lit(1)
     lanes = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.coalesce(F.try_element_at(lanes, key), F.lit(1))
+    return F.when(F.col(key).isin(list(hot)), F.try_element_at(lanes, key)).otherwise(1)
 
 
 def salted_join(

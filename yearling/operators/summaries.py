@@ -57,8 +57,8 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Groups:
     merged = _no_groups()
     for batch in batches:
         groups = zip(batch["grouping"].to_pylist(), batch["key"].to_pylist())
-        for group, vector in zip(groups, batch["moments"]):
-            merged[group] += Moments.from_vector(vector.values.to_numpy())
+        for group, packed in zip(groups, batch["moments"]):
+            merged[group] += Moments.from_vector(np.frombuffer(packed.as_py()))
     return merged
 
 
@@ -82,11 +82,12 @@ def moments_by_each(
         *([as_column(weight).alias("weight")] if weighted else []),
     )
     key_type = rows.schema[keys[0]].dataType.simpleString()
-    schema = f"grouping int, key {key_type}, moments array<double>"
+    schema = f"grouping int, key {key_type}, moments binary"
     target = arrow_schema(schema)
 
     def as_batch(groups: Groups) -> pa.RecordBatch:
-        return record_batch(((*group, part.to_vector()) for group, part in groups.items()), target)
+        packed = ((*group, moments.to_vector().tobytes()) for group, moments in groups.items())
+        return record_batch(packed, target)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = _no_groups()

@@ -27,14 +27,15 @@ class PredictionTable:
     """The catalogue's predictions, kept current from the feed.
 
     A merge stores only the rows that it changes, and `read` lays them over the catalogue's. So
-    its cost follows the feed and not the catalogue.
+    its cost follows the feed and not the catalogue. Publishing again starts afresh, without the
+    earlier merges, since the models may have changed.
     """
 
     def __init__(self, output: str, models: DataFrame, width: int = WIDTH):
         self._serving, self._width = serving_models(models), width
         self._scorer = Scorer(usable_models(self._serving, width), width)
         self._catalogue = OutputFolder(models.sparkSession, f"{output}/catalogue")
-        self._merges = OutputFolder(models.sparkSession, f"{output}/merges")
+        self._output = output
 
     def publish(self, catalogue: DataFrame) -> "PredictionTable":
         """Replace the catalogue's predictions, one folder per model, and list what is unusable."""
@@ -100,6 +101,11 @@ class PredictionTable:
             action.alias("action"),
         )
 
+    @property
+    def _merges(self) -> OutputFolder:
+        publication = max(self._catalogue.commits(), default="none")
+        return OutputFolder(self._catalogue.spark, f"{self._output}/merges-into-{publication}")
+
     def _changes(self) -> DataFrame:
         changes = self._merges.read_all("changes", _CHANGE_SCHEMA)
         if len(self._merges.parts("changes")) > 1:

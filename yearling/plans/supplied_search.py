@@ -75,10 +75,11 @@ class SuppliedSearch:
             groups = {split: Moments.from_vector(vector) for split, vector in stored}
             return SplitMoments.from_groups(groups, interactions=True)
         splits = SplitMoments.of(points, interactions=True)
-        rows = ((split, part.to_vector()) for split, part in splits.by_name().items())
-        summary = small_frame(points.sparkSession, rows, _SUMMARY_SCHEMA)
-        with self._summary.commit() as folder:
-            summary.write.parquet(f"{folder}/splits")
+        if splits.can_validate:
+            rows = ((split, part.to_vector()) for split, part in splits.by_name().items())
+            summary = small_frame(points.sparkSession, rows, _SUMMARY_SCHEMA)
+            with self._summary.commit() as folder:
+                summary.write.parquet(f"{folder}/splits")
         return splits
 
     def _standings(self, cells: DataFrame) -> DataFrame:

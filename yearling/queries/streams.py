@@ -22,7 +22,7 @@ Job = TypeVar("Job", bound=StreamingJob)
 
 def _one_run(kind: type[Job], spark: SparkSession, sf_dir: str, *tables: str) -> Job:
     is_small = sum(table_bytes(spark, sf_dir, table) for table in tables) <= SMALL_INPUT_BYTES
-    return kind(spark, scratch_folder(spark, "stream"), small_state=is_small)
+    return kind(spark, scratch_folder(spark, "stream"), small_input=is_small)
 
 
 def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,9 +11,6 @@ SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Rows sent to Python have a known width, so the row limit already bounds an Arrow batch.
-    # At this value Spark stops measuring the batch after every row.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
 

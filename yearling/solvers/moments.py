@@ -49,7 +49,7 @@ class Moments:
         return cls(float(values[0]), values[2 : 2 + size], scatter, float(values[1]))
 
     def to_vector(self) -> np.ndarray:
-        """The form in which moments are shuffled and stored, as one array<double>."""
+        """The form in which moments are shuffled and stored: one flat run of doubles."""
         return np.concatenate([[self.n, self.min_label], self.mean, self.scatter.ravel()])
 
     def __bool__(self) -> bool:

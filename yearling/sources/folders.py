@@ -14,6 +14,11 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, located = hadoop_path(spark, path)
+    return files.exists(located)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     files, located = hadoop_path(spark, folder)

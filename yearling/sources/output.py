@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearling.sources.folders import hadoop_path, list_names
+from yearling.sources.folders import exists, hadoop_path, list_names
 from yearling.sources.frames import small_frame
 
 _COMMIT_PREFIX = "commit-"
@@ -23,21 +23,27 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: list[int] = []
 
     def commits(self) -> list[int]:
-        """The numbers of the finished commits, rising."""
-        names = list_names(self.spark, self.root)
-        return sorted(
-            int(name.removeprefix(_COMMIT_PREFIX))
-            for name in names
-            if name.startswith(_COMMIT_PREFIX)
-        )
+        """The numbers of the finished commits, rising.
+
+        A stream makes very many, so the folder is listed once and then probed for the next.
+        """
+        if not self._known:
+            names = (n for n in list_names(self.spark, self.root) if n.startswith(_COMMIT_PREFIX))
+            self._known = sorted(int(name.removeprefix(_COMMIT_PREFIX)) for name in names)
+        known = list(self._known)
+        while known and exists(self.spark, self._folder(known[-1] + 1)):
+            known.append(known[-1] + 1)
+        self._known = known
+        return list(known)
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
         """Yield a folder to write tables into, and publish it if the block ends without error."""
-        if number is None:
-            number = max(self.commits(), default=-1) + 1
+        successor = max(self.commits(), default=-1) + 1
+        number = successor if number is None else number
         pending = f"{self.root}/_pending-{uuid.uuid4().hex}"
         files, source = hadoop_path(self.spark, pending)
         _, target = hadoop_path(self.spark, self._folder(number))
@@ -49,6 +55,8 @@ class OutputFolder:
         except Exception:
             files.delete(source, True)
             raise
+        if number != successor:
+            self._known = []
 
     def latest_path(self, table: str) -> str:
         """Where the newest commit keeps `table`."""

@@ -1,7 +1,9 @@
 """What the streaming jobs share: starting a query, and committing each micro-batch once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -24,7 +26,8 @@ class StreamingJob:
     """A stream that keeps its checkpoint and its output under `folder`.
 
     With an `interval` such as '1 minute' it runs on; without, it stops when it has caught up.
-    `small_state` leaves the state on the heap, which is quicker if all input is known to be small.
+    If all input is known to be small, `small_input` saves time by leaving the state on the heap
+    and shuffling copies as they come.
     """
 
     def __init__(
@@ -32,20 +35,36 @@ class StreamingJob:
         spark: SparkSession,
         folder: str,
         interval: str | None = None,
-        small_state: bool = False,
+        small_input: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self.output = OutputFolder(spark, f"{folder}/batches")
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        self._settings = {} if small_state else STATE_SETTINGS
+        self._small_input = small_input
+
+    def _first_deliveries(self, stream: DataFrame, key: str) -> DataFrame:
+        """Each row once, however much later it comes again. The state is the keys seen so far.
+
+        On a stream, Spark would send every copy to the one task that owns its key. So the tasks
+        that read the input first drop the copies that they can see.
+        """
+
+        def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+        if not self._small_input:
+            stream = stream.mapInArrow(drop_local_copies, stream.schema)
+        return stream.dropDuplicates([key])
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        unset = [key for key in self._settings if self.spark.conf.get(key, None) is None]
+        wanted = () if self._small_input else STATE_SETTINGS
+        unset = [key for key in wanted if self.spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                self.spark.conf.set(key, self._settings[key])
+                self.spark.conf.set(key, STATE_SETTINGS[key])
             return writer.trigger(**self._trigger).start()
         finally:
             # A started query has its own copy of the settings.

@@ -18,7 +18,7 @@ from yearling.models import (
     LinearModel,
     Settings,
 )
-from yearling.operators.feed import MESSAGE_VERSION, distinct_messages, latest_messages
+from yearling.operators.feed import MESSAGE_VERSION, latest_messages
 from yearling.operators.grouping import broadcast_if_small
 from yearling.operators.prepare import usable_points
 from yearling.operators.summaries import moments_by
@@ -161,7 +161,7 @@ class OnlineDescent(StreamingJob):
             small_frame(self.spark, newest, _UPDATE_SCHEMA).write.parquet(f"{folder}/model")
 
         labelled = usable_points(feed, width).select("message_id", "label", "features")
-        return self._start_batches(distinct_messages(labelled), write)
+        return self._start_batches(self._first_deliveries(labelled, "message_id"), write)
 
     def updates(self) -> DataFrame:
         """The model after every batch, with that batch's error before and after learning it."""

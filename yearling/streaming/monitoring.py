@@ -8,10 +8,9 @@ from yearling.functions.dates import HOUR_MICROS, hour_start, period_number
 from yearling.functions.errors import residual, root_mean_square, square
 from yearling.functions.splits import hash_bucket
 from yearling.models import WIDTH
-from yearling.operators.feed import distinct_messages
 from yearling.operators.grouping import every_lane, hot_keys, lane_count, latest_per_key
 from yearling.operators.prepare import scorable_points
-from yearling.operators.runs import comparable_pairs
+from yearling.operators.runs import is_comparable
 from yearling.operators.scoring import predict_model
 from yearling.sources.folders import list_names
 from yearling.sources.frames import small_frame
@@ -38,8 +37,9 @@ class HourlyErrors(StreamingJob):
     """Every run's error by UTC hour. A late pair publishes its hour's row anew."""
 
     def start(self, pairs: DataFrame) -> StreamingQuery:
+        timed = pairs.where(F.isnotnull("scored_at") & is_comparable()).drop("song_id")
         windows = (
-            comparable_pairs(pairs.where(F.isnotnull("scored_at")))
+            self._first_deliveries(timed, "score_id")
             .groupBy("run_id", hour_start("scored_at").alias("window_start"))
             .agg(
                 F.count("*").alias("n_pairs"),
@@ -103,17 +103,18 @@ class ReportMatching(StreamingJob):
         """
         span = hours * HOUR_MICROS
         period = _SPANS_PER_PERIOD * span
-        timed = scorable_points(feed, width).dropna(subset=["song_id", "sent_at"]).drop("label")
-        messages = distinct_messages(timed).withColumn("period", period_number("sent_at", period))
         earliest = F.timestamp_micros(F.unix_micros("reported_at") - span)
         reach = F.sequence(period_number(earliest, period), period_number("reported_at", period))
-        years = (
-            reports.dropna(subset=["song_id", "release_year", "reported_at"])
-            .dropDuplicates(["report_id"])
-            .withColumn("period", F.explode(reach))
-        )
+        messages = scorable_points(feed, width).dropna(subset=["song_id", "sent_at"]).drop("label")
+        messages = self._first_deliveries(messages, "message_id")
+        years = reports.dropna(subset=["song_id", "release_year", "reported_at"])
+        years = self._first_deliveries(years, "report_id")
+        sides = {
+            "message": messages.withColumn("period", period_number("sent_at", period)),
+            "report": years.withColumn("period", F.explode(reach)),
+        }
+        # A row of a busy song takes one of its own side's lanes, and all of the other side's.
         busy = self._lanes.read_latest("songs", _LANE_SCHEMA).collect()
-        sides = dict(zip(_SIDES, (messages, years)))
         for own, other in _SIDES, _SIDES[::-1]:
             lanes = lane_count("song_id", {song: n for side, song, n in busy if side == own})
             sides[own] = sides[own].withColumn(f"{own}_lane", hash_bucket(lanes, f"{own}_id"))

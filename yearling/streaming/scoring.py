@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from yearling.models import WIDTH
-from yearling.operators.feed import distinct_messages
 from yearling.operators.prepare import scorable_points
 from yearling.operators.scoring import Scorer, usable_models
 from yearling.operators.validation import feature_verdict, rejects
@@ -17,7 +16,7 @@ _PREDICTION_SCHEMA = (
 
 
 class FeedScoring(StreamingJob):
-    """Stores one prediction per model and message. The state is the ids of the messages seen."""
+    """Stores one prediction per model and message."""
 
     def start(self, feed: DataFrame, models: DataFrame, width: int = WIDTH) -> StreamingQuery:
         scorer = Scorer(usable_models(models, width), width)
@@ -31,7 +30,7 @@ class FeedScoring(StreamingJob):
             finally:
                 messages.unpersist()
 
-        return self._start_batches(distinct_messages(feed), write)
+        return self._start_batches(self._first_deliveries(feed, "message_id"), write)
 
     def predictions(self) -> DataFrame:
         return self.output.read_all("predictions", _PREDICTION_SCHEMA)
