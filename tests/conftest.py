@@ -16,6 +16,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.crossJoin.enabled": "false",
             # An offset of 5:45 exposes any day or hour that is not taken in UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         }

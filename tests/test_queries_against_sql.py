@@ -17,6 +17,7 @@ def statement_of(name: str) -> str | None:
 
 STATED = [name for name in QUERIES if statement_of(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 SPARSE = ["empty_tables", "train_only_tables", "holdout_only_tables"]
 
 
@@ -26,7 +27,12 @@ def test_result_equals_sql(spark, request, name, data):
     folder = request.getfixturevalue(data)
     result = QUERIES[name](spark, folder)
     assert_matches_sql(result, statement_of(name), folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert not UNSCALABLE_STEPS.search(plan_of(result))
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_no_plan_pairs_all_rows_or_calls_python_per_row(spark, small_tables, name):
+    assert not UNSCALABLE_STEPS.search(plan_of(QUERIES[name](spark, small_tables)))
 
 
 # The queries without SQL that have rows when only the named splits have.

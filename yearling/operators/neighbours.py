@@ -42,6 +42,7 @@ SHARD_ROWS = 2_000_000
 MAX_REGIONS = 2**19
 
 _SONG = ("song_id", "label", "features")
+_LAYOUT = ("region", "shards", "blocks", "first_task")
 _MAX_FANOUT = 256
 _TINY = 1e-100
 # Every block of queries indexes its shard anew, so blocks are neither tiny nor too large to hold.
@@ -226,20 +227,21 @@ def _search_regions(
         for region, n_visits in demand.items()
         if sizes.get(region)
     ]
-    first_tasks = np.cumsum([0, *(shards * blocks for _, shards, blocks in plan)])
-    layout = small_frame(
-        spark,
-        ((*entry, first) for entry, first in zip(plan, first_tasks)),
-        "region int, shards int, blocks int, first_task int",
-    )
+    first_tasks = np.cumsum([0, *(shards * blocks for _, shards, blocks in plan)]).tolist()
+    layout = [(*entry, first) for entry, first in zip(plan, first_tasks)]
+
+    def with_layout(rows: DataFrame) -> DataFrame:
+        if len(layout) == len(sizes) == 1:
+            return rows.withColumns(dict(zip(_LAYOUT, map(F.lit, layout[0]))))
+        table = small_frame(spark, layout, ", ".join(f"{name} int" for name in _LAYOUT))
+        return rows.join(F.broadcast(table), "region")
 
     def dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
-        placed = rows.join(F.broadcast(layout), "region")
-        placed = placed.withColumns({"shard": shard, "block": block})
+        placed = with_layout(rows).withColumns({"shard": shard, "block": block})
         task = F.col("first_task") + F.col("shard") * F.col("blocks") + F.col("block")
         # Both sides may come from one table; renaming tells their columns apart.
         tasks = placed.select(task, *_SONG).toDF("task", *_SONG)
-        return tasks.repartitionById(max(int(first_tasks[-1]), 1), "task").groupBy("task")
+        return tasks.repartitionById(max(first_tasks[-1], 1), "task").groupBy("task")
 
     target = arrow_schema(_CANDIDATE_SCHEMA)
 
