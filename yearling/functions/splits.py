@@ -29,23 +29,23 @@ def draw_number(digest: ColumnOrName) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
-def draw_below(digest: Column, share: float) -> Column:
+def draw_below(digest: ColumnOrName, share: float) -> Column:
     """Whether the draw is below `share`. Hex digits sort like numbers, so none is converted."""
     bound = math.ceil(share * _DRAWS)
-    return digest < f"{bound:08x}" if bound < _DRAWS else digest.isNotNull()
+    return as_column(digest) < f"{bound:08x}" if bound < _DRAWS else F.isnotnull(digest)
 
 
-def split_of(
-    key: ColumnOrName, weights: Sequence[float] = SPLIT_WEIGHTS, seed: int = SEED
-) -> Column:
-    """'train', 'val' or 'test' in proportion to `weights`; null for a null key."""
+def split_of(digest: ColumnOrName, weights: Sequence[float] = SPLIT_WEIGHTS) -> Column:
+    """'train', 'val' or 'test' in proportion to `weights`; null for a null digest.
+
+    Give it the name of a column: an expression would be hashed anew for each comparison.
+    """
     if len(weights) != len(SPLITS) or min(weights) < 0 or sum(weights) <= 0:
         raise ValueError(f"need three non-negative weights with a positive sum, got {weights}")
-    digest = key_digest(key, seed)
     return (
         F.when(draw_below(digest, weights[0] / sum(weights)), "train")
         .when(draw_below(digest, sum(weights[:2]) / sum(weights)), "val")
-        .when(F.isnotnull(key), "test")
+        .when(F.isnotnull(digest), "test")
     )
 
 

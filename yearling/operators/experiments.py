@@ -62,9 +62,13 @@ def stable_step_limit(points: DataFrame) -> DataFrame:
 def cross_validate_penalty(
     points: DataFrame, regs: Sequence[float] = GRID_REGS, folds: int = 5, seed: int = SEED
 ) -> DataFrame:
-    """Each penalty's error on each fold when trained on the others. Test rows are in no fold."""
-    fold_of_song = draw_number(key_digest("song_id", seed)) % folds
-    groups = moments_by(points, F.when(F.col("split") != "test", fold_of_song).otherwise(-1))
+    """Each penalty's error on each fold when trained on the others.
+
+    The songs that `random_split` puts in the test split under this `seed` are in no fold.
+    """
+    drawn = points.withColumn("digest", key_digest("song_id", seed))
+    fold_of_song = F.when(split_of("digest") != "test", draw_number("digest") % folds)
+    groups = moments_by(drawn, fold_of_song.otherwise(-1))
     offset = lowest_label(groups)
     filled = [fold for fold in range(folds) if groups[fold]]
     rows = []
@@ -86,8 +90,9 @@ def split_seed_stability(
     settings: Settings = FIRST_RIDGE,
 ) -> DataFrame:
     """Split, fit and validate under each seed, to see how much is the luck of the split."""
+    digests = {f"digest_{n}": key_digest("song_id", seed) for n, seed in enumerate(seeds)}
+    per_seed = moments_by_each(points.withColumns(digests), [split_of(name) for name in digests])
     rows = []
-    per_seed = moments_by_each(points, [split_of("song_id", seed=seed) for seed in seeds])
     for seed, groups in zip(seeds, per_seed):
         splits = SplitMoments.from_groups(groups, interactions=False)
         baseline = splits.val.rmse(splits.train.mean_model())
@@ -105,13 +110,12 @@ def learning_curve(
 ) -> DataFrame:
     """The converged interaction model's errors on nested, growing parts of the training split.
 
-    A part is the training songs with the lowest draws under the `seed` that made the split.
+    The split is that of `random_split` under this `seed`, and a part has its lowest draws.
     """
-    digest, percents = F.col("digest"), sorted(percents)
-    tier = F.when(F.col("split") != "train", F.col("split"))
+    split, percents = split_of("digest"), sorted(percents)
+    tier = F.when(split != "train", split)
     for percent in percents:
-        inside = draw_below(digest, SPLIT_WEIGHTS[0] * percent / 100 if percent < 100 else 1.0)
-        tier = tier.when(inside, str(percent))
+        tier = tier.when(draw_below("digest", SPLIT_WEIGHTS[0] * percent / 100), str(percent))
     drawn = points.withColumn("digest", key_digest("song_id", seed))
     groups = moments_by(drawn, tier.otherwise("unused"), interactions=True)
     offset, train, rows = lowest_label(groups), NO_ROWS, []

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearling.functions.splits import split_of
+from yearling.functions.splits import key_digest, split_of
 from yearling.functions.validity import all_finite, is_finite
 from yearling.models import WIDTH
 
@@ -54,11 +54,11 @@ def classify_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     good = F.col("is_good")
     return (
         parse_labeled_records(lines)
-        .withColumn("is_good", is_good)
+        .withColumns({"is_good": is_good, "_digest": key_digest("line_text")})
         .select(
             *lines.columns,
             good,
-            F.when(good, split_of("line_text")).otherwise(REJECTED).alias("outcome"),
+            F.when(good, split_of("_digest")).otherwise(REJECTED).alias("outcome"),
             F.when(good, F.col("label")).alias("label"),
             F.when(good, F.col("features")).alias("features"),
         )

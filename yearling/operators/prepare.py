@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearling.functions.splits import SEED, SPLIT_WEIGHTS, split_of
+from yearling.functions.splits import SEED, SPLIT_WEIGHTS, key_digest, split_of
 from yearling.functions.validity import is_finite, is_vector
 from yearling.functions.vectors import with_products
 from yearling.models import WIDTH
@@ -67,8 +67,9 @@ def random_split(
     key: str | None = "song_id",
 ) -> DataFrame:
     """Add `split`, drawn from the key. With `key=None` it is drawn from the row's content."""
-    drawn_from = key or F.to_json(F.struct("label", "features"))
-    return points.withColumn("split", split_of(drawn_from, weights, seed))
+    digest = key_digest(key or F.to_json(F.struct("label", "features")), seed)
+    drawn = points.withColumn("_digest", digest)
+    return drawn.withColumn("split", split_of("_digest", weights)).drop("_digest")
 
 
 def two_way_interactions(points: DataFrame, width: int | None = None) -> DataFrame:

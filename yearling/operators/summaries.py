@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from yearling.functions import ColumnOrName, as_column
 from yearling.functions.splits import SPLITS
 from yearling.operators.batches import in_slices, labelled_matrix, number_vector, positions_by_key
+from yearling.session import default_settings
 from yearling.solvers.moments import NO_ROWS, Moments
 from yearling.sources.frames import arrow_schema, record_batch
 
@@ -25,6 +26,9 @@ from yearling.sources.frames import arrow_schema, record_batch
 MERGE_LANES = 32
 # Rows are expanded to terms this many at a time, to stay within the processor's cache.
 _EXPANDED_ROWS = 2_500
+# Points are equally wide, so Spark's limit on rows bounds an Arrow batch by itself. At this value
+# Spark stops measuring the batch after every row, which takes a fifth off the scan.
+_UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 # Turns a matrix with one line per feature into one with a line per term.
 Expansion = Callable[[np.ndarray], np.ndarray]
@@ -111,8 +115,10 @@ def moments_by_each(
         .repartition("lane")
         .mapInArrow(merge_lane, schema)
     )
+    with default_settings(points.sparkSession, _UNMEASURED_BATCHES):
+        merged = _merge(lanes.toArrow().to_batches())
     results = [_no_groups() for _ in groupings]
-    for (index, key), moments in _merge(lanes.toArrow().to_batches()).items():
+    for (index, key), moments in merged.items():
         results[index][key] = moments
     return results
 

@@ -15,7 +15,9 @@ from yearling.solvers.moments import Moments
 from yearling.sources.frames import expand_rows, small_frame
 from yearling.sources.output import OutputFolder
 
-CELLS_PER_COMMIT = 1_000
+# Finished cells are stored in portions, which grow if there would be too many of them.
+CELLS_PER_COMMIT = 40
+MAX_COMMITS = 50
 
 _CELL = ["cell_id", "interactions", "step", "max_iter", "reg"]
 _FIT_SCHEMA = (
@@ -60,7 +62,7 @@ class SuppliedSearch:
             return self._standings(cells.where(F.lit(False)))
         pending = cells.where(_is_valid()).join(self.finished(), _CELL, "left_anti")
         n_pending = pending.count()
-        n_portions = math.ceil(n_pending / cells_per_commit)
+        n_portions = min(math.ceil(n_pending / cells_per_commit), MAX_COMMITS)
         for portion in range(n_portions):
             chosen = pending.where(hash_bucket(n_portions, "cell_id") == portion)
             tasks = math.ceil(n_pending / n_portions / _CELLS_PER_TASK)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearling.operators.training import coefficients
 from yearling.queries.inputs import models_in_use, text_folder
+from yearling.session import heap_bytes
 from yearling.sources.folders import scratch_folder
 from yearling.sources.tables import read_table, stream_table, table_bytes
 from yearling.streaming.ingest import LineIngest
@@ -14,14 +15,16 @@ from yearling.streaming.learning import OnlineDescent, RidgeRefit
 from yearling.streaming.monitoring import HourlyErrors, ReportMatching
 from yearling.streaming.scoring import FeedScoring
 
-# A run over at most this much Parquet keeps its state on the heap, and any other in RocksDB.
+# Input counts as small up to this much Parquet, if the heap is also many times as large.
 SMALL_INPUT_BYTES = 2**27
+_HEAP_PER_INPUT_BYTE = 64
 
 Job = TypeVar("Job", bound=StreamingJob)
 
 
 def _one_run(kind: type[Job], spark: SparkSession, sf_dir: str, *tables: str) -> Job:
-    is_small = sum(table_bytes(spark, sf_dir, table) for table in tables) <= SMALL_INPUT_BYTES
+    size = sum(table_bytes(spark, sf_dir, table) for table in tables)
+    is_small = size <= min(SMALL_INPUT_BYTES, heap_bytes(spark) / _HEAP_PER_INPUT_BYTE)
     return kind(spark, scratch_folder(spark, "stream"), small_input=is_small)
 
 

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +19,21 @@ def get_spark(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. The master and resources come from `spark-submit`."""
     chosen = {**SESSION_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("yearling").config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use these values for whichever of the settings the session has not set."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def heap_bytes(spark: SparkSession) -> int:
+    """The heap of the session's own JVM, which in local mode runs all tasks as well."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()

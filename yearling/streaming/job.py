@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from yearling.session import default_settings
 from yearling.sources.output import OutputFolder
 
 # State without a watermark outgrows the heap, so it is kept in RocksDB and only its changes are
@@ -60,16 +61,9 @@ class StreamingJob:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        wanted = () if self._small_input else STATE_SETTINGS
-        unset = [key for key in wanted if self.spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                self.spark.conf.set(key, STATE_SETTINGS[key])
+        # A started query has its own copy of the settings.
+        with default_settings(self.spark, {} if self._small_input else STATE_SETTINGS):
             return writer.trigger(**self._trigger).start()
-        finally:
-            # A started query has its own copy of the settings.
-            for key in unset:
-                self.spark.conf.unset(key)
 
     def _start_batches(
         self, stream: DataFrame, write: Callable[[DataFrame, int, str], None]
