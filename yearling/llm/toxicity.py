@@ -23,7 +23,8 @@ DISCOUNT = 0.75
 STEM_BYTES = 6
 
 _SYMBOL_BITS = 20
-_EDGE, _OTHER, _FIRST_TERM = 0, 1, 2
+# Symbol 0 is the edge of a text.
+_OTHER, _FIRST_TERM = 1, 2
 # A term's hash leaves room for the number of its document within a chunk.
 _TERM_MASK = ~np.uint64(CHUNK_ROWS - 1)
 _COUNTS = "key bigint, ordinary bigint, toxic bigint"
@@ -64,42 +65,44 @@ class ClassModels:
     toxic: KneserNey
 
     def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Toxic minus ordinary log-likelihood per symbol, and the symbols: words and the end."""
+        """Toxic minus ordinary log-likelihood per symbol, and the symbols: words and the end.
+
+        Zero is the margin of an equally long text without any term of the vocabulary.
+        """
         grams, lengths = _trigrams(texts, self.vocabulary)
         distinct, _ = tally(grams)
-        ratios = self.toxic.log_probability(distinct) - self.ordinary.log_probability(distinct)
+        ratios = self._log_ratio(distinct) - self._log_ratio(_without_terms(distinct))
         totals = np.bincount(owners_of(lengths), ratios[np.searchsorted(distinct, grams)])
         return totals / lengths, lengths
 
+    def _log_ratio(self, grams: np.ndarray) -> np.ndarray:
+        return self.toxic.log_probability(grams) - self.ordinary.log_probability(grams)
+
 
 @dataclass(frozen=True)
 class Calibration:
     """A logistic curve from the margin to a probability. Longer texts make a margin surer."""
 
-    usual_margin: float
     weights: np.ndarray
 
     @classmethod
     def fit(cls, margins: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> "Calibration":
-        ordinary = margins[labels == 0]
-        curve = cls(float(np.median(ordinary)) if len(ordinary) else 0.0, np.zeros(3))
-        terms, penalty = curve._terms(margins, lengths), 0.1
+        terms, weights, penalty = cls._terms(margins, lengths), np.zeros(3), 0.1
         # Newton's method with the curvature at its upper bound for the current logits, which
         # cannot overshoot when the classes are separable.
         for _ in range(200):
-            logits = np.abs(terms @ curve.weights) + 1e-9
+            logits = np.abs(terms @ weights) + 1e-9
             curvature = (terms.T * (np.tanh(logits / 2) / (2 * logits))) @ terms
             weights = np.linalg.solve(curvature + penalty * np.eye(3), terms.T @ (labels - 0.5))
-            curve = cls(curve.usual_margin, weights)
-        return curve
+        return cls(weights)
 
     def probability(self, margins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh((self._terms(margins, lengths) * self.weights).sum(axis=1) / 2)
 
-    def _terms(self, margins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        excess = (margins - self.usual_margin) * (lengths > 1)
-        evidence = [np.arcsinh(10 * excess), np.arcsinh(excess * lengths / 10)]
-        return np.column_stack([np.ones(len(excess)), *evidence])
+    @staticmethod
+    def _terms(margins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        evidence = np.arcsinh(10 * margins), np.arcsinh(margins * lengths / 10)
+        return np.column_stack([np.ones(len(margins)), *evidence])
 
 
 @dataclass(frozen=True)
@@ -151,6 +154,11 @@ def _last(grams: np.ndarray, symbols: int) -> np.ndarray:
     return grams & ((1 << symbols * _SYMBOL_BITS) - 1)
 
 
+def _without_terms(grams: np.ndarray) -> np.ndarray:
+    shifts = range(0, ORDER * _SYMBOL_BITS, _SYMBOL_BITS)
+    return sum(np.minimum(_last(grams >> shift, 1), _OTHER) << shift for shift in shifts)
+
+
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     """The lower-cased words, the hash of each, and the hash of its stem."""
     words = Words.of(pc.utf8_lower(texts), WITHOUT_PUNCTUATION)
