@@ -7,8 +7,8 @@
 4. The documents still posted are dealt into blocks of bounded size. Two blocks that share a list
    meet in a task, which counts collisions, confirms pairs on the full sets, and returns a spanning
    forest instead of the pairs.
-5. At first a list's blocks only meet its first block. That connects a group of copies of any size
-   in linear work. Then the other meetings follow, skipping those within one component.
+5. At first a block only meets itself and one other. That connects a group of copies of any size in
+   linear work. Then the other meetings follow, skipping those within one component.
 """
 
 import numpy as np
@@ -121,21 +121,19 @@ def _deal(members: DataFrame, block_docs: int) -> DataFrame:
 
 
 def _first_meetings(blocks: DataFrame) -> DataFrame:
-    """Each block with itself, and with the first block of each of its lists."""
-    lists = _postings(blocks).select("token", "block").distinct()
-    firsts = lists.groupBy("token").agg(F.min("block").alias("first"))
-    pairs = lists.join(firsts, "token").selectExpr("stack(2, first, block, block, block) AS (a, b)")
-    return pairs.distinct()
+    """Each block with itself, and with the first block that it shares a list with."""
+    postings = _postings(blocks)
+    firsts = postings.groupBy("token").agg(F.min("block").alias("first"))
+    partners = postings.join(firsts, "token").groupBy("block").agg(F.min("first").alias("first"))
+    return partners.selectExpr("explode(array_distinct(array(first, block))) AS a", "block AS b")
 
 
 def _unsettled(blocks: DataFrame, roots: DataFrame) -> DataFrame:
-    """The prefixes cut down to lists with several components and blocks that have not met."""
+    """The prefixes cut down to the lists that span several blocks and several components."""
     postings = _postings(_with_component(blocks, roots))
-    lists = postings.groupBy("token").agg(
-        F.count_distinct("block").alias("blocks"),
-        (F.min("component") != F.max("component")).alias("mixed"),
-    )
-    still_open = postings.join(lists.where("mixed AND blocks > 2"), "token", "semi")
+    several = F.expr("min(block) != max(block) AND min(component) != max(component)")
+    lists = postings.groupBy("token").agg(several.alias("open")).where("open")
+    still_open = postings.join(lists, "token", "semi")
     return still_open.groupBy("doc_id", "component").agg(F.collect_list("token").alias("prefix"))
 
 
