@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearling.llm.frames import stored
+from yearling.llm.frames import join_back, stored
 
 LINK_SCHEMA = "node bigint, root bigint"
 
@@ -43,13 +43,13 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to its own lowest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges, "root"), "root", "left")
+    joined = join_back(edges, _lowest_neighbours(edges, "root"), "root", "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of these."""
-    joined = edges.join(_lowest_neighbours(edges, "node"), "node")
+    joined = join_back(edges, _lowest_neighbours(edges, "node"), "node")
     upper = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return joined.select(upper.alias("node"), F.col("lowest").alias("root")).distinct()
 

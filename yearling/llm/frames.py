@@ -138,8 +138,20 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     return stored(examples.select("doc_id", valid_text(), "label"), "examples")
 
 
+def join_back(
+    rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate to rows of which one key may hold a large share.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which the output
+    of an aggregation does not. So it is stored first.
+    """
+    return rows.join(stored(per_key, "aggregate"), keys, how)
+
+
 def with_lanes(rows: DataFrame, keys: list[str], member: str, lane_rows: int) -> DataFrame:
     """`rows` with a `lane` that splits each group of `keys` into parts of about `lane_rows`."""
     lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
     lane = F.coalesce(F.pmod(F.xxhash64(member, *keys), "lanes"), F.lit(0))
-    return rows.join(lanes.where("lanes > 1"), keys, "left").withColumn("lane", lane).drop("lanes")
+    counted = join_back(rows, lanes.where("lanes > 1"), keys, "left")
+    return counted.withColumn("lane", lane).drop("lanes")

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from yearling.llm import cosines
 from yearling.llm.components import connected_components
-from yearling.llm.frames import Columns, map_batches, sample, stored, with_lanes, with_results
+from yearling.llm.frames import (
+    Columns,
+    join_back,
+    map_batches,
+    sample,
+    stored,
+    with_lanes,
+    with_results,
+)
 
 _COUNTS = "node bigint, linked bigint"
 
@@ -109,7 +117,7 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
 def _leaves(points: DataFrame, descent: Descent, seed: int) -> DataFrame:
     """`group` and `node` for the leaves of new trees. Overfull leaves are split at random."""
     levels = F.greatest(F.ceil(F.log2(F.count("*") / descent.leaf_points)), F.lit(0)).cast("int")
-    depths = points.groupBy("scope").agg(levels.alias("depth"))
+    depths = stored(points.groupBy("scope").agg(levels.alias("depth")), "depths")
     deepest = depths.agg(F.max("depth")).first()[0] or 0
 
     def codes(vectors: pa.ListArray) -> Iterator[Columns]:
@@ -180,7 +188,7 @@ def _count_links(
     placed = points.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
     saturated = graph.where(is_link & (F.col("place") == descent.max_neighbours))
     crowds = placed.join(saturated, "node", "semi").select("component").distinct()
-    crowded = stored(placed.join(crowds, "component", "semi"), "crowded")
+    crowded = stored(join_back(placed, crowds, "component", "semi"), "crowded")
 
     both_ways = met.where(is_link).selectExpr("stack(2, node, other, other, node) AS (node, other)")
     links = both_ways.join(crowded, "node", "anti").distinct()
@@ -202,7 +210,7 @@ def _count_crowds(members: DataFrame, descent: Descent) -> DataFrame:
     members = stored(_with_core(members, descent.threshold), "cores")
     cores = members.where("core")
     totals = cores.groupBy("component").agg(F.sum("weight").alias("total"))
-    within_core = cores.join(totals, "component").selectExpr("node", "total - weight AS linked")
+    within_core = join_back(cores, totals, "component").selectExpr("node", "total - weight")
 
     laned = with_lanes(members, ["component", "core"], "node", 2 * descent.leaf_points)
     blocks = laned.groupBy("component", "core", "lane").agg(
@@ -219,7 +227,7 @@ def _count_crowds(members: DataFrame, descent: Descent) -> DataFrame:
             for own, others in zip(batch["members"], batch["others"]):
                 yield cosines.linked_weight(own.values, others.values, descent.threshold)
 
-    return within_core.union(map_batches(meetings.select("members", "others"), count, _COUNTS))
+    return map_batches(meetings.select("members", "others"), count, _COUNTS).union(within_core)
 
 
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
