@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from yearling.llm.arrays import from_lists, mix, offsets_of, to_binary, to_lists
 from yearling.llm.components import LINK_SCHEMA, connected_components, local_roots
-from yearling.llm.frames import annotate, filter_by_keys, stored, valid_text, with_lanes
+from yearling.llm.frames import annotate, filter_by_keys, join_back, stored, valid_text, with_lanes
 from yearling.llm.shingles import Similarity, overlaps
 
 BLOCK_DOCS = 256
@@ -37,9 +37,7 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketches = stored(_sketches(texts, similarity), "sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("set_key").agg(F.min("doc_id").alias("root"))
-    copies = linkable.select("doc_id", "set_key").join(firsts, "set_key").where("doc_id != root")
-    copies = stored(copies, "copies")
+    copies = stored(_copies(linkable.select("doc_id", "set_key")), "copies")
     originals = filter_by_keys(linkable, copies.select("doc_id", "set_key"), "anti")
 
     prefixes = stored(_prefixes(originals, similarity.min_collisions), "prefixes")
@@ -52,7 +50,7 @@ def near_duplicate_groups(
 
     unsettled = stored(_unsettled(blocks, roots), "unsettled")
     if not unsettled.isEmpty():
-        blocks = _deal(unsettled, block_docs)
+        blocks = _deal(_with_crowd(unsettled, block_docs), block_docs, "crowd")
         links = _compare(blocks, _other_meetings(blocks), posted, similarity)
         roots = connected_components(links.union(roots))
 
@@ -83,14 +81,20 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return annotate(texts, sketch, schema).drop("text")
 
 
+def _copies(sets: DataFrame) -> DataFrame:
+    """The rows whose set a lower `doc_id` has too, with the lowest as their `root`."""
+    holders = sets.groupBy("set_key").agg(F.min("doc_id").alias("root"), F.count("*").alias("n"))
+    return join_back(sets, holders.where("n > 1").drop("n"), "set_key").where("doc_id != root")
+
+
 def _prefixes(sketches: DataFrame, min_collisions: int) -> DataFrame:
     """`doc_id` and `prefix`, without the tokens that nobody shares and documents left with none."""
     postings = sketches.select("doc_id", F.explode("signature").alias("token"))
     shared = postings.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     rarest_first = F.sort_array(F.collect_set(F.struct("holders", "token")))["token"]
-    ranked = postings.join(shared, "token").groupBy("doc_id").agg(rarest_first.alias("tokens"))
-    length = F.size("tokens") - min_collisions + 1
-    return ranked.where(length > 0).select("doc_id", F.slice("tokens", 1, length).alias("prefix"))
+    ranked = join_back(postings, shared, "token").groupBy("doc_id").agg(rarest_first.alias("all"))
+    length = F.size("all") - min_collisions + 1
+    return ranked.where(length > 0).select("doc_id", F.slice("all", 1, length).alias("prefix"))
 
 
 def _postings(members: DataFrame) -> DataFrame:
@@ -102,30 +106,38 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _deal(members: DataFrame, block_docs: int) -> DataFrame:
+def _deal(members: DataFrame, block_docs: int, *apart: str) -> DataFrame:
     """`members` with a `block`. Any dealing gives the same links, but a good one few meetings.
 
-    Documents follow the lowest document of their lists, and that one's in turn. Components that
-    would fill much of a block get blocks of their own, which need not meet each other.
+    Documents follow the lowest document of their lists, and that one's in turn. Those that differ
+    in the columns `apart` never share a block.
     """
     postings = _postings(members)
     heads = postings.groupBy("token").agg(F.min("doc_id").alias("head"))
-    leaders = postings.join(heads, "token").groupBy("doc_id").agg(F.min("head").alias("leader"))
-    homes = leaders.join(leaders.toDF("leader", "home"), "leader").select("doc_id", "home")
-    large = members.groupBy("component").count().where(F.col("count") > max(block_docs // 4, 1))
-    placed = members.join(homes, "doc_id").join(large, "component", "left")
-    apart = F.when(F.col("count").isNotNull(), F.col("component"))
-    placed = stored(placed.select(*members.columns, F.xxhash64("home", apart).alias("home")), "homes")
-    laned = with_lanes(placed, ["home"], "doc_id", block_docs)
-    return stored(laned.select(*members.columns, F.xxhash64("home", "lane").alias("block")), "blocks")
+    leaders = join_back(postings, heads, "token").groupBy("doc_id").agg(F.min("head").alias("head"))
+    leaders = stored(leaders, "leaders")
+    homes = leaders.join(leaders.toDF("head", "home"), "head").drop("head")
+    laned = with_lanes(members.join(homes, "doc_id"), ["home", *apart], "doc_id", block_docs)
+    block = F.xxhash64("home", "lane", *apart).alias("block")
+    return stored(laned.select("doc_id", "prefix", "component", block), "blocks")
+
+
+def _with_crowd(members: DataFrame, block_docs: int) -> DataFrame:
+    """Add the component as `crowd` if it would fill much of a block.
+
+    Such a component is dealt into blocks of its own, which need not meet each other.
+    """
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
+    crowds = sizes.where(4 * F.col("size") > max(block_docs, 4))
+    return join_back(members, crowds.selectExpr("component", "component AS crowd"), "component", "left")
 
 
 def _first_meetings(blocks: DataFrame) -> DataFrame:
     """Each block with itself, and with the first block that it shares a list with."""
     postings = _postings(blocks)
     firsts = postings.groupBy("token").agg(F.min("block").alias("first"))
-    partners = postings.join(firsts, "token").groupBy("block").agg(F.min("first").alias("first"))
-    return partners.selectExpr("explode(array_distinct(array(first, block))) AS a", "block AS b")
+    partners = join_back(postings, firsts, "token").groupBy("block").agg(F.min("first").alias("a"))
+    return partners.selectExpr("explode(array_distinct(array(a, block))) AS a", "block AS b")
 
 
 def _unsettled(blocks: DataFrame, roots: DataFrame) -> DataFrame:
@@ -133,16 +145,15 @@ def _unsettled(blocks: DataFrame, roots: DataFrame) -> DataFrame:
     postings = _postings(_with_component(blocks, roots))
     several = F.expr("min(block) != max(block) AND min(component) != max(component)")
     lists = postings.groupBy("token").agg(several.alias("open")).where("open")
-    still_open = postings.join(lists, "token", "semi")
+    still_open = join_back(postings, lists, "token", "semi")
     return still_open.groupBy("doc_id", "component").agg(F.collect_list("token").alias("prefix"))
 
 
 def _other_meetings(blocks: DataFrame) -> DataFrame:
     """Each two blocks that hold documents of different components in one list."""
     lists = _postings(blocks).groupBy("token", "block").agg(F.min("component"), F.max("component"))
-    pairs = lists.toDF("token", "a", "a_low", "a_high").join(
-        lists.toDF("token", "b", "b_low", "b_high"), "token"
-    )
+    lists = stored(lists, "lists").toDF("token", "a", "a_low", "a_high")
+    pairs = lists.join(lists.toDF("token", "b", "b_low", "b_high"), "token")
     mixed = F.least("a_low", "b_low") != F.greatest("a_high", "b_high")
     return pairs.where((F.col("a") <= F.col("b")) & mixed).select("a", "b").distinct()
 
