@@ -51,7 +51,8 @@ def shared_passages(texts: DataFrame, length: int, group_bytes: int) -> DataFram
 
     `texts` has `doc_id`, `text_key` and a binary `text`. Rows are dealt to *homes* of about
     `group_bytes`, and anchors to as many *buckets*. Homes send their anchors to the buckets, which
-    answer with those that they got more than once. `anchor` is the lowest of a passage.
+    answer with those that they got more than once. `anchor` is a hash of a passage's lowest, which
+    its near copies share and which, unlike that minimum itself, says nothing of its length.
     """
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = max(math.ceil(size / group_bytes), texts.sparkSession.sparkContext.defaultParallelism)
@@ -146,7 +147,7 @@ def _cut_out(home: pa.Table, answers: pa.Table, length: int) -> pa.Table:
         data, offsets = utf8(batch["text"])
         content = data[ranges(offsets[text] + starts, ends - starts)]
         passages = {
-            "anchor": np.minimum.reduceat(anchors[at], firsts).view(np.int64),
+            "anchor": mix(np.minimum.reduceat(anchors[at], firsts)).view(np.int64),
             "doc_id": batch["doc_id"].take(text),
             "text_key": batch["text_key"].take(text),
             "start": starts,
