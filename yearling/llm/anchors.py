@@ -8,6 +8,7 @@ through needlessly, but can never hide one.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +32,15 @@ def window_anchors(data: np.ndarray, length: int, seed_length: int) -> np.ndarra
     else:
         lowest = octets(data)[: max(len(data) - 7, 0)] * GOLDEN
         lowest ^= lowest >> _TAG_BITS
-        for step in _doublings(8, seed_length):
+        for step in _doublings(8, seed_length, step=8):
             lowest = lowest[:-step] * (GOLDEN + np.uint64(2 * step)) + lowest[step:]
-    for step in _doublings(seed_length, length, start=1):
+    for step in _doublings(seed_length, length, step=1):
         lowest = np.minimum(lowest[:-step], lowest[step:])
     return lowest
 
 
-def _doublings(covered: int, target: int, start: int | None = None):
+def _doublings(covered: int, target: int, step: int) -> Iterator[int]:
     """Shifts that widen a stretch from `covered` to `target`, each at most twice the last."""
-    step = start or covered
     while covered < target:
         yield min(step, target - covered)
         covered, step = covered + step, 2 * step
@@ -51,8 +51,8 @@ def shared_passages(texts: DataFrame, length: int, group_bytes: int) -> DataFram
 
     `texts` has `doc_id`, `text_key` and a binary `text`. Rows are dealt to *homes* of about
     `group_bytes`, and anchors to as many *buckets*. Homes send their anchors to the buckets, which
-    answer with those that they got more than once. `anchor` is a hash of a passage's lowest, which
-    its near copies share and which, unlike that minimum itself, says nothing of its length.
+    answer with those that they got more than once. A passage's `anchor` is a hash of its lowest
+    one. Its near copies share that, and unlike the minimum itself it says nothing of its length.
     """
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = max(math.ceil(size / group_bytes), texts.sparkSession.sparkContext.defaultParallelism)
@@ -70,7 +70,7 @@ def shared_passages(texts: DataFrame, length: int, group_bytes: int) -> DataFram
 
 
 def _stretches(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
-    """Each run of windows with one anchor: the anchor, the text, its first window and their count."""
+    """For each run of windows with one anchor: that anchor, the text, the start and the count."""
     data, offsets = utf8(texts)
     anchors = window_anchors(data, length, seed_length=math.ceil(0.64 * length))
     stops = np.maximum(offsets[1:] - length + 1, offsets[:-1])
@@ -85,7 +85,7 @@ def _stretches(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return mix(anchors[starts]), text, starts - offsets[text], cuts[inside + 1] - starts
 
 
-def _small_batches(table: pa.Table):
+def _small_batches(table: pa.Table) -> Iterator[pa.RecordBatch]:
     for batch in table.to_batches():
         yield from (batch[chunk] for chunk in chunks(batch["text"], _CHUNK_BYTES))
 

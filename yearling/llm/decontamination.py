@@ -45,7 +45,7 @@ def find_leaks(
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per row of `docs`: `doc_id`, whether it is `contaminated`, the `item_ids`, and `min_edits`."""
+    """Per row of `docs`: `doc_id`, `contaminated`, the quoted `item_ids` and `min_edits`."""
     quoted = leaks.groupBy(F.col("doc_id").alias("quoting")).agg(
         F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.min("edits").alias("min_edits")
     )

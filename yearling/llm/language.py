@@ -65,7 +65,7 @@ def fit_languages(docs: DataFrame, size: int = 2_000) -> LanguageProfiles:
     counts = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     ranked = counts.select("lang", "gram", place.alias("place")).where(F.col("place") <= size)
-    entries = ranked.orderBy("lang", "gram").limit(MAX_PROFILE_ENTRIES + 1).toArrow()
+    entries = ranked.limit(MAX_PROFILE_ENTRIES + 1).toArrow().sort_by("gram")
     if len(entries) > MAX_PROFILE_ENTRIES:
         raise ValueError(f"profiles of {size} n-grams are too large for so many languages")
     lists = [("gram", "list"), ("place", "list")]

@@ -182,7 +182,7 @@ def train(
     batch_windows: int = 32,
     rate: float = 0.04,
 ) -> None:
-    """Improve the weights in place by Adam, with clipped gradients and a rate that falls to zero."""
+    """Improve the weights in place by Adam, with clipped gradients and a falling rate."""
     means = [np.zeros_like(array) for array in network.arrays()]
     squares = [np.zeros_like(array) for array in network.arrays()]
     for update in range(1, updates + 1):

@@ -62,7 +62,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps. Of rows equal in id and text, one stays."""
     groups = near_duplicate_groups(docs, similarity)
-    kept = filter_by_keys(docs, stored(groups.where("NOT kept").select("doc_id"), "dropped"), "anti")
+    dropped = stored(groups.where("NOT kept").select("doc_id"), "dropped")
+    kept = filter_by_keys(docs, dropped, "anti")
     repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
     return kept.dropDuplicates(["doc_id", "text"]) if repeated.count() else kept
 
@@ -129,7 +130,8 @@ def _with_crowd(members: DataFrame, block_docs: int) -> DataFrame:
     """
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
     crowds = sizes.where(4 * F.col("size") > max(block_docs, 4))
-    return join_back(members, crowds.selectExpr("component", "component AS crowd"), "component", "left")
+    crowds = crowds.selectExpr("component", "component AS crowd")
+    return join_back(members, crowds, "component", "left")
 
 
 def _first_meetings(blocks: DataFrame) -> DataFrame:

@@ -232,7 +232,8 @@ def _count_crowds(members: DataFrame, descent: Descent) -> DataFrame:
 
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     # Any centre gives right counts; the mean gives a large core.
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("embedding").cast("array<double>"))))
+    vector = array_to_vector(F.col("embedding").cast("array<double>"))
+    mean = vector_to_array(Summarizer.mean(vector))
     centres = members.groupBy("component").agg(mean.alias("centre"))
     least = math.cos(math.acos(threshold) / 2) + 1e-9
 

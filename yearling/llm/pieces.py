@@ -116,7 +116,8 @@ def best_path(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, size: in
     steps = ends - np.maximum.accumulate(positions * is_gate)[starts]
     order = np.argsort(steps.astype(np.min_scalar_type(steps.max(initial=0))), kind="stable")
     # Paths from a gate start at position 0, whose score stays 0.
-    sources, targets, scores = np.where(is_gate[starts], 0, starts)[order], ends[order], scores[order]
+    sources = np.where(is_gate[starts], 0, starts)[order]
+    targets, scores = ends[order], scores[order]
     best = np.full(size + 1, -np.inf)
     best[0] = 0
     cuts = offsets_of(np.bincount(steps)).tolist()

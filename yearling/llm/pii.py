@@ -45,7 +45,7 @@ def mask_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     def mask(texts: pa.Array):
         _, spans = _spans(texts, tagger)
-        return [[_masked(text, own) if own else text for text, own in zip(texts.to_pylist(), spans)]]
+        return [[text and _masked(text, own) for text, own in zip(texts.to_pylist(), spans)]]
 
     return annotate(docs, mask, "text string", _CHUNK_BYTES)
 

@@ -19,7 +19,10 @@ from yearling.llm.tagger import SPANS_TYPE, Span
 
 # Spellings by kind. D is a digit, O a number up to 255, X a hexadecimal digit and W a word.
 SPELLINGS = {
-    "email": ["W@W.com", "W.W@W.org", "W.DD@WD.W.com", "W_WD@W-W.net", "W[at]W.com", "W(at)W.W.org"],
+    "email": [
+        *("W@W.com", "W.W@W.org", "W.DD@WD.W.com", "W_WD@W-W.net"),
+        *("W[at]W.com", "W(at)W.W.org"),
+    ],
     "ip": ["O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O"],
     "card": ["D" * 15, "D" * 16, "DDDD DDDD DDDD DDDD", "DDDD-DDDD-DDDD-DDDD", "DDDD DDDDDD DDDDD"],
     "phone": [

@@ -138,10 +138,12 @@ class PassageIndex:
         firsts = np.searchsorted(last_grams, item_at)
         counts = np.maximum(np.searchsorted(self.passage_start, item_at, "right") - firsts, 0)
         passage = ranges(firsts, counts)
-        diagonal = np.repeat(at - text.offsets[owner] - item_at, counts) + self.passage_start[passage]
+        diagonal = np.repeat(at - text.offsets[owner] - item_at, counts)
+        diagonal += self.passage_start[passage]
 
         lead = self.tolerance.length // self.strip + 2
-        shape = len(text.offsets), len(self.passage_start), len(text.points) // self.strip + lead + 1
+        n_strips = len(text.points) // self.strip + lead + 1
+        shape = len(text.offsets), len(self.passage_start), n_strips
         strips = np.ravel_multi_index(
             (np.repeat(owner, counts), passage, diagonal // self.strip + lead), shape
         )
@@ -156,7 +158,8 @@ class PassageIndex:
         """The bands in which the whole passage matches within its edit budget."""
         lengths, size = self.passage_length[passage], np.diff(text.offsets)[owner]
         rows = np.arange(lengths.max() + 2 * self.strip)[:, None]
-        patterns = self.points.take(self.passage_start[passage] + rows[: lengths.max()], mode="clip")
+        in_items = self.passage_start[passage] + rows[: lengths.max()]
+        patterns = self.points.take(in_items, mode="clip")
         regions = text.points.take(text.offsets[owner] + lowest + rows, mode="clip")
         regions[(lowest + rows < 0) | (lowest + rows >= size)] = 0
         edits, first, stop = banded_alignment(patterns, lengths, regions, 2 * self.strip)

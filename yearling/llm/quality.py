@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from yearling.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, tally
 from yearling.llm.frames import annotate, labelled_texts, unused_name
-from yearling.llm.text import PUNCTUATION_APART, Words, chunks, gram_hashes
+from yearling.llm.text import PUNCTUATION_APART, Words, gram_hashes
 
 FEATURE_BITS = 20
 NGRAM_SIZES = (1, 2)
@@ -83,7 +83,8 @@ class Ftrl:
                 errors = _sigmoid(rows.dot(weights[entry])) - labels
                 gradient = np.bincount(entry, rows.values * errors[owners_of(rows.sizes)])
                 squares[touched] = after = before + gradient**2
-                pull[touched] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
+                stiffening = (np.sqrt(after) - np.sqrt(before)) / self.alpha
+                pull[touched] += gradient - stiffening * weights
         return self.weights(pull, squares)
 
 
@@ -106,7 +107,8 @@ def fit_quality(
     def learn(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ("draw", "label", "text")])
         batches = shard.combine_chunks().to_batches(learner.batch_rows)
-        weights = learner.train([(hashed_ngrams(b["text"]), b["label"].to_numpy()) for b in batches])
+        steps = [(hashed_ngrams(batch["text"]), batch["label"].to_numpy()) for batch in batches]
+        weights = learner.train(steps)
         used = np.flatnonzero(weights)
         return pa.table({"feature": used, "weight": weights[used]})
 

@@ -73,7 +73,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_B
         F.flatten(F.collect_list(F.array("start", "end"))).alias("bounds")
     )
     found = found.select(F.struct("*").alias("removed"))
-    same_text = (F.col("doc_id") == F.col("removed.doc_id")) & (text_key == F.col("removed.text_key"))
+    same_text = [F.col("doc_id") == F.col("removed.doc_id"), text_key == F.col("removed.text_key")]
     joined = docs.drop("removed").join(found, same_text, "left")
     schema = "removed array<struct<start: bigint, end: bigint>>, kept binary"
     return with_results(joined, _cut, schema, content, F.col("removed.bounds"))
@@ -81,7 +81,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_B
 
 @dataclass(frozen=True)
 class _Dealer:
-    """Gives equal windows the same bucket, and neighbouring windows too unless that overfills it."""
+    """Gives equal windows the same bucket, and their neighbours too unless that overfills it."""
 
     length: int
     buckets: int
@@ -89,7 +89,7 @@ class _Dealer:
 
     @classmethod
     def of(cls, passages: DataFrame, length: int, bucket_windows: int) -> "_Dealer":
-        """Finds from a sample the anchors that would fill a bucket alone: one per bucket at most."""
+        """Find from a sample the anchors that would fill a bucket: one per bucket at most."""
         size = passages.agg(F.sum(F.length("text"))).first()[0] or 0
         plain = cls(length, max(1, math.ceil(size / bucket_windows)), np.zeros(0, np.uint64))
 

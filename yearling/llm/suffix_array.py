@@ -100,7 +100,7 @@ class MergedStrings:
         self.highest = np.insert(self.highest, at[~known], highest[~known])
 
     def have_lower_holder(self, strings: np.ndarray, holders: np.ndarray) -> np.ndarray:
-        """For occurrences that were added, whether their string was also added by a lower holder."""
+        """For occurrences that were added, whether a lower holder has their string too."""
         contested = self.lowest < self.highest
         at = find(self.strings[contested], strings)
         return (at >= 0) & (np.append(self.lowest[contested], 0)[at] < holders)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearling.llm import lstm_crf
-from yearling.llm.arrays import offsets_of, owners_of, ranges, runs, to_binary
+from yearling.llm.arrays import offsets_of, ranges, runs, to_binary
 from yearling.llm.frames import map_chunks, sample, stored, valid_text
 from yearling.llm.text import code_points, utf8
 
@@ -22,7 +22,7 @@ CORE, MARGIN = 320, 32
 _WINDOWS_AT_ONCE = 512
 # ASCII characters are their own symbols, except that case and the values of digits are ignored.
 _BEYOND_ASCII, _BLANK = 128, ord(" ")
-_SYMBOLS = np.array([ord("0" if c.isdigit() else c.lower()) for c in map(chr, range(129))], np.uint8)
+_SYMBOLS = np.uint8([ord("0" if c.isdigit() else c.lower()) for c in map(chr, range(129))])
 
 Span = tuple[str, int, int]
 
@@ -99,7 +99,8 @@ def fit_tagger(
     network = lstm_crf.Network.initial(_embedding(random), hidden, 2 * len(kinds) + 1, random)
     if not len(drawn):
         return Tagger([], network)
-    symbols, tags = (utf8(c.combine_chunks())[0].reshape(-1, TRAINING_WIDTH).T for c in drawn.columns)
+    columns = (utf8(column.combine_chunks())[0] for column in drawn.columns)
+    symbols, tags = (column.reshape(-1, TRAINING_WIDTH).T for column in columns)
     lstm_crf.train(network, symbols, tags, updates, random)
     return Tagger(kinds, network)
 

@@ -59,7 +59,7 @@ class TextEncoder:
         parsed = json.loads(self.definition)
         self.wordwise = _is_wordwise(parsed)
         vocabulary = parsed["model"]["vocab"] if self.wordwise else {}
-        self._word_ends = np.array([n for token, n in vocabulary.items() if token.endswith(_WORD_END)])
+        self._word_ends = np.array([n for t, n in vocabulary.items() if t.endswith(_WORD_END)])
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -85,7 +85,8 @@ class TextEncoder:
         """The same model without the regular expressions, which take most of the time."""
         tokenizer = Tokenizer(self._tokenizer.model)
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
+        steps = [pre_tokenizers.WhitespaceSplit(), to_bytes]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
         return tokenizer
 
     def _forget(self) -> None:
@@ -119,7 +120,7 @@ class TextEncoder:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and the places before white space or between letter and punctuation."""
+    """The texts' ends, and the places before white space or between letter and punctuation."""
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = (kinds[1:] == _SPACE) | ((kinds[1:] == _PUNCTUATION) & (kinds[:-1] == _LETTER))

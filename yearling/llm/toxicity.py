@@ -6,6 +6,7 @@ three insults in a long text. Both also back off to the same pooled continuation
 expression that one class never showed is unlikely there but not impossible.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -177,8 +178,10 @@ def _trigrams(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.n
     return grams, words.counts + 1
 
 
-def _class_counts(examples: DataFrame, occurrences) -> DataFrame:
-    """How often each key occurs in each class; `occurrences` gives keys and their texts' numbers."""
+def _class_counts(
+    examples: DataFrame, occurrences: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+) -> DataFrame:
+    """How often each key occurs in each class. `occurrences` gives keys and their texts."""
 
     def count(chunk: pa.RecordBatch):
         keys, texts = occurrences(chunk["text"])
@@ -203,7 +206,8 @@ def _telling_terms(
     def once_per_text(texts: pa.Array):
         words, whole, stems = _terms(texts)
         text = owners_of(words.counts)
-        pairs, _ = tally(np.concatenate([whole | text, (stems | text)[words.lengths >= STEM_BYTES]]))
+        has_stem = words.lengths >= STEM_BYTES
+        pairs, _ = tally(np.concatenate([whole | text, (stems | text)[has_stem]]))
         return pairs & ~(CHUNK_ROWS - 1), pairs & (CHUNK_ROWS - 1)
 
     ordinary, toxic = F.col("ordinary"), F.col("toxic")
