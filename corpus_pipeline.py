@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind and recount `n_chars`. All rows stay, null texts as null."""
+    """Replace personal data by its kind and recount `n_chars`. Every row stays, and every null."""
     masked = mask_pii(docs, fit_pii_tagger(docs))
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
