@@ -10,6 +10,7 @@ WIDTH = 12
 RICH_WIDTH = 90
 # The earliest release year: the label offset where the data's own minimum is not known yet.
 FIRST_YEAR = 1922.0
+TOLERANCE = 0.001
 
 MODEL_COLUMNS = "weights array<double>, intercept double, label_offset double"
 NO_MODEL = (None, None, None)
@@ -52,7 +53,7 @@ class Settings(NamedTuple):
     step: float = 1.0
     max_iter: int = 500
     reg: float = 0.1
-    tol: float = 0.001
+    tol: float = TOLERANCE
 
 
 FIRST_RIDGE = Settings(reg=0.1)

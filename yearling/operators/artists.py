@@ -5,31 +5,37 @@ here is collected or broadcast per artist, and large artists are summed up befor
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearling.functions.labels import in_calendar_years
 from yearling.models import FIRST_RIDGE, WIDTH, LinearModel, Settings
-from yearling.operators.batches import in_bulk, labelled_matrix, list_column, positions_by_code
+from yearling.operators.batches import (
+    feature_matrix,
+    in_bulk,
+    labelled_matrix,
+    list_column,
+    positions_by_code,
+)
 from yearling.operators.grouping import salted_join
 from yearling.operators.prepare import random_split, spread_features
 from yearling.operators.scoring import output_sql
 from yearling.operators.summaries import SplitMoments, moments_by_each
 from yearling.operators.training import split_trial
-from yearling.solvers.moments import NO_ROWS, Moments
+from yearling.solvers.factor import Factor, condense
 from yearling.solvers.optimum import centred_ridge
 from yearling.sources.folders import materialize
 from yearling.sources.frames import arrow_schema, record_batch, small_frame
 
 ARTIST_ERROR_SCHEMA = "split string, n_rows bigint, n_known bigint, rmse double"
 
-# A part is one song, or the mean of `n_rows` songs together with their `scatter`.
-_PART_SCHEMA = (
-    "artist_id bigint, label double, features array<double>, n_rows double, scatter array<double>"
-)
+# A part is a row (features, 1, label) of one song, or a row of the factor of several. The `n_rows`
+# of an artist's parts add up to the number of songs.
+_PART_SCHEMA = "artist_id bigint, n_rows double, row array<double>"
 _ARTIST_MODEL_SCHEMA = (
     "artist_id bigint, n_rows bigint, weights array<double>, intercept double, rmse double"
 )
@@ -65,12 +71,13 @@ def fit_per_artist(points: DataFrame, min_songs: int = 20, penalty: float = 0.1)
         for artists in _pool_sorted_parts(batches, min_songs):
             rows = []
             for artist, songs in artists:
-                model = centred_ridge(songs, penalty)
-                rows.append((artist, songs.n_rows, *model[:2], songs.rmse(model)))
+                model, error, _ = centred_ridge(songs, penalty)
+                rows.append((artist, songs.n_rows, model.weights, model.intercept, error))
             yield record_batch(rows, model_schema)
 
     return (
-        points.where(F.isnotnull("artist_id"))
+        in_calendar_years(points)
+        .where(F.isnotnull("artist_id"))
         .select(F.col("artist_id").cast("bigint"), "label", "features")
         .mapInArrow(condense, _PART_SCHEMA)
         .repartition("artist_id")
@@ -82,41 +89,36 @@ def fit_per_artist(points: DataFrame, min_songs: int = 20, penalty: float = 0.1)
 def _condense_large_artists(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Partial aggregation: an artist with many of a task's songs is passed on as one part."""
+    """Partial aggregation: an artist with many of a task's songs is passed on as their factor."""
     for batch in in_bulk(batches, _CONDENSED_AT_ONCE):
-        columns = labelled_matrix(batch).T
-        artists, codes, sizes = np.unique(
-            batch["artist_id"].to_numpy(), return_inverse=True, return_counts=True
-        )
-        is_large, parts = (sizes >= _WORTH_CONDENSING)[codes], []
-        for code, members in positions_by_code(np.where(is_large, codes, -1)):
-            own = Moments.of(columns[:, members])
-            parts.append((artists[code], own.mean_label, own.mean[:-1], own.n, own.scatter.ravel()))
-        yield record_batch(parts, schema)
-        single = batch.filter(~is_large)
-        added = pa.array(np.ones(len(single))), list_column(np.empty((len(single), 0)))
-        yield pa.record_batch([*single.columns, *added], schema=schema)
+        rows = np.insert(labelled_matrix(batch), -1, 1.0, axis=1)
+        ids = batch["artist_id"].to_numpy()
+        artists, codes, sizes = np.unique(ids, return_inverse=True, return_counts=True)
+        is_small = (sizes < _WORTH_CONDENSING)[codes]
+        parts = [(ids[is_small], np.ones(is_small.sum()), rows[is_small])]
+        for code, members in positions_by_code(np.where(is_small, -1, codes)):
+            few = condense(rows[members])
+            counts = np.append(len(members) - len(few) + 1, np.ones(len(few) - 1))
+            parts.append((np.full(len(few), artists[code]), counts, few))
+        ids, counts, rows = map(np.concatenate, zip(*parts))
+        yield pa.record_batch([ids, counts, list_column(rows)], schema=schema)
 
 
 def _pool_sorted_parts(
     batches: Iterator[pa.RecordBatch], min_songs: int
-) -> Iterator[list[tuple[int, Moments]]]:
-    """The moments of the artists with enough songs, batch by batch, from parts sorted by artist."""
+) -> Iterator[list[tuple[int, Factor]]]:
+    """The factors of the artists with enough songs, batch by batch, from parts sorted by artist."""
     pooled = {}
     for batch in batches:
-        columns, sizes = labelled_matrix(batch).T, batch["n_rows"].to_numpy()
+        rows, sizes = feature_matrix(batch["row"]), batch["n_rows"].to_numpy()
         artists, starts = np.unique(batch["artist_id"].to_numpy(), return_index=True)
         ends = np.append(starts[1:], len(batch))
         # The first and last artist may have more songs in the neighbouring batches.
         wanted = np.add.reduceat(sizes, starts) >= min_songs
         wanted[[0, -1]] = True
         for artist, start, end in zip(artists[wanted].tolist(), starts[wanted], ends[wanted]):
-            songs = Moments.of(columns[:, start:end], sizes[start:end])
-            if songs.n > end - start:
-                within = batch["scatter"][start:end].flatten().to_numpy()
-                scatter = songs.scatter + within.reshape(-1, *songs.scatter.shape).sum(axis=0)
-                songs = replace(songs, scatter=scatter)
-            pooled[artist] = pooled.get(artist, NO_ROWS) + songs
+            songs = Factor(sizes[start:end].sum(), condense(rows[start:end]))
+            pooled[artist] = pooled.get(artist, Factor.empty()) + songs
         unfinished = pooled.popitem()
         yield [item for item in pooled.items() if item[1].n >= min_songs]
         pooled = dict([unfinished])
@@ -147,6 +149,20 @@ def _linear_year(model: LinearModel, names: list[str]) -> Column:
     return F.expr(output_sql(model.weights, names)) + model.intercept
 
 
+def _ridge_without(train: Factor, absorbed: Factor, penalty: float) -> LinearModel:
+    """The ridge fit for the squared errors of `train` less those of `absorbed`.
+
+    The subtraction is done in the whitened coordinates of the plain fit, where no song is extreme.
+    """
+    plain = centred_ridge(train, penalty)
+    if not absorbed:
+        return plain.model
+    means = absorbed.rows[:, :-1] @ plain.whitening
+    pull = absorbed.residuals(plain.model) @ means
+    move = np.linalg.solve(np.eye(plain.rank) - means.T @ means, pull)
+    return LinearModel.from_theta(plain.model.theta + plain.whitening @ move)
+
+
 def fit_artist_offsets(
     points: DataFrame, penalty: float = 0.1, shrinkage: float = 5.0, width: int = WIDTH
 ) -> ArtistOffsetModel | None:
@@ -156,7 +172,8 @@ def fit_artist_offsets(
     (songs + shrinkage). Putting that in leaves a ridge problem on the training moments less those
     of the artists' means, each weighing songs²/(songs + shrinkage). No iteration is needed.
     """
-    splits = SplitMoments.of(points)
+    points = in_calendar_years(points)
+    splits = SplitMoments.of(points, kind=Factor)
     if not splits.train:
         return None
     spread, names = spread_features(points.where(F.isnotnull("artist_id")), width)
@@ -168,8 +185,8 @@ def fit_artist_offsets(
     n, is_train = F.col("n_songs"), F.col("split") == "train"
     kept_share = n / (n + shrinkage)
     trained = means.where(is_train).withColumn("features", F.array(*names))
-    (absorbed,) = moments_by_each(trained, ["split"], weight=n * kept_share)
-    linear = centred_ridge(splits.train - absorbed["train"], penalty)
+    (absorbed,) = moments_by_each(trained, ["split"], weight=n * kept_share, kind=Factor)
+    linear = _ridge_without(splits.train, absorbed["train"], penalty)
 
     biased = means.withColumn("bias", _linear_year(linear, names) - F.col("label"))
     offset = -kept_share * F.col("bias")

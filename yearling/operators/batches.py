@@ -69,3 +69,13 @@ def positions_by_key(keys: pa.Array) -> Iterator[tuple[object, np.ndarray]]:
     values = encoded.dictionary.to_pylist()
     for code, positions in positions_by_code(encoded.indices.fill_null(-1).to_numpy()):
         yield values[code], positions
+
+
+def random_shorts(seeds: np.ndarray, count: int) -> np.ndarray:
+    """For each 64-bit seed, a row of `count` uniform 16-bit numbers that depend on it alone."""
+    # The increment and multipliers of the SplitMix64 generator; each output gives four numbers.
+    steps = np.arange(-(-count // 4), dtype=np.uint64) * 0x9E3779B97F4A7C15
+    bits = seeds.view(np.uint64)[:, np.newaxis] + steps
+    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+    return (bits ^ (bits >> 31)).view(np.uint16)[:, :count]

@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearling.operators.batches import in_slices, labelled_matrix, positions_by_key
+from yearling.functions.labels import calendar_year, offset_bound
+from yearling.operators.batches import in_slices, labelled_matrix, number_vector, positions_by_key
 from yearling.operators.summaries import MERGE_LANES
 from yearling.sources.frames import arrow_schema, record_batch
 
-_BLOCK_SCHEMA = "split string, n_rows int, min_label double, packed binary"
+_BLOCK_SCHEMA = "split string, n_rows int, offset double, packed binary"
 _SUM_SCHEMA = "packed binary"
 # Small enough that a whole Arrow or cache batch of blocks is still a modest amount of memory.
 _BLOCK_BYTES = 2**14
@@ -29,7 +30,7 @@ class PointBlocks:
     def __init__(self, blocks: DataFrame, width: int):
         self.width = width
         self._blocks = blocks
-        splits = blocks.groupBy("split").agg(F.sum("n_rows"), F.min("min_label")).collect()
+        splits = blocks.groupBy("split").agg(F.sum("n_rows"), F.min("offset")).collect()
         self.n_rows = {split: n_rows for split, n_rows, _ in splits}
         self.label_offset = min((lowest for _, _, lowest in splits), default=None)
         self._needs_lanes = blocks.rdd.getNumPartitions() > MERGE_LANES
@@ -61,10 +62,11 @@ def cached_blocks(points: DataFrame, width: int) -> Iterator[PointBlocks]:
             values = labelled_matrix(batch).reshape(len(batch), width + 1)
             for split, members in positions_by_key(batch["split"]):
                 blocks = np.split(values[members], range(block_rows, len(members), block_rows))
-                rows = ((split, len(b), b[:, -1].min(), b.tobytes()) for b in blocks)
-                yield record_batch(rows, target)
+                offset = number_vector(batch["offset"], "label offset")[members].min()
+                yield record_batch(((split, len(b), offset, b.tobytes()) for b in blocks), target)
 
-    blocks = points.select("split", "label", "features").mapInArrow(pack, _BLOCK_SCHEMA).persist()
+    labels = calendar_year(points).alias("label"), offset_bound(points).alias("offset")
+    blocks = points.select("split", "features", *labels).mapInArrow(pack, _BLOCK_SCHEMA).persist()
     try:
         yield PointBlocks(blocks, width)
     finally:

@@ -3,18 +3,20 @@
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearling.functions.dates import decade_of
 from yearling.functions.errors import TIE_DECIMALS, residual, root_mean_square, square
+from yearling.functions.labels import calendar_year, in_calendar_years
 from yearling.functions.splits import SEED, hash_share
 from yearling.functions.validity import is_finite
 from yearling.models import WIDTH, LinearModel
 from yearling.operators.grouping import top_k_per_group
 from yearling.operators.scoring import predict_model, usable_models
-from yearling.operators.summaries import moments_by, total_moments
-from yearling.solvers.moments import Moments
+from yearling.operators.summaries import Summary, moments_by, total_moments
+from yearling.solvers.factor import Factor
 from yearling.sources.frames import expand_rows, small_frame
 
 HOLDOUT_SPLITS = ("val", "test")
@@ -50,7 +52,7 @@ def baseline_table(spark, splits: Sequence[tuple[str, int, float, float]]) -> Da
     return small_frame(spark, rows, "split string, n_rows bigint, mean_label double, rmse double")
 
 
-def model_errors(models: DataFrame, row_sets: Mapping[str, Moments], width: int) -> DataFrame:
+def model_errors(models: DataFrame, row_sets: Mapping[str, Summary], width: int) -> DataFrame:
     """Each usable model's id, name and `n_weights`, and its `<name>_rmse` on each set of rows.
 
     The fixed-size moments go to the models, so neither table limits the size of the other.
@@ -66,9 +68,9 @@ def model_errors(models: DataFrame, row_sets: Mapping[str, Moments], width: int)
     return expand_rows(usable_models(models, width), errors, schema)
 
 
-def _holdout_moments(points: DataFrame) -> dict[str, Moments]:
+def _holdout_moments(points: DataFrame) -> dict[str, Factor]:
     holdout = points.where(F.col("split") != "train")
-    groups = moments_by(holdout, "split", interactions=True)
+    groups = moments_by(holdout, "split", interactions=True, kind=Factor)
     return {split: groups[split] for split in HOLDOUT_SPLITS}
 
 
@@ -108,10 +110,12 @@ def model_leaderboard(
     points: DataFrame, models: DataFrame, k: int = 10, width: int = WIDTH
 ) -> DataFrame:
     """The k models with the lowest validation error, beside the error of the mean baseline."""
-    splits = moments_by(points.where(F.col("split") != "test"), "split", interactions=True)
-    baseline = splits["val"].rmse(splits["train"].mean_model())
+    train, val = (points.where(F.col("split") == split) for split in ("train", "val"))
+    (mean_year,) = train.agg(F.avg(calendar_year(train))).first()
+    songs = total_moments(val, interactions=True, kind=Factor)
+    baseline = None if mean_year is None else songs.rmse(LinearModel(np.zeros(0), mean_year))
     leaders = (
-        model_errors(models, {"val": splits["val"]}, width)
+        model_errors(models, {"val": songs}, width)
         .where(F.isnotnull("val_rmse"))
         .select(F.struct(_merit(), "model_id", "model_name", "val_rmse").alias("entry"))
         .orderBy("entry")
@@ -145,7 +149,7 @@ def sampled_model_screen(
         # With six standard deviations to spare, few rows are sorted and yet there are enough.
         share = (sample_rows + 6 * math.sqrt(sample_rows)) / n_rows
         sample = points.where(draw < share).orderBy(draw, "song_id").limit(sample_rows)
-    moments = total_moments(sample, interactions=True)
+    moments = total_moments(sample, interactions=True, kind=Factor)
     errors = model_errors(models, {"sample": moments}, width).where(F.isnotnull("sample_rmse"))
     return errors.select(
         "model_id",
@@ -157,7 +161,7 @@ def sampled_model_screen(
 
 def error_by_decade(points: DataFrame, models: DataFrame, width: int = WIDTH) -> DataFrame:
     """Each model's `bias` (positive when too late), `mae` and `rmse` by the songs' true decade."""
-    errors = predict_model(points, models, width).withColumn("error", residual())
+    errors = predict_model(in_calendar_years(points), models, width).withColumn("error", residual())
     return errors.groupBy("model_id", decade_of("label").alias("decade")).agg(
         F.count("*").alias("n_rows"),
         F.avg("error").alias("bias"),
@@ -170,7 +174,7 @@ def worst_misses_per_year(
     points: DataFrame, models: DataFrame, k: int = 5, width: int = WIDTH
 ) -> DataFrame:
     """Each model's k largest absolute errors in every release year; lower song ids win ties."""
-    misses = predict_model(points, models, width).select(
+    misses = predict_model(in_calendar_years(points), models, width).select(
         "model_id",
         F.floor("label").alias("release_year"),
         "song_id",

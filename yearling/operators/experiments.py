@@ -30,13 +30,9 @@ from yearling.operators.summaries import (
     product_term,
 )
 from yearling.operators.training import plain_descent, ridge_trial, split_trial
+from yearling.solvers.factor import Factor
 from yearling.solvers.moments import NO_ROWS
-from yearling.solvers.optimum import (
-    RANK_TOLERANCE,
-    least_squares,
-    ridge_optimum,
-    with_free_intercept,
-)
+from yearling.solvers.optimum import least_squares, ridge_optimum
 from yearling.sources.frames import small_frame
 
 LEARNING_PERCENTS = (1, 2, 5, 10, 25, 50, 100)
@@ -117,13 +113,13 @@ def learning_curve(
     for percent in percents:
         tier = tier.when(draw_below("digest", SPLIT_WEIGHTS[0] * percent / 100), str(percent))
     drawn = points.withColumn("digest", key_digest("song_id", seed))
-    groups = moments_by(drawn, tier.otherwise("unused"), interactions=True)
-    offset, train, rows = lowest_label(groups), NO_ROWS, []
+    groups = moments_by(drawn, tier.otherwise("unused"), interactions=True, kind=Factor)
+    offset, train, rows = lowest_label(groups), Factor.empty(), []
     for percent in percents:
         train += groups[str(percent)]
         if train:
-            model = ridge_optimum(train, reg, offset)
-            rows.append((percent, train.n_rows, train.rmse(model), groups["val"].rmse(model)))
+            fit = ridge_optimum(train, reg, offset)
+            rows.append((percent, train.n_rows, fit.rmse, groups["val"].rmse(fit.model)))
     schema = "percent int, n_train bigint, train_rmse double, val_rmse double"
     return small_frame(points.sparkSession, rows, schema)
 
@@ -168,15 +164,16 @@ def feature_ablation(points: DataFrame, settings: Settings = LIGHT_RIDGE) -> Dat
 
 def forward_select_interactions(points: DataFrame, n_products: int = 10) -> DataFrame:
     """Add to the least-squares model, one at a time, the product that lowers its error most."""
-    splits, rows = SplitMoments.of(points, interactions=True), []
+    seen = points.where(F.col("split") != "test")
+    splits, rows = SplitMoments.of(seen, interactions=True, kind=Factor), []
     width = splits.width
     terms = list(range(width))
     unused = list(itertools.combinations_with_replacement(terms, 2)) if splits.can_validate else []
 
     def errors_with(pair: tuple[int, int]) -> tuple[float, float]:
         chosen = splits.select([*terms, product_term(width, *pair)])
-        model = least_squares(chosen.train)
-        return chosen.train.rmse(model), chosen.val.rmse(model)
+        fit = least_squares(chosen.train)
+        return fit.rmse, chosen.val.rmse(fit.model)
 
     while unused and len(rows) < n_products:
         errors = {pair: errors_with(pair) for pair in unused}
@@ -190,11 +187,10 @@ def forward_select_interactions(points: DataFrame, n_products: int = 10) -> Data
 
 def ridge_penalty_path(points: DataFrame, regs: Sequence[float] = PATH_REGS) -> DataFrame:
     """The converged interaction model at each penalty, which early stopping falls short of."""
-    splits, rows = SplitMoments.of(points, interactions=True), []
+    splits, rows = SplitMoments.of(points, interactions=True, kind=Factor), []
     for cell, reg in enumerate(regs if splits.can_validate else (), 1):
-        model = ridge_optimum(splits.train, reg, splits.label_offset)
-        errors = splits.train.rmse(model), splits.val.rmse(model)
-        rows.append((cell, reg, np.linalg.norm(model.theta), *errors))
+        model, error, _ = ridge_optimum(splits.train, reg, splits.label_offset)
+        rows.append((cell, reg, np.linalg.norm(model.theta), error, splits.val.rmse(model)))
     schema = "cell int, reg double, theta_norm double, train_rmse double, val_rmse double"
     return small_frame(points.sparkSession, rows, schema)
 
@@ -203,14 +199,14 @@ def principal_component_regression(
     points: DataFrame, counts: Sequence[int] = COMPONENT_COUNTS
 ) -> DataFrame:
     """Least squares on the leading principal components, for each count up to the data's rank."""
-    splits, rows = SplitMoments.of(points), []
+    splits, rows = SplitMoments.of(points.where(F.col("split") != "test"), kind=Factor), []
     if train := splits.train:
-        variances, axes = (part[..., ::-1] for part in np.linalg.eigh(train.scatter[:-1, :-1]))
-        rank = np.count_nonzero(variances > RANK_TOLERANCE * variances[0])
+        _, spreads, axes = np.linalg.svd(train.centred_terms(), full_matrices=False)
+        rank = least_squares(train).rank - 1
         for k in (count for count in counts if count <= rank):
-            along_axes = train.scatter[-1, :-1] @ axes[:, :k] / variances[:k]
-            model = with_free_intercept(train, axes[:, :k] @ along_axes)
-            share = variances[:k].sum() / variances.sum()
-            rows.append((k, share, train.rmse(model), splits.val.rmse(model)))
+            along_axes, error, _ = least_squares(train.along(axes[:k].T))
+            model = along_axes._replace(weights=along_axes.weights @ axes[:k])
+            variances = np.square(spreads / spreads[0])
+            rows.append((k, variances[:k].sum() / variances.sum(), error, splits.val.rmse(model)))
     schema = "n_components int, explained_share double, train_rmse double, val_rmse double"
     return small_frame(points.sparkSession, rows, schema)

@@ -1,14 +1,19 @@
 """The feed of messages on new and re-measured songs: its copies, versions and drift."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearling.functions.dates import week_start
-from yearling.operators.grouping import latest_per_key, running_total, slice_by_range
+from yearling.functions.validity import is_finite, is_vector
+from yearling.models import WIDTH
+from yearling.operators.grouping import latest_per_key, settled, slice_by_range
 
 # Of a song's messages, the one that is highest in these columns holds.
 MESSAGE_VERSION = ("sent_at", "message_id")
 
+# Where a value stands among equal ones when drift is measured.
+_BEFORE, _CATALOGUE, _AFTER = -1, 0, 1
+
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """Each message once, however often it was delivered."""
@@ -21,42 +26,92 @@ def latest_messages(feed: DataFrame) -> DataFrame:
     return latest_per_key(placed, ["song_id"], MESSAGE_VERSION)
 
 
+def current_songs(
+    catalogue: DataFrame, feed: DataFrame, reports: DataFrame, width: int = WIDTH
+) -> DataFrame:
+    """Each song's latest usable `features` and `label`, for the songs that have both.
+
+    The feed overrides the catalogue, and a confirmed year overrides both. A row that is sound in
+    only one of the two still supplies that one.
+    """
+
+    def sound(table: DataFrame) -> DataFrame:
+        label = F.when(is_finite("label"), F.col("label"))
+        features = F.when(is_vector("features", width), F.col("features"))
+        return table.withColumns({"label": label, "features": features})
+
+    def version(confirmed: bool, time: str, number: str) -> Column:
+        parts = F.struct(F.lit(confirmed), time, number)
+        return parts.cast("struct<confirmed boolean, at timestamp, id bigint>").alias("version")
+
+    def latest(name: str) -> Column:
+        return F.max_by(name, F.when(F.isnotnull(name), F.col("version"))).alias(f"new_{name}")
+
+    messages = sound(feed.dropna(subset=["song_id", "sent_at"])).select(
+        "song_id", version(False, *MESSAGE_VERSION), "label", "features"
+    )
+    years = reports.dropna(subset=["song_id", "reported_at"]).select(
+        "song_id", version(True, "reported_at", "report_id"), F.col("release_year").alias("label")
+    )
+    news = messages.unionByName(years, allowMissingColumns=True).groupBy("song_id")
+    both = sound(catalogue).join(news.agg(latest("label"), latest("features")), "song_id", "full")
+    current = (F.coalesce(f"new_{name}", name).alias(name) for name in ("label", "features"))
+    return both.select("song_id", *current).where(F.isnotnull("label") & F.isnotnull("features"))
+
+
 def feature_drift_by_week(catalogue: DataFrame, feed: DataFrame) -> DataFrame:
     """How far each week's messages have moved from the catalogue, feature by feature.
 
     `mean_shift` is the difference of the means, and `max_gap` the exact Kolmogorov-Smirnov
-    distance. The gap peaks at or just before one of the week's own values, so the catalogue is
-    ranked once for all weeks and consulted only at those values.
+    distance. The catalogue is furthest ahead just before one of the week's values, and furthest
+    behind just after one. So these are ranked twice, before and after equal catalogue values, and
+    ties need no further care: even one very frequent value may be spread over many slices.
     """
     messages = distinct_messages(feed.where(F.isnotnull("sent_at")))
-    values = (
-        catalogue.select(F.lit(None).cast("date").alias("week_start"), "features")
-        .unionByName(messages.select(week_start("sent_at").alias("week_start"), "features"))
-        .select("week_start", F.posexplode("features").alias("pos", "value"))
-        .groupBy("pos", "value", "week_start")
-        .agg(F.count("*").alias("n"))
-    )
-    sliced = slice_by_range(values, ["pos"], "value")
-    n, in_catalogue = F.col("n"), F.isnull("week_start")
-    usual_n = F.when(in_catalogue, n).otherwise(0)
-    # Among equal values the catalogue's row, having no week, sorts first.
-    beside_catalogue = (
-        running_total(sliced, ["pos"], ["value", "week_start"], usual_n, "usual")
-        .withColumn("tied", F.max(usual_n).over(Window.partitionBy("pos", "_slice", "value")))
-        .where(~in_catalogue)
+    sides = F.explode(F.lit([_BEFORE, _AFTER]))
+    usual = catalogue.select(F.lit(None), F.lit(_CATALOGUE), F.hash("song_id"), "features")
+    weekly = messages.select(week_start("sent_at"), sides, F.hash("message_id"), "features")
+    rows = usual.union(weekly).toDF("week_start", "side", "salt", "features")
+    values = rows.select("*", F.posexplode("features").alias("pos", "value")).drop("features")
+    sliced = slice_by_range(values, ["pos", "value", "side"], "salt")
+
+    side, in_slice = F.col("side"), Window.partitionBy("pos", "_slice").orderBy("value", "side")
+    in_week = Window.partitionBy("pos", "_slice", "week_start", "side").orderBy("value")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        sliced.withColumn("usual", F.count_if(side == _CATALOGUE).over(so_far))
+        .where(side != _CATALOGUE)
+        .withColumn("own", F.row_number().over(in_week) - (side == _BEFORE).cast("int"))
+        .join(settled(_carried_counts(sliced)), ["pos", "_slice", "week_start", "side"])
     )
-    ranked = running_total(beside_catalogue, ["pos", "week_start"], ["value"], n, "week")
-    before, at = (
-        (F.col("week_so_far") - own) / F.col("week_total")
-        - F.try_divide(F.col("usual_so_far") - tied, "usual_total")
-        for own, tied in ((n, F.col("tied")), (0, 0))
+    own_share = (F.col("own_before") + F.col("own")) / F.col("n_messages")
+    usual_share = (F.col("usual_before") + F.col("usual")) / F.col("n_usual")
+    return ranked.groupBy("week_start", "pos", "n_messages").agg(
+        F.first("mean_shift").alias("mean_shift"),
+        F.abs(F.max(side * (own_share - usual_share))).alias("max_gap"),
     )
-    mean = F.sum(F.col("value") * n) / F.sum(n)
-    weeks = ranked.groupBy("week_start", "pos").agg(
-        F.sum(n).alias("n_messages"),
-        mean.alias("week_mean"),
-        F.max(F.greatest(F.abs(before), F.abs(at))).alias("max_gap"),
+
+
+def _carried_counts(sliced: DataFrame) -> DataFrame:
+    """Per slice and week: the week's and the catalogue's values in earlier slices, and in all."""
+    sums = sliced.groupBy("pos", "_slice", "week_start", "side").agg(
+        F.count("*").alias("n"), F.sum("value").alias("total")
     )
-    usual = sliced.where(in_catalogue).groupBy("pos").agg(mean.alias("catalogue_mean"))
-    shift = (F.col("week_mean") - F.col("catalogue_mean")).alias("mean_shift")
-    return weeks.join(usual, "pos").select("week_start", "pos", "n_messages", shift, "max_gap")
+    feature, week = Window.partitionBy("pos"), Window.partitionBy("pos", "week_start", "side")
+    usual_n, usual_total = (F.when(F.col("side") == _CATALOGUE, F.col(c)) for c in ("n", "total"))
+
+    def earlier(amount: Column, group) -> Column:
+        before = group.orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum(amount).over(before))
+
+    n_messages, n_usual = F.sum("n").over(week), F.sum(usual_n).over(feature)
+    shift = F.sum("total").over(week) / n_messages - F.sum(usual_total).over(feature) / n_usual
+    carried = {
+        "own_before": earlier(F.col("n"), week),
+        "usual_before": earlier(usual_n, feature),
+        "n_messages": n_messages,
+        "n_usual": n_usual,
+        "mean_shift": shift,
+    }
+    weeks = sums.withColumns(carried).drop("n", "total")
+    return weeks.where(F.isnotnull("week_start") & F.isnotnull("n_usual"))

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +12,6 @@ from yearling.sources.folders import materialize
 from yearling.sources.frames import small_frame
 
 # The most rows of a few fixed-width columns that are sent to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
 MAX_SETTLED_ROWS = 100_000
 # Top-k prunes this many of the largest groups early. Any others are sorted in full.
 MAX_PRUNED_GROUPS = 10_000
@@ -24,11 +24,6 @@ MAX_LANES = 4_096
 _RANGE_PARTS = 4096
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow, stored or cached table and broadcast it if it fits; else it is shuffled."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
-
-
 def settled(rows: DataFrame, max_rows: int = MAX_SETTLED_ROWS) -> DataFrame:
     """Compute a narrow table for later joins: broadcast if it proves small, else stored."""
     first = rows.take(max_rows + 1)
@@ -37,6 +32,11 @@ def settled(rows: DataFrame, max_rows: int = MAX_SETTLED_ROWS) -> DataFrame:
     return F.broadcast(small_frame(rows.sparkSession, first, rows.schema.toDDL()))
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> pa.Table:
+    """The `size` rows whose keys hash lowest, which are the same under any partitioning."""
+    return rows.orderBy(F.xxhash64(key)).limit(size).toArrow()
+
+
 def every_lane(lanes: int | Column) -> Column:
     """One copy of the row for each number in [0, lanes)."""
     return F.explode(F.sequence(F.lit(0), F.lit(lanes) - 1))

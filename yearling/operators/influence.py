@@ -1,10 +1,12 @@
 """What would change if one song were left out of a fit, for every song, without refitting.
 
 Leaving out a song with residual r and leverage h turns its residual into r/(1 − h). One scan
-gathers the moments, and a second one gives every song its r and h.
+gathers the factor, and a second one gives every song its r and h. Where h is nearly 1 that
+quotient is lost in rounding, so those songs are really left out. The leverages add up to the
+number of coefficients at most, which bounds how many such songs there can be.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,31 +14,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearling.functions.errors import square
+from yearling.functions.labels import in_calendar_years
 from yearling.operators.batches import labelled_matrix
 from yearling.operators.summaries import total_moments
-from yearling.solvers.moments import Moments
-from yearling.solvers.optimum import least_squares, standard_errors
+from yearling.solvers.factor import Factor
+from yearling.solvers.optimum import Optimum, centred_ridge, standard_errors
 from yearling.sources.frames import small_frame
 
 PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
 
 _SONG_SCHEMA = "song_id bigint, label double, residual double, leverage double"
-
-
-def _diagnosis(
-    train: Moments, penalties: Sequence[float]
-) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
-    """A function from songs to their residuals and leverages, with one column per penalty."""
-    spread, axes = np.linalg.eigh(train.scatter[:-1, :-1])
-    inverse = 1 / np.add.outer(spread, penalties)
-    weights = inverse * (train.scatter[-1, :-1] @ axes)[:, np.newaxis]
-
-    def diagnose(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        centred = labelled_matrix(batch) - train.mean
-        along_axes = centred[:, :-1] @ axes
-        return along_axes @ weights - centred[:, -1:], 1 / train.n + along_axes**2 @ inverse
-
-    return diagnose
+_DOMINANT_LEVERAGE = 0.999
+
+
+class _Diagnosis:
+    """One ridge fit per penalty, and what each says of a song."""
+
+    def __init__(self, train: DataFrame, factor: Factor, penalties: Sequence[float]):
+        self.fits = [centred_ridge(factor, penalty) for penalty in penalties] if factor else []
+        self._refitted = {}
+        reach = (np.square(np.abs(fit.whitening).sum(axis=0)).sum() for fit in self.fits)
+        if factor.n > 1 and max(reach) * factor.largest * factor.largest > _DOMINANT_LEVERAGE:
+            self._refitted = self._refit_dominant(train, penalties)
+
+    def of(self, songs: pa.RecordBatch) -> np.ndarray:
+        """Residuals, leverages and left-out residuals, each as songs by penalties."""
+        residuals, leverages = _measure(self.fits, labelled_matrix(songs))
+        left_out = residuals / np.where(leverages < 1, 1 - leverages, np.nan)
+        measures, ids = np.stack([residuals, leverages, left_out]), songs["song_id"].to_numpy()
+        for song_id, exact in self._refitted.items():
+            measures[:, ids == song_id] = exact
+        return measures
+
+    def _refit_dominant(
+        self, train: DataFrame, penalties: Sequence[float]
+    ) -> dict[int, np.ndarray]:
+        def keep_dominant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                _, leverages = _measure(self.fits, labelled_matrix(batch))
+                yield batch.filter(leverages.max(axis=1) > _DOMINANT_LEVERAGE)
+
+        found = train.mapInArrow(keep_dominant, train.schema).collect()
+        if not found:
+            return {}
+        dominant = {song.song_id: np.array([[*song.features, song.label]]) for song in found}
+        usual = total_moments(train.where(~F.col("song_id").isin(*dominant)), kind=Factor)
+        refitted = {}
+        for song_id, song in dominant.items():
+            others = sum((Factor.of(row.T) for row in dominant.values() if row is not song), usual)
+            left_out, spread = _measure([centred_ridge(others, p) for p in penalties], song)
+            refitted[song_id] = np.stack([left_out / (1 + spread), spread / (1 + spread), left_out])
+        return refitted
+
+
+def _measure(fits: Sequence[Optimum], songs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    terms = np.column_stack([songs[:, :-1], np.ones(len(songs))])
+    residuals = [terms @ fit.model.theta - songs[:, -1] for fit in fits]
+    leverages = [np.square(terms @ fit.whitening).sum(axis=1) for fit in fits]
+    return np.column_stack(residuals), np.column_stack(leverages)
 
 
 def leave_one_out_penalty(train: DataFrame, penalties: Sequence[float] = PENALTIES) -> DataFrame:
@@ -44,20 +79,19 @@ def leave_one_out_penalty(train: DataFrame, penalties: Sequence[float] = PENALTI
 
     It is null for a single song, which leaves nothing to fit.
     """
-    diagnose = _diagnosis(total_moments(train), penalties)
+    train = in_calendar_years(train).select("song_id", "label", "features")
+    diagnosis = _Diagnosis(train, total_moments(train, kind=Factor), penalties)
     tried = np.array(penalties, float)
 
     def sum_squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for residuals, leverages in map(diagnose, batches):
-            left_out = residuals / np.where(leverages < 1, 1 - leverages, np.nan)
+        for residuals, _, left_out in map(diagnosis.of, batches):
             sums = (np.square(errors).sum(axis=0) for errors in (residuals, left_out))
             sizes = np.full(len(tried), len(residuals))
             yield pa.record_batch([tried, sizes, *sums], ["penalty", "n", "fitted", "left_out"])
 
     n = F.sum("n")
     return (
-        train.select("label", "features")
-        .mapInArrow(sum_squares, "penalty double, n bigint, fitted double, left_out double")
+        train.mapInArrow(sum_squares, "penalty double, n bigint, fitted double, left_out double")
         .groupBy("penalty")
         .agg(
             n.alias("n_train"),
@@ -73,24 +107,24 @@ def influential_songs(train: DataFrame, k: int = 100) -> DataFrame:
     They are unusual in sound and badly predicted, so their years are the first worth checking.
     There are none if the fit is not unique, or is perfect.
     """
-    moments = total_moments(train)
-    model = least_squares(moments) if moments else None
-    if not moments.rmse(model) or standard_errors(moments, model) is None:
+    train = in_calendar_years(train).select("song_id", "label", "features")
+    factor = total_moments(train, kind=Factor)
+    fit = centred_ridge(factor, 0.0) if factor else None
+    if not fit or standard_errors(factor, fit) is None or fit.rmse <= factor.negligible:
         return small_frame(train.sparkSession, [], f"{_SONG_SCHEMA}, cooks_distance double")
-    diagnose, size = _diagnosis(moments, [0.0]), len(model.theta)
-    variance = moments.rmse(model) ** 2 * moments.n / (moments.n - size)
+    diagnosis = _Diagnosis(train, factor, [0.0])
+    variance = fit.rmse**2 * factor.n / (factor.n - fit.rank)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch["song_id"], batch["label"], *map(np.ravel, diagnose(batch))]
-            yield pa.record_batch(columns, ["song_id", "label", "residual", "leverage"])
+            columns = [batch["song_id"], batch["label"], *map(np.ravel, diagnosis.of(batch))]
+            yield pa.record_batch(columns, ["song_id", "label", "residual", "leverage", "left_out"])
 
-    h = F.col("leverage")
-    distance = square(F.try_divide("residual", 1 - h)) * h / (size * variance)
+    distance = square("left_out") * F.col("leverage") / (fit.rank * variance)
     return (
-        train.select("song_id", "label", "features")
-        .mapInArrow(measure, _SONG_SCHEMA)
+        train.mapInArrow(measure, f"{_SONG_SCHEMA}, left_out double")
         .withColumn("cooks_distance", distance)
+        .drop("left_out")
         .orderBy(F.desc("cooks_distance"), "song_id")
         .limit(k)
     )

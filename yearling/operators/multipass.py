@@ -13,7 +13,7 @@ from yearling.models import Settings, term_count
 from yearling.operators.blocks import PointBlocks
 from yearling.solvers import may_overflow
 from yearling.solvers.descent import Descent, descend_by_products, ridge_start
-from yearling.solvers.optimum import solve_singular
+from yearling.solvers.optimum import Optimum
 
 # Newton's method ends once a step promises less than this share of the loss.
 _NEWTON_TOLERANCE = 1e-12
@@ -69,9 +69,10 @@ class _HuberPoint(NamedTuple):
     outliers: np.ndarray
 
 
-def _huber_sums(theta: np.ndarray, threshold: float, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    terms = np.column_stack([x, np.ones(len(x))])
-    residuals = terms @ theta - y
+def _huber_sums(
+    theta: np.ndarray, whitening: np.ndarray, threshold: float, x: np.ndarray, y: np.ndarray
+) -> np.ndarray:
+    residuals, terms = _outputs(theta, x) - y, x @ whitening[:-1] + whitening[-1]
     pull = np.clip(residuals, -threshold, threshold)
     far = pull != residuals
     inliers = terms[~far]
@@ -80,31 +81,30 @@ def _huber_sums(theta: np.ndarray, threshold: float, x: np.ndarray, y: np.ndarra
     return np.concatenate([[pull @ (residuals - pull / 2)], pull @ terms, *curvatures])
 
 
-def huber_by_scans(blocks: PointBlocks, threshold: float) -> tuple[np.ndarray, float]:
+def huber_by_scans(
+    blocks: PointBlocks, least_squares: Optimum, threshold: float
+) -> tuple[np.ndarray, float]:
     """The θ with the least mean Huber loss on the training blocks, and that loss.
 
-    This is Newton's method from the least-squares fit, one scan per step. Outliers have no
-    curvature of their own. When a step fails they are lent more of the curvature that reweighted
-    least squares gives them; with all of it, a step cannot fail.
+    This is Newton's method from the least-squares fit, one scan per step. It works in that fit's
+    whitened coordinates, where no song is extreme. Outliers have no curvature of their own. When a
+    step fails they are lent more of the curvature that reweighted least squares gives them; with
+    all of it, a step cannot fail.
     """
-    size = blocks.width + 1
+    whitening, size = least_squares.whitening, least_squares.rank
 
-    def measure(theta: np.ndarray, limit: float) -> _HuberPoint:
-        sums = blocks.mean("train", partial(_huber_sums, theta, limit))
+    def measure(theta: np.ndarray) -> _HuberPoint:
+        sums = blocks.mean("train", partial(_huber_sums, theta, whitening, threshold))
         curvatures = sums[size + 1 :].reshape(2, size, size)
         return _HuberPoint(theta, float(sums[0]), sums[1 : size + 1], *curvatures)
 
-    def newton_step(point: _HuberPoint, damping: float) -> np.ndarray:
-        return solve_singular(point.inliers + damping * point.outliers, point.gradient)
-
-    origin = measure(np.zeros(size), math.inf)
-    perfect_loss = _NEWTON_TOLERANCE * origin.loss
-    best, damping = measure(-newton_step(origin, 0.0), threshold), 1e-3
+    perfect_loss = _NEWTON_TOLERANCE * threshold**2
+    best, damping = measure(least_squares.model.theta), 1e-3
     for _ in range(_MAX_NEWTON_SCANS):
-        step = newton_step(best, damping)
+        step = np.linalg.lstsq(best.inliers + damping * best.outliers, best.gradient)[0]
         if best.gradient @ step <= _NEWTON_TOLERANCE * max(best.loss, perfect_loss):
             return best.theta, best.loss
-        candidate = measure(best.theta - step, threshold)
+        candidate = measure(best.theta - whitening @ step)
         if candidate.loss < best.loss:
             best, damping = candidate, max(damping / 10, _LEAST_DAMPING)
         elif damping < 1:

@@ -1,32 +1,15 @@
-"""What one task does in the neighbour search: distances between its own blocks of rows."""
+"""The exact nearest rows of one block of vectors to each row of another, within a task."""
 
 import math
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 
-from yearling.operators.batches import positions_by_code
+from yearling.solvers import may_overflow
 
-# Beams are widened until they reach this share of the true neighbours of some pilot queries.
-PILOT_RECALL = 0.985
-PILOT_QUERIES = 256
-SAMPLE_PER_CENTRE = 32
-
-_DISTANCES_PER_BLOCK = 2**17
-_VISITS_PER_PORTION = 2**21
-# Below this many distances, comparing with every row is quicker than building cells.
-_MAX_DIRECT_DISTANCES = 2**25
-_KMEANS_STEPS = 4
 # Coordinates are limited to this while choosing candidates, so that no square overflows.
-_FAR = 1e100
-
-
-class Level(NamedTuple):
-    """Vectors sorted by parent: those of parent p are `vectors[first[p]:first[p + 1]]`."""
+FAR = 1e100
 
-    vectors: np.ndarray
-    first: np.ndarray
+_DISTANCES_PER_BLOCK = 2**17
 
 
 def smallest(values: np.ndarray, count: int) -> np.ndarray:
@@ -48,135 +31,24 @@ def smallest(values: np.ndarray, count: int) -> np.ndarray:
     return np.take_along_axis(left, chosen, axis=1)
 
 
-def _distance_blocks(queries: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The squared distances to all vectors, for one run of queries after another."""
-    origin = np.sort(vectors[:15], axis=0)[min(len(vectors), 15) // 2].clip(-_FAR, _FAR)
-    q, v = queries.clip(-_FAR, _FAR) - origin, vectors.clip(-_FAR, _FAR) - origin
-    # ‖q − v‖² = (q, ‖q‖², 1)·(−2v, 1, ‖v‖²), which is one matrix product.
-    left = np.column_stack([q, np.einsum("ij,ij->i", q, q), np.ones(len(q))])
-    right = np.column_stack([-2 * v, np.ones(len(v)), np.einsum("ij,ij->i", v, v)]).T
+def nearest(queries: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the `count` vectors nearest to each query, or of all, in no order."""
+    origin = np.sort(vectors[:15], axis=0)[min(len(vectors), 15) // 2].clip(-FAR, FAR)
+    q, v = queries.clip(-FAR, FAR) - origin, vectors.clip(-FAR, FAR) - origin
+    # ‖q − v‖² − ‖q‖² = (q, 1)·(−2v, ‖v‖²), which is one matrix product.
+    left = np.column_stack([q, np.ones(len(q))])
+    right = np.column_stack([-2 * v, np.einsum("ij,ij->i", v, v)]).T
     step = max(16, _DISTANCES_PER_BLOCK // len(vectors))
-    for start in range(0, len(left), step):
-        yield start, left[start : start + step] @ right
-
-
-def nearest(queries: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and squared distances of the `count` vectors nearest to each query."""
-    found, distances = [], []
-    for _, block in _distance_blocks(queries, vectors):
-        found.append(smallest(block, count))
-        distances.append(np.take_along_axis(block, found[-1], axis=1))
-    return np.vstack(found), np.vstack(distances)
+    blocks = (left[start : start + step] @ right for start in range(0, len(left), step))
+    return np.vstack([smallest(block, count) for block in blocks])
 
 
-def nearest_children(
-    queries: np.ndarray, parents: np.ndarray, level: Level, count: int
+@may_overflow
+def ranked_nearest(
+    queries: np.ndarray, vectors: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """As `nearest`, among the children of each query's parents; −1 where there are too few."""
-    count = min(count, len(level.vectors))
-    found = np.full((parents.size, count), -1)
-    distances = np.full(found.shape, np.inf)
-    for parent, slots in positions_by_code(parents.ravel()):
-        start, end = level.first[parent : parent + 2]
-        if start < end:
-            own, gaps = nearest(queries[slots // parents.shape[1]], level.vectors[start:end], count)
-            found[slots, : own.shape[1]], distances[slots, : own.shape[1]] = start + own, gaps
-    return keep_nearest(found.reshape(len(queries), -1), distances.reshape(len(queries), -1), count)
-
-
-def keep_nearest(
-    found: np.ndarray, distances: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Both matrices cut down to the `count` entries of each row with the smallest distances."""
-    kept = smallest(distances, count)
-    return np.take_along_axis(found, kept, axis=1), np.take_along_axis(distances, kept, axis=1)
-
-
-def kmeans(sample: np.ndarray, count: int, min_members: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to `count` centres and their members. Unless it is alone, each has `min_members`."""
-    chosen = np.random.default_rng(0).permutation(len(sample))[:count]
-    sample = sample.clip(-_FAR, _FAR)
-    centres = np.unique(sample[chosen], axis=0)
-    for _ in range(_KMEANS_STEPS):
-        _, home, members = np.unique(
-            nearest(sample, centres, 1)[0].ravel(), return_inverse=True, return_counts=True
-        )
-        centres = np.column_stack([np.bincount(home, axis) / members for axis in sample.T])
-
-    def census(candidates: np.ndarray) -> np.ndarray:
-        return np.bincount(nearest(sample, candidates, 1)[0].ravel(), minlength=len(candidates))
-
-    members = census(centres)
-    centres = centres[members >= min(min_members, members.max())]
-    return centres, census(centres)
-
-
-def narrowest_beam(reach: Callable[[int], np.ndarray], homes: np.ndarray, widest: int) -> int:
-    """How many cells a query must visit, given the `homes` of each pilot's true neighbours."""
-    beam = 2
-    while beam < widest:
-        reached = (homes[:, :, np.newaxis] == reach(beam)[:, np.newaxis]).any(axis=2)
-        if reached.mean() >= PILOT_RECALL:
-            break
-        beam = math.ceil(beam * 1.15)
-    return min(beam, widest)
-
-
-def first_copies(rows: np.ndarray, k: int) -> np.ndarray:
-    """The positions of all rows but those that have k equal rows before them."""
-    contents = np.ascontiguousarray(rows).view(f"V{rows[0].nbytes}").ravel()
-    order = np.argsort(contents, kind="stable")
-    is_surplus = contents[order[k:]] == contents[order[:-k]]
-    return np.delete(np.arange(len(rows)), order[k:][is_surplus])
-
-
-def search_rows(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    """The positions of about the k nearest rows to each query, looking only in nearby cells."""
-    contenders = first_copies(rows, k)
-    return contenders[_search_contenders(queries, rows[contenders], k)]
-
-
-def _search_contenders(queries: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    if len(queries) <= PILOT_QUERIES or len(queries) * len(rows) <= _MAX_DIRECT_DISTANCES:
-        return nearest(queries, rows, k)[0]
-    random, n_cells = np.random.default_rng(0), 2 * math.isqrt(len(rows))
-    centres, _ = kmeans(random.permutation(rows)[: SAMPLE_PER_CENTRE * n_cells], n_cells, k)
-    occupied, home = np.unique(nearest(rows, centres, 1)[0].ravel(), return_inverse=True)
-    centres = centres[occupied]
-    order = np.argsort(home, kind="stable")
-    cells = Level(rows[order], np.searchsorted(home[order], np.arange(len(centres) + 1)))
-
-    pilots = queries[random.choice(len(queries), PILOT_QUERIES // 2, replace=False)]
-    homes = home[nearest(pilots, rows, k)[0]]
-    beam = narrowest_beam(lambda width: nearest(pilots, centres, width)[0], homes, len(centres))
-    portions = np.array_split(queries, math.ceil(len(queries) * beam / _VISITS_PER_PORTION))
-    return order[np.vstack([_search_cells(part, centres, cells, beam, k) for part in portions])]
-
-
-def _search_cells(
-    queries: np.ndarray, centres: np.ndarray, cells: Level, beam: int, k: int
-) -> np.ndarray:
-    """Take k rows from each query's nearest cell, and from its other cells only closer ones."""
-    visited, gaps = nearest(queries, centres, beam)
-    everyone, closest = np.arange(len(queries)), gaps.argmin(axis=1)
-    found, distances = nearest_children(queries, visited[everyone, closest, np.newaxis], cells, k)
-    radius = distances.max(axis=1)
-    candidates = [(everyone.repeat(found.shape[1]), found.ravel(), distances.ravel())]
-    others = np.where(np.arange(beam) == closest[:, np.newaxis], -1, visited)
-    for cell, slots in positions_by_code(others.ravel()):
-        first, end = cells.first[cell : cell + 2]
-        visitors = slots // beam
-        for start, block in _distance_blocks(queries[visitors], cells.vectors[first:end]):
-            asking = visitors[start : start + len(block)]
-            hits = np.flatnonzero(block < radius[asking, np.newaxis])
-            if len(hits) > k * len(block):
-                row_starts = np.arange(0, block.size, end - first)
-                hits = (smallest(block, k) + row_starts[:, np.newaxis]).ravel()
-            query, row = np.divmod(hits, end - first)
-            candidates.append((asking[query], first + row, block.ravel()[hits]))
-    query, row, distance = map(np.concatenate, zip(*candidates))
-    # One sort orders by query and then by distance, which is scaled to stay below one.
-    limit = radius.clip(min=1 / _FAR)[query]
-    order = np.argsort(query + distance.clip(0, 2 * limit) / (4 * limit))
-    starts = np.searchsorted(query[order], everyone)
-    return row[order[starts[:, np.newaxis] + np.arange(found.shape[1])]]
+    """`nearest` in order of distance and then of position, and those distances."""
+    found = nearest(queries, vectors, count)
+    distances = np.column_stack([np.linalg.norm(vectors[at] - queries, axis=1) for at in found.T])
+    order = np.lexsort([found, distances])
+    return np.take_along_axis(found, order, axis=1), np.take_along_axis(distances, order, axis=1)

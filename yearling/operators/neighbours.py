@@ -1,270 +1,102 @@
 """Dating songs by the known songs that sound most like them.
 
-Feature space is cut into regions by a k-means tree that grows with the data. Known songs are
-shuffled to their region and each query to its few nearest regions, where a task searches; the
-candidates are then merged by song. How many regions a query visits is measured, not guessed: some
-pilot queries are answered exactly first.
+Every known song is assigned to a cell once. A query is joined to its few nearest cells, and
+compared exactly with the songs there. How many cells that takes is measured, not guessed: some
+pilot queries are answered exactly first. Nothing depends on the number of cores or partitions.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearling.functions.splits import hash_bucket, hash_share
-from yearling.operators.batches import feature_matrix, list_column
-from yearling.operators.grouping import every_lane
-from yearling.operators.nearby import (
-    PILOT_QUERIES,
-    PILOT_RECALL,
-    SAMPLE_PER_CENTRE,
-    Level,
-    keep_nearest,
-    kmeans,
-    narrowest_beam,
-    nearest,
-    nearest_children,
-    search_rows,
-)
-from yearling.solvers import may_overflow
+from yearling.functions.labels import in_calendar_years
+from yearling.operators.batches import feature_matrix, in_bulk
+from yearling.operators.cells import MAX_FANOUT, TASK_ROWS, CellTree, nearest_members
+from yearling.operators.grouping import hash_sample
+from yearling.operators.nearby import ranked_nearest
 from yearling.sources.folders import materialize
-from yearling.sources.frames import arrow_schema, small_frame
+from yearling.sources.frames import small_frame
 
 NEIGHBOURS = 10
-REGION_ROWS = 200_000
-# A region beyond this many rows is split into shards, and its queries visit all of them.
-SHARD_ROWS = 2_000_000
-# This bounds what is broadcast: the tree has about as many centres, the layout as many rows.
-MAX_REGIONS = 2**19
+CELL_ROWS = 2_000
+# Queries visit as many cells as the pilots needed for this share of their true neighbours.
+PILOT_RECALL = 0.97
+PILOT_QUERIES = 256
 
 _SONG = ("song_id", "label", "features")
-_LAYOUT = ("region", "shards", "blocks", "first_task")
-_MAX_FANOUT = 256
-_TINY = 1e-100
-# Every block of queries indexes its shard anew, so blocks are neither tiny nor too large to hold.
-_BLOCK_ROWS = (5_000, 500_000)
-_CANDIDATE_SCHEMA = (
-    "song_id bigint, label double, found array<struct<distance double, id bigint, year double>>"
-)
-
-
-class _Reach(NamedTuple):
-    """A row visits those of its `beam` nearest regions that are within `ratio` of the nearest."""
-
-    beam: int
-    ratio: float
-
-
-_HOME = _Reach(1, 1.0)
+_SCHEMA = "song_id bigint, label double, neighbour_ids array<bigint>, prediction double"
+_FIRST_TRIED_BEAM = 64
 
 
 def neighbour_year_estimate(
     known: DataFrame,
     queries: DataFrame,
     k: int = NEIGHBOURS,
-    region_rows: int = REGION_ROWS,
-    shard_rows: int = SHARD_ROWS,
+    cell_rows: int = CELL_ROWS,
+    task_rows: int = TASK_ROWS,
+    max_fanout: int = MAX_FANOUT,
 ) -> DataFrame:
     """Each query's `neighbour_ids` by rising distance, and their mean label as the `prediction`.
 
     The search is approximate: about 95 in 100 listed songs are among the true k nearest.
     """
-    known, queries = (side.select(*_SONG) for side in (known, queries))
-    spark, n_known = known.sparkSession, known.count()
-    if n_known <= region_rows:
-        known, visits = known.withColumn("region", F.lit(0)), queries.withColumn("region", F.lit(0))
-        sizes = {0: n_known}
-    else:
-        tree = _grow_tree(known, n_known, min(math.ceil(n_known / region_rows), MAX_REGIONS), k)
-        regions_within = _router(spark, tree)
-        known = materialize(known.withColumn("region", regions_within(_HOME)[0]), "known-songs")
-        known, sizes = _thin_crowded_regions(known, shard_rows, k)
-        queries = materialize(queries, "queries")
-        regions = regions_within(_measure_reach(tree, known, queries, k))
-        visits = materialize(queries.withColumn("region", F.explode_outer(regions)), "visits")
-    candidates = _search_regions(known, visits, sizes, shard_rows, k)
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
-    merged = candidates.groupBy("song_id").agg(F.first("label").alias("label"), best.alias("best"))
-    years = F.aggregate("best.year", F.lit(0.0), lambda total, year: total + year)
-    return merged.select(
+    known, queries = (in_calendar_years(side).select(*_SONG) for side in (known, queries))
+    known = materialize(_first_copies(known, k), "known-songs")
+    queries = materialize(queries, "queries")
+    n_known, pilots = known.count(), hash_sample(queries, "song_id", PILOT_QUERIES)
+    if not (n_known and len(pilots)):
+        return small_frame(known.sparkSession, [], _SCHEMA)
+    tree, placed = CellTree.grow(known, n_known, cell_rows, k, max_fanout)
+    visits = tree.visits(queries, _measure_beam(tree, placed, pilots, k))
+    members = placed.withColumnsRenamed({"song_id": "id", "label": "year"})
+    years = F.aggregate("found.year", F.lit(0.0), lambda total, year: total + year)
+    return nearest_members(visits, members, k, task_rows).select(
         "song_id",
         "label",
-        F.col("best.id").alias("neighbour_ids"),
-        (years / F.array_size("best")).alias("prediction"),
+        F.col("found.id").alias("neighbour_ids"),
+        (years / F.array_size("found")).alias("prediction"),
     )
 
 
-def _walk(tree: Sequence[Level], features: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's nearest regions, and their squared distances as multiples of the smallest."""
-    nodes, distances = np.zeros((len(features), 1), int), np.ones((len(features), 1))
-    for level in tree:
-        nodes, distances = nearest_children(features, nodes, level, beam)
-    distances = distances.clip(min=_TINY)
-    return nodes, distances / distances.min(axis=1, keepdims=True)
-
-
-def _router(spark: SparkSession, tree: Sequence[Level]) -> Callable[[_Reach], Column]:
-    """A function from a reach to the column of the regions that each row visits."""
-    shared = spark.sparkContext.broadcast([tuple(level) for level in tree])
-
-    def regions_within(reach: _Reach) -> Column:
-        @F.arrow_udf("array<int>")
-        def route(features: pa.Array) -> pa.Array:
-            levels = [Level(*level) for level in shared.value]
-            regions, ratios = _walk(levels, feature_matrix(features), reach.beam)
-            near = ratios <= reach.ratio
-            offsets = np.append(0, near.sum(axis=1).cumsum()).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, regions[near].astype(np.int32))
-
-        return route("features")
-
-    return regions_within
-
-
-def _grow_tree(known: DataFrame, n_known: int, n_regions: int, k: int) -> list[Level]:
-    """Split every node of a level at once, each by k-means on an equally large sample of it."""
-    depth = math.ceil(math.log(n_regions, _MAX_FANOUT))
-    fanout = math.ceil(n_regions ** (1 / depth))
-    spark, draw = known.sparkSession, hash_share(F.lit("tree"), "song_id")
-    schema = "parent int, centre array<double>, members bigint"
-    target = arrow_schema(schema)
-
-    def split_node(sample: pa.Table) -> pa.Table:
-        centres, members = kmeans(feature_matrix(sample.sort_by("song_id")["features"]), fanout, k)
-        parent = np.full(len(centres), sample["parent"][0].as_py(), np.int32)
-        return pa.table([parent, list_column(centres), members], schema=target)
-
-    tree, sizes = [], np.array([n_known])
-    for _ in range(depth):
-        shares = np.minimum(1.0, 4 * max(SAMPLE_PER_CENTRE, k) * fanout / np.maximum(sizes, 1))
-        quotas = small_frame(spark, enumerate(shares), "parent int, share double")
-        children = (
-            known.where(draw <= float(shares.max()))
-            .withColumn("parent", _router(spark, tree)(_HOME)[0])
-            .join(F.broadcast(quotas), "parent")
-            .where(draw <= F.col("share"))
-            .groupBy("parent")
-            .applyInArrow(split_node, schema)
-            .toArrow()
-            .sort_by("parent")
-        )
-        parents = children["parent"].to_numpy()
-        first = np.searchsorted(parents, np.arange(len(sizes) + 1))
-        tree.append(Level(feature_matrix(children["centre"]), first))
-        sizes = children["members"].to_numpy() / shares[parents]
-    return tree
-
-
-def _region_sizes(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("region").count().collect())
-
+def _first_copies(known: DataFrame, k: int) -> DataFrame:
+    """The songs that can be anyone's neighbour.
 
-def _thin_crowded_regions(
-    known: DataFrame, shard_rows: int, k: int
-) -> tuple[DataFrame, dict[int, int]]:
-    """The songs that can be anyone's neighbour, and how many of them each region has.
-
-    No tree can part songs with equal features, but ties go to the lowest ids, so only the first
-    k of such copies can ever be listed.
+    No cell can part songs with equal features, but ties go to the lowest ids, so only the first k
+    of such copies can ever be listed. Every task passes on no more than k of them.
     """
-    sizes = _region_sizes(known)
-    limit = min(shard_rows, 2 * sum(sizes.values()) / len(sizes))
-    crowded = [region for region, size in sizes.items() if size > limit]
-    if not crowded:
-        return known, sizes
-    is_crowded = F.col("region").isin(crowded)
-    copy = F.row_number().over(Window.partitionBy("features").orderBy("song_id"))
-    firsts = known.where(is_crowded).withColumn("copy", copy).where(F.col("copy") <= k).drop("copy")
-    thinned = known.where(~is_crowded).unionByName(materialize(firsts, "first-copies"))
-    return thinned, _region_sizes(thinned)
-
-
-def _measure_reach(tree: Sequence[Level], known: DataFrame, queries: DataFrame, k: int) -> _Reach:
-    """How far a query must look, from one exact scan on behalf of the pilot queries."""
-    drawn = queries.orderBy(F.xxhash64("song_id")).select("features").take(PILOT_QUERIES)
-    if not drawn:
-        return _HOME
-    pilots = np.array([row.features for row in drawn])
-
-    def best_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distances, regions = np.empty((len(pilots), 0)), np.empty((len(pilots), 0), np.int32)
-        for batch in batches:
-            found, gaps = nearest(pilots, feature_matrix(batch["features"]), k)
-            regions = np.hstack([regions, batch["region"].to_numpy()[found]])
-            regions, distances = keep_nearest(regions, np.hstack([distances, gaps]), k)
-        numbers = np.repeat(np.arange(len(pilots)), regions.shape[1])
-        columns = [numbers, distances.ravel(), regions.ravel()]
-        yield pa.record_batch(columns, ["pilot", "gap", "region"])
-
-    true_neighbours = (
-        known.select("features", "region")
-        .mapInArrow(best_in_partition, "pilot bigint, gap double, region int")
-        .withColumn("place", F.row_number().over(Window.partitionBy("pilot").orderBy("gap")))
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("features")).orderBy("song_id"))
+    return known.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy")
+
+
+def _measure_beam(tree: CellTree, placed: DataFrame, pilots: pa.Table, k: int) -> int:
+    """How many cells a query must visit, from one exact scan on behalf of the pilots."""
+    ids, features = pilots["song_id"].to_numpy(), feature_matrix(pilots["features"])
+
+    def best_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_bulk(batches, TASK_ROWS):
+            found, distances = ranked_nearest(features, feature_matrix(batch["features"]), k)
+            cells = batch["cell"].take(found.ravel())
+            columns = ids.repeat(found.shape[1]), distances.ravel(), cells
+            yield pa.record_batch(list(columns), ["song_id", "distance", "cell"])
+
+    by_distance = Window.partitionBy("song_id").orderBy("distance", "cell")
+    homes = (
+        placed.select("features", "cell")
+        .mapInArrow(best_in_batch, "song_id bigint, distance double, cell bigint")
+        .withColumn("place", F.row_number().over(by_distance))
         .where(F.col("place") <= k)
-        .toArrow()
-        .sort_by("pilot")
-    )
-    homes = true_neighbours["region"].to_numpy().reshape(len(pilots), -1)
-    beam = narrowest_beam(lambda width: _walk(tree, pilots, width)[0], homes, len(tree[-1].vectors))
-    regions, ratios = _walk(tree, pilots, beam)
-    pilot, _, slot = np.nonzero(homes[:, :, np.newaxis] == regions[:, np.newaxis])
-    return _Reach(beam, float(np.quantile(ratios[pilot, slot], PILOT_RECALL)))
-
-
-def _search_regions(
-    known: DataFrame, visits: DataFrame, sizes: dict[int, int], shard_rows: int, k: int
-) -> DataFrame:
-    """Bring every block of a region's queries together with every shard of its known songs."""
-    spark, demand = known.sparkSession, _region_sizes(visits)
-    cores = spark.sparkContext.defaultParallelism
-    block_rows = np.clip(sum(demand.values()) / cores, *_BLOCK_ROWS)
-    plan = [
-        (region, math.ceil(sizes[region] / shard_rows), math.ceil(n_visits / block_rows))
-        for region, n_visits in demand.items()
-        if sizes.get(region)
-    ]
-    first_tasks = np.cumsum([0, *(shards * blocks for _, shards, blocks in plan)]).tolist()
-    layout = [(*entry, first) for entry, first in zip(plan, first_tasks)]
-
-    def with_layout(rows: DataFrame) -> DataFrame:
-        if len(layout) == len(sizes) == 1:
-            return rows.withColumns(dict(zip(_LAYOUT, map(F.lit, layout[0]))))
-        table = small_frame(spark, layout, ", ".join(f"{name} int" for name in _LAYOUT))
-        return rows.join(F.broadcast(table), "region")
-
-    def dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
-        placed = with_layout(rows).withColumns({"shard": shard, "block": block})
-        task = F.col("first_task") + F.col("shard") * F.col("blocks") + F.col("block")
-        # Both sides may come from one table; renaming tells their columns apart.
-        tasks = placed.select(task, *_SONG).toDF("task", *_SONG)
-        return tasks.repartitionById(max(first_tasks[-1], 1), "task").groupBy("task")
-
-    target = arrow_schema(_CANDIDATE_SCHEMA)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k, target)
-
-    shards, blocks = F.col("shards"), F.col("blocks")
-    return (
-        dealt(visits, every_lane(shards), hash_bucket(blocks, "song_id"))
-        .cogroup(dealt(known, hash_bucket(shards, "song_id"), every_lane(blocks)))
-        .applyInArrow(search, _CANDIDATE_SCHEMA)
+        .select("song_id", "cell")
+        .collect()
     )
-
-
-@may_overflow
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, schema: pa.Schema) -> pa.Table:
-    if not len(block) or not len(shard):
-        return schema.empty_table()
-    block, shard = block.sort_by("song_id"), shard.sort_by("song_id")
-    queries, rows = feature_matrix(block["features"]), feature_matrix(shard["features"])
-    found = search_rows(queries, rows, k)
-    distances = np.column_stack([np.linalg.norm(rows[at] - queries, axis=1) for at in found.T])
-    fields = distances, shard["song_id"].to_numpy()[found], shard["label"].to_numpy()[found]
-    entries = pa.StructArray.from_arrays(map(np.ravel, fields), ["distance", "id", "year"])
-    lists = pa.ListArray.from_arrays(list_column(found).offsets, entries)
-    return pa.table([block["song_id"], block["label"], lists], schema=schema)
+    beam, asking = _FIRST_TRIED_BEAM, placed.sparkSession.createDataFrame(pilots).coalesce(1)
+    while True:
+        visits = tree.visits(asking, beam).select("song_id", "cell", "place").toArrow().to_pydict()
+        places = dict(zip(zip(visits["song_id"], visits["cell"]), visits["place"]))
+        reached_at = [places.get(home, beam) for home in homes]
+        needed = np.quantile(reached_at, PILOT_RECALL, method="higher")
+        if needed < beam:
+            return int(needed) + 1
+        beam *= 4

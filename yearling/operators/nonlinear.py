@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from yearling.functions.splits import SEED
 from yearling.models import LinearModel
 from yearling.operators.batches import feature_matrix
-from yearling.operators.summaries import moments_by_each, total_moments
-from yearling.solvers.optimum import centred_ridge
+from yearling.operators.grouping import hash_sample
+from yearling.operators.summaries import moments_by_each
+from yearling.solvers.moments import Moments
 from yearling.sources.frames import small_frame
 
 HIDDEN_UNITS = 192
@@ -27,6 +28,10 @@ OUTPUT_REGS = (1e-8, 1e-7, 1e-6, 1e-5, 1e-4, 1e-3, 1e-2, 1e-1)
 _INPUT_SPREAD = 0.3
 # The penalty on the summed squared errors where there are no validation rows to choose one.
 _DEFAULT_PENALTY = 0.1
+# Features are standardised by the quartiles of this many songs.
+_SCALING_SONGS = 5_000
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_NORMAL_QUARTILE_RANGE = 1.349
 
 
 class YearNetwork(NamedTuple):
@@ -68,23 +73,38 @@ def _activations(hidden: np.ndarray, features: np.ndarray) -> np.ndarray:
     return inputs
 
 
+def _usual_values(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's centre and spread, from the quartiles of its distinct values."""
+    quartiles = [np.percentile(np.unique(values), [25, 50, 75]) for values in features.T]
+    low, centre, high = np.transpose(quartiles)
+    return centre, np.where(high > low, (high - low) / _NORMAL_QUARTILE_RANGE, np.inf)
+
+
+def _output_layer(train: Moments, penalty: float) -> LinearModel:
+    """The ridge fit with a free intercept. Activations are bounded, so moments are exact enough."""
+    penalised = train.scatter[:-1, :-1] + penalty * np.eye(train.n_terms)
+    weights = np.linalg.solve(penalised, train.scatter[:-1, -1])
+    return LinearModel(weights, float(train.mean_label - train.mean[:-1] @ weights))
+
+
 def fit_year_network(
     points: DataFrame, units: int = HIDDEN_UNITS, seed: int = SEED
 ) -> YearNetwork | None:
     """Fit on the training split, choosing the penalty on validation; None if it has no rows."""
-    raw = total_moments(points.where(F.col("split") == "train"))
-    if not raw:
+    songs = points.where(F.col("split") == "train").select("features")
+    drawn = hash_sample(songs, "features", _SCALING_SONGS)
+    if not len(drawn):
         return None
-    spread = np.sqrt(np.diag(raw.scatter)[:-1] / raw.n)
+    centre, spread = _usual_values(feature_matrix(drawn["features"]))
     random = np.random.default_rng(seed)
-    mix = random.normal(scale=_INPUT_SPREAD / np.sqrt(raw.n_terms), size=(units, raw.n_terms))
-    mix /= np.where(spread > 0, spread, np.inf)
-    hidden = np.column_stack([mix, random.uniform(-1, 1, units) - mix @ raw.mean[:-1]])
+    mix = random.normal(scale=_INPUT_SPREAD / np.sqrt(len(centre)), size=(units, len(centre)))
+    mix /= spread
+    hidden = np.column_stack([mix, random.uniform(-1, 1, units) - mix @ centre])
 
     seen = points.where(F.col("split") != "test")
     (splits,) = moments_by_each(seen, ["split"], lambda features: _activations(hidden, features))
     train, val = splits["train"], splits["val"]
     if not val:
-        return YearNetwork(hidden, centred_ridge(train, _DEFAULT_PENALTY))
-    candidates = (centred_ridge(train, reg * train.n) for reg in OUTPUT_REGS)
+        return YearNetwork(hidden, _output_layer(train, _DEFAULT_PENALTY))
+    candidates = (_output_layer(train, reg * train.n) for reg in OUTPUT_REGS)
     return YearNetwork(hidden, min(candidates, key=val.rmse))

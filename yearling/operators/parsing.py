@@ -1,9 +1,11 @@
 """From comma-separated lines to labelled records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearling.functions.splits import key_digest, split_of
+from yearling.functions.splits import SEED, SPLIT_WEIGHTS, key_digest, split_of
 from yearling.functions.validity import all_finite, is_finite
 from yearling.models import WIDTH
 
@@ -44,7 +46,9 @@ def parse_labeled_records(lines: DataFrame, text: str = "line_text") -> DataFram
     )
 
 
-def classify_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, width: int = WIDTH, weights: Sequence[float] = SPLIT_WEIGHTS, seed: int = SEED
+) -> DataFrame:
     """Add `is_good`, `label` and `features` to lines that should hold a label and `width` features.
 
     `outcome` is 'rejected', or a good line's split. Lines have no key, so their text decides the
@@ -54,11 +58,11 @@ def classify_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     good = F.col("is_good")
     return (
         parse_labeled_records(lines)
-        .withColumns({"is_good": is_good, "_digest": key_digest("line_text")})
+        .withColumns({"is_good": is_good, "_digest": key_digest("line_text", seed)})
         .select(
             *lines.columns,
             good,
-            F.when(good, split_of("_digest")).otherwise(REJECTED).alias("outcome"),
+            F.when(good, split_of("_digest", weights)).otherwise(REJECTED).alias("outcome"),
             F.when(good, F.col("label")).alias("label"),
             F.when(good, F.col("features")).alias("features"),
         )

@@ -3,19 +3,23 @@
 import itertools
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from yearling.functions.splits import hash_bucket
+from yearling.functions.labels import in_calendar_years
 from yearling.functions.validity import is_finite, is_vector
-from yearling.functions.vectors import dot, with_products
 from yearling.models import WIDTH
-from yearling.operators.grouping import every_lane
+from yearling.operators.batches import feature_matrix, list_column
 from yearling.operators.prepare import spread_features
 from yearling.operators.summaries import product_term, total_moments
 from yearling.operators.validation import OK, model_verdict, rejects
+from yearling.solvers import may_overflow
 from yearling.sources.frames import expand_rows
 
 log = logging.getLogger(__name__)
@@ -23,9 +27,10 @@ log = logging.getLogger(__name__)
 # Models are compiled into the plan as constants while they stay within both of these sizes.
 MAX_INLINED_WEIGHTS = 2_048
 MAX_INLINED_WIDTH = 128
-# Beyond that, songs and models meet in a square grid of tasks with this many on a side.
-_GRID_SIDE = 32
-_MODELS_NAMED_IN_LOG = 100
+# Otherwise they go to the songs as matrices of this many models, one scan for each.
+CHUNK_MODELS = 256
+
+_OUTPUT_FIELDS = "model_id bigint, output double, model_intercept double, model_offset double"
 
 
 def serving_models(models: DataFrame) -> DataFrame:
@@ -44,40 +49,94 @@ def weight_vectors(models: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def report_unusable_models(models: DataFrame, width: int = WIDTH) -> DataFrame:
-    """The models that cannot be used, with their `verdict`. The first are named in the log."""
+    """The models that cannot be used, with their `verdict`. Each is also named in the log."""
     unusable = rejects(models, model_verdict(width)).select("model_id", "verdict")
-    named = unusable.orderBy("model_id").take(_MODELS_NAMED_IN_LOG)
-    if named:
-        listing = ", ".join(f"{model_id} ({verdict})" for model_id, verdict in named)
-        more = ", …" if len(named) == _MODELS_NAMED_IN_LOG else ""
-        log.warning("Models that cannot be used: %s%s", listing, more)
+    for some in _in_chunks(unusable, CHUNK_MODELS):
+        listing = ", ".join(f"{model_id} ({verdict})" for model_id, verdict in some)
+        log.warning("Models that cannot be used: %s", listing)
     return unusable
 
 
+def _in_chunks(table: DataFrame, size: int) -> Iterator[list[Row]]:
+    rows = table.toLocalIterator()
+    while some := list(itertools.islice(rows, size)):
+        yield some
+
+
+class ModelChunk(NamedTuple):
+    """Some usable models as arrays. `products` has a matrix for each model that `interacts`."""
+
+    ids: np.ndarray
+    linear: np.ndarray
+    interacts: np.ndarray
+    products: np.ndarray
+    intercepts: np.ndarray
+    label_offsets: np.ndarray
+
+    @may_overflow
+    def outputs(self, features: np.ndarray) -> np.ndarray:
+        """weights·terms, as songs by models. Equal songs and equal models give equal values."""
+        outputs = np.einsum("si,mi->sm", features, self.linear)
+        if len(self.products):
+            terms = np.einsum("si,sj->sij", features, features)
+            outputs[:, self.interacts] += np.einsum("sij,mij->sm", terms, self.products)
+        return outputs
+
+    def years(self, features: np.ndarray) -> np.ndarray:
+        return self.outputs(features) + self.intercepts + self.label_offsets
+
+
+def model_chunks(models: DataFrame, width: int, size: int = CHUNK_MODELS) -> Iterator[ModelChunk]:
+    """Usable models in chunks that are small enough to send to every task."""
+    for some in _in_chunks(models.select("model_id", "weights", "intercept", "label_offset"), size):
+        ids, weights, intercepts, offsets = zip(*some)
+        products = [own[width:] for own in weights if len(own) > width]
+        yield ModelChunk(
+            np.array(ids, np.int64),
+            np.array([own[:width] for own in weights]),
+            np.array([len(own) > width for own in weights]),
+            np.reshape(products, (-1, width, width)),
+            np.array(intercepts),
+            np.array(offsets),
+        )
+
+
 class Scorer:
-    """A fixed set of usable models, ready to score any number of tables or micro-batches."""
+    """A fixed set of usable models, ready to score any number of tables or micro-batches.
+
+    The models always travel to the songs, so songs are never shuffled.
+    """
 
     def __init__(
-        self, models: DataFrame, width: int = WIDTH, max_inlined: int = MAX_INLINED_WEIGHTS
+        self,
+        models: DataFrame,
+        width: int = WIDTH,
+        max_inlined: int = MAX_INLINED_WEIGHTS,
+        chunk_models: int = CHUNK_MODELS,
     ):
         self.width = width
-        self._models = models.select("model_id", "weights", "intercept", "label_offset")
-        first = self._models.take(max_inlined // width + 1)
+        models = models.select("model_id", "weights", "intercept", "label_offset")
+        first = models.take(max_inlined // width + 1)
         fits = width <= MAX_INLINED_WIDTH and sum(len(m.weights) for m in first) <= max_inlined
-        self._inlined = first if fits else None
+        self._inlined = first if fits else []
+        chunks = [] if fits else model_chunks(models, width, chunk_models)
+        self._chunks = [_chunk_outputs(chunk) for chunk in chunks]
 
     def apply_weights(self, points: DataFrame) -> DataFrame:
         """One row per point and model, with `output` = weights·terms and the model's constants."""
-        paired = self._join(points) if self._inlined is None else self._inline(points)
-        return paired.select(*points.columns, "_model.*")
+        return self._scored(points, F.inline)
 
     def predict(self, points: DataFrame) -> DataFrame:
         """One row per point and model, adding `model_id` and the `prediction`, a calendar year."""
-        year = F.col("output") + F.col("model_intercept") + F.col("model_offset")
-        outputs = self.apply_weights(points)
-        return outputs.select("model_id", *points.columns, year.alias("prediction"))
+        return self.apply_weights(points).select("model_id", *points.columns, predicted_year())
 
-    def _inline(self, points: DataFrame) -> DataFrame:
+    def with_outputs(self, points: DataFrame) -> DataFrame:
+        """What `apply_weights` adds, as a list `outputs` for each point and chunk of models."""
+        return self._scored(points, lambda outputs: outputs.alias("outputs"))
+
+    def _scored(self, points: DataFrame, shape: Callable[[Column], Column]) -> DataFrame:
+        if self._chunks:
+            return reduce(DataFrame.union, (points.select("*", shape(c)) for c in self._chunks))
         spread, names = spread_features(points, self.width)
         models = ", ".join(
             f"named_struct('model_id', {m.model_id}L, 'output', {output_sql(m.weights, names)},"
@@ -85,29 +144,30 @@ class Scorer:
             f" 'model_offset', {_literal(m.label_offset)})"
             for m in self._inlined
         )
-        fields = "model_id bigint, output double, model_intercept double, model_offset double"
-        outputs = f"array({models})" if models else f"CAST(array() AS array<struct<{fields}>>)"
-        return spread.selectExpr("*", f"explode({outputs}) AS _model")
-
-    def _join(self, points: DataFrame) -> DataFrame:
-        songs = points.withColumn("_song_lane", hash_bucket(_GRID_SIDE, *points.columns))
-        models = self._models.select(
-            F.struct("*").alias("_stored"), hash_bucket(_GRID_SIDE, "model_id").alias("_model_lane")
-        )
-        paired = songs.withColumn("_model_lane", every_lane(_GRID_SIDE)).join(
-            models.withColumn("_song_lane", every_lane(_GRID_SIDE)).hint("merge"),
-            ["_song_lane", "_model_lane"],
-        )
-        stored = F.col("_stored")
-        is_plain = F.array_size(stored.weights) == self.width
-        terms = F.when(is_plain, F.col("features")).otherwise(with_products("features"))
-        model = F.struct(
-            stored.model_id.cast("bigint").alias("model_id"),
-            dot(stored.weights, terms).alias("output"),
-            stored.intercept.alias("model_intercept"),
-            stored.label_offset.alias("model_offset"),
-        )
-        return paired.withColumn("_model", model)
+        outputs = f"array({models})" if models else f"array()::array<struct<{_OUTPUT_FIELDS}>>"
+        return spread.select(*points.columns, shape(F.expr(outputs)))
+
+
+def predicted_year() -> Column:
+    """The `prediction`, from the columns that `Scorer.apply_weights` adds."""
+    return (F.col("output") + F.col("model_intercept") + F.col("model_offset")).alias("prediction")
+
+
+def _chunk_outputs(chunk: ModelChunk) -> Column:
+    @F.arrow_udf("array<double>")
+    def outputs(features: pa.Array) -> pa.Array:
+        parts = np.array_split(feature_matrix(features), len(features) // CHUNK_MODELS + 1)
+        return list_column(np.vstack([chunk.outputs(part) for part in parts]))
+
+    def constants(values: Iterator[str]) -> Column:
+        return F.expr(f"array({', '.join(values)})")
+
+    return F.arrays_zip(
+        constants(f"{model_id}L" for model_id in chunk.ids),
+        outputs("features"),
+        constants(map(_literal, chunk.intercepts)),
+        constants(map(_literal, chunk.label_offsets)),
+    ).cast(f"array<struct<{_OUTPUT_FIELDS}>>")
 
 
 def output_sql(weights: Sequence[float], names: Sequence[str]) -> str:
@@ -132,6 +192,7 @@ def predict_model(points: DataFrame, models: DataFrame, width: int = WIDTH) -> D
 
 def predict_linear(points: DataFrame, models: DataFrame, width: int = WIDTH) -> DataFrame:
     """`prediction` = weights·x without intercept, beside the label on the model's shifted scale."""
+    points = in_calendar_years(points)
     outputs = Scorer(weight_vectors(models, width), width).apply_weights(points)
     return (
         outputs.withColumn("label", F.col("label") - F.col("model_offset"))

@@ -15,6 +15,7 @@ from yearling.models import (
     MODEL_COLUMNS,
     NO_MODEL,
     SETTINGS_COLUMNS,
+    TOLERANCE,
     Settings,
 )
 from yearling.operators.summaries import SplitMoments
@@ -40,10 +41,10 @@ FINAL_SCHEMA = (
 
 
 def grid(
-    steps: Sequence[float], iterations: Sequence[int], regs: Sequence[float]
+    steps: Sequence[float], iterations: Sequence[int], regs: Sequence[float], tol: float = TOLERANCE
 ) -> list[Settings]:
     """Every combination, with the step outermost and the penalty innermost."""
-    return [Settings(*cell) for cell in itertools.product(steps, iterations, regs)]
+    return [Settings(*cell, tol) for cell in itertools.product(steps, iterations, regs)]
 
 
 FULL_GRID = tuple(grid(GRID_STEPS, GRID_ITERATIONS, GRID_REGS))
@@ -78,22 +79,26 @@ def sweep_trials(
     steps: Sequence[float] = SWEEP_STEPS,
     iterations: Sequence[int] = SWEEP_ITERATIONS,
     reg: float | None = None,
+    tol: float = TOLERANCE,
 ) -> list[Trial]:
     """Every step with every number of iterations, by default at the tuned penalty."""
     if reg is None and splits.can_validate:
-        reg = best_trial(penalty_trials(splits)).settings.reg
-    return run_trials(splits, grid(steps, iterations, [reg]))
+        incumbent = FIRST_RIDGE._replace(tol=tol)
+        reg = best_trial(penalty_trials(splits, incumbent=incumbent)).settings.reg
+    return run_trials(splits, grid(steps, iterations, [reg], tol))
 
 
 def final_trial(splits: SplitMoments, trials: Sequence[Trial]) -> Trial:
     """The best of the interaction trials, provided it beats the first ridge model.
 
-    If none does, the search has found nothing, and the untuned interaction model stands.
+    If none does, the search has found nothing, and the untuned interaction model stands. Both of
+    these stop at the same tolerance as the trials.
     """
     winner = best_trial(trials)
-    if compared_error(winner) < compared_error(split_trial(splits.without_products(), FIRST_RIDGE)):
+    first, light = (cell._replace(tol=winner.settings.tol) for cell in (FIRST_RIDGE, LIGHT_RIDGE))
+    if compared_error(winner) < compared_error(split_trial(splits.without_products(), first)):
         return winner
-    return split_trial(splits, LIGHT_RIDGE)
+    return split_trial(splits, light)
 
 
 def trial_table(spark: SparkSession, trials: Sequence[Trial], first_cell: int = 1) -> DataFrame:

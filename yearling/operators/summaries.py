@@ -8,7 +8,7 @@ models then costs this one scan, however many models and iterations there are.
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearling.functions import ColumnOrName, as_column
+from yearling.functions.labels import calendar_year, offset_bound
 from yearling.functions.splits import SPLITS
 from yearling.operators.batches import in_slices, labelled_matrix, number_vector, positions_by_key
 from yearling.session import default_settings
-from yearling.solvers.moments import NO_ROWS, Moments
+from yearling.solvers.factor import Factor
+from yearling.solvers.moments import Moments
 from yearling.sources.frames import arrow_schema, record_batch
 
 # Up to this many tasks merge the partial moments, and each hands on one matrix per group.
@@ -32,7 +34,10 @@ _UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 -
 
 # Turns a matrix with one line per feature into one with a line per term.
 Expansion = Callable[[np.ndarray], np.ndarray]
-Groups = dict[object, Moments]
+Summary = Moments | Factor
+Groups = dict[object, Summary]
+# Yields, for a batch, the number of a grouping, a key in it, and the positions of that key's rows.
+Membership = Callable[[pa.RecordBatch], Iterable[tuple[int, object, np.ndarray]]]
 
 
 def distinct_products(features: np.ndarray) -> np.ndarray:
@@ -40,7 +45,7 @@ def distinct_products(features: np.ndarray) -> np.ndarray:
     return np.concatenate([features, *(line * features[i:] for i, line in enumerate(features))])
 
 
-def _mirror_products(moments: Moments) -> Moments:
+def _mirror_products(moments: Summary) -> Summary:
     """Turn moments of `distinct_products` into those of the features and all ordered products."""
     width = (math.isqrt(9 + 8 * moments.n_terms) - 3) // 2
     term = np.zeros((width, width), int)
@@ -53,40 +58,38 @@ def product_term(width: int, i: int, j: int) -> int:
     return width + width * i + j
 
 
-def _no_groups() -> Groups:
-    return defaultdict(lambda: NO_ROWS)
-
-
-def _merge(batches: Iterable[pa.RecordBatch]) -> Groups:
-    merged = _no_groups()
+def _merge(batches: Iterable[pa.RecordBatch], kind: type[Summary]) -> Groups:
+    merged = defaultdict(kind.empty)
     for batch in batches:
         groups = zip(batch["grouping"].to_pylist(), batch["key"].to_pylist())
         for group, packed in zip(groups, batch["moments"]):
-            merged[group] += Moments.from_vector(np.frombuffer(packed.as_py()))
+            merged[group] += kind.from_vector(np.frombuffer(packed.as_py()))
     return merged
 
 
-def moments_by_each(
+def moments_by_membership(
     points: DataFrame,
-    groupings: Sequence[ColumnOrName],
+    keys: Sequence[ColumnOrName],
+    members: Membership,
     expand: Expansion | None = None,
     weight: ColumnOrName | None = None,
-) -> list[Groups]:
-    """For each way of grouping the points, the moments of its groups, all from one scan.
+    kind: type[Summary] = Moments,
+) -> dict[int, Groups]:
+    """By grouping and key, the moments of the groups that `members` names, all from one scan.
 
-    The groupings share one type and have few values each, such as splits, folds or days. A row
-    with a null key is in no group of that grouping, and a key that never occurs has `NO_ROWS`.
+    The batches that it is given begin with the columns `keys`, and the keys that it yields have
+    the type of the first. Labels enter as calendar years, and if the points have a `label_offset`
+    it takes the place of `min_label`.
     """
-    keys = [f"key_{index}" for index in range(len(groupings))]
     weighted = weight is not None
     rows = points.select(
+        *(as_column(key).alias(f"key_{index}") for index, key in enumerate(keys)),
         "features",
-        "label",
-        *(as_column(grouping).alias(key) for grouping, key in zip(groupings, keys)),
+        calendar_year(points).alias("label"),
+        offset_bound(points).alias("offset"),
         *([as_column(weight).alias("weight")] if weighted else []),
     )
-    key_type = rows.schema[keys[0]].dataType.simpleString()
-    schema = f"grouping int, key {key_type}, moments binary"
+    schema = f"grouping int, key {rows.schema[0].dataType.simpleString()}, moments binary"
     target = arrow_schema(schema)
 
     def as_batch(groups: Groups) -> pa.RecordBatch:
@@ -94,20 +97,20 @@ def moments_by_each(
         return record_batch(packed, target)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = _no_groups()
+        groups = defaultdict(kind.empty)
         for batch in in_slices(batches, _EXPANDED_ROWS) if expand else batches:
-            values = labelled_matrix(batch)
+            values, offsets = labelled_matrix(batch), number_vector(batch["offset"], "label offset")
             weights = number_vector(batch["weight"], "weight") if weighted else None
-            for index, name in enumerate(keys):
-                for key, own in positions_by_key(batch[name]):
-                    columns = np.ascontiguousarray(values.take(own, axis=0).T)
-                    if expand:
-                        columns = np.concatenate([expand(columns[:-1]), columns[-1:]])
-                    groups[index, key] += Moments.of(columns, weights[own] if weighted else None)
+            for index, key, own in members(batch):
+                columns = np.ascontiguousarray(values.take(own, axis=0).T)
+                if expand:
+                    columns = np.concatenate([expand(columns[:-1]), columns[-1:]])
+                part = kind.of(columns, weights[own] if weighted else None)
+                groups[index, key] += replace(part, min_label=float(offsets[own].min()))
         yield as_batch(groups)
 
     def merge_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield as_batch(_merge(batches))
+        yield as_batch(_merge(batches, kind))
 
     lanes = (
         rows.mapInArrow(summarise, schema)
@@ -116,27 +119,53 @@ def moments_by_each(
         .mapInArrow(merge_lane, schema)
     )
     with default_settings(points.sparkSession, _UNMEASURED_BATCHES):
-        merged = _merge(lanes.toArrow().to_batches())
-    results = [_no_groups() for _ in groupings]
+        merged = _merge(lanes.toArrow().to_batches(), kind)
+    results = defaultdict(lambda: defaultdict(kind.empty))
     for (index, key), moments in merged.items():
         results[index][key] = moments
     return results
 
 
-def moments_by(points: DataFrame, key: ColumnOrName, interactions: bool = False) -> Groups:
+def moments_by_each(
+    points: DataFrame,
+    groupings: Sequence[ColumnOrName],
+    expand: Expansion | None = None,
+    weight: ColumnOrName | None = None,
+    kind: type[Summary] = Moments,
+) -> list[Groups]:
+    """For each way of grouping the points, the moments of its groups, all from one scan.
+
+    The groupings share one type and have few values each, such as splits, folds or days. A row
+    with a null key is in no group of that grouping, and a key that never occurs has no rows.
+    """
+    numbers = range(len(groupings))
+
+    def members(batch: pa.RecordBatch) -> Iterator[tuple[int, object, np.ndarray]]:
+        return ((index, *group) for index in numbers for group in positions_by_key(batch[index]))
+
+    results = moments_by_membership(points, groupings, members, expand, weight, kind)
+    return [results[index] for index in numbers]
+
+
+def moments_by(
+    points: DataFrame, key: ColumnOrName, interactions: bool = False, kind: type[Summary] = Moments
+) -> Groups:
     """The moments of each of a few groups, optionally with all ordered products as terms."""
-    (groups,) = moments_by_each(points, [key], distinct_products if interactions else None)
+    expand = distinct_products if interactions else None
+    (groups,) = moments_by_each(points, [key], expand, kind=kind)
     if interactions:
         groups.update({key: _mirror_products(moments) for key, moments in groups.items()})
     return groups
 
 
-def total_moments(points: DataFrame, interactions: bool = False) -> Moments:
-    return moments_by(points, F.lit(0), interactions)[0]
+def total_moments(
+    points: DataFrame, interactions: bool = False, kind: type[Summary] = Moments
+) -> Summary:
+    return moments_by(points, F.lit(0), interactions, kind)[0]
 
 
-def lowest_label(groups: Mapping[object, Moments]) -> float:
-    """The label offset: the earliest year in any group, so that shifted labels start at zero."""
+def lowest_label(groups: Mapping[object, Summary]) -> float:
+    """The label offset: the points' own, or else the earliest year in any group."""
     return min((moments.min_label for moments in groups.values()), default=math.inf)
 
 
@@ -144,21 +173,24 @@ def lowest_label(groups: Mapping[object, Moments]) -> float:
 class SplitMoments:
     """The moments of the three splits, and the label offset that they share."""
 
-    train: Moments
-    val: Moments
-    test: Moments
+    train: Summary
+    val: Summary
+    test: Summary
     interactions: bool
 
     @classmethod
-    def of(cls, points: DataFrame, interactions: bool = False) -> "SplitMoments":
+    def of(
+        cls, points: DataFrame, interactions: bool = False, kind: type[Summary] = Moments
+    ) -> "SplitMoments":
         """Scan points that have a `split` column."""
-        return cls.from_groups(moments_by(points, "split", interactions), interactions)
+        groups = moments_by(points, "split", interactions, kind)
+        return cls(*(groups[split] for split in SPLITS), interactions)
 
     @classmethod
     def from_groups(cls, groups: Mapping[object, Moments], interactions: bool) -> "SplitMoments":
-        return cls(*(groups.get(split, NO_ROWS) for split in SPLITS), interactions)
+        return cls(*(groups.get(split, Moments.empty()) for split in SPLITS), interactions)
 
-    def by_name(self) -> dict[str, Moments]:
+    def by_name(self) -> dict[str, Summary]:
         return dict(zip(SPLITS, (self.train, self.val, self.test)))
 
     @property

@@ -1,20 +1,22 @@
 """Fitting one linear model to the training split.
 
 Each fit takes usable points with a `split` column and returns a table of one model, or of none if
-there are no training rows or descent diverges. Labels are shifted by the lowest label of all
-splits, and features are never rescaled.
+there are no training rows or descent diverges. Features are never rescaled. Labels are shifted by
+the lowest label of all splits, unless they are shifted already: then the points have a
+`label_offset` column, or the fit is given that argument. Models predict calendar years either way.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearling.functions.dates import nearest_decade
-from yearling.functions.splits import SEED, hash_bucket
+from yearling.functions.labels import calendar_year, with_label_offset
+from yearling.functions.splits import SEED
 from yearling.models import (
     FIRST_RIDGE,
     LIGHT_RIDGE,
@@ -24,12 +26,20 @@ from yearling.models import (
     Settings,
     term_count,
 )
+from yearling.operators.batches import positions_by_key, random_shorts
 from yearling.operators.blocks import cached_blocks
 from yearling.operators.multipass import huber_by_scans, ridge_by_scans, rmse_by_scan
 from yearling.operators.scoring import usable_models
-from yearling.operators.summaries import SplitMoments, moments_by, moments_by_each, total_moments
+from yearling.operators.summaries import (
+    SplitMoments,
+    lowest_label,
+    moments_by,
+    moments_by_membership,
+    total_moments,
+)
 from yearling.solvers.descent import PLAIN_ITERATIONS, fixed_descent, ridge_descent, ridge_start
-from yearling.solvers.moments import NO_ROWS, Moments
+from yearling.solvers.factor import Factor
+from yearling.solvers.moments import Moments
 from yearling.solvers.optimum import lasso, least_squares, standard_errors
 from yearling.sources.frames import expand_rows, small_frame
 
@@ -80,17 +90,22 @@ def coefficients(models: DataFrame, *details: str) -> DataFrame:
     return models.select(F.posexplode(theta).alias("pos", "coefficient"), *details)
 
 
-def fit_plain_gd(points: DataFrame, iterations: int = PLAIN_ITERATIONS) -> DataFrame:
+def fit_plain_gd(
+    points: DataFrame, iterations: int = PLAIN_ITERATIONS, label_offset: float | None = None
+) -> DataFrame:
     """Plain gradient descent, with the model's `val_rmse`."""
-    splits = SplitMoments.of(points)
+    splits = SplitMoments.of(with_label_offset(points, label_offset))
     models = plain_descent(splits, iterations)[-1:] if splits.train else []
     fits = [(model, splits.val.rmse(model)) for model in models]
     return model_table(points.sparkSession, fits, "val_rmse double")
 
 
-def training_curve(points: DataFrame, iterations: int = PLAIN_ITERATIONS) -> DataFrame:
+def training_curve(
+    points: DataFrame, iterations: int = PLAIN_ITERATIONS, label_offset: float | None = None
+) -> DataFrame:
     """The training `rmse` before each `iteration` of plain gradient descent."""
-    return curve_table(points.sparkSession, SplitMoments.of(points), iterations)
+    splits = SplitMoments.of(with_label_offset(points, label_offset))
+    return curve_table(points.sparkSession, splits, iterations)
 
 
 def curve_table(spark: SparkSession, splits: SplitMoments, iterations: int) -> DataFrame:
@@ -105,9 +120,10 @@ def fit_ridge_gd(
     width: int = WIDTH,
     interactions: bool = False,
     max_moment_terms: int = MAX_MOMENT_TERMS,
+    label_offset: float | None = None,
 ) -> DataFrame:
     """Ridge descent with an intercept, with the model's `iterations_run` and `val_rmse`."""
-    trial = Trial(settings)
+    points, trial = with_label_offset(points, label_offset), Trial(settings)
     if term_count(width, interactions) <= max_moment_terms:
         splits = SplitMoments.of(points, interactions)
         if splits.train:
@@ -130,75 +146,100 @@ def _wide_trial(points: DataFrame, settings: Settings, width: int, interactions:
 
 
 def fit_interaction_model(
-    points: DataFrame, settings: Settings = LIGHT_RIDGE, width: int = WIDTH
+    points: DataFrame,
+    settings: Settings = LIGHT_RIDGE,
+    width: int = WIDTH,
+    label_offset: float | None = None,
 ) -> DataFrame:
     """Ridge descent on the features and all their ordered products, which are never stored."""
-    return fit_ridge_gd(points, settings, width, interactions=True)
+    return fit_ridge_gd(points, settings, width, interactions=True, label_offset=label_offset)
 
 
 def fit_minibatch_ridge(
-    points: DataFrame, epochs: int = 15, batches: int = 10, reg: float = 0.1, seed: int = SEED
+    points: DataFrame,
+    iterations: int = 150,
+    share: float = 0.1,
+    reg: float = 0.1,
+    seed: int = SEED,
+    label_offset: float | None = None,
 ) -> DataFrame:
-    """Stochastic ridge descent, with `n_train`. Each step sees one random batch of the rows.
+    """Stochastic ridge descent, with `n_train`. Each step sees a fresh random batch of the rows.
 
-    Every epoch deals the training songs into `batches` anew, by a seeded hash of their ids. The
-    batches do not depend on the model, so a single scan gathers the moments of them all.
+    A hash of the seed, the song and the step puts a song in that step's batch with probability
+    `share`. The batches do not depend on the model, so a single scan gathers the moments of them
+    all. A step whose batch happens to be empty applies the penalty alone.
     """
-    is_train = F.col("split") == "train"
-    draws = (hash_bucket(batches, F.lit(seed), F.lit(epoch), "song_id") for epoch in range(epochs))
-    deals = [F.when(is_train, draw) for draw in draws]
-    whole, *dealt = moments_by_each(points, [is_train.cast("int"), *deals])
-    train, fits = whole[1], []
+
+    def members(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
+        for is_train, own in positions_by_key(batch[0]):
+            yield 0, is_train, own
+            if is_train:
+                drawn = random_shorts(batch[1].to_numpy()[own], iterations).T < share * 2**16
+                yield from ((1, t, own[chosen]) for t, chosen in enumerate(drawn) if chosen.any())
+
+    keys = (F.col("split") == "train").cast("int"), F.xxhash64(F.lit(seed), "song_id")
+    groups = moments_by_membership(with_label_offset(points, label_offset), keys, members)
+    train, offset, fits = groups[0][1], lowest_label(groups[0]), []
     if train:
-        offset = min(train.min_label, whole[0].min_label)
-        drawn = [deal[batch] for deal in dealt for batch in range(batches)]
-        steps = [batch.normal_equations(offset) for batch in drawn if batch]
-        theta = fixed_descent(steps, ridge_start(train.n_terms), reg)[-1]
-        fits.append((LinearModel.from_theta(theta, offset), train.n_rows))
+        start = ridge_start(train.n_terms)
+        no_rows = np.zeros((len(start), len(start))), np.zeros(len(start))
+        batches = (groups[1][t] for t in range(iterations))
+        steps = [batch.normal_equations(offset) if batch else no_rows for batch in batches]
+        model = LinearModel.from_theta(fixed_descent(steps, start, reg)[-1], offset)
+        fits.append((model, train.n_rows))
     return model_table(points.sparkSession, fits, "n_train bigint")
 
 
-def fit_least_squares(points: DataFrame) -> DataFrame:
+def fit_least_squares(points: DataFrame, label_offset: float | None = None) -> DataFrame:
     """The unpenalised optimum, with `std_errors` and `val_rmse`; no model if it is not unique."""
-    splits, fits = SplitMoments.of(points), []
+    splits, fits = SplitMoments.of(with_label_offset(points, label_offset), kind=Factor), []
     if splits.train:
-        model = least_squares(splits.train, splits.label_offset)
-        errors = standard_errors(splits.train, model)
+        fit = least_squares(splits.train, splits.label_offset)
+        errors = standard_errors(splits.train, fit)
         if errors is not None:
-            fits.append((model, errors, splits.val.rmse(model)))
+            fits.append((fit.model, errors, splits.val.rmse(fit.model)))
     return model_table(points.sparkSession, fits, "std_errors array<double>, val_rmse double")
 
 
-def fit_decade_balanced(points: DataFrame) -> DataFrame:
+def fit_decade_balanced(points: DataFrame, label_offset: float | None = None) -> DataFrame:
     """Two least-squares models: model 0 weighs every song alike, and model 1 every decade.
 
     Recent songs far outnumber old ones, so the first dates old songs much too late.
     """
-    decades = moments_by(points.where(F.col("split") == "train"), nearest_decade("label")).values()
-    equal = (replace(songs, n=1.0, scatter=songs.scatter / songs.n) for songs in decades)
-    pools = {"by song": sum(decades, NO_ROWS), "by decade": sum(equal, NO_ROWS)}
-    fits = [(least_squares(pool), name) for name, pool in pools.items() if pool]
+    train = with_label_offset(points, label_offset).where(F.col("split") == "train")
+    decades = moments_by(train, nearest_decade(calendar_year(train)), kind=Factor).values()
+    equal = (songs.weighted(1 / songs.n) for songs in decades)
+    pools = {"by song": sum(decades, Factor.empty()), "by decade": sum(equal, Factor.empty())}
+    fits = [(least_squares(pool).model, name) for name, pool in pools.items() if pool]
     return model_table(points.sparkSession, fits, "model_name string")
 
 
-def fit_lasso(points: DataFrame, penalty: float = 0.1) -> DataFrame:
+def fit_lasso(
+    points: DataFrame, penalty: float = 0.1, label_offset: float | None = None
+) -> DataFrame:
     """A sparse model, with its `objective` mean(r²)/2 + penalty·Σ|weight|."""
-    splits, fits = SplitMoments.of(points), []
+    splits, fits = SplitMoments.of(with_label_offset(points, label_offset), kind=Factor), []
     if splits.train:
-        model = lasso(splits.train, penalty, splits.label_offset)
-        fits.append((model, splits.train.rmse(model) ** 2 / 2 + penalty * abs(model.weights).sum()))
+        model, error, _ = lasso(splits.train, penalty, splits.label_offset)
+        fits.append((model, error**2 / 2 + penalty * abs(model.weights).sum()))
     return model_table(points.sparkSession, fits, "objective double")
 
 
-def fit_robust(points: DataFrame, threshold: float = HUBER_YEARS, width: int = WIDTH) -> DataFrame:
+def fit_robust(
+    points: DataFrame,
+    threshold: float = HUBER_YEARS,
+    width: int = WIDTH,
+    label_offset: float | None = None,
+) -> DataFrame:
     """A model that wrongly tagged years cannot pull far, with its mean Huber loss as `objective`.
 
     The loss is quadratic up to `threshold` years and linear beyond.
     """
-    fits = []
-    with cached_blocks(points, width) as blocks:
-        if "train" in blocks.n_rows:
-            theta, loss = huber_by_scans(blocks, threshold)
+    points, fits = with_label_offset(points, label_offset), []
+    if train := total_moments(points.where(F.col("split") == "train"), kind=Factor):
+        with cached_blocks(points, width) as blocks:
+            start = least_squares(train, blocks.label_offset)
+            theta, loss = huber_by_scans(blocks, start, threshold)
             fits.append((LinearModel.from_theta(theta, blocks.label_offset), loss))
     return model_table(points.sparkSession, fits, "objective double")
 

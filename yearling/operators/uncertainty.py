@@ -2,33 +2,44 @@
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearling.functions.errors import residual, square
+from yearling.functions.labels import in_calendar_years
 from yearling.functions.splits import SEED
-from yearling.models import WIDTH, term_count
-from yearling.operators.batches import feature_matrix, in_slices, number_vector
+from yearling.models import WIDTH
+from yearling.operators.batches import feature_matrix, in_slices, number_vector, random_shorts
 from yearling.operators.grouping import kth_smallest, settled
-from yearling.operators.scoring import predict_model, serving_models, usable_models
+from yearling.operators.scoring import (
+    CHUNK_MODELS,
+    ModelChunk,
+    model_chunks,
+    predict_model,
+    serving_models,
+    usable_models,
+)
 from yearling.sources.folders import materialize
-from yearling.sources.frames import arrow_schema
+from yearling.sources.frames import arrow_schema, small_frame
 
 # Errors that differ by less than this many years, or squared years, count as equal.
 EQUAL_WITHIN = 1e-9
-# Up to this many models are sent to the tasks as one matrix; more are compared through a join.
-MAX_MATRIX_MODELS = 256
 RESAMPLES = 500
 
 _RESAMPLED_ROWS = 512
 _COMPARED_ROWS = 2_000
+_DIFFERENCE_SCHEMA = (
+    "serving_id bigint, challenger_id bigint, n bigint, mean double, scatter double,"
+    " n_better bigint"
+)
 
 
 def compare_models_paired(
-    holdout: DataFrame, models: DataFrame, width: int = WIDTH, max_matrix: int = MAX_MATRIX_MODELS
+    holdout: DataFrame, models: DataFrame, width: int = WIDTH, chunk_models: int = CHUNK_MODELS
 ) -> DataFrame:
     """A paired t-test of every other usable model against each serving one.
 
@@ -37,100 +48,59 @@ def compare_models_paired(
     does not vary. Values well below −2 speak for the challenger.
     """
     usable = usable_models(models, width)
-    few = usable.take(max_matrix + 1)
-    if len(few) <= max_matrix:
-        pairs = _differences_by_matrix(holdout, few, width)
-    else:
-        pairs = _differences_by_join(holdout, usable, width)
-    t_value = F.col("mean_diff") * F.sqrt("n") / F.col("deviation")
-    return pairs.where(F.col("serving_id") != F.col("challenger_id")).select(
-        "serving_id",
-        "challenger_id",
-        "mean_diff",
-        "n_better",
-        F.when(F.col("deviation") >= EQUAL_WITHIN, t_value).alias("t_value"),
-    )
-
+    songs = in_calendar_years(holdout).select("label", "features")
+    challengers = list(model_chunks(usable, width, chunk_models))
+    scans = [
+        _differences(songs, serving, rivals)
+        for serving in model_chunks(serving_models(usable), width, chunk_models)
+        for rivals in challengers
+    ]
+    parts = reduce(DataFrame.union, scans, small_frame(models.sparkSession, [], _DIFFERENCE_SCHEMA))
 
-def _differences_by_matrix(holdout: DataFrame, models: list[Row], width: int) -> DataFrame:
-    """Every task scores its songs with all models at once and hands on one row per pair."""
-    ids = np.array([model.model_id for model in models], np.int64)
-    serving = [index for index, model in enumerate(models) if model.serving]
-    coefficients = np.zeros((len(models), term_count(width, interactions=True) + 1))
-    for line, model in zip(coefficients, models):
-        line[: len(model.weights)] = model.weights
-        line[-1] = model.intercept + model.label_offset
-    # Equal models are scored once, so that their difference is exactly zero.
-    distinct, copy_of = np.unique(coefficients, axis=0, return_inverse=True)
-    has_products = distinct[:, width:-1].any(axis=1)
-    schema = (
-        "serving_id bigint, challenger_id bigint, n bigint, mean double, scatter double,"
-        " n_better bigint"
+    keys = ["serving_id", "challenger_id"]
+    n, mean, same_pair = F.col("n"), F.col("mean"), Window.partitionBy(*keys)
+    overall = F.sum(n * mean).over(same_pair) / F.sum(n).over(same_pair)
+    scatter = F.sum(F.col("scatter") + n * square(mean - F.col("overall")))
+    deviation = F.sqrt(F.try_divide(F.greatest(scatter, F.lit(0.0)), F.sum(n) - 1))
+    t_value = F.try_divide(F.first("overall") * F.sqrt(F.sum(n)), deviation)
+    return (
+        parts.where(F.col("serving_id") != F.col("challenger_id"))
+        .withColumn("overall", overall)
+        .groupBy(*keys)
+        .agg(
+            F.first("overall").alias("mean_diff"),
+            F.sum("n_better").alias("n_better"),
+            F.when(deviation >= EQUAL_WITHIN, t_value).alias("t_value"),
+        )
     )
-    target = arrow_schema(schema)
 
-    def squared_errors(batch: pa.RecordBatch) -> np.ndarray:
-        x = np.ascontiguousarray(feature_matrix(batch["features"]).T)
-        years = distinct[:, :width] @ x + distinct[:, -1:]
-        products = (x[:, np.newaxis] * x).reshape(width * width, -1)
-        years[has_products] += distinct[has_products, width:-1] @ products
-        return np.square(years - number_vector(batch["label"]))[copy_of]
+
+def _differences(songs: DataFrame, serving: ModelChunk, challengers: ModelChunk) -> DataFrame:
+    """Every task scores its songs with both chunks at once and hands on one row per pair."""
+    target = arrow_schema(_DIFFERENCE_SCHEMA)
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = 0
-        pivot, total, squares, wins = np.zeros((4, len(serving), len(ids)))
-        for errors in map(squared_errors, in_slices(batches, _COMPARED_ROWS)):
-            for slot, incumbent in enumerate(serving):
-                d = errors - errors[incumbent]
+        pivot, total, squares, wins = np.zeros((4, len(serving.ids), len(challengers.ids)))
+        for batch in in_slices(batches, _COMPARED_ROWS):
+            x, labels = feature_matrix(batch["features"]), number_vector(batch["label"])
+            incumbents, errors = (np.square(c.years(x).T - labels) for c in (serving, challengers))
+            for slot, incumbent in enumerate(incumbents):
+                d = errors - incumbent
                 wins[slot] += np.count_nonzero(d < -EQUAL_WITHIN, axis=1)
                 if not n:
                     pivot[slot] = d[:, 0]
                 d -= pivot[slot, :, np.newaxis]
                 total[slot] += d.sum(axis=1)
                 squares[slot] += np.einsum("ij,ij->i", d, d)
-            n += errors.shape[1]
+            n += len(batch)
         if n:
-            pair = np.meshgrid(ids[serving], ids, indexing="ij")
+            pair = np.meshgrid(serving.ids, challengers.ids, indexing="ij")
             mean, scatter = pivot + total / n, squares - total**2 / n
             stats = np.full(wins.shape, n), mean, scatter, wins.astype(int)
             yield pa.record_batch([column.ravel() for column in (*pair, *stats)], schema=target)
 
-    keys = ["serving_id", "challenger_id"]
-    n, mean, same_pair = F.col("n"), F.col("mean"), Window.partitionBy(*keys)
-    overall = F.sum(n * mean).over(same_pair) / F.sum(n).over(same_pair)
-    scatter = F.sum(F.col("scatter") + n * square(mean - F.col("overall")))
-    return (
-        holdout.select("label", "features")
-        .mapInArrow(differences, schema)
-        .withColumn("overall", overall)
-        .groupBy(*keys)
-        .agg(
-            F.sum(n).alias("n"),
-            F.first("overall").alias("mean_diff"),
-            F.sqrt(F.try_divide(F.greatest(scatter, F.lit(0.0)), F.sum(n) - 1)).alias("deviation"),
-            F.sum("n_better").alias("n_better"),
-        )
-    )
-
-
-def _differences_by_join(holdout: DataFrame, models: DataFrame, width: int) -> DataFrame:
-    def errors(chosen: DataFrame, role: str) -> DataFrame:
-        return predict_model(holdout, chosen, width).select(
-            "song_id", F.col("model_id").alias(f"{role}_id"), square(residual()).alias(role)
-        )
-
-    d = F.col("challenger") - F.col("serving")
-    return (
-        errors(serving_models(models), "serving")
-        .join(errors(models, "challenger"), "song_id")
-        .groupBy("serving_id", "challenger_id")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(d).alias("mean_diff"),
-            F.stddev_samp(d).alias("deviation"),
-            F.count_if(d < -EQUAL_WITHIN).alias("n_better"),
-        )
-    )
+    return songs.mapInArrow(differences, _DIFFERENCE_SCHEMA)
 
 
 def prediction_intervals(
@@ -141,7 +111,8 @@ def prediction_intervals(
     `half_width` is exactly the ⌈percent·(n_val + 1)/100⌉-th smallest absolute validation error,
     null if there are too few. `coverage` is the share of test songs within it.
     """
-    scored = predict_model(points.where(F.col("split") != "train"), models, width)
+    holdout = in_calendar_years(points).where(F.col("split") != "train")
+    scored = predict_model(holdout, models, width)
     is_val, error = F.col("is_val"), F.col("error")
     errors = scored.select(
         "model_id", (F.col("split") == "val").alias("is_val"), F.abs(residual()).alias("error")
@@ -201,7 +172,7 @@ def bootstrap_rmse_interval(
         for model_id, (n, total) in sums.items():
             yield pa.record_batch([np.full(len(n), model_id), numbers, n, total], schema=target)
 
-    errors = predict_model(holdout, models, width).select(
+    errors = predict_model(in_calendar_years(holdout), models, width).select(
         "model_id",
         F.xxhash64(F.lit(seed), "song_id").alias("draw"),
         square(residual()).alias("squared"),
@@ -230,11 +201,6 @@ def _poisson_quantiles() -> np.ndarray:
 
 def _resample_counts(draws: np.ndarray, resamples: int, quantiles: np.ndarray) -> np.ndarray:
     """How often each song counts in each resample. Column 0, all ones, is the original."""
-    # The increment and multipliers of the SplitMix64 generator; each output gives four draws.
-    steps = np.arange(resamples // 4 + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15
-    bits = draws.view(np.uint64)[:, np.newaxis] + steps
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    counts = quantiles.take((bits ^ (bits >> 31)).view(np.uint16))[:, : resamples + 1].astype(float)
+    counts = quantiles.take(random_shorts(draws, resamples + 1)).astype(float)
     counts[:, 0] = 1.0
     return counts

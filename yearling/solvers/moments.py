@@ -20,6 +20,9 @@ class Moments:
     The gradient and the error of any linear model on those rows follow from it exactly, and its
     size does not depend on how many they are. Moments of disjoint rows add up. Being centred,
     they lose no digits to large means, and a constant column has a scatter of exactly zero.
+
+    They are the cheapest summary, and serve gradient descent. Coefficients that cancel each other
+    on an extreme row, as those of an exact optimum do, need a `Factor` instead.
     """
 
     n: float
@@ -41,6 +44,10 @@ class Moments:
             columns *= np.sqrt(weights)
         return cls(n, pivot + shift, columns @ columns.T, min_label)
 
+    @classmethod
+    def empty(cls) -> "Moments":
+        return cls(0, np.zeros(1), np.zeros((1, 1)), math.inf)
+
     @classmethod
     def from_vector(cls, vector: Sequence[float]) -> "Moments":
         values = np.asarray(vector, float)
@@ -128,4 +135,4 @@ class Moments:
         return LinearModel(np.zeros(self.n_terms), self.mean_label - label_offset, label_offset)
 
 
-NO_ROWS = Moments(0, np.zeros(1), np.zeros((1, 1)), math.inf)
+NO_ROWS = Moments.empty()

@@ -1,99 +1,153 @@
-"""Linear models solved to their optimum from the moments of the training rows."""
+"""Linear models solved to their optimum from the factor of the training rows."""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from yearling.models import LinearModel
-from yearling.solvers.moments import Moments
+from yearling.solvers import may_overflow
+from yearling.solvers.factor import Factor
+
+# A lasso is optimal once no unused feature's slope exceeds the penalty by more than this share.
+_LASSO_TOLERANCE = 1e-9
 
-# Directions with less than this share of the largest variance count as having none.
-RANK_TOLERANCE = 1e-12
 
-_LASSO_TOLERANCE = 1e-11
+class Optimum(NamedTuple):
+    """A fitted model and its training error, which is that of the exact, unrounded optimum.
 
+    `whitening` has a column per direction in which the fit is determined. Times its transpose, it
+    is the inverse of the penalised cross products of (terms, 1).
+    """
 
-def solve(curvature: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Solve normal equations, even if huge features have drowned the penalty in rounding."""
-    try:
-        return np.linalg.solve(curvature, target)
-    except np.linalg.LinAlgError:
-        return solve_singular(curvature, target)
+    model: LinearModel
+    rmse: float
+    whitening: np.ndarray
 
+    @property
+    def rank(self) -> int:
+        return self.whitening.shape[1]
 
-def solve_singular(curvature: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """A solution of normal equations that may have many."""
-    return _invert(curvature)[0] @ target
+    @property
+    def is_unique(self) -> bool:
+        return self.rank == len(self.whitening)
 
 
-def with_free_intercept(train: Moments, weights: np.ndarray, offset: float = 0.0) -> LinearModel:
-    """The model with these weights and the intercept that makes its mean residual zero."""
-    intercept = train.mean_label - offset - train.mean[:-1] @ weights
-    return LinearModel(weights, float(intercept), offset)
+class _Triangle:
+    """Rows reflected until some of their columns are triangular, as far as those have rank.
 
+    Every step pivots on the largest entry left, which keeps small rows accurate beside huge ones
+    (Powell and Reid, 1969).
+    """
 
-def ridge_optimum(train: Moments, reg: float, label_offset: float) -> LinearModel:
+    def __init__(self, rows: np.ndarray, columns: Sequence[int], negligible: float):
+        self.rows, self.pivots, self.flat = rows.copy(), [], list(columns)
+        while self.flat and len(rest := self.rows[len(self.pivots) :]):
+            row, place = divmod(int(np.abs(rest[:, self.flat]).argmax()), len(self.flat))
+            column = self.flat[place]
+            if not abs(rest[row, column]) > negligible:
+                break
+            rest[[0, row]] = rest[[row, 0]]
+            mirror = rest[:, column] / rest[0, column]
+            mirror[0] += (length := math.sqrt(mirror @ mirror))
+            rest -= mirror[:, np.newaxis] * (mirror @ rest / (length * mirror[0]))
+            rest[1:, column] = 0.0
+            self.pivots.append(self.flat.pop(place))
+        self.rank = len(self.pivots)
+        self.inverse = np.zeros((rows.shape[1] - 1, self.rank))
+        self.inverse[self.pivots] = np.linalg.inv(self.rows[: self.rank, self.pivots])
+
+    def flat_directions(self) -> np.ndarray:
+        """One column for each way of changing θ that changes no prediction."""
+        directions = -self.inverse @ self.rows[: self.rank, self.flat]
+        directions[self.flat, range(len(self.flat))] = 1.0
+        return directions
+
+    def minimum(self, tilt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A θ that minimises Σr²/2 + tilt·θ, and label minus prediction for the reflected rows."""
+        shortfall = self.rows[:, -1].copy()
+        shortfall[: self.rank] = tilt @ self.inverse
+        return self.inverse @ (self.rows[:, -1] - shortfall)[: self.rank], shortfall
+
+
+def _shifted_rows(train: Factor, label_offset: float) -> np.ndarray:
+    """The rows with shifted labels. If a term has overflowed, nothing is known and all is NaN."""
+    rows = train.rows * (1.0 if np.isfinite(train.rows).all() else np.nan)
+    rows[:, -1] -= label_offset * rows[:, -2]
+    return rows
+
+
+@may_overflow
+def _penalised(train: Factor, penalties: np.ndarray, label_offset: float) -> Optimum:
+    """The minimum of Σr² + Σ penalty·θ². Among equally good θ it takes the one of least norm."""
+    size = len(penalties)
+    springs = np.eye(size, size + 1) * np.sqrt(penalties)[:, np.newaxis]
+    rows = np.vstack([_shifted_rows(train, label_offset), springs[penalties > 0]])
+    triangle = _Triangle(rows, range(size), 0.0 if penalties[:-1].all() else train.negligible)
+    theta, shortfall = triangle.minimum(np.zeros(size))
+    if triangle.flat:
+        free, _ = np.linalg.qr(triangle.flat_directions())
+        theta -= free @ (free.T @ theta)
+    squares = np.maximum(shortfall @ shortfall - penalties @ theta**2, 0.0)
+    if np.isnan(shortfall).any():
+        theta[:] = np.nan
+    model = LinearModel.from_theta(theta, label_offset)
+    return Optimum(model, math.sqrt(squares / train.n), triangle.inverse)
+
+
+def ridge_optimum(train: Factor, reg: float, label_offset: float) -> Optimum:
     """Where ridge descent is heading: the minimum of mean(r²) + reg·‖θ‖², intercept included."""
-    gram, target = train.normal_equations(label_offset)
-    theta = solve(gram + reg * np.eye(len(gram)), target)
-    return LinearModel.from_theta(theta, label_offset)
+    return _penalised(train, np.full(train.n_terms + 1, reg * train.n), label_offset)
 
 
-def centred_ridge(train: Moments, penalty: float) -> LinearModel:
+def centred_ridge(train: Factor, penalty: float) -> Optimum:
     """The minimum of Σr² + penalty·‖weights‖², with an intercept that is not penalised."""
-    penalised = train.scatter[:-1, :-1] + penalty * np.eye(train.n_terms)
-    return with_free_intercept(train, solve(penalised, train.scatter[:-1, -1]))
+    return _penalised(train, np.append(np.full(train.n_terms, penalty), 0.0), 0.0)
 
 
-def least_squares(train: Moments, label_offset: float = 0.0) -> LinearModel:
+def least_squares(train: Factor, label_offset: float = 0.0) -> Optimum:
     """The minimum of Σr². Among equally good coefficients it takes those of least norm."""
-    inverse, flat = _invert(train.scatter[:-1, :-1])
-    theta = with_free_intercept(train, inverse @ train.scatter[:-1, -1], label_offset).theta
-    if flat.size:
-        free, _ = np.linalg.qr(np.vstack([flat, -train.mean[:-1] @ flat]))
-        theta = theta - free @ (free.T @ theta)
-    return LinearModel.from_theta(theta, label_offset)
+    return _penalised(train, np.zeros(train.n_terms + 1), label_offset)
 
 
-def standard_errors(train: Moments, model: LinearModel) -> np.ndarray | None:
+def standard_errors(train: Factor, fit: Optimum) -> np.ndarray | None:
     """Those of a least-squares θ; None if it is not unique or no degree of freedom is left."""
-    inverse, flat = _invert(train.scatter[:-1, :-1])
-    freedom = train.n - train.n_terms - 1
-    if flat.size or freedom <= 0:
+    freedom = train.n - fit.rank
+    if not fit.is_unique or freedom <= 0:
         return None
-    centre = train.mean[:-1]
-    leverage = np.append(np.diag(inverse), 1 / train.n + centre @ inverse @ centre)
-    return train.rmse(model) * np.sqrt(leverage * train.n / freedom)
+    return fit.rmse * math.sqrt(train.n / freedom) * np.linalg.norm(fit.whitening, axis=1)
 
 
-def _invert(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A generalised inverse of a matrix of cross products, and the directions in which it is flat.
+@may_overflow
+def lasso(train: Factor, penalty: float, label_offset: float) -> Optimum:
+    """The minimum of mean(r²)/2 + penalty·Σ|weight|, by an active-set method.
 
-    Terms are scaled to unit spread first, so that their units do not decide the rank. If
-    the products have overflowed, the inverse is NaN.
+    With the signs of the weights fixed, the problem is quadratic. θ moves towards its minimum and
+    gives up any weight that reaches zero on the way. Once there, it takes in the unused feature
+    with the steepest slope, until none is steeper than the penalty.
     """
-    if not np.isfinite(scatter).all():
-        return np.full(scatter.shape, np.nan), np.empty((len(scatter), 0))
-    spread = np.sqrt(np.diag(scatter))
-    spread[spread == 0] = 1.0
-    variances, axes = np.linalg.eigh(scatter / np.outer(spread, spread))
-    axes = axes / spread[:, np.newaxis]
-    kept = variances > RANK_TOLERANCE * variances[-1]
-    return (axes[:, kept] / variances[kept]) @ axes[:, kept].T, axes[:, ~kept]
-
-
-def lasso(train: Moments, penalty: float, label_offset: float) -> LinearModel:
-    """The minimum of mean(r²)/2 + penalty·Σ|weight|, by coordinate descent on the covariances."""
-    covariance = train.scatter / train.n
-    variance = np.diag(covariance)
-    weights = np.zeros(train.n_terms)
-    pull = covariance[-1, :-1].copy()
-    largest_move = np.inf
-    while largest_move > _LASSO_TOLERANCE * np.sqrt(variance[-1]):
-        largest_move = 0.0
-        for j in np.flatnonzero(variance[:-1]):
-            unshrunk = pull[j] + variance[j] * weights[j]
-            shrunk = (unshrunk - min(max(unshrunk, -penalty), penalty)) / variance[j]
-            if move := shrunk - weights[j]:
-                weights[j] = shrunk
-                pull -= move * covariance[j, :-1]
-                largest_move = max(largest_move, abs(move) * variance[j] ** 0.5)
-    return with_free_intercept(train, weights, label_offset)
+    rows, limit = _shifted_rows(train, label_offset), penalty * train.n
+    (theta, signs), tried = np.zeros((2, train.n_terms + 1)), set()
+    while True:
+        triangle = _Triangle(rows, [*np.flatnonzero(signs), train.n_terms], train.negligible)
+        target, shortfall = triangle.minimum(limit * signs)
+        direction, reach = target - theta, 1.0
+        if triangle.flat:
+            direction, reach = triangle.flat_directions()[:, 0], math.inf
+            direction *= -np.sign(signs @ direction)
+        shrinking = np.flatnonzero(signs * direction < 0)
+        distances = -theta[shrinking] / direction[shrinking]
+        if distances.min(initial=math.inf) < reach:
+            theta = theta + distances.min() * direction
+            theta[shrinking[distances.argmin()]] = signs[shrinking[distances.argmin()]] = 0.0
+            continue
+        theta = target
+        slopes = np.where(signs == 0, shortfall @ triangle.rows[:, :-1], 0.0)[:-1]
+        steepest = np.abs(slopes).argmax()
+        # Every round lowers the objective, so only rounding can lead back to the same signs.
+        if not abs(slopes[steepest]) > limit * (1 + _LASSO_TOLERANCE) or signs.tobytes() in tried:
+            error = math.sqrt(shortfall @ shortfall / train.n)
+            return Optimum(LinearModel.from_theta(theta, label_offset), error, triangle.inverse)
+        tried.add(signs.tobytes())
+        signs[steepest] = np.sign(slopes[steepest])
