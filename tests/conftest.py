@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests import made_up
+from tests.compare import plan_of
 from yearling.operators import grouping
 from yearling.session import get_spark
 
@@ -28,15 +29,36 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """A function that changes a session setting until the end of the test."""
-    changed = []
+    before = {}
 
     def change(key: str, value: str) -> None:
-        changed.append(key)
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def plans_run(spark, monkeypatch) -> list[str]:
+    """The plan of every DataFrame that is collected, counted or written during the test."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def run(self, *args, **kwargs):
+            plans.append(plan_of(self))
+            return action(self, *args, **kwargs)
+
+        return run
+
+    for name in ("collect", "count", "toArrow", "toLocalIterator"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return plans
 
 
 @pytest.fixture

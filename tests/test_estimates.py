@@ -5,10 +5,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.brute_force import predict, rmse
 from tests.compare import assert_rows, rows_of
-from yearling.operators import evaluation, uncertainty
+from yearling.operators import evaluation, profile, uncertainty
 from yearling.queries import observations, run_logs, stored_models
 from yearling.queries.inputs import models_in_use, usable_songs
 
@@ -30,7 +30,25 @@ def test_feature_quantiles(spark, tables):
     assert all(a.estimate <= b.estimate for a, b in zip(rows, rows[1:]) if a.pos == b.pos)
 
 
-def test_error_quantiles(spark, tables):
+def test_feature_quantiles_when_the_sketch_must_approximate(spark):
+    features = "array(exp(randn(1) * 3), double(id), floor(rand(2) * 50)) AS features"
+    points = spark.range(0, 300_000, 1, 9).selectExpr(features)
+    x, rows = np.array(rows_of(points))[:, 0], profile.feature_quantiles(points).collect()
+    for pos, percent, _, estimate in rows:
+        assert_quantile(estimate, x[:, pos], percent / 100)
+    assert any(abs(row.estimate - 3_000 * row.percent) > 1 for row in rows if row.pos == 1)
+
+
+@pytest.fixture
+def long_run(tmp_path) -> str:
+    errors = np.random.default_rng(0).standard_cauchy(150_000).tolist()
+    pairs = [(n, 1, n % 110_000, 1950.0, 1950 + error, None) for n, error in enumerate(errors)]
+    return made_up.write_tables(tmp_path, {"scored_pairs": pairs}, files=4)
+
+
+@pytest.mark.parametrize("data", ["medium_tables", "odd_tables", "long_run"])
+def test_error_quantiles(spark, request, data):
+    tables = request.getfixturevalue(data)
     runs = defaultdict(dict)
     for pair in brute_force.read_rows(tables, "scored_pairs"):
         if brute_force.finite(pair["label"], pair["prediction"]):

@@ -5,14 +5,15 @@ from datetime import timedelta
 import pytest
 
 from tests import brute_force, made_up
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from yearling import cli
 from yearling.operators.evaluation import evaluate_holdout
 from yearling.operators.validation import validate_delivered_files
-from yearling.plans import intake
+from yearling.plans import intake, lifecycle
 from yearling.plans.predictions import PredictionTable
 from yearling.plans.study import STAGE_SCHEMA, Study, run_study
 from yearling.queries import stored_models, stored_models_sql
+from yearling.queries.inputs import usable_songs
 from yearling.sources.frames import small_frame
 from yearling.sources.output import OutputFolder
 from yearling.sources.tables import SCHEMAS, read_table
@@ -43,8 +44,7 @@ def test_the_study_reports_and_publishes_every_stage(spark, delivery, tmp_path,
 
     stages = OutputFolder(spark, str(tmp_path / "out")).read_latest("stages", STAGE_SCHEMA)
     splits = intake.PreparedSplits(spark, str(tmp_path / "splits")).prepare(delivery).read()
-    years = splits.withColumn("label", splits.label + splits.label_offset)
-    measured = evaluate_holdout(years, stages).where("split = 'val'").select("model_id", "rmse")
+    measured = evaluate_holdout(splits, stages).where("split = 'val'").select("model_id", "rmse")
     assert_rows(measured, rows_of(stages.select("model_id", "val_rmse")))
     assert rows_of(stages.select("label_offset").distinct()) == [(splits.first().label_offset,)]
 
@@ -88,6 +88,29 @@ def test_evaluation_names_the_models_it_cannot_use(spark, odd_tables, caplog):
         assert entry in caplog.text
 
 
+def test_an_audit_lists_every_unusable_model(spark, odd_tables, tmp_path, caplog):
+    rows = [(number, None, [], 0.0, 0.0, True) for number in range(600)]
+    models = small_frame(spark, rows, SCHEMAS["linear_models"])
+    assert lifecycle.audit_models(usable_songs(spark, odd_tables), models, str(tmp_path)).isEmpty()
+    listed = spark.read.parquet(OutputFolder(spark, str(tmp_path)).latest_path("unusable"))
+    assert listed.count() == 600
+    assert all(f" {number} (" in caplog.text for number in range(600))
+
+
+def test_only_a_better_model_is_promoted(spark, odd_tables, tmp_path):
+    songs, output = usable_songs(spark, odd_tables), str(tmp_path)
+
+    def promoted(models) -> str:
+        winner = lifecycle.retrain_and_promote(songs, models, output).where("promoted").first()
+        (error,) = evaluate_holdout(songs, lifecycle.published_models(spark, output)).head(1)
+        assert error.rmse == pytest.approx(winner.val_rmse)
+        return winner.contender
+
+    assert promoted(read_table(spark, odd_tables, "linear_models").limit(0)) == "retrained"
+    assert promoted(lifecycle.published_models(spark, output)) == "0"
+    assert lifecycle.published_models(spark, output).count() == 1
+
+
 @pytest.fixture
 def predictions(spark, odd_tables, tmp_path) -> PredictionTable:
     table = PredictionTable(str(tmp_path), read_table(spark, odd_tables, "linear_models"))
@@ -102,13 +125,24 @@ def test_publishing_again_replaces_the_predictions(spark, odd_tables, prediction
     assert_rows(predictions.unusable().groupBy("kind").count(), [("song", 9), ("model", 11)])
 
 
-def test_merges_may_be_repeated_and_come_in_any_order(spark, odd_tables, predictions, tmp_path):
+def test_merges_may_be_repeated_and_come_in_any_order(spark, odd_tables, predictions):
     feed = read_table(spark, odd_tables, "song_feed")
     is_recent = feed.sent_at > made_up.MONDAY + timedelta(days=10)
-    predictions.merge(feed.where(is_recent)).merge(feed.where(~is_recent)).compact()
-    predictions.merge(feed)
-    assert_matches_sql(predictions.read(), stored_models_sql.UPSERT_PREDICTIONS, odd_tables)
-    assert spark.read.parquet(str(tmp_path / "merges-into-0/commit-00000002/changes")).isEmpty()
+    predictions.merge(feed.where(is_recent)).merge(feed.where(~is_recent))
+    for _ in range(2):
+        assert_matches_sql(predictions.read(), stored_models_sql.UPSERT_PREDICTIONS, odd_tables)
+        predictions.merge(feed)
+
+
+def test_a_merge_rewrites_only_its_buckets_and_a_read_joins_nothing(spark, odd_tables, tmp_path):
+    table = PredictionTable(str(tmp_path), read_table(spark, odd_tables, "linear_models"))
+    table.publish(read_table(spark, odd_tables, "song_points"), bucket_songs=100)
+    feed = read_table(spark, odd_tables, "song_feed")
+    table.merge(feed.where("song_id != 7")).merge(feed.where("song_id = 7"))
+    assert len(list(tmp_path.glob("merges-into-0/commit-00000000/predictions/bucket=*"))) == 10
+    assert len(list(tmp_path.glob("merges-into-0/commit-00000001/predictions/bucket=*"))) == 1
+    assert_matches_sql(table.read(), stored_models_sql.UPSERT_PREDICTIONS, odd_tables)
+    assert "Join" not in plan_of(table.read()) and "Exchange" not in plan_of(table.read())
 
 
 def test_a_retired_model_leaves_no_merged_rows_behind(spark, odd_tables, predictions, tmp_path):
@@ -144,6 +178,25 @@ def test_command_line(spark, delivery, odd_tables, tmp_path, capsys, caplog, mon
     assert cli.main(["study", str(tmp_path / "nowhere")]) == 1 and "nowhere" in caplog.text
 
 
+def test_a_custom_study_and_stored_fits_date_songs_from_the_command_line(
+    spark, delivery, odd_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(cli, "get_spark", lambda: spark)
+    study, splits, fits, best = (str(tmp_path / n) for n in ("study", "splits", "fits", "best"))
+    settings = "--seed 7 --split-weights 3 1 1 --steps 0.5 2 --iterations 300 --regs 1e-8 --tol 0"
+    assert cli.main(["study", delivery, "--output", study, *settings.split()]) == 0
+    winner = lifecycle.published_models(spark, study).first()
+    assert (winner.seed, winner.split_weights, winner.step, winner.tol) == (7, [3, 1, 1], 2, 0)
+    assert cli.main(["prepare", delivery, splits]) == cli.main(["fit", splits, fits]) == 0
+    assert cli.main(["promote", odd_tables, best]) == 0
+    for models, count in (study, 1), (fits, 2), (best, 1):
+        assert cli.main(["predict", odd_tables, f"{models}-years", "--models", models]) == 0
+        years = spark.read.parquet(f"{models}-years/catalogue/commit-00000000/predictions")
+        means = [mean for _, mean in years.groupBy("model_id").avg("prediction").collect()]
+        assert means == pytest.approx([1957] * count, abs=3)
+    assert cli.main(["predict", odd_tables, study, "--models", str(tmp_path / "nowhere")]) == 1
+
+
 @pytest.mark.parametrize("job", ["ingest", "score", "errors", "match", "refit", "online"])
 def test_streams_from_the_command_line(spark, delivery, odd_tables, tmp_path, monkeypatch, job):
     monkeypatch.setattr(cli, "get_spark", lambda: spark)

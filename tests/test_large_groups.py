@@ -3,12 +3,16 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests import made_up
+from tests.brute_force import with_products
 from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.test_queries_against_sql import QUERIES, statement_of
+from yearling.models import MODEL_COLUMNS
 from yearling.operators import grouping
 from yearling.operators.scoring import Scorer, usable_models
 from yearling.operators.uncertainty import compare_models_paired
@@ -59,25 +63,36 @@ def test_top_k_is_exact_for_pruned_and_unpruned_groups(skewed, monkeypatch, prun
     assert_rows(top.select("id", "place"), rows_of(expected))
 
 
-@pytest.mark.parametrize("prepare", [grouping.broadcast_if_small, grouping.settled])
 @pytest.mark.parametrize("max_rows", [9, 10])
-def test_only_a_counted_small_table_is_broadcast(spark, configure, prepare, max_rows):
+def test_only_a_counted_small_table_is_broadcast(spark, configure, max_rows):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    joined = spark.range(99).join(prepare(spark.range(10), max_rows), "id")
+    joined = spark.range(99).join(grouping.settled(spark.range(10), max_rows), "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == (max_rows == 10)
     assert joined.count() == 10
 
 
-def test_many_models_are_joined_with_the_same_result(spark, odd_tables):
+def test_models_in_chunks_give_the_same_predictions(spark, odd_tables):
     songs, models = usable_songs(spark, odd_tables), usable_models(stored_models(spark, odd_tables))
     expected = rows_of(Scorer(models).predict(songs))
-    assert_rows(Scorer(models, max_inlined=20).predict(songs), expected)
+    assert_rows(Scorer(models, max_inlined=20, chunk_models=4).predict(songs), expected)
+
+
+@pytest.mark.parametrize("count", [14, 300])
+def test_many_interaction_models_shuffle_no_song(spark, count):
+    weights = np.random.default_rng(0).normal(size=(count, 156))
+    rows = ((number, own, 2.0, 1900.0) for number, own in enumerate(weights))
+    x = np.array([features for _, features in made_up.songs(20)])
+    songs = small_frame(spark, enumerate(x), "song_id bigint, features array<double>")
+    scored = Scorer(small_frame(spark, rows, f"model_id bigint, {MODEL_COLUMNS}")).predict(songs)
+    years = weights @ with_products(x).T + 1902
+    assert_rows(scored.drop("features"), [(*key, year) for key, year in np.ndenumerate(years)])
+    assert "Exchange" not in plan_of(scored) and "Join" not in plan_of(scored)
 
 
 def test_many_models_are_compared_with_the_same_result(spark, odd_tables):
     songs, models = usable_songs(spark, odd_tables), stored_models(spark, odd_tables)
     expected = rows_of(compare_models_paired(songs, models))
-    assert_rows(compare_models_paired(songs, models, max_matrix=2), expected)
+    assert_rows(compare_models_paired(songs, models, chunk_models=1), expected)
 
 
 @pytest.mark.parametrize(

@@ -44,7 +44,7 @@ def test_a_stopped_commit_shows_nothing_and_harms_nothing(output, stop):
         raise stop
     add(output, 2)
     assert values(output.read_all("values", "id bigint")) == [1, 2]
-    assert bystander.read_text() == "kept"
+    assert bystander.read_text() == "kept" and not list(Path(output.root).glob("_pending-*"))
 
 
 def test_a_reader_sees_later_commits_and_numbers_may_be_skipped(spark, output):
@@ -63,12 +63,29 @@ def test_a_number_is_published_only_once(output):
     assert values(output.read_all("values", "id bigint")) == [1]
 
 
-def test_a_compaction_stands_for_the_commits_before_it(output):
-    add(output, 1)
-    add(output, 2)
-    output.compact("values", output.read_all("values", "id bigint").selectExpr("sum(id) AS id"))
-    add(output, 7)
-    assert values(output.read_all("values", "id bigint")) == [3, 7]
+def test_compaction_keeps_reads_short_and_rewrites_a_row_once_per_level(output):
+    rewritten = []
+
+    def count(rows):
+        rewritten.append(rows.count())
+        return rows
+
+    for value in range(11):
+        add(output, value)
+        output.compact("values", "id bigint", 3, count)
+        assert values(output.read_all("values", "id bigint")) == list(range(value + 1))
+    assert [part[:2] for part in output.parts("values")] == [(0, 8), (9, 9), (10, 10)]
+    assert rewritten == [3, 3, 3, 9]
+    assert [Path(output.path(n, "values")).exists() for n in (0, 5, 6)] == [False, False, True]
+
+
+def test_a_writer_removes_only_what_it_wrote_and_superseded(spark, output):
+    add(OutputFolder(spark, output.root), 1)
+    for value in (2, 3, 4):
+        with output.replace() as pending:
+            spark.range(value, value + 1).write.parquet(f"{pending}/values")
+    assert output.commits() == [0, 3]
+    assert values(output.read_latest("values", "id bigint")) == [4]
 
 
 def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):

@@ -3,9 +3,9 @@
 import pytest
 
 from tests.compare import plan_of
-from yearling.operators import experiments, selection, training
+from yearling.operators import evaluation, experiments, selection, summaries, training
 from yearling.queries.index import all_queries
-from yearling.queries.inputs import usable_songs
+from yearling.queries.inputs import stored_models, usable_songs
 
 QUERIES = all_queries()
 
@@ -39,6 +39,24 @@ def test_scans_read_only_the_needed_columns(spark, small_tables, name, columns):
     assert f"ReadSchema: struct<{columns}>" in plan_of(QUERIES[name](spark, small_tables))
 
 
+def test_drift_reads_its_slices_twice(spark, small_tables, plans_run):
+    QUERIES["feature_drift_by_week"](spark, small_tables).collect()
+    assert sum(plan.count("/slices-") for plan in plans_run) == 2
+
+
+def test_no_training_row_of_the_leaderboard_reaches_python(spark, small_tables, monkeypatch):
+    matrix, seen = summaries.labelled_matrix, spark.sparkContext.accumulator(0)
+
+    def counting(batch):
+        seen.add(len(batch))
+        return matrix(batch)
+
+    monkeypatch.setattr(summaries, "labelled_matrix", counting)
+    songs = usable_songs(spark, small_tables)
+    assert evaluation.model_leaderboard(songs, stored_models(spark, small_tables)).count() == 10
+    assert seen.value == songs.where("split = 'val'").count()
+
+
 def test_the_cut_off_of_a_top_list_reaches_the_scan(spark, small_tables):
     assert "LessThanOrEqual(song_id," in plan_of(QUERIES["head_rows"](spark, small_tables))
 

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql
 from yearling.queries.index import all_queries
 
 QUERIES = all_queries()
@@ -23,16 +23,16 @@ SPARSE = ["empty_tables", "train_only_tables", "holdout_only_tables"]
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["small_tables", "odd_tables", *SPARSE])
-def test_result_equals_sql(spark, request, name, data):
+def test_result_equals_sql(spark, request, plans_run, name, data):
     folder = request.getfixturevalue(data)
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, statement_of(name), folder)
-    assert not UNSCALABLE_STEPS.search(plan_of(result))
+    assert_matches_sql(QUERIES[name](spark, folder), statement_of(name), folder)
+    assert plans_run and not UNSCALABLE_STEPS.search("".join(plans_run))
 
 
 @pytest.mark.parametrize("name", UNSTATED)
-def test_no_plan_pairs_all_rows_or_calls_python_per_row(spark, small_tables, name):
-    assert not UNSCALABLE_STEPS.search(plan_of(QUERIES[name](spark, small_tables)))
+def test_no_plan_pairs_all_rows_or_calls_python_per_row(spark, small_tables, plans_run, name):
+    QUERIES[name](spark, small_tables).collect()
+    assert plans_run and not UNSCALABLE_STEPS.search("".join(plans_run))
 
 
 # The queries without SQL that have rows when only the named splits have.

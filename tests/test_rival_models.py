@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tests import brute_force, made_up
 from tests.brute_force import rmse, split_of, with_one
 from tests.compare import assert_rows, rows_of
-from yearling.operators.nearby import first_copies, search_rows
-from yearling.operators.neighbours import neighbour_year_estimate
+from yearling.operators.cells import CellTree
+from yearling.operators.nearby import ranked_nearest
+from yearling.operators.neighbours import CELL_ROWS, neighbour_year_estimate
 from yearling.operators.nonlinear import YearNetwork, fit_year_network
 from yearling.queries import fits
 from yearling.queries.inputs import usable_songs
@@ -62,18 +63,37 @@ def test_neighbours(spark, tables):
     assert share_of_true_neighbours(result, brute_force.usable_songs(tables)) >= 0.9
 
 
-@pytest.mark.parametrize("region_rows", [1000, 40], ids=["one level", "two levels"])
-def test_neighbours_across_regions(spark, medium_tables, region_rows):
-    result = search(spark, medium_tables, region_rows=region_rows)
+def test_neighbours_through_a_tree_of_two_levels(spark, medium_tables):
+    result = search(spark, medium_tables, cell_rows=100, max_fanout=12)
     assert share_of_true_neighbours(result, brute_force.usable_songs(medium_tables)) >= 0.9
 
 
-def test_neighbours_when_a_third_of_all_songs_are_copies(spark, tmp_path):
-    songs = made_up.songs(2000)
-    rows = [(number, None, *song) for number, song in enumerate(songs + songs[:1] * 1000)]
+def test_songs_are_spread_over_several_cells(spark, medium_tables):
+    songs = usable_songs(spark, medium_tables).select("song_id", "label", "features")
+    _, placed = CellTree.grow(songs, songs.count(), CELL_ROWS, 10, 1024)
+    sizes = [size for _, size in placed.groupBy("cell").count().collect()]
+    assert len(sizes) > 5 and max(sizes) < 2 * CELL_ROWS
+
+
+def test_neighbours_do_not_depend_on_parallelism(spark, medium_tables, configure):
+    songs, results = usable_songs(spark, medium_tables), []
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for tasks in (2, 7):
+        configure("spark.sql.shuffle.partitions", str(tasks))
+        sides = (songs.where(songs.split == name).repartition(tasks) for name in ("train", "test"))
+        results.append(sorted(rows_of(neighbour_year_estimate(*sides))))
+    assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("shape", ["far from zero", "tight cluster", "copies"])
+def test_neighbours_when_a_third_of_all_songs_lie_together(spark, tmp_path, shape):
+    x = np.random.default_rng(0).uniform(size=(3_000, 12))
+    x[::3] *= {"far from zero": 1, "tight cluster": 1e-4, "copies": 0}[shape]
+    x += 1e9 * (shape == "far from zero")
+    rows = [(number, None, 1900.0 + number % 99, own) for number, own in enumerate(x.tolist())]
     folder = made_up.write_tables(tmp_path, {"song_points": rows}, files=3)
-    result = search(spark, folder, region_rows=400, shard_rows=150)
-    assert share_of_true_neighbours(result, brute_force.usable_songs(folder)) >= 0.9
+    result = search(spark, folder, cell_rows=200, task_rows=90)
+    assert share_of_true_neighbours(result, brute_force.usable_songs(folder)) >= 0.95
 
 
 def test_all_songs_are_listed_when_there_are_fewer_than_ten(spark, tmp_path):
@@ -83,23 +103,10 @@ def test_all_songs_are_listed_when_there_are_fewer_than_ten(spark, tmp_path):
     assert share_of_true_neighbours(search(spark, folder), brute_force.usable_songs(folder)) == 1
 
 
-def test_a_task_keeps_only_the_first_copies_of_a_row():
-    rows = np.array([[1.0, 2.0], [3.0, 4.0], [1.0, 2.0], [1.0, 2.0], [1.0, 4.0], [1.0, 2.0]])
-    assert first_copies(rows, 2).tolist() == [0, 1, 2, 4]
-    assert first_copies(rows, 10).tolist() == [0, 1, 2, 3, 4, 5]
-
-
-@pytest.mark.parametrize("shape", ["uniform", "far from zero", "tight cluster", "copies"])
-def test_a_task_finds_most_true_neighbours_in_a_large_shard(shape):
-    points = np.random.default_rng(0).uniform(size=(32_000, 12))
-    if shape == "far from zero":
-        points += 1e9
-    elif shape != "uniform":
-        points[::3] *= 1e-4 if shape == "tight cluster" else 0
-    queries, rows = points[:2000], points[2000:]
-    found, hits = search_rows(queries, rows, 10), []
-    assert all(len(set(listed)) == 10 for listed in found.tolist())
-    for query, listed in zip(queries[:300], found):
-        distances = np.linalg.norm(rows - query, axis=1)
-        hits.extend(distances[listed] <= np.partition(distances, 9)[9])
-    assert np.mean(hits) >= 0.95
+@pytest.mark.parametrize("size", [3, 50, 5_003])
+def test_the_distance_kernel_is_exact(size):
+    points = np.random.default_rng(0).uniform(size=(size + 40, 12))
+    distances = np.linalg.norm(points[:40, np.newaxis] - points[40:], axis=2)
+    found, measured = ranked_nearest(points[:40], points[40:], 10)
+    assert found.tolist() == distances.argsort(axis=1)[:, :10].tolist()
+    np.testing.assert_allclose(measured, np.sort(distances, axis=1)[:, :10])

@@ -16,11 +16,11 @@ from yearling.operators.training import coefficients
 from yearling.queries import streams, streams_sql, text_jobs_sql
 from yearling.queries.inputs import models_in_use
 from yearling.sources.output import OutputFolder
-from yearling.sources.tables import read_table, stream_table
+from yearling.sources.tables import stream_table
 from yearling.streaming import job as streaming_job
 from yearling.streaming.ingest import LineIngest
 from yearling.streaming.learning import OnlineDescent, RidgeRefit
-from yearling.streaming.monitoring import HourlyErrors, ReportMatching
+from yearling.streaming.monitoring import MATCH_LANES, HourlyErrors, ReportMatching
 from yearling.streaming.scoring import FeedScoring
 
 ROWS = made_up.odd_tables()
@@ -39,7 +39,7 @@ def inbox(tmp_path) -> Path:
 @pytest.fixture
 def run_with_stops(monkeypatch):
     """Run a stream once per delivery, stopping it just before, and then just after, a commit."""
-    monkeypatch.setattr(streaming_job, "MAX_PARTS", 1)
+    monkeypatch.setattr(streaming_job, "COMPACTED_AT_ONCE", 2)
     commit = OutputFolder.commit
 
     @contextmanager
@@ -110,14 +110,16 @@ def test_either_side_of_a_match_may_come_first(spark, odd_tables, inbox, tmp_pat
     for part in range(3):
         for table in names:
             deliver_table(inbox, table)(part)
-        job.spread_busy_songs(*(read_table(spark, str(inbox), table) for table in names))
         sources = (stream_table(spark, str(inbox), table) for table in names)
         job.start(*sources, models_in_use(spark, odd_tables)).awaitTermination()
         if part == 1:
             # Without its last commit record, Spark takes the batch for unfinished and replays it.
             for name in ("1", ".1.crc"):
                 (tmp_path / "job/checkpoint/commits" / name).unlink(missing_ok=True)
-    assert len(OutputFolder(spark, str(tmp_path / "job/lanes")).commits()) == 1
+    state = spark.read.format("statestore").option("joinSide", "left")
+    waiting = state.load(str(tmp_path / "job/checkpoint")).select("partition_id", "value.*")
+    busy = waiting.where(waiting.song_id == made_up.HOT_SONG).select("lane").distinct()
+    assert "features" not in waiting.columns and busy.count() == MATCH_LANES
     assert_matches_sql(job.matches(), streams_sql.STREAM_MATCH_REPORTS, odd_tables)
 
 
@@ -162,6 +164,32 @@ def test_a_correction_takes_back_the_earliest_year_and_wild_features(spark, inbo
         query.stop()
 
 
+def test_a_small_batch_of_a_refit_reads_no_history(spark, inbox, tmp_path, monkeypatch):
+    songs = sorted(made_up.songs(300))
+    later = made_up.MONDAY + timedelta(days=1)
+    batches = [
+        [(n, 40 * n, made_up.MONDAY, *song) for n, song in enumerate(songs)],
+        [(900, 40 * 150, later, *songs[200]), (901, -1, later, *songs[100])],
+    ]
+    job = RidgeRefit(spark, str(tmp_path / "job"))
+    monkeypatch.delattr(OutputFolder, "read_all")
+    for rows in batches:
+        made_up.write_rows(inbox, "song_feed", rows)
+        job.start(stream_table(spark, str(inbox), "song_feed")).awaitTermination()
+    changes = spark.read.parquet(job.output.latest_path("changes")).select("sign", "message_id")
+    assert_rows(changes, [(1, 900), (1, 901), (-1, 150)])
+    assert_refit_is_current(job, inbox)
+
+
+def test_one_far_message_id_does_not_change_the_batches(spark, tmp_path):
+    rows = [(n, n, None, *song) for n, song in enumerate(made_up.songs(600))]
+    rows[-1] = 10**12, *rows[-1][1:]
+    folder = made_up.write_tables(tmp_path, {"song_feed": rows}, files=2)
+    updates = sorted(streams.stream_online_descent(spark, folder).collect())
+    assert [update.n_songs for update in updates] == [100] * streams.REPLAYED_DELIVERIES
+    assert updates[0].rmse_before == pytest.approx(rmse([row[3] - 1922 for row in rows[:100]]))
+
+
 def test_online_descent_scores_a_batch_before_learning_it(spark, inbox, tmp_path, run_with_stops):
     batches = [
         [(100 * part + n, n, None, *song) for n, song in enumerate(made_up.songs(80, seed=part))]

@@ -9,6 +9,7 @@ from tests.brute_force import rmse, with_one, with_products
 from tests.compare import assert_rows, rows_of
 from yearling.models import Settings
 from yearling.operators import evaluation, training
+from yearling.operators.batches import random_shorts
 from yearling.queries import fits
 from yearling.queries.inputs import usable_songs
 from yearling.solvers.descent import descend_by_products, ridge_start
@@ -171,3 +172,19 @@ def test_minibatches_end_near_full_batches_and_repeat(spark, request, data):
     assert 0 < np.linalg.norm(theta - full) <= 0.05 * np.linalg.norm(full)
     again = training.fit_minibatch_ridge(usable_songs(spark, folder).repartition(5)).first()
     np.testing.assert_allclose(again.weights, theta[:-1], rtol=1e-10)
+
+
+@pytest.mark.parametrize("count", [6, 400])
+def test_minibatches_equal_a_replay_row_by_row(spark, count):
+    songs = training_points(spark, made_up.songs(count)).selectExpr("*", "hash(features) song_id")
+    rows = songs.selectExpr("label", "features", "xxhash64(42, song_id)").collect()
+    years, x, seeds = map(np.array, zip(*rows))
+    batches = random_shorts(seeds, 150).T < 0.1 * 2**16
+    theta, a, y = ridge_start(12), with_one(x), years - years.min()
+    for t, batch in enumerate(batches, 1):
+        slopes = [(row @ theta - label) * row for row, label in zip(a[batch], y[batch])]
+        theta = theta - (sum(slopes) / max(len(slopes), 1) + 0.1 * theta) / np.sqrt(t)
+    model = training.fit_minibatch_ridge(songs).first()
+    np.testing.assert_allclose([*model.weights, model.intercept], theta, rtol=1e-9)
+    assert batches.mean() == pytest.approx(0.1, abs=0.03)
+    assert (batches[1:] & batches[:-1]).mean() == pytest.approx(0.01, abs=0.007)

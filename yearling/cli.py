@@ -3,16 +3,19 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from yearling.models import WIDTH
+from yearling.operators.feed import current_songs
 from yearling.operators.prepare import random_split, usable_points
 from yearling.plans.intake import BadLineError, PreparedSplits, acceptance_checks, load_strictly
+from yearling.plans.lifecycle import fit_stored_splits, published_models, retrain_and_promote
 from yearling.plans.predictions import PredictionTable
-from yearling.plans.study import run_study
+from yearling.plans.study import StudyPlan, run_study
 from yearling.plans.supplied_search import SuppliedSearch
 from yearling.queries.index import all_queries
 from yearling.queries.inputs import models_in_use
@@ -28,7 +31,8 @@ log = logging.getLogger(__name__)
 
 def study(spark: SparkSession, options: argparse.Namespace) -> int:
     """run every stage on a folder of text files and print the report"""
-    return 0 if run_study(spark, options.text, options.output, options.width).stages else 1
+    plan = StudyPlan(*(getattr(options, setting.name) for setting in fields(StudyPlan)))
+    return 0 if run_study(spark, options.text, options.output, options.width, plan).stages else 1
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -46,8 +50,23 @@ def prepare(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def fit(spark: SparkSession, options: argparse.Namespace) -> int:
+    """fit and publish the plain and the ridge model of stored splits"""
+    fit_stored_splits(spark, options.splits, options.output).show(truncate=False)
+    return 0
+
+
+def promote(spark: SparkSession, options: argparse.Namespace) -> int:
+    """retrain on the updated catalogue and publish the best of the new and the serving models"""
+    names = "song_points", "song_feed", "year_reports", "linear_models"
+    *sources, models = (read_table(spark, options.tables, name) for name in names)
+    songs = random_split(current_songs(*sources, options.width))
+    retrain_and_promote(songs, models, options.output, options.width).show(truncate=False)
+    return 0
+
+
 def predict(spark: SparkSession, options: argparse.Namespace) -> int:
-    """publish the catalogue's predicted years under the serving models"""
+    """publish the catalogue's predicted years under the serving or the given models"""
     _predictions(spark, options).publish(read_table(spark, options.tables, "song_points"))
     return 0
 
@@ -84,7 +103,10 @@ def query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _predictions(spark: SparkSession, options: argparse.Namespace) -> PredictionTable:
-    models = read_table(spark, options.tables, "linear_models")
+    if options.models:
+        models = published_models(spark, options.models)
+    else:
+        models = read_table(spark, options.tables, "linear_models")
     return PredictionTable(options.output, models, options.width)
 
 
@@ -102,12 +124,29 @@ def _start_stream(spark: SparkSession, options: argparse.Namespace) -> Streaming
     models = models_in_use(spark, source)
     if options.job == "score":
         return FeedScoring(*place).start(feed, models, options.width)
-    job = ReportMatching(*place)
-    job.spread_busy_songs(*(read_table(spark, source, t) for t in ("song_feed", "year_reports")))
-    return job.start(feed, stream_table(spark, source, "year_reports"), models, width=options.width)
+    reports = stream_table(spark, source, "year_reports")
+    return ReportMatching(*place).start(feed, reports, models, width=options.width)
+
+
+def _study_option(name: str, kind: type, meaning: str, **more) -> tuple[str, dict]:
+    described = {"default": getattr(StudyPlan, name), "help": f"{meaning} (default %(default)s)"}
+    return f"--{name.replace('_', '-')}", {"type": kind, **described, **more}
 
 
+_STUDY_OPTIONS = dict(
+    [
+        _study_option("seed", int, "seed of the split"),
+        _study_option("split_weights", float, "weights of train, validation and test", nargs=3),
+        _study_option("steps", float, "step sizes of the grid", nargs="+"),
+        _study_option("iterations", int, "iteration limits of the grid", nargs="+"),
+        _study_option("regs", float, "penalties of the grid", nargs="+"),
+        _study_option("tol", float, "stopping tolerance; 0 never stops early"),
+    ]
+)
 _ARGUMENTS = {
+    **_STUDY_OPTIONS,
+    "splits": {"help": "folder that the command 'prepare' has filled"},
+    "--models": {"help": "output folder of 'study', 'fit' or 'promote', to use its models"},
     "job": {"choices": ("ingest", "score", "errors", "match", "refit", "online")},
     "input": {"help": "folder of text files for 'ingest', else the folder of the Parquet tables"},
     "text": {"help": "folder of headerless text files with lines 'year,f0,f1,…'"},
@@ -120,11 +159,13 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on the first bad line"},
 }
 _COMMANDS = {
-    study: ("text", "--output", "--width"),
+    study: ("text", "--output", "--width", *_STUDY_OPTIONS),
     check: ("text", "--width"),
     prepare: ("text", "output", "--strict", "--width"),
-    predict: ("tables", "output", "--width"),
-    merge: ("tables", "output", "--width"),
+    fit: ("splits", "output"),
+    promote: ("tables", "output", "--width"),
+    predict: ("tables", "output", "--models", "--width"),
+    merge: ("tables", "output", "--models", "--width"),
     search: ("tables", "output", "--width"),
     stream: ("job", "input", "output", "--interval", "--width"),
     query: ("name", "tables", "--output"),
@@ -149,6 +190,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("yearling").setLevel(logging.INFO)
     try:
         return options.run(get_spark(), options)
-    except (AnalysisException, BadLineError) as error:
+    except (AnalysisException, BadLineError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1

@@ -51,7 +51,7 @@ class PreparedSplits:
         """
         lines = classify_lines(scan_text_records(self._output.spark, path), width)
         is_good, first_scan, second_scan = F.col("is_good"), Observation(), Observation()
-        with self._output.commit() as pending:
+        with self._output.replace() as pending:
             bad = lines.observe(first_scan, F.min("label").alias("offset")).where(~is_good)
             bad.select("line_text").write.parquet(f"{pending}/quarantine")
             offset = F.lit(first_scan.get["offset"]).cast("double")

@@ -1,46 +1,59 @@
 """The stored table of every song's predicted year under every serving model."""
 
 import logging
+import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from yearling.functions.splits import hash_bucket
 from yearling.models import WIDTH
 from yearling.operators.feed import MESSAGE_VERSION, latest_messages
-from yearling.operators.grouping import latest_per_key
 from yearling.operators.prepare import scorable_points
 from yearling.operators.scoring import Scorer, report_unusable_models, serving_models, usable_models
 from yearling.operators.validation import feature_verdict, rejects
+from yearling.sources.frames import small_frame
 from yearling.sources.output import OutputFolder
 
 log = logging.getLogger(__name__)
 
+BUCKET_SONGS = 5_000_000
+
 # The song comes first, because sorts are quick when their first column tells rows apart.
-_KEY = ["song_id", "model_id"]
-_CATALOGUE_SCHEMA = "song_id bigint, label double, prediction double, model_id bigint"
-_CHANGE_SCHEMA = (
-    "model_id bigint, song_id bigint, prediction double, sent_at timestamp, message_id bigint"
+_KEY = ["song_id", "model_id", "bucket"]
+_CATALOGUE_SCHEMA = "song_id bigint, label double, prediction double, model_id bigint, bucket int"
+_MERGED_SCHEMA = (
+    "song_id bigint, model_id bigint, prediction double, listed boolean,"
+    " version struct<sent_at timestamp, message_id bigint>, bucket int"
 )
+# For each bucket that a merge has rewritten, the commit that holds it now.
+_PLACES_SCHEMA = "bucket int, commit int"
 
 
 class PredictionTable:
     """The catalogue's predictions, kept current from the feed.
 
-    A merge stores only the rows that it changes, and `read` lays them over the catalogue's. So
-    its cost follows the feed and not the catalogue. Publishing again starts afresh, without the
-    earlier merges, since the models may have changed.
+    Songs are stored in hash buckets. A merge rewrites only the buckets of the songs that it has
+    messages for, and a read takes each bucket from where it was last written, without a join.
+    Publishing again starts afresh, without the earlier merges, since the models may have changed.
     """
 
     def __init__(self, output: str, models: DataFrame, width: int = WIDTH):
         self._serving, self._width = serving_models(models), width
         self._scorer = Scorer(usable_models(self._serving, width), width)
-        self._catalogue = OutputFolder(models.sparkSession, f"{output}/catalogue")
+        self._spark = models.sparkSession
+        self._catalogue = OutputFolder(self._spark, f"{output}/catalogue")
         self._output = output
 
-    def publish(self, catalogue: DataFrame) -> "PredictionTable":
+    def publish(self, catalogue: DataFrame, bucket_songs: int = BUCKET_SONGS) -> "PredictionTable":
         """Replace the catalogue's predictions, one folder per model, and list what is unusable."""
         songs = catalogue.select("song_id", "label", "features")
-        predictions = self._scorer.predict(scorable_points(songs, self._width)).drop("features")
+        buckets = max(1, math.ceil(songs.count() / bucket_songs))
+        placed = _in_buckets(scorable_points(songs, self._width), buckets)
+        if buckets > 1:
+            placed = placed.repartitionById(buckets, "bucket")
+        predictions = self._scorer.predict(placed).drop("features")
         left_out = Observation()
         bad_songs = rejects(songs, feature_verdict(self._width))
         bad_songs = bad_songs.observe(left_out, F.count("*").alias("n"))
@@ -48,9 +61,10 @@ class PredictionTable:
         unusable = bad_songs.select(F.lit("song"), "song_id", "verdict").union(
             bad_models.select(F.lit("model"), "model_id", "verdict")
         )
-        with self._catalogue.commit() as pending:
-            predictions.write.partitionBy("model_id").parquet(f"{pending}/predictions")
+        with self._catalogue.replace() as pending:
+            predictions.write.partitionBy("model_id", "bucket").parquet(f"{pending}/predictions")
             unusable.toDF("kind", "id", "verdict").write.parquet(f"{pending}/unusable")
+            small_frame(self._spark, [(buckets,)], "buckets int").write.parquet(f"{pending}/layout")
         if n_songs := left_out.get.get("n"):
             log.warning("%d songs cannot be scored; the table 'unusable' lists them", n_songs)
         return self
@@ -70,44 +84,64 @@ class PredictionTable:
         Only a message newer than the stored one changes a row, so merges may come in any order
         and be repeated.
         """
-        latest = latest_messages(scorable_points(feed.drop("label"), self._width))
-        changes = self._scorer.predict(latest).select(*_KEY, "prediction", *MESSAGE_VERSION)
-        if self._merges.commits():
-            stored = self._changes().select(*_KEY, F.struct(*MESSAGE_VERSION).alias("stored"))
-            is_newer = F.isnull("stored") | (F.struct(*MESSAGE_VERSION) > F.col("stored"))
-            changes = changes.join(stored, _KEY, "left").where(is_newer).drop("stored")
-        with self._merges.commit() as pending:
-            changes.write.parquet(f"{pending}/changes")
+        (buckets,) = self._catalogue.read_latest("layout", "buckets int").first() or (1,)
+        messages = _in_buckets(feed.dropna(subset="song_id"), buckets)
+        touched = [row.bucket for row in messages.select("bucket").distinct().collect()]
+        if not touched:
+            return self
+        latest = latest_messages(scorable_points(messages.drop("label"), self._width))
+        changes = self._scorer.predict(latest).select(
+            *_KEY, F.col("prediction").alias("new"), F.struct(*MESSAGE_VERSION).alias("sent")
+        )
+        is_newer = F.isnotnull("sent") & (F.isnull("version") | (F.col("sent") > F.col("version")))
+        stored = self._current().where(F.col("bucket").isin(touched))
+        merged = stored.join(changes, _KEY, "full").select(
+            *_KEY,
+            F.when(is_newer, F.col("new")).otherwise(F.col("prediction")).alias("prediction"),
+            F.coalesce("listed", F.lit(False)).alias("listed"),
+            F.when(is_newer, F.col("sent")).otherwise(F.col("version")).alias("version"),
+        )
+        if buckets > 1:
+            merged = merged.repartitionById(buckets, "bucket")
+        merges = self._merges()
+        number = max(merges.commits(), default=-1) + 1
+        places = self._places(merges) | dict.fromkeys(touched, number)
+        with merges.commit(number) as pending:
+            merged.write.partitionBy("bucket").parquet(f"{pending}/predictions")
+            listing = small_frame(self._spark, places.items(), _PLACES_SCHEMA)
+            listing.write.parquet(f"{pending}/places")
         return self
 
-    def compact(self) -> None:
-        """Fold all merges so far into one, to keep reads quick after many of them."""
-        if len(self._merges.parts("changes")) > 1:
-            self._merges.compact("changes", self._changes())
-
     def read(self) -> DataFrame:
         """The current predictions, with the `message_id` used and the `action` that it had."""
-        catalogue = self.published().select(*_KEY, F.col("prediction").alias("published"))
-        action = (
-            F.when(F.isnull("message_id"), "kept")
-            .when(F.isnull("published"), "inserted")
-            .otherwise("updated")
-        )
-        return catalogue.join(self._changes(), _KEY, "full").select(
+        action = F.when(F.isnull("version"), "kept").when(F.col("listed"), "updated")
+        return self._current().select(
             "model_id",
             "song_id",
-            F.coalesce("prediction", "published").alias("prediction"),
-            "message_id",
-            action.alias("action"),
+            "prediction",
+            "version.message_id",
+            action.otherwise("inserted").alias("action"),
         )
 
-    @property
     def _merges(self) -> OutputFolder:
         publication = max(self._catalogue.commits(), default="none")
-        return OutputFolder(self._catalogue.spark, f"{self._output}/merges-into-{publication}")
-
-    def _changes(self) -> DataFrame:
-        changes = self._merges.read_all("changes", _CHANGE_SCHEMA)
-        if len(self._merges.parts("changes")) > 1:
-            return latest_per_key(changes, _KEY, MESSAGE_VERSION)
-        return changes
+        return OutputFolder(self._spark, f"{self._output}/merges-into-{publication}")
+
+    @staticmethod
+    def _places(merges: OutputFolder) -> dict[int, int]:
+        return dict(merges.read_latest("places", _PLACES_SCHEMA).collect())
+
+    def _current(self) -> DataFrame:
+        merges, bucket = self._merges(), F.col("bucket")
+        places = self._places(merges)
+        published = self._catalogue.read_latest("predictions", _MERGED_SCHEMA)
+        parts = [published.where(~bucket.isin(list(places))).withColumn("listed", F.lit(True))]
+        for number in set(places.values()):
+            path = merges.path(number, "predictions")
+            rows = self._spark.read.schema(_MERGED_SCHEMA).parquet(path)
+            parts.append(rows.where(bucket.isin([b for b in places if places[b] == number])))
+        return reduce(DataFrame.unionByName, parts)
+
+
+def _in_buckets(songs: DataFrame, buckets: int) -> DataFrame:
+    return songs.withColumn("bucket", hash_bucket(buckets, "song_id"))

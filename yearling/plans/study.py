@@ -9,13 +9,24 @@ one label offset and one split, and none but the last report looks at the test s
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearling.models import LIGHT_RIDGE, MODEL_COLUMNS, NO_MODEL, SETTINGS_COLUMNS, WIDTH, Settings
+from yearling.functions.splits import SEED, SPLIT_WEIGHTS
+from yearling.models import (
+    FIRST_RIDGE,
+    LIGHT_RIDGE,
+    MODEL_COLUMNS,
+    NO_MODEL,
+    SETTINGS_COLUMNS,
+    TOLERANCE,
+    WIDTH,
+    Settings,
+)
 from yearling.operators import selection
 from yearling.operators.evaluation import baseline_table
 from yearling.operators.parsing import REJECTED, classify_lines
@@ -40,6 +51,18 @@ def report_bad_lines(path: str, n_bad: int, n_lines: int) -> None:
     log.log(level, "%d of %d lines under %s are bad and were left out", n_bad, n_lines, path)
 
 
+@dataclass(frozen=True)
+class StudyPlan:
+    """How a study splits its lines, which grid it searches, and when its ridge fits stop."""
+
+    seed: int = SEED
+    split_weights: Sequence[float] = SPLIT_WEIGHTS
+    steps: Sequence[float] = selection.GRID_STEPS
+    iterations: Sequence[int] = selection.GRID_ITERATIONS
+    regs: Sequence[float] = selection.GRID_REGS
+    tol: float = TOLERANCE
+
+
 @dataclass(frozen=True)
 class Study:
     """The stages of the study, each fitted when it is first asked for."""
@@ -47,13 +70,19 @@ class Study:
     spark: SparkSession
     splits: SplitMoments
     n_bad_lines: int = 0
+    plan: StudyPlan = StudyPlan()
 
     @classmethod
     def from_text(
-        cls, spark: SparkSession, path: str, interactions: bool = True, width: int = WIDTH
+        cls,
+        spark: SparkSession,
+        path: str,
+        interactions: bool = True,
+        width: int = WIDTH,
+        plan: StudyPlan = StudyPlan(),
     ) -> "Study":
         """Scan the files. Leaving out `interactions` is cheaper, and enough up to the sweep."""
-        lines = classify_lines(scan_text_records(spark, path), width)
+        lines = classify_lines(scan_text_records(spark, path), width, plan.split_weights, plan.seed)
         # Bad lines go through the same aggregation as all-zero rows of their own group. That
         # counts them without a second scan, and exactly even if tasks are retried.
         padded = lines.select(
@@ -62,7 +91,8 @@ class Study:
             F.coalesce("features", F.array_repeat(F.lit(0.0), width)).alias("features"),
         )
         groups = moments_by(padded, "outcome", interactions)
-        study = cls(spark, SplitMoments.from_groups(groups, interactions), groups[REJECTED].n_rows)
+        splits = SplitMoments.from_groups(groups, interactions)
+        study = cls(spark, splits, groups[REJECTED].n_rows, plan)
         report_bad_lines(path, study.n_bad_lines, study.n_lines)
         return study
 
@@ -76,11 +106,12 @@ class Study:
 
     @cached_property
     def _penalties(self) -> list[Trial]:
-        return selection.penalty_trials(self._features)
+        incumbent = FIRST_RIDGE._replace(tol=self.plan.tol)
+        return selection.penalty_trials(self._features, incumbent=incumbent)
 
     @cached_property
     def _sweep(self) -> list[Trial]:
-        return selection.sweep_trials(self._features)
+        return selection.sweep_trials(self._features, tol=self.plan.tol)
 
     @cached_property
     def _plain(self) -> Trial:
@@ -92,7 +123,8 @@ class Study:
     def _final(self) -> Trial | None:
         if not self.splits.interactions:
             raise ValueError("the last stages need a study that was scanned with interactions")
-        trials = selection.run_trials(self.splits, selection.FULL_GRID)
+        cells = selection.grid(self.plan.steps, self.plan.iterations, self.plan.regs, self.plan.tol)
+        trials = selection.run_trials(self.splits, cells)
         return selection.final_trial(self.splits, trials) if trials else None
 
     @cached_property
@@ -106,7 +138,7 @@ class Study:
             "plain": self._plain,
             "ridge": self._penalties[0],
             "tuned": selection.best_trial(self._penalties),
-            "interaction": split_trial(self.splits, LIGHT_RIDGE),
+            "interaction": split_trial(self.splits, LIGHT_RIDGE._replace(tol=self.plan.tol)),
             "final": self._final,
         }
 
@@ -178,8 +210,14 @@ class Study:
         return "\n".join(lines)
 
     def publish(self, output: str) -> None:
-        """Store the stages' models, the sweep and the training curve as one new commit."""
+        """Store the winner with its settings, all stages, the sweep and the curve as one commit."""
+        settings = {
+            "seed": F.lit(self.plan.seed),
+            "split_weights": F.lit(list(map(float, self.plan.split_weights))),
+            "tol": F.lit(float(self.plan.tol)),
+        }
         with OutputFolder(self.spark, output).commit() as pending:
+            self.final_model().withColumns(settings).write.parquet(f"{pending}/models")
             self.stage_models().write.parquet(f"{pending}/stages")
             self.step_sweep().write.parquet(f"{pending}/sweep")
             self.training_curve().write.parquet(f"{pending}/training_curve")
@@ -192,10 +230,14 @@ def _entry(name: str, error: float | None, settings: Settings) -> str:
 
 
 def run_study(
-    spark: SparkSession, path: str, output: str | None = None, width: int = WIDTH
+    spark: SparkSession,
+    path: str,
+    output: str | None = None,
+    width: int = WIDTH,
+    plan: StudyPlan = StudyPlan(),
 ) -> Study:
     """Run every stage on the text files under `path`, print the report and optionally publish."""
-    study = Study.from_text(spark, path, width=width)
+    study = Study.from_text(spark, path, width=width, plan=plan)
     print(study.report())
     if output:
         study.publish(output)

@@ -56,6 +56,7 @@ examples AS MATERIALIZED (
 ),
 runs AS (
     SELECT model_id AS problem, 0 AS cell, 1e0 AS step, 50 AS max_iter, 1e-10 AS reg, 0e0 AS tol,
+           NULL::DOUBLE AS max_norm,
            list_append(weights, intercept) AS start
     FROM models WHERE serving
 ),{DESCENT},

@@ -9,9 +9,9 @@ def draw(key: str, seed: str = "42") -> str:
     return f"('0x' || substr(md5({seed} || ':' || {key}), 1, 8))::BIGINT"
 
 
-def split(key: str, seed: str = "42") -> str:
-    share = f"{draw(key, seed)} / 4294967296::DOUBLE"
-    return f"CASE WHEN {share} < 0.8 THEN 'train' WHEN {share} < 0.9 THEN 'val' ELSE 'test' END"
+def split(key: str, seed: str = "42", train: float = 0.8, val: float = 0.9) -> str:
+    u = f"{draw(key, seed)} / 4294967296::DOUBLE"
+    return f"CASE WHEN {u} < {train} THEN 'train' WHEN {u} < {val} THEN 'val' ELSE 'test' END"
 
 
 def finite_list(values: str, lengths: str = "12") -> str:
@@ -72,9 +72,9 @@ pairs AS MATERIALIZED (
 )"""
 
 # Gradient descent. It reads `examples(problem, split, a, y)` and `runs(problem, cell, step,
-# max_iter, reg, tol, start)`. `descent` has every iterate, `fits` the last of each run (with a
-# null `theta` if it diverged), and `errors` each fit's RMSE on every split of its problem.
-# A run with `tol` 0 takes all its steps, however large θ grows.
+# max_iter, reg, tol, max_norm, start)`. `descent` has every iterate, `fits` the last of each run
+# (with a null `theta` if it diverged), and `errors` each fit's RMSE on every split of its problem.
+# A run without `max_norm` takes all its steps, however large θ grows.
 DESCENT = f"""
 term_values AS MATERIALIZED (
     SELECT problem, pos, list(v ORDER BY id) AS vs, avg(v * y) AS target
@@ -102,9 +102,9 @@ descent(problem, cell, t, theta, diverged, done) AS (
                OR (t >= 2 AND tol > 0 AND list_distance(moved, theta) < tol * greatest(norm, 1))
     FROM (
         SELECT *, sqrt(list_dot_product(moved, moved)) AS norm,
-               tol > 0 AND NOT norm <= 1e12 AS blown_up
+               coalesce(NOT norm <= max_norm, false) AS blown_up
         FROM (
-            SELECT problem, cell, d.t + 1 AS t, theta, max_iter, tol,
+            SELECT problem, cell, d.t + 1 AS t, theta, max_iter, tol, max_norm,
                    list_transform(lines, lambda e, i: theta[i] - step / sqrt(d.t + 1)
                        * (list_dot_product(e.line, theta) - e.target + reg * theta[i])) AS moved
             FROM descent d JOIN runs USING (problem, cell) JOIN equations USING (problem)
@@ -128,19 +128,24 @@ validated AS MATERIALIZED (
     SELECT fits.*, rmse AS val_rmse FROM fits JOIN errors USING (problem, cell) WHERE split = 'val'
 )"""
 
-# Ridge descent for `cells(problem, cell, step, max_iter, reg)`, from zero weights and intercept 1.
-RIDGE_DESCENT = f"""
+
+def ridge_descent(tol: str) -> str:
+    """Of `cells(problem, cell, step, max_iter, reg)`, from zero weights and intercept 1."""
+    return f"""
 runs AS MATERIALIZED (
-    SELECT problem, cell, step::DOUBLE AS step, max_iter, reg::DOUBLE AS reg, 1e-3 AS tol,
-           list_transform(range(size), lambda i: (i = size - 1)::DOUBLE) AS start
+    SELECT problem, cell, step::DOUBLE AS step, max_iter, reg::DOUBLE AS reg, {tol} AS tol,
+           1e12 AS max_norm, list_transform(range(size), lambda i: (i = size - 1)::DOUBLE) AS start
     FROM cells JOIN (SELECT problem, max(len(a)) AS size FROM examples GROUP BY ALL) USING (problem)
 ),{DESCENT}"""
 
+
+RIDGE_DESCENT = ridge_descent("1e-3")
+
 # Fifty steps of plain descent on every problem of `examples`.
 PLAIN_DESCENT = f"""
 runs AS MATERIALIZED (
     SELECT problem, 0 AS cell, 1e0 AS step, 50 AS max_iter, 0e0 AS reg, 0e0 AS tol,
-           list_transform(range(max(len(a))), lambda i: 0e0) AS start
+           NULL::DOUBLE AS max_norm, list_transform(range(max(len(a))), lambda i: 0e0) AS start
     FROM examples GROUP BY problem
 ),{DESCENT}"""
 
@@ -185,28 +190,38 @@ WHERE cell // 10 - 1 = (
     SELECT cell FROM validated WHERE cell < 10 ORDER BY round(val_rmse, 9), cell LIMIT 1
 )"""
 
-# Problem 0 has the plain features and problem 1 their products too; `chosen` is the final model.
-FINAL_CHOICE = f"""
+
+def final_choice(grid_cells: str, tol: str) -> str:
+    """Problem 0 has the plain features and problem 1 their products too; `chosen` is the winner.
+
+    Cell 0 of problem 1 is the untuned model, which stands if the grid does not beat plain ridge.
+    """
+    return f"""
 examples AS MATERIALIZED (
     {split_examples("features")} UNION ALL {split_examples(with_products("features"), "1")}
 ),
-cells AS ({PENALTY_CELLS} UNION ALL {GRID_CELLS}),{RIDGE_DESCENT},
+cells AS (
+    {PENALTY_CELLS} UNION ALL {grid_cells} UNION ALL SELECT 1, 0, 1e0, 500, 1e-10
+),{ridge_descent(tol)},
 chosen AS (
     SELECT validated.*, rmse AS test_rmse
     FROM validated JOIN errors USING (problem, cell)
     WHERE split = 'test' AND problem = 1 AND cell = coalesce((
         SELECT cell FROM validated
-        WHERE problem = 1 AND round(val_rmse, 9) < (
+        WHERE problem = 1 AND cell > 0 AND round(val_rmse, 9) < (
             SELECT coalesce(round(val_rmse, 9), 'inf') FROM validated WHERE problem = 0 AND cell = 0
         )
         ORDER BY round(val_rmse, 9), cell LIMIT 1
-    ), 46)
+    ), 0)
 ),
 baseline AS (
     SELECT split, sqrt(avg(pow(y - (SELECT avg(y) FROM points WHERE split = 'train'), 2))) AS rmse
     FROM points GROUP BY split
 )"""
 
+
+FINAL_CHOICE = final_choice(GRID_CELLS, "1e-3")
+
 FINAL_TEST = f"""{FINAL_CHOICE}
 SELECT step, max_iter, reg, val_rmse, test_rmse,
        (SELECT rmse FROM baseline WHERE split = 'test') AS baseline_rmse

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearling.operators import evaluation, scoring, uncertainty
+from yearling.operators import evaluation, explanation, scoring, uncertainty
+from yearling.operators.feed import current_songs
+from yearling.operators.prepare import random_split, scorable_points
+from yearling.plans.lifecycle import audit_models, retrain_and_promote
 from yearling.plans.predictions import PredictionTable
 from yearling.queries.inputs import catalogue, models_in_use, songs_of, stored_models, usable_songs
 from yearling.sources.folders import scratch_folder
@@ -30,6 +33,19 @@ def upsert_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _published(spark, sf_dir).merge(read_table(spark, sf_dir, "song_feed")).read()
 
 
+def explain_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The years that each feature adds to the average song's, by serving model and song."""
+    songs = scorable_points(catalogue(spark, sf_dir))
+    return explanation.explain_predictions(songs, models_in_use(spark, sf_dir))
+
+
+def retrain_and_promote_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A model retrained on the updated catalogue against the serving ones, and who is promoted."""
+    feed, reports = (read_table(spark, sf_dir, name) for name in ("song_feed", "year_reports"))
+    songs = random_split(current_songs(catalogue(spark, sf_dir), feed, reports))
+    return retrain_and_promote(songs, stored_models(spark, sf_dir), scratch_folder(spark, "models"))
+
+
 def gradient_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every usable song's least-squares gradient under every serving weight vector."""
     terms = scoring.gradient_terms(usable_songs(spark, sf_dir), models_in_use(spark, sf_dir))
@@ -48,10 +64,9 @@ def rmse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def evaluate_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every stored model's validation and test error. Unusable models are named in the log."""
-    models = stored_models(spark, sf_dir)
-    scoring.report_unusable_models(models)
-    return evaluation.evaluate_holdout(usable_songs(spark, sf_dir), models)
+    """Every stored model's validation and test error. Unusable models are listed and logged."""
+    songs, models = usable_songs(spark, sf_dir), stored_models(spark, sf_dir)
+    return audit_models(songs, models, scratch_folder(spark, "audit"))
 
 
 def select_best(spark: SparkSession, sf_dir: str) -> DataFrame:

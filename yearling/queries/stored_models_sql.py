@@ -1,12 +1,17 @@
 """What the queries of `stored_models` return, in DuckDB SQL."""
 
 from yearling.queries.shared_sql import (
+    GRID_CELLS,
     MESSAGES,
     MODELS,
     POINTS,
     PREDICTION,
+    RIDGE_DESCENT,
     finite_list,
     numbered,
+    split_examples,
+    usable_points,
+    with_products,
 )
 
 _WITH_OUTPUTS = f"""
@@ -67,6 +72,51 @@ songs AS (
 SELECT model_id, song_id, {PREDICTION} AS prediction, message_id, action
 FROM models m, songs WHERE serving"""
 
+EXPLAIN_PREDICTIONS = f"""
+WITH {MODELS},{_LISTED},
+average AS (
+    SELECT list(mean ORDER BY pos) AS features
+    FROM (
+        SELECT pos, avg(v) AS mean FROM (SELECT {numbered("features", "v")} FROM listed) GROUP BY 1
+    )
+),
+based AS (SELECT m.*, features AS centre, {PREDICTION} AS base_year FROM models m, average)
+SELECT model_id, song_id, {PREDICTION} AS prediction, base_year,
+       list_transform(features, lambda x, i: (x - centre[i]) * (weights[i] + list_sum(
+           list_transform(features, lambda z, j:
+               coalesce(weights[12 * i + j] + weights[12 * j + i], 0) * (z + centre[j]) / 2)
+       ))) AS contributions
+FROM based m, listed WHERE serving"""
+
+RETRAIN_AND_PROMOTE_JOB = f"""
+WITH RECURSIVE {MODELS},
+statements(source, song_id, made_at, id, label, features) AS MATERIALIZED (
+    SELECT 0, song_id, NULL, NULL, label, features FROM song_points
+    UNION ALL SELECT 1, song_id, sent_at, message_id, label, features FROM song_feed
+    UNION ALL SELECT 2, song_id, reported_at, report_id, release_year, NULL FROM year_reports
+),
+songs AS (
+    SELECT song_id, last(label ORDER BY source, made_at, id) FILTER (isfinite(label)) AS label,
+           last(features ORDER BY source, made_at, id)
+               FILTER ({finite_list("features")}) AS features
+    FROM statements WHERE source = 0 OR made_at IS NOT NULL GROUP BY song_id
+),{usable_points("songs")},
+examples AS MATERIALIZED ({split_examples(with_products("features"), "1")}),
+cells AS ({GRID_CELLS}),{RIDGE_DESCENT},
+measured(model_id, split, rmse) AS (
+    SELECT model_id, split, sqrt(avg(pow({PREDICTION} - label, 2)))
+    FROM models m, points WHERE serving GROUP BY ALL
+    UNION ALL
+    SELECT NULL, split, rmse FROM errors WHERE cell = (
+        SELECT cell FROM validated WHERE NOT diverged ORDER BY round(val_rmse, 9), cell LIMIT 1
+    )
+)
+SELECT coalesce(model_id::VARCHAR, 'retrained') AS contender,
+       (SELECT count(*) FROM points) AS n_songs,
+       max(rmse) FILTER (split = 'val') AS val_rmse, max(rmse) FILTER (split = 'test') AS test_rmse,
+       row_number() OVER (ORDER BY round(val_rmse, 9), model_id NULLS LAST) = 1 AS promoted
+FROM measured GROUP BY model_id HAVING count(*) = 3"""
+
 RMSE = f"""{_WITH_SCORED}
 SELECT model_id, count(*) AS n_rows, sqrt(avg(error * error)) AS rmse
 FROM scored WHERE serving GROUP BY ALL"""

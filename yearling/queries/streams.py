@@ -1,31 +1,19 @@
 """The streaming jobs, run over the tables until they have caught up."""
 
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 
 from yearling.operators.training import coefficients
 from yearling.queries.inputs import models_in_use, text_folder
-from yearling.session import heap_bytes
 from yearling.sources.folders import scratch_folder
-from yearling.sources.tables import read_table, stream_table, table_bytes
+from yearling.sources.tables import read_table, stream_table
 from yearling.streaming.ingest import LineIngest
-from yearling.streaming.job import StreamingJob
 from yearling.streaming.learning import OnlineDescent, RidgeRefit
 from yearling.streaming.monitoring import HourlyErrors, ReportMatching
+from yearling.streaming.replay import replay
 from yearling.streaming.scoring import FeedScoring
 
-# Input counts as small up to this much Parquet, if the heap is also many times as large.
-SMALL_INPUT_BYTES = 2**27
-_HEAP_PER_INPUT_BYTE = 64
-
-Job = TypeVar("Job", bound=StreamingJob)
-
-
-def _one_run(kind: type[Job], spark: SparkSession, sf_dir: str, *tables: str) -> Job:
-    size = sum(table_bytes(spark, sf_dir, table) for table in tables)
-    is_small = size <= min(SMALL_INPUT_BYTES, heap_bytes(spark) / _HEAP_PER_INPUT_BYTE)
-    return kind(spark, scratch_folder(spark, "stream"), small_input=is_small)
+# The archive does not record the feed's micro-batches, so it is replayed as this many.
+REPLAYED_DELIVERIES = 6
 
 
 def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,7 +25,7 @@ def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_score_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One prediction for every scorable message and serving model."""
-    job = _one_run(FeedScoring, spark, sf_dir, "song_feed")
+    job = FeedScoring(spark, scratch_folder(spark, "scoring"))
     feed = stream_table(spark, sf_dir, "song_feed")
     job.start(feed, models_in_use(spark, sf_dir)).awaitTermination()
     return job.predictions()
@@ -45,17 +33,15 @@ def stream_score_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_rmse_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every run's error hour by hour, late pairs included."""
-    job = _one_run(HourlyErrors, spark, sf_dir, "scored_pairs")
+    job = HourlyErrors(spark, scratch_folder(spark, "errors"))
     job.start(stream_table(spark, sf_dir, "scored_pairs")).awaitTermination()
     return job.windows()
 
 
 def stream_match_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every message's error against each year reported for its song within a week."""
-    names = "song_feed", "year_reports"
-    job = _one_run(ReportMatching, spark, sf_dir, *names)
-    job.spread_busy_songs(*(read_table(spark, sf_dir, name) for name in names))
-    feed, reports = (stream_table(spark, sf_dir, name) for name in names)
+    job = ReportMatching(spark, scratch_folder(spark, "matching"))
+    feed, reports = (stream_table(spark, sf_dir, name) for name in ("song_feed", "year_reports"))
     job.start(feed, reports, models_in_use(spark, sf_dir)).awaitTermination()
     return job.matches()
 
@@ -69,6 +55,6 @@ def stream_refit_ridge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_online_descent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The online model after each batch of labelled messages, with its error before and after."""
-    job = _one_run(OnlineDescent, spark, sf_dir, "song_feed")
-    job.start(stream_table(spark, sf_dir, "song_feed")).awaitTermination()
+    job = OnlineDescent(spark, scratch_folder(spark, "online"), interval="0 seconds")
+    replay(read_table(spark, sf_dir, "song_feed"), "message_id", REPLAYED_DELIVERIES, job.start)
     return job.updates()

@@ -6,12 +6,27 @@ from pyspark.sql import functions as F
 from yearling.operators import parsing
 from yearling.operators.validation import validate_archived_files
 from yearling.plans.intake import PreparedSplits, acceptance_checks
-from yearling.plans.study import Study, run_study
-from yearling.queries.inputs import text_folder
+from yearling.plans.lifecycle import fit_stored_splits, published_models
+from yearling.plans.predictions import PredictionTable
+from yearling.plans.study import Study, StudyPlan, run_study
+from yearling.queries.inputs import catalogue, text_folder
 from yearling.sources import text
 from yearling.sources.folders import scratch_folder
 from yearling.sources.tables import read_table
 
+# The default study, and one with a user's own settings.
+STUDY_PLANS = {
+    "standard": StudyPlan(),
+    "custom": StudyPlan(
+        seed=7,
+        split_weights=(3, 1, 1),
+        steps=(0.5, 2.0),
+        iterations=(50, 300),
+        regs=(1e-8, 1e-3),
+        tol=0.0,
+    ),
+}
+
 
 def _linear_study(spark: SparkSession, sf_dir: str) -> Study:
     return Study.from_text(spark, text_folder(spark, sf_dir), interactions=False)
@@ -77,3 +92,26 @@ def year_prediction_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole study on the text files: one row per stage, from baseline to final model."""
     stages = run_study(spark, text_folder(spark, sf_dir)).stage_models()
     return stages.select("stage", "step", "max_iter", "reg", "val_rmse", "test_rmse")
+
+
+def study_and_predict_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole catalogue dated by the stored winner of the default and of a custom study."""
+    lines = text_folder(spark, sf_dir)
+
+    def dated(name: str) -> DataFrame:
+        folder = scratch_folder(spark, "study")
+        Study.from_text(spark, lines, plan=STUDY_PLANS[name]).publish(f"{folder}/study")
+        winner = published_models(spark, f"{folder}/study")
+        table = PredictionTable(f"{folder}/predictions", winner).publish(catalogue(spark, sf_dir))
+        test_rmse = winner.select("test_rmse").scalar().alias("test_rmse")
+        years = table.published().withColumn("study", F.lit(name))
+        return years.select("study", "song_id", "prediction", test_rmse)
+
+    return dated("standard").union(dated("custom"))
+
+
+def fit_stored_splits_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The plain and the ridge model fitted from stored, shifted splits, on each of these."""
+    folder = scratch_folder(spark, "splits")
+    PreparedSplits(spark, f"{folder}/splits").prepare(text_folder(spark, sf_dir))
+    return fit_stored_splits(spark, f"{folder}/splits", f"{folder}/fits")

@@ -96,3 +96,46 @@ stages(stage, step, max_iter, reg, val_rmse, test_rmse) AS (
     )
 )
 SELECT * FROM stages WHERE EXISTS (SELECT * FROM chosen)"""
+
+_CUSTOM_POINTS = f"""
+points AS MATERIALIZED (
+    SELECT * REPLACE ({shared.split("line_text", "7", train=0.6, val=0.8)} AS split)
+    FROM ({_WITH_POINTS} SELECT * FROM points)
+)"""
+
+_CUSTOM_CELLS = """
+    SELECT 1, (n + 1)::INT,
+           [5e-1, 2e0][n // 4 + 1], [50, 300][n // 2 % 2 + 1], [1e-8, 1e-3][n % 2 + 1]
+    FROM range(8) numbers(n)"""
+
+_DATED_SONGS = f"""
+listed AS MATERIALIZED (SELECT * FROM song_points WHERE {shared.finite_list("features")})
+SELECT song_id,
+       list_dot_product(theta, list_append({shared.with_products("features")}, 1))
+           + (SELECT min(label) FROM points) AS prediction,
+       test_rmse
+FROM listed, chosen WHERE theta IS NOT NULL"""
+
+STUDY_AND_PREDICT_JOB = f"""
+SELECT 'standard' AS study, * FROM ({_WITH_POINTS},{shared.FINAL_CHOICE},{_DATED_SONGS})
+UNION ALL
+SELECT 'custom', * FROM (
+    WITH RECURSIVE {_CUSTOM_POINTS},{shared.final_choice(_CUSTOM_CELLS, "0e0")},{_DATED_SONGS}
+)"""
+
+FIT_STORED_SPLITS_JOB = f"""
+{_WITH_POINTS},
+examples AS MATERIALIZED (
+    SELECT 0 AS problem, split, features AS a, y FROM points
+    UNION ALL {shared.split_examples("features", "1")}
+),
+runs AS MATERIALIZED (
+    SELECT *, 0 AS cell, 1e0 AS step, 1e12 AS max_norm,
+           list_transform(range(12 + problem), lambda i: (i = 12)::DOUBLE) AS start
+    FROM (VALUES (0, 50, 0e0, 0e0), (1, 500, 1e-1, 1e-3)) settings(problem, max_iter, reg, tol)
+),{shared.DESCENT}
+SELECT if(problem = 0, 'plain', 'ridge') AS model, split, label_offset, count(*) AS n_rows,
+       avg(list_dot_product(theta, a) + label_offset) AS mean_prediction,
+       sqrt(avg(pow(list_dot_product(theta, a) - y, 2))) AS rmse
+FROM fits JOIN examples USING (problem), (SELECT min(label) AS label_offset FROM points)
+GROUP BY ALL"""

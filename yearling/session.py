@@ -32,8 +32,3 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
-
-
-def heap_bytes(spark: SparkSession) -> int:
-    """The heap of the session's own JVM, which in local mode runs all tasks as well."""
-    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +36,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="yearling-"))
+    # All tasks of a local master run on this machine, so its temporary folder is a shared one.
+    files, located = hadoop_path(spark, Path(tempfile.mkdtemp(prefix="yearling-")).as_uri())
+    files.deleteOnExit(located)
+    context.setCheckpointDir(located.toString())
     return context.getCheckpointDir()
 
 

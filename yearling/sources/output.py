@@ -1,13 +1,15 @@
 """Job output that readers see whole or not at all.
 
-A job writes its tables into a hidden folder and then renames that to `commit-<number>`. A stopped
-job leaves nothing visible, and nothing already published is ever changed or removed. This needs
-one writer at a time and a file system that renames folders atomically, as HDFS does.
+A job writes its tables into a hidden folder and then renames that to `commit-<number>`, so a
+stopped job leaves nothing visible. This needs one writer at a time and a file system that renames
+folders atomically, as HDFS does. A writer removes what it has itself written and then superseded,
+and never anything that it found there.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,15 @@ from yearling.sources.folders import exists, hadoop_path, list_names
 from yearling.sources.frames import small_frame
 
 _COMMIT_PREFIX = "commit-"
+_RUN_PREFIX = "commits-"
+
+
+class Part(NamedTuple):
+    """The folder that holds what the commits `first` to `last` added to a table."""
+
+    first: int
+    last: int
+    path: str
 
 
 class OutputFolder:
@@ -24,13 +35,15 @@ class OutputFolder:
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: list[int] = []
+        self._written: set[str] = set()
+        self._folded: dict[str, list[str]] = {}
 
     def commits(self) -> list[int]:
         """The numbers of the finished commits, rising.
 
         A stream makes very many, so the folder is listed once and then probed for the next.
         """
-        if not self._known:
+        if not (self._known and exists(self.spark, self._folder(self._known[-1]))):
             names = (n for n in list_names(self.spark, self.root) if n.startswith(_COMMIT_PREFIX))
             self._known = sorted(int(name.removeprefix(_COMMIT_PREFIX)) for name in names)
         known = list(self._known)
@@ -44,49 +57,103 @@ class OutputFolder:
         """Yield a folder to write tables into, and publish it if the block ends without error."""
         successor = max(self.commits(), default=-1) + 1
         number = successor if number is None else number
-        pending = f"{self.root}/_pending-{uuid.uuid4().hex}"
-        files, source = hadoop_path(self.spark, pending)
-        _, target = hadoop_path(self.spark, self._folder(number))
-        files.mkdirs(source)
-        try:
+        with self._publishing(self._folder(number)) as pending:
             yield pending
-            if files.exists(target) or not files.rename(source, target):
-                raise FileExistsError(f"could not publish {self._folder(number)}")
-        except Exception:
-            files.delete(source, True)
-            raise
         if number != successor:
             self._known = []
 
+    @contextmanager
+    def replace(self) -> Iterator[str]:
+        """A commit that supersedes all earlier ones."""
+        with self.commit() as pending:
+            yield pending
+        self._remove_own(map(self._folder, self.commits()[:-1]))
+        self._known = []
+
+    def path(self, number: int, table: str) -> str:
+        return f"{self._folder(number)}/{table}"
+
     def latest_path(self, table: str) -> str:
         """Where the newest commit keeps `table`."""
         commits = self.commits()
         if not commits:
             raise FileNotFoundError(f"nothing has been published under {self.root}")
-        return f"{self._folder(commits[-1])}/{table}"
+        return self.path(commits[-1], table)
 
     def read_latest(self, table: str, schema: str) -> DataFrame:
         """A table that every commit replaces; empty before the first."""
-        return self._read([f"{self._folder(n)}/{table}" for n in self.commits()[-1:]], schema)
+        return self._read([self.path(number, table) for number in self.commits()[-1:]], schema)
 
     def read_all(self, table: str, schema: str) -> DataFrame:
         """A table that every commit adds to; empty before the first."""
-        return self._read(self.parts(table), schema)
-
-    def parts(self, table: str) -> list[str]:
-        """The folders of a growing table: its last compaction and every commit since."""
-        compactions = self._compactions(table)
-        covered = max(compactions.commits(), default=-1)
-        later = [f"{self._folder(n)}/{table}" for n in self.commits() if n > covered]
-        return [compactions.latest_path(table), *later] if covered >= 0 else later
-
-    def compact(self, table: str, rows: DataFrame) -> None:
-        """Let `rows` stand for all that was added to `table` so far, so that reads stay short."""
-        with self._compactions(table).commit(self.commits()[-1]) as pending:
-            rows.write.parquet(f"{pending}/{table}")
-
-    def _compactions(self, table: str) -> "OutputFolder":
-        return OutputFolder(self.spark, f"{self.root}/compacted-{table}")
+        return self._read([part.path for part in self.parts(table)], schema)
+
+    def parts(self, table: str) -> list[Part]:
+        """The fewest compactions and commits that make up a growing table, oldest first."""
+        names = list_names(self.spark, self._compactions(table))
+        runs = (n.removeprefix(_RUN_PREFIX).split("-") for n in names if n.startswith(_RUN_PREFIX))
+        reach, parts = dict(sorted((int(first), int(last)) for first, last in runs)), []
+        for number in self.commits():
+            if parts and number <= parts[-1].last:
+                continue
+            if number in reach:
+                parts.append(self._compaction(table, number, reach[number]))
+            else:
+                parts.append(Part(number, number, self.path(number, table)))
+        return parts
+
+    def compact(
+        self,
+        table: str,
+        schema: str,
+        fan_in: int,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Fold the newest parts of a growing table into one whenever `fan_in` are equally long.
+
+        Of n commits, a read then names about fan_in·log(n) folders, and a row is rewritten log(n)
+        times. The folded parts stay for running readers until the table's next compaction.
+        """
+        folded = []
+        while len(newest := self.parts(table)[-fan_in:]) == fan_in > 1:
+            if newest[0].last - newest[0].first > newest[-1].last - newest[-1].first:
+                break
+            target = self._compaction(table, newest[0].first, newest[-1].last)
+            with self._publishing(target.path) as pending:
+                rows = condense(self._read([part.path for part in newest], schema))
+                rows.write.mode("append").parquet(pending)
+            folded += [part.path for part in newest]
+        if folded:
+            self._remove_own(self._folded.get(table, []))
+            self._folded[table] = folded
+
+    @contextmanager
+    def _publishing(self, folder: str) -> Iterator[str]:
+        pending = f"{folder.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
+        files, source = hadoop_path(self.spark, pending)
+        _, target = hadoop_path(self.spark, folder)
+        files.mkdirs(source)
+        try:
+            yield pending
+            if files.exists(target) or not files.rename(source, target):
+                raise FileExistsError(f"could not publish {folder}")
+        except BaseException:
+            files.delete(source, True)
+            raise
+        self._written.add(folder)
+
+    def _remove_own(self, paths: Iterable[str]) -> None:
+        """Remove those of the folders that this object published, or that lie directly in one."""
+        for path in paths:
+            if {path, path.rpartition("/")[0]} & self._written:
+                files, located = hadoop_path(self.spark, path)
+                files.delete(located, True)
+
+    def _compactions(self, table: str) -> str:
+        return f"{self.root}/compacted-{table}"
+
+    def _compaction(self, table: str, first: int, last: int) -> Part:
+        return Part(first, last, f"{self._compactions(table)}/{_RUN_PREFIX}{first:08d}-{last:08d}")
 
     def _folder(self, number: int) -> str:
         return f"{self.root}/{_COMMIT_PREFIX}{number:08d}"

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearling.sources.folders import hadoop_path
-
 SCHEMAS = {
     # The delivered text files, archived with one row per line.
     "song_lines": "line_id bigint, file_name string, line_text string",
@@ -41,11 +39,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
-    files, located = hadoop_path(spark, f"{folder}/{name}.parquet")
-    return files.getContentSummary(located).getLength()
-
-
 def stream_table(
     spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:

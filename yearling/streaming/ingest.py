@@ -9,6 +9,8 @@ from yearling.operators.parsing import REJECTED, classify_lines
 from yearling.sources.text import stream_text_records
 from yearling.streaming.job import StreamingJob
 
+_RECORD_SCHEMA = "split string, label double, features array<double>"
+_QUARANTINE_SCHEMA = "line_text string"
 _TOTALS_SCHEMA = "outcome string, n_lines bigint, min_label double, max_label double, labels double"
 
 
@@ -23,16 +25,20 @@ class LineIngest(StreamingJob):
 
     def records(self) -> DataFrame:
         """The good lines so far. Their labels are not shifted, since the minimum may still fall."""
-        return self.output.read_all("records", "split string, label double, features array<double>")
+        return self.output.read_all("records", _RECORD_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        return self.output.read_all("quarantine", "line_text string")
+        return self.output.read_all("quarantine", _QUARANTINE_SCHEMA)
 
     def totals(self) -> DataFrame:
         """The lines, label range and mean label of each split, and the number 'rejected'."""
         totals = self.output.read_latest("totals", _TOTALS_SCHEMA)
         return totals.withColumn("mean_label", F.col("labels") / F.col("n_lines")).drop("labels")
 
+    def _tidy(self) -> None:
+        self._compact("records", _RECORD_SCHEMA)
+        self._compact("quarantine", _QUARANTINE_SCHEMA)
+
     def _write(self, batch: DataFrame, number: int, folder: str) -> None:
         is_bad = F.col("outcome") == REJECTED
         each_line = batch.select("outcome", F.lit(1), "label", "label", "label")

@@ -19,30 +19,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# A table of changing rows is compacted once reading it takes more than this many folders.
-MAX_PARTS = 100
+# Growing tables are compacted this many folders at a time.
+COMPACTED_AT_ONCE = 32
 
 
 class StreamingJob:
     """A stream that keeps its checkpoint and its output under `folder`.
 
     With an `interval` such as '1 minute' it runs on; without, it stops when it has caught up.
-    If all input is known to be small, `small_input` saves time by leaving the state on the heap
-    and shuffling copies as they come.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        interval: str | None = None,
-        small_input: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         self.spark = spark
         self.folder = folder
         self.output = OutputFolder(spark, f"{folder}/batches")
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        self._small_input = small_input
 
     def _first_deliveries(self, stream: DataFrame, key: str) -> DataFrame:
         """Each row once, however much later it comes again. The state is the keys seen so far.
@@ -55,14 +46,12 @@ class StreamingJob:
             for batch in batches:
                 yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-        if not self._small_input:
-            stream = stream.mapInArrow(drop_local_copies, stream.schema)
-        return stream.dropDuplicates([key])
+        return stream.mapInArrow(drop_local_copies, stream.schema).dropDuplicates([key])
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         # A started query has its own copy of the settings.
-        with default_settings(self.spark, {} if self._small_input else STATE_SETTINGS):
+        with default_settings(self.spark, STATE_SETTINGS):
             return writer.trigger(**self._trigger).start()
 
     def _start_batches(
@@ -85,6 +74,10 @@ class StreamingJob:
     def _tidy(self) -> None:
         """Runs after every commit."""
 
-    def _compact(self, table: str, current: Callable[[], DataFrame]) -> None:
-        if len(self.output.parts(table)) > MAX_PARTS:
-            self.output.compact(table, current())
+    def _compact(
+        self,
+        table: str,
+        schema: str,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self.output.compact(table, schema, COMPACTED_AT_ONCE, condense)

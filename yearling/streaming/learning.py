@@ -1,6 +1,5 @@
 """Keeping a model current as labelled songs arrive."""
 
-import math
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -18,19 +17,15 @@ from yearling.models import (
     LinearModel,
     Settings,
 )
-from yearling.operators.feed import MESSAGE_VERSION, latest_messages
-from yearling.operators.grouping import broadcast_if_small
+from yearling.operators.feed import latest_messages
 from yearling.operators.prepare import usable_points
-from yearling.operators.summaries import moments_by
+from yearling.operators.summaries import moments_by, total_moments
 from yearling.operators.training import ridge_trial
 from yearling.solvers.moments import NO_ROWS, Moments
-from yearling.solvers.optimum import with_free_intercept
 from yearling.sources.frames import small_frame
 from yearling.streaming.job import StreamingJob
+from yearling.streaming.latest import SIGNED_SCHEMA, latest_changes
 
-_SONG_SCHEMA = (
-    "song_id bigint, sent_at timestamp, message_id bigint, label double, features array<double>"
-)
 _REFIT_SCHEMA = (
     f"model_id bigint, {MODEL_COLUMNS}, n_train bigint, n_earliest bigint, moments array<double>"
 )
@@ -69,96 +64,64 @@ class _TrainingSet(NamedTuple):
 class RidgeRefit(StreamingJob):
     """Publishes after every micro-batch the ridge model of each song's latest labelled message.
 
-    A batch stores the messages that supersede a song's current one, adds them to the training
-    moments and takes the superseded ones out. Stored songs are looked up, not shuffled or summed
-    again, unless `_TrainingSet.changed_by` cannot tell the result.
+    Keyed state tells which messages a batch adds and which it supersedes, and the training moments
+    are changed by just those. The log of earlier changes is read again only when
+    `_TrainingSet.changed_by` cannot tell the result.
     """
 
     def start(
         self, feed: DataFrame, settings: Settings = FIRST_RIDGE, width: int = WIDTH
     ) -> StreamingQuery:
-        def write(batch: DataFrame, number: int, folder: str) -> None:
-            accepted = self._store_newer(latest_messages(batch), f"{folder}/songs")
-            train, n_earliest = self._training_set(accepted)
+        def write(changes: DataFrame, number: int, folder: str) -> None:
+            changes.write.parquet(f"{folder}/changes")
+            stored = self.spark.read.schema(SIGNED_SCHEMA).parquet(f"{folder}/changes")
+            train, n_earliest = self._training_set(stored)
             model = ridge_trial(train, NO_ROWS, settings, train.min_label).model if train else None
             row = number, *(model or NO_MODEL), train.n_rows, n_earliest, train.to_vector()
             small_frame(self.spark, [row], _REFIT_SCHEMA).write.parquet(f"{folder}/model")
 
-        return self._start_batches(usable_points(feed, width), write)
+        return self._start_batches(latest_changes(usable_points(feed, width), width), write)
 
     def model(self) -> DataFrame:
         """The published model with its `n_train`; empty without songs or if descent diverged."""
         latest = self.output.read_latest("model", _REFIT_SCHEMA)
         return latest.where(F.isnotnull("weights")).drop("n_earliest", "moments")
 
-    def _history(self) -> DataFrame:
-        return self.output.read_all("songs", _SONG_SCHEMA)
-
-    def _store_newer(self, arrived: DataFrame, path: str) -> DataFrame:
-        """Write the messages that are newer than their song's, each with the one it `replaced`."""
-        history = self._history()
-        try:
-            if self.output.commits():
-                songs = broadcast_if_small(arrived.persist().select("song_id"))
-                history = history.join(songs, "song_id", "left_semi")
-            current = latest_messages(history).select(
-                "song_id",
-                F.struct(*MESSAGE_VERSION).alias("version"),
-                F.struct("label", "features").alias("replaced"),
-            )
-            is_newer = F.isnull("version") | (F.struct(*MESSAGE_VERSION) > F.col("version"))
-            accepted = arrived.join(current, "song_id", "left").where(is_newer).drop("version")
-            accepted.write.parquet(path)
-        finally:
-            arrived.unpersist()
-        return self.spark.read.schema(accepted.schema).parquet(path)
-
-    def _training_set(self, accepted: DataFrame) -> _TrainingSet:
-        def signed(rows: DataFrame, sign: int) -> DataFrame:
-            return rows.select(F.lit(sign).alias("sign"), "label", "features")
-
+    def _training_set(self, changes: DataFrame) -> _TrainingSet:
         before = _TrainingSet()
         if last := self.output.read_latest("model", _REFIT_SCHEMA).first():
             before = _TrainingSet(Moments.from_vector(last.moments), last.n_earliest)
-        replaced = accepted.where(F.isnotnull("replaced")).select("replaced.*")
-        if after := before.changed_by(signed(accepted, 1).union(signed(replaced, -1))):
+        if after := before.changed_by(changes):
             return after
-        songs = latest_messages(self._history().unionByName(accepted.drop("replaced")))
-        return _TrainingSet().changed_by(signed(songs, 1))
+        history = self.output.read_all("changes", SIGNED_SCHEMA)
+        return _TrainingSet().changed_by(_net(history.union(changes)))
 
     def _tidy(self) -> None:
-        self._compact("songs", lambda: latest_messages(self._history()))
+        self._compact("changes", SIGNED_SCHEMA, _net)
 
 
-class OnlineDescent(StreamingJob):
-    """Scores each batch of new labelled messages, then learns from that batch alone.
+def _net(changes: DataFrame) -> DataFrame:
+    return latest_messages(changes.where(F.col("sign") == 1))
 
-    A micro-batch that holds a backlog is cut, in order of arrival, into up to `max_batches`
-    batches of about `batch_rows` or more, so that catching up learns like running live.
-    """
+
+class OnlineDescent(StreamingJob):
+    """Scores each micro-batch of new labelled messages, then learns from that batch alone."""
 
     def start(
-        self,
-        feed: DataFrame,
-        batch_rows: int = 200,
-        max_batches: int = 100,
-        label_offset: float = FIRST_YEAR,
-        width: int = WIDTH,
+        self, feed: DataFrame, label_offset: float = FIRST_YEAR, width: int = WIDTH
     ) -> StreamingQuery:
         untrained = LinearModel(np.zeros(width), 0.0, label_offset)
 
         def write(messages: DataFrame, number: int, folder: str) -> None:
-            last = self.model().first()
-            update, n_seen = (last.model_id, last.n_seen) if last else (0, 0)
-            model = LinearModel.from_row(last) if last else untrained
-            rows = []
-            for batch in _arrival_batches(messages, batch_rows, max_batches):
-                update, n_seen, before = update + 1, n_seen + batch.n_rows, batch.rmse(model)
-                model = learn_from_batch(model, batch, update)
-                rows.append((update, batch.n_rows, n_seen, before, batch.rmse(model), *model))
-            newest = rows[-1:] or ([last] if last else [])
-            small_frame(self.spark, rows, _UPDATE_SCHEMA).write.parquet(f"{folder}/updates")
-            small_frame(self.spark, newest, _UPDATE_SCHEMA).write.parquet(f"{folder}/model")
+            latest, updates = self.model().collect(), []
+            if batch := total_moments(messages):
+                update, n_seen = (latest[0].model_id, latest[0].n_seen) if latest else (0, 0)
+                before = LinearModel.from_row(latest[0]) if latest else untrained
+                after = learn_from_batch(before, batch, n_seen)
+                errors = batch.rmse(before), batch.rmse(after)
+                updates.append((update + 1, batch.n_rows, n_seen + batch.n_rows, *errors, *after))
+            for table, rows in ("updates", updates), ("model", updates or latest):
+                small_frame(self.spark, rows, _UPDATE_SCHEMA).write.parquet(f"{folder}/{table}")
 
         labelled = usable_points(feed, width).select("message_id", "label", "features")
         return self._start_batches(self._first_deliveries(labelled, "message_id"), write)
@@ -171,33 +134,23 @@ class OnlineDescent(StreamingJob):
         """The last of the `updates`."""
         return self.output.read_latest("model", _UPDATE_SCHEMA)
 
-
-def _arrival_batches(messages: DataFrame, batch_rows: int, max_batches: int) -> list[Moments]:
-    """The moments of equally wide ranges of `message_id`, which rises with arrival."""
-    messages.persist()
-    try:
-        arrival = F.col("message_id")
-        n, first, last = messages.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
-        if not n:
-            return []
-        n_batches = min(max(n // batch_rows, 1), max_batches)
-        progress = (arrival.cast("decimal(20)") - first) / float(last - first + 1)
-        batches = moments_by(messages, F.least(F.floor(progress * n_batches), F.lit(n_batches - 1)))
-        return [batches[position] for position in sorted(batches)]
-    finally:
-        messages.unpersist()
+    def _tidy(self) -> None:
+        self._compact("updates", _UPDATE_SCHEMA)
 
 
-def learn_from_batch(model: LinearModel, batch: Moments, update: int) -> LinearModel:
-    """One gradient step on the batch's centred features, shrinking as 1/√update.
+def learn_from_batch(model: LinearModel, batch: Moments, n_seen: int) -> LinearModel:
+    """One implicit gradient step: the batch's error plus the distance moved is minimised.
 
-    Dividing by the batch's largest curvature makes the step safe whatever the features' scale.
+    The distance weighs as much as the `n_seen` earlier songs would at the batch's mean variance.
+    So the step cannot overshoot whatever the features' scale, and suits batches of any size.
     """
     if not np.isfinite(batch.scatter).all():
         return model
-    scatter, rate = batch.scatter[:-1, :-1], 1 / math.sqrt(update)
+    scatter, width = batch.scatter[:-1, :-1], batch.n_terms
+    inertia = (n_seen + width) * np.trace(scatter) / (batch.n * width) or 1.0
     gradient = scatter @ model.weights - batch.scatter[:-1, -1]
-    full_step = model.weights - gradient / (np.linalg.eigvalsh(scatter)[-1] or 1.0)
-    target = with_free_intercept(batch, full_step, model.label_offset)
-    theta = model.theta + rate * (target.theta - model.theta)
-    return LinearModel.from_theta(theta, model.label_offset)
+    move = -np.linalg.solve(scatter + inertia * np.eye(width), gradient)
+    centre = batch.mean[:-1]
+    bias = centre @ model.weights + model.intercept + model.label_offset - batch.mean_label
+    intercept = model.intercept - centre @ move - bias * batch.n / (n_seen + batch.n)
+    return LinearModel(model.weights + move, float(intercept), model.label_offset)

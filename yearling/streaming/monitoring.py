@@ -8,20 +8,16 @@ from yearling.functions.dates import HOUR_MICROS, hour_start, period_number
 from yearling.functions.errors import residual, root_mean_square, square
 from yearling.functions.splits import hash_bucket
 from yearling.models import WIDTH
-from yearling.operators.grouping import every_lane, hot_keys, lane_count, latest_per_key
+from yearling.operators.grouping import every_lane, latest_per_key
 from yearling.operators.prepare import scorable_points
 from yearling.operators.runs import is_comparable
-from yearling.operators.scoring import predict_model
-from yearling.sources.folders import list_names
-from yearling.sources.frames import small_frame
-from yearling.sources.output import OutputFolder
+from yearling.operators.scoring import Scorer, predicted_year, usable_models
 from yearling.streaming.job import StreamingJob
 
 MATCH_HOURS = 168
+MATCH_LANES = 8
 
 _SPANS_PER_PERIOD = 3
-_SIDES = ("message", "report")
-_LANE_SCHEMA = "side string, song_id bigint, lanes int"
 _WINDOW_KEY = ["run_id", "window_start"]
 _WINDOW_SCHEMA = (
     "run_id bigint, window_start timestamp, n_pairs bigint, rmse double, max_abs_error double,"
@@ -56,37 +52,19 @@ class HourlyErrors(StreamingJob):
 
     def windows(self) -> DataFrame:
         """The current row of every run and hour."""
-        return self._current().drop("batch")
-
-    def _current(self) -> DataFrame:
         rows = self.output.read_all("windows", _WINDOW_SCHEMA)
-        if len(self.output.parts("windows")) > 1:
-            return latest_per_key(rows, _WINDOW_KEY, ["batch"])
-        return rows
+        return (_newest(rows) if len(self.output.parts("windows")) > 1 else rows).drop("batch")
 
     def _tidy(self) -> None:
-        self._compact("windows", self._current)
+        self._compact("windows", _WINDOW_SCHEMA, _newest)
 
 
-class ReportMatching(StreamingJob):
-    """Pairs each message with the years reported for its song in the week after it was sent."""
+def _newest(windows: DataFrame) -> DataFrame:
+    return latest_per_key(windows, _WINDOW_KEY, ["batch"])
 
-    def spread_busy_songs(self, past_feed: DataFrame, past_reports: DataFrame) -> None:
-        """Give the songs that are busy in these tables several lanes of the join.
 
-        Lanes are part of the state's key, so this has no effect once the job has started.
-        """
-        if list_names(self.spark, self.folder):
-            return
-        counts = (table.groupBy("song_id").count() for table in (past_feed, past_reports))
-        rows = [
-            (side, song, lanes)
-            for side, sizes in zip(_SIDES, counts)
-            for song, lanes in hot_keys(sizes, "song_id", "count").items()
-        ]
-        if rows:
-            with self._lanes.commit() as pending:
-                small_frame(self.spark, rows, _LANE_SCHEMA).write.parquet(f"{pending}/songs")
+class ReportMatching(StreamingJob):
+    """Pairs each message with the years reported for its song in the week after it was sent."""
 
     def start(
         self,
@@ -94,12 +72,15 @@ class ReportMatching(StreamingJob):
         reports: DataFrame,
         models: DataFrame,
         hours: int = MATCH_HOURS,
+        lanes: int = MATCH_LANES,
         width: int = WIDTH,
     ) -> StreamingQuery:
-        """Join the streams by song, period and lanes. `hours` may not change for one folder.
+        """Join the streams by song, period and lane. `hours` and `lanes` are fixed for a folder.
 
         A message waits in its own period and a report in each that it can reach back to, so rows
-        that are far apart in time never meet.
+        that are far apart in time never meet. A message takes one lane and a report all of them,
+        which spreads any song that ever gets busy. Messages are scored before they wait, so the
+        state holds their predictions and not their features.
         """
         span = hours * HOUR_MICROS
         period = _SPANS_PER_PERIOD * span
@@ -109,22 +90,17 @@ class ReportMatching(StreamingJob):
         messages = self._first_deliveries(messages, "message_id")
         years = reports.dropna(subset=["song_id", "release_year", "reported_at"])
         years = self._first_deliveries(years, "report_id")
-        sides = {
-            "message": messages.withColumn("period", period_number("sent_at", period)),
-            "report": years.withColumn("period", F.explode(reach)),
-        }
-        # A row of a busy song takes one of its own side's lanes, and all of the other side's.
-        busy = self._lanes.read_latest("songs", _LANE_SCHEMA).collect()
-        for own, other in _SIDES, _SIDES[::-1]:
-            lanes = lane_count("song_id", {song: n for side, song, n in busy if side == own})
-            sides[own] = sides[own].withColumn(f"{own}_lane", hash_bucket(lanes, f"{own}_id"))
-            sides[other] = sides[other].withColumn(f"{own}_lane", every_lane(lanes))
+        scored = Scorer(usable_models(models, width), width).with_outputs(messages).drop("features")
+        scored = scored.withColumn("period", period_number("sent_at", period))
+        years = years.withColumn("period", F.explode(reach)).withColumn("lane", every_lane(lanes))
         matched = (
-            sides["message"]
-            .join(sides["report"], ["song_id", "period", "message_lane", "report_lane"])
+            scored.withColumn("lane", hash_bucket(lanes, "message_id"))
+            .join(years, ["song_id", "period", "lane"])
             .where(F.col("sent_at").between(earliest, F.col("reported_at")))
+            .select("*", F.inline("outputs"))
+            .select("*", predicted_year())
         )
-        matches = predict_model(matched, models, width).select(
+        matches = matched.select(
             "model_id",
             "message_id",
             "report_id",
@@ -141,7 +117,3 @@ class ReportMatching(StreamingJob):
     @property
     def _matches_path(self) -> str:
         return f"{self.folder}/matches"
-
-    @property
-    def _lanes(self) -> OutputFolder:
-        return OutputFolder(self.spark, f"{self.folder}/lanes")

@@ -13,6 +13,7 @@ from yearling.streaming.job import StreamingJob
 _PREDICTION_SCHEMA = (
     "model_id bigint, message_id bigint, song_id bigint, sent_at timestamp, prediction double"
 )
+_UNSCORABLE_SCHEMA = f"{SCHEMAS['song_feed']}, verdict string"
 
 
 class FeedScoring(StreamingJob):
@@ -37,4 +38,8 @@ class FeedScoring(StreamingJob):
 
     def unscorable(self) -> DataFrame:
         """The messages that were set aside, with their `verdict`."""
-        return self.output.read_all("unscorable", f"{SCHEMAS['song_feed']}, verdict string")
+        return self.output.read_all("unscorable", _UNSCORABLE_SCHEMA)
+
+    def _tidy(self) -> None:
+        self._compact("predictions", _PREDICTION_SCHEMA)
+        self._compact("unscorable", _UNSCORABLE_SCHEMA)
