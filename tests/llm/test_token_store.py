@@ -58,7 +58,7 @@ def test_encoding_by_words_changes_no_id(encoders, texts):
 
 
 def test_forgetting_words_changes_no_id(encoders, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 200)
     encoder, library = encoders
     for text in (prose(50, seed) for seed in range(3)):
         assert encoder.encode(pa.array([text]))[0].as_py() == library.encode(text).ids

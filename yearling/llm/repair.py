@@ -8,10 +8,10 @@ from yearling.llm.arrays import GOLDEN, offsets_of, ranges, runs, tally
 
 # A rule takes the room of four symbols, so rarer pairs are not worth one.
 MIN_PAIR_COUNT = 5
-# One pass replaces all pairs that are at least this fraction as frequent as the most frequent.
-PASS_FRACTION = 1 / 16
+# A pass replaces all pairs down to some count, which falls by this factor from pass to pass.
+PASS_RATIO = 12
 # Passes over the rarest pairs end when one shortens the sequence by less than this share.
-MIN_GAIN = 0.02
+MIN_GAIN = 0.05
 
 _SLOT_BITS = 18
 
@@ -35,15 +35,16 @@ class Grammar:
         symbol_type = symbol_type_for(len(alphabet))
         sequence = (np.cumsum(used) - 1).astype(symbol_type)[ids]
         rules, lengths = np.zeros((0, 2), symbol_type), np.ones(len(alphabet), np.uint32)
+        floor = len(ids)
         while room := np.iinfo(symbol_type).max + 1 - len(lengths):
-            pairs, are_rarest = _frequent_pairs(sequence, room)
-            if not len(pairs):
+            pairs = _pairs(sequence)
+            chosen, floor = _frequent(pairs, floor, room)
+            if not len(chosen):
                 break
-            before = len(sequence)
-            sequence, added = _replace(sequence, pairs, first_symbol=len(lengths))
+            sequence, added = _replace(sequence, pairs, chosen, first_symbol=len(lengths))
             rules = np.concatenate([rules, added])
             lengths = np.concatenate([lengths, lengths[added[:, 0]] + lengths[added[:, 1]]])
-            if are_rarest and len(sequence) > (1 - MIN_GAIN) * before:
+            if floor == MIN_PAIR_COUNT and len(sequence) > (1 - MIN_GAIN) * len(pairs):
                 break
         return cls(alphabet.astype(np.uint32), rules, lengths[len(alphabet) :], sequence)
 
@@ -87,13 +88,13 @@ def _pairs(sequence: np.ndarray) -> np.ndarray:
     return np.ndarray(count, f"<u{2 * width}", sequence, strides=(width,)).copy()
 
 
-def _frequent_pairs(sequence: np.ndarray, room: int) -> tuple[np.ndarray, bool]:
-    """The pairs of the next pass, most frequent first, and whether they go down to the rarest."""
-    pairs, counts = tally(_pairs(sequence))
-    floor = max(MIN_PAIR_COUNT, int(counts.max(initial=0) * PASS_FRACTION))
+def _frequent(pairs: np.ndarray, last_floor: int, room: int) -> tuple[np.ndarray, int]:
+    """The pairs of the next pass, most frequent first, and the count that they go down to."""
+    distinct, counts = tally(pairs)
+    floor = max(MIN_PAIR_COUNT, min(last_floor, int(counts.max(initial=0))) // PASS_RATIO)
     chosen = np.flatnonzero(counts >= floor)
     chosen = chosen[np.argsort(-counts[chosen], kind="stable")][: min(room, 2**16 - 1)]
-    return pairs[chosen], floor == MIN_PAIR_COUNT
+    return distinct[chosen], floor
 
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
@@ -102,7 +103,7 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
 
 
 def _replace(
-    sequence: np.ndarray, chosen: np.ndarray, first_symbol: int
+    sequence: np.ndarray, pairs: np.ndarray, chosen: np.ndarray, first_symbol: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sequence with new symbols for the chosen pairs, and the rules of those symbols.
 
@@ -112,7 +113,6 @@ def _replace(
     by_priority = np.concatenate([chosen[:1], chosen[::-1]])
     table = np.zeros(2**_SLOT_BITS, np.uint16)
     np.maximum.at(table, _slots(by_priority), np.arange(len(by_priority), dtype=np.uint16))
-    pairs = _pairs(sequence)
     priority = table.take(_slots(pairs))
     priority *= by_priority.take(priority) == pairs
 

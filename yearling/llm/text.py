@@ -91,6 +91,12 @@ class Words:
         lengths = np.flatnonzero(edges[1:] & inside) + 1 - starts
         return cls(data, starts, lengths, np.diff(np.searchsorted(starts, offsets)))
 
+    @classmethod
+    def whole(cls, texts: pa.Array) -> "Words":
+        """Each text as a single word."""
+        data, offsets = utf8(texts)
+        return cls(data, offsets[:-1], np.diff(offsets), np.ones(len(texts), np.int64))
+
     def heads(self, size: int) -> np.ndarray:
         """Each word's first `size` bytes, eight at most, as a number."""
         return octets(self.data)[self.starts] & _LOW_BYTES[np.minimum(self.lengths, size)]

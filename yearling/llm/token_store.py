@@ -48,11 +48,15 @@ class TokenStore:
         A null text is empty. Every row is written: those without `doc_id` first, and those that
         share one in the order of their texts.
         """
-        encoder = TextEncoder(tokenizer_file)
+        fresh = TextEncoder(tokenizer_file)
+        # A Python worker keeps a broadcast value between its tasks, and with it the words that its
+        # encoder has learned. That only saves time: a new worker gives the same ids.
+        per_worker = self.spark.sparkContext.broadcast({})
 
         def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             # Spark has given this task one core.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            encoder = per_worker.value.setdefault("encoder", fresh)
             part, offset = TaskContext.get().partitionId(), 0
             for doc_ids, id_lists in _encoded_shards(batches, encoder, shard_ids):
                 ids, ends = from_lists(id_lists)

@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from yearling.llm.arrays import from_lists, to_binary, to_lists
-from yearling.llm.text import chunks, utf8
+from yearling.llm.text import Words, chunks, utf8
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_BYTES = 48 * 2**20
 
 # The steps of a lower-casing tokenizer with word ends. They drop white space and end a word where
 # punctuation follows a letter, so a text can be cut at those places without changing its ids.
@@ -90,17 +90,28 @@ class TextEncoder:
         return tokenizer
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        """Know only the empty word. `_places` lists the words in the order of their `_hashes`."""
+        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
-        if len(self._words) > REMEMBERED_WORDS:
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
-        return self._ids.take(numbered.indices[known:])
+        hashes = Words.whole(words).hashes()
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places.take(slots, mode="clip")
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        new = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[is_new])
+        self._places = np.insert(self._places, slots[is_new], places[is_new])
+        in_given_order = np.empty_like(places)
+        in_given_order[order] = places
+        return self._ids.take(in_given_order)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
