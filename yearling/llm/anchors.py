@@ -22,6 +22,8 @@ PASSAGES = "anchor bigint, doc_id bigint, text_key bigint, start bigint, text bi
 
 _MESSAGES = "bucket bigint, home bigint, tags binary"
 _CHUNK_BYTES = 2**16
+# Longer passages are cut into overlapping ones, so that none can overfill a shard.
+_PASSAGE_WINDOWS = 2**14
 _TAG_BITS = np.uint64(32)
 
 
@@ -47,7 +49,7 @@ def _doublings(covered: int, target: int, step: int) -> Iterator[int]:
 
 
 def shared_passages(texts: DataFrame, length: int, group_bytes: int) -> DataFrame:
-    """The maximal passages (`PASSAGES`) of windows whose anchor is in several rows of `texts`.
+    """The passages (`PASSAGES`) of windows whose anchor is in several rows of `texts`.
 
     `texts` has `doc_id`, `text_key` and a binary `text`. Rows are dealt to *homes* of about
     `group_bytes`, and anchors to as many *buckets*. Homes send their anchors to the buckets, which
@@ -76,7 +78,7 @@ def _stretches(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     stops = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1 : len(anchors)] = anchors[1:] != anchors[:-1]
-    is_cut[offsets] = is_cut[stops] = True
+    is_cut[offsets] = is_cut[stops] = is_cut[::_PASSAGE_WINDOWS] = True
     cuts = np.flatnonzero(is_cut)
     firsts = np.searchsorted(cuts, offsets[:-1])
     counts = np.searchsorted(cuts, stops) - firsts
@@ -142,7 +144,8 @@ def _cut_out(home: pa.Table, answers: pa.Table, length: int) -> pa.Table:
         at = np.flatnonzero(possible[tags >> 10])
         at = at[shared.take(np.searchsorted(shared, tags[at]), mode="clip") == tags[at]]
         text, starts, ends = text[at], starts[at], starts[at] + counts[at] + length - 1
-        firsts, sizes = runs(text, np.cumsum(starts >= np.roll(ends, 1)))
+        gaps = np.cumsum(starts >= np.roll(ends, 1))
+        firsts, sizes = runs(text, gaps, starts // _PASSAGE_WINDOWS)
         text, starts, ends = text[firsts], starts[firsts], ends[firsts + sizes - 1]
         data, offsets = utf8(batch["text"])
         content = data[ranges(offsets[text] + starts, ends - starts)]
