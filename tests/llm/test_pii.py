@@ -131,6 +131,14 @@ def test_masks_count_code_points_and_join_overlaps(spark, tagger):
     assert masked == "🙂é [EMAIL] mi [PHONE], lo [IP]"
 
 
+def test_numbers_that_run_together_are_masked_though_the_patterns_miss_them(spark, tagger):
+    texts = [f"{first} 4111111111111111" for first in ("+1 (202) 555-0143", "192.168.10.12")]
+    rows = [(n, f"{prose(9, n)} {text} {prose(9, n)}") for n, text in enumerate(texts)]
+    assert not any(kind == "card" for text in texts for kind, _, _ in pattern_spans(text))
+    masked = mask_pii(documents(spark, rows), tagger).collect()
+    assert not any(re.search("[0-9]", row.text) for row in masked)
+
+
 def test_other_kinds_are_learned_from_labelled_spans(spark):
     def example(seed: int) -> tuple[str, list]:
         lead, code = prose(seed % 6 + 1, seed), f"#{seed * 7919 % 100_000}"

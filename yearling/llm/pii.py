@@ -1,6 +1,7 @@
 """Finding and masking personal data: the standard patterns, and what a trained tagger adds."""
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,11 +12,13 @@ from yearling.llm.pii_patterns import KINDS, digits_of, pattern_spans
 from yearling.llm.tagger import SPANS_TYPE, Span, Tagger, fit_tagger
 
 # What a tagged span of these kinds must hold to be believed.
-_DIGIT_COUNTS = {"card": range(13, 20), "phone": range(10, 16)}
+_MIN_DIGITS = {"card": 13, "phone": 10}
 _MARKS = {
     "email": re.compile(r"\w(@|[\[(]at[\])])[\w-]+\.\w", re.IGNORECASE),
     "ip": re.compile(r"^[0-9]{1,3}(\[\.\][0-9]{1,3}){3}$"),
 }
+_LETTER = re.compile("[A-Za-z]")
+_NOT_TAKEN = re.compile(b"\0+")
 _CHUNK_BYTES = 2**20
 
 
@@ -31,7 +34,7 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """`docs` with `pattern_spans`, and `pii_spans`, which has the tagger's further spans as well.
 
     Spans count code points, exclude their end, and are listed by start. The tagger reads every
-    character. Where its span overlaps a pattern's, the pattern's stands. Null texts have no spans.
+    character. Of its spans, the parts that no pattern has matched are added. Null texts have none.
     """
     schema = f"pattern_spans {SPANS_TYPE}, pii_spans {SPANS_TYPE}"
     return annotate(docs, lambda texts: _spans(texts, tagger), schema, _CHUNK_BYTES)
@@ -54,22 +57,30 @@ def _spans(texts: pa.Array, tagger: Tagger) -> tuple[list[list[Span]], list[list
     matched, combined = [], []
     for text, tagged in zip(texts.fill_null("").to_pylist(), tagger.spans(texts)):
         matched.append(pattern_spans(text))
-        taken = bytearray(len(text) if tagged else 0)
-        for _, start, end in matched[-1] if tagged else []:
-            taken[start:end] = b"\1" * (end - start)
-        added = [
-            (kind, start, end)
-            for kind, start, end in tagged
-            if not any(taken[start:end]) and _is_plausible(kind, text[start:end])
-        ]
+        added = [s for s in _unmatched(text, tagged, matched[-1]) if _is_plausible(text, *s)]
         combined.append(sorted(matched[-1] + added, key=lambda span: span[1]))
     return matched, combined
 
 
-def _is_plausible(kind: str, value: str) -> bool:
-    if kind in _DIGIT_COUNTS:
-        return len(digits_of(value)) in _DIGIT_COUNTS[kind] and not any(map(str.isalpha, value))
-    return kind not in _MARKS or bool(_MARKS[kind].search(value))
+def _unmatched(text: str, tagged: list[Span], matched: list[Span]) -> Iterator[Span]:
+    """The parts of the tagged spans that lie outside the matched ones, without white space."""
+    if not tagged:
+        return
+    taken = bytearray(len(text))
+    for _, start, end in matched:
+        taken[start:end] = b"\1" * (end - start)
+    for kind, start, end in tagged:
+        for part in _NOT_TAKEN.finditer(taken, start, end):
+            value = text[part.start() : part.end()]
+            if value.strip():
+                yield kind, part.end() - len(value.lstrip()), part.start() + len(value.rstrip())
+
+
+def _is_plausible(text: str, kind: str, start: int, end: int) -> bool:
+    if kind in _MIN_DIGITS:
+        in_a_word = _LETTER.search(text, max(start - 1, 0), end + 1)
+        return len(digits_of(text[start:end])) >= _MIN_DIGITS[kind] and not in_a_word
+    return kind not in _MARKS or bool(_MARKS[kind].search(text[start:end]))
 
 
 def _masked(text: str, spans: list[Span]) -> str:

@@ -40,8 +40,10 @@ LOOK_ALIKES = [
     *("X" * 12, f'"{"X" * 32}"', "W.W.com", "https://W.org/W", "@W", "W @ O", "W-W", "[O]", "(W)"),
 ]
 
-_CONTEXT = 28
+_CONTEXT = 24
 _NUMBER = re.compile("[0-9]+")
+# Where numbers run together the patterns miss them, so their labels would mislead.
+_RUN_TOGETHER = re.compile("(?:[0-9][ ().-]{0,2}){20}")
 _WORD = re.compile("[A-Za-z]{2,10}")
 
 
@@ -68,17 +70,20 @@ def _excerpts(text: str, count: int) -> Iterator[tuple[str, list[Span]]]:
         low, high = max(at - _CONTEXT, 0), at + 2 * _CONTEXT
         near = [span for span in spans if span[1] < high and span[2] > low]
         low, high = min([low, *(s[1] for s in near)]), max([high, *(s[2] for s in near)])
-        yield text[low:high], [(kind, start - low, end - low) for kind, start, end in near]
+        if not _RUN_TOGETHER.search(text, low, high):
+            yield text[low:high], [(kind, start - low, end - low) for kind, start, end in near]
 
     for _ in range(count):
         at, lead = draw.randrange(len(text) + 1), draw.randrange(2 * _CONTEXT)
         context = re.sub("[0-9@]", "", text[max(at - 2 * _CONTEXT, 0) : at])
-        kind = draw.choice([*SPELLINGS, None, None, None])
-        value = _invent(draw.choice(SPELLINGS.get(kind, LOOK_ALIKES)), context, draw)
-        before = context[:lead] + draw.choice([" ", " ", " ", "\n", ": ", ". "])
-        after = draw.choice([" ", " ", " ", "\n", ", ", ". ", "! "]) + context[lead:]
-        span = kind, len(before), len(before) + len(value)
-        yield before + value + after, [span] if kind else []
+        excerpt, invented = context[:lead] + draw.choice(["", "", "", ":", "."]), []
+        # Values often stand side by side, as in a signature or a table.
+        for kind in draw.choices(list(SPELLINGS), k=draw.choice([0, 1, 2])) or [None]:
+            value = _invent(draw.choice(SPELLINGS.get(kind, LOOK_ALIKES)), context, draw)
+            excerpt += draw.choice("    \n") + value
+            invented += [(kind, len(excerpt) - len(value), len(excerpt))] if kind else []
+        excerpt += draw.choice([" ", " ", " ", "\n", ", ", ". ", "! "]) + context[lead:]
+        yield excerpt, invented
 
 
 def _invent(spelling: str, context: str, draw: random.Random) -> str:
