@@ -170,8 +170,9 @@ def _terms(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 def _trigrams(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each word and at each text's end, and how many each text has."""
     words, whole, stems = _terms(texts)
-    known = find(vocabulary, whole)
-    known = np.where(known < 0, find(vocabulary, stems), known)
+    # The stem goes first, so that unseen forms of a word share the counts of the seen ones.
+    known = find(vocabulary, stems)
+    known = np.where(known < 0, find(vocabulary, whole), known)
     symbols, starts = words.padded(np.where(known < 0, _OTHER, known + _FIRST_TERM), ORDER - 1)
     ends = ranges(starts, words.counts + 1)
     grams = sum(symbols[ends - back] << back * _SYMBOL_BITS for back in range(ORDER))
