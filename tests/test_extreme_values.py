@@ -46,8 +46,14 @@ def problem(songs, expand=lambda x: x) -> tuple[np.ndarray, np.ndarray]:
     return decimals(with_one(expand(songs.x))), decimals(songs.y)
 
 
+def folded_products(x: np.ndarray) -> np.ndarray:
+    """Under a ridge penalty, two mirrored products act as one that is √2 times as large."""
+    i, j = np.triu_indices(x.shape[1])
+    return np.hstack([x, x[:, i] * x[:, j] * np.where(i < j, np.sqrt(2), 1)])
+
+
 def test_penalty_path_and_learning_curve(spark, folder, songs):
-    (a, y), (held, truth) = (problem(songs[split], with_products) for split in ("train", "val"))
+    (a, y), (held, truth) = (problem(songs[split], folded_products) for split in ("train", "val"))
     theta = exact.optimum(a, y, 1e-5 * len(y))
     errors = exact.rmse(a @ theta - y), exact.rmse(held @ theta - truth)
     path = sorted(rows_of(tuning.ridge_penalty_path(spark, folder)))

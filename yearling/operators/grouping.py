@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearling.functions.splits import hash_bucket
+from yearling.functions.splits import hash_bucket, hash_share
 from yearling.sources.folders import materialize
 from yearling.sources.frames import small_frame
 
@@ -33,8 +33,16 @@ def settled(rows: DataFrame, max_rows: int = MAX_SETTLED_ROWS) -> DataFrame:
 
 
 def hash_sample(rows: DataFrame, key: str, size: int) -> pa.Table:
-    """The `size` rows whose keys hash lowest, which are the same under any partitioning."""
-    return rows.orderBy(F.xxhash64(key)).limit(size).toArrow()
+    """Up to `size` rows whose keys hash lowest, which are the same under any partitioning.
+
+    A filter leaves few rows to sort. Repeated keys draw as one, so it may have to be widened.
+    """
+    draw, share = hash_share(key), 2 * size / max(rows.count(), 1)
+    while True:
+        sample = rows.where(draw <= share).orderBy(draw).limit(size).toArrow()
+        if len(sample) == size or share >= 1:
+            return sample
+        share *= 16
 
 
 def every_lane(lanes: int | Column) -> Column:

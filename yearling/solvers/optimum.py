@@ -145,7 +145,7 @@ def lasso(train: Factor, penalty: float, label_offset: float) -> Optimum:
         theta = target
         slopes = np.where(signs == 0, shortfall @ triangle.rows[:, :-1], 0.0)[:-1]
         steepest = np.abs(slopes).argmax()
-        # Every round lowers the objective, so only rounding can lead back to the same signs.
+        # Every pass lowers the objective, so only rounding can lead back to the same signs.
         if not abs(slopes[steepest]) > limit * (1 + _LASSO_TOLERANCE) or signs.tobytes() in tried:
             error = math.sqrt(shortfall @ shortfall / train.n)
             return Optimum(LinearModel.from_theta(theta, label_offset), error, triangle.inverse)
