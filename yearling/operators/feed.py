@@ -1,18 +1,30 @@
 """The feed of messages on new and re-measured songs: its copies, versions and drift."""
 
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearling.functions.dates import week_start
 from yearling.functions.validity import is_finite, is_vector
 from yearling.models import WIDTH
-from yearling.operators.grouping import latest_per_key, settled, slice_by_range
+from yearling.operators.batches import positions_by_code, positions_by_key
+from yearling.operators.grouping import latest_per_key, settled
+from yearling.sources.folders import materialize
+from yearling.sources.frames import arrow_schema, record_batch
 
 # Of a song's messages, the one that is highest in these columns holds.
 MESSAGE_VERSION = ("sent_at", "message_id")
 
 # Where a value stands among equal ones when drift is measured.
 _BEFORE, _CATALOGUE, _AFTER = -1, 0, 1
+_RANKED_SCHEMA = (
+    "pos int, week_start date, side int, n bigint, total double, usual bigint, own bigint"
+)
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
@@ -73,29 +85,50 @@ def feature_drift_by_week(catalogue: DataFrame, feed: DataFrame) -> DataFrame:
     weekly = messages.select(week_start("sent_at"), sides, F.hash("message_id"), "features")
     rows = usual.union(weekly).toDF("week_start", "side", "salt", "features")
     values = rows.select("*", F.posexplode("features").alias("pos", "value")).drop("features")
-    sliced = slice_by_range(values, ["pos", "value", "side"], "salt")
-
-    side, in_slice = F.col("side"), Window.partitionBy("pos", "_slice").orderBy("value", "side")
-    in_week = Window.partitionBy("pos", "_slice", "week_start", "side").orderBy("value")
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        sliced.withColumn("usual", F.count_if(side == _CATALOGUE).over(so_far))
-        .where(side != _CATALOGUE)
-        .withColumn("own", F.row_number().over(in_week) - (side == _BEFORE).cast("int"))
-        .join(settled(_carried_counts(sliced)), ["pos", "_slice", "week_start", "side"])
-    )
+    order = "pos", "value", "side"
+    in_order = values.repartitionByRange(*order, "salt").drop("salt").sortWithinPartitions(*order)
+    rank = partial(_rank_slice, schema=arrow_schema(_RANKED_SCHEMA))
+    counted = in_order.mapInArrow(rank, _RANKED_SCHEMA)
+    sliced = materialize(counted.withColumn("_slice", F.spark_partition_id()), "slices")
+
+    ranked = sliced.join(settled(_carried_counts(sliced)), ["pos", "_slice", "week_start", "side"])
     own_share = (F.col("own_before") + F.col("own")) / F.col("n_messages")
     usual_share = (F.col("usual_before") + F.col("usual")) / F.col("n_usual")
     return ranked.groupBy("week_start", "pos", "n_messages").agg(
         F.first("mean_shift").alias("mean_shift"),
-        F.abs(F.max(side * (own_share - usual_share))).alias("max_gap"),
+        F.abs(F.max(F.col("side") * (own_share - usual_share))).alias("max_gap"),
     )
 
 
+def _rank_slice(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """One pass over a sorted slice, which passes on the catalogue only as a count and a total.
+
+    A week's value gets the numbers of `usual` values and of the week's `own` up to its place.
+    """
+    seen, totals = Counter(), Counter()
+    for batch in batches:
+        for pos, rows in positions_by_code(batch["pos"].to_numpy()):
+            part = batch[rows[0] : rows[-1] + 1]
+            listed = part["side"].to_numpy() == _CATALOGUE
+            usual = seen[pos] + np.cumsum(listed)
+            seen[pos] = usual[-1]
+            totals[pos] += part["value"].to_numpy()[listed].sum()
+            weeks = part.filter(~listed)
+            is_after, own = weeks["side"].to_numpy() == _AFTER, np.zeros(len(weeks), np.int64)
+            for week, at in positions_by_key(weeks["week_start"].cast(pa.int32())):
+                own[at] = seen[pos, week] + np.cumsum(is_after[at])
+                seen[pos, week] = own[at[-1]]
+            keys = weeks.select(["pos", "week_start", "side"]).columns
+            counts = np.ones_like(own), weeks["value"], usual[~listed], own
+            yield pa.record_batch([*keys, *counts], schema=schema)
+    sums = ((pos, None, _CATALOGUE, seen[pos], totals[pos], 0, 0) for pos in totals if seen[pos])
+    yield record_batch(sums, schema)
+
+
 def _carried_counts(sliced: DataFrame) -> DataFrame:
     """Per slice and week: the week's and the catalogue's values in earlier slices, and in all."""
     sums = sliced.groupBy("pos", "_slice", "week_start", "side").agg(
-        F.count("*").alias("n"), F.sum("value").alias("total")
+        F.sum("n").alias("n"), F.sum("total").alias("total")
     )
     feature, week = Window.partitionBy("pos"), Window.partitionBy("pos", "week_start", "side")
     usual_n, usual_total = (F.when(F.col("side") == _CATALOGUE, F.col(c)) for c in ("n", "total"))

@@ -51,7 +51,7 @@ class _Triangle:
             rest[[0, row]] = rest[[row, 0]]
             mirror = rest[:, column] / rest[0, column]
             mirror[0] += (length := math.sqrt(mirror @ mirror))
-            rest -= mirror[:, np.newaxis] * (mirror @ rest / (length * mirror[0]))
+            rest -= np.outer(mirror / (length * mirror[0]), np.einsum("i,ij->j", mirror, rest))
             rest[1:, column] = 0.0
             self.pivots.append(self.flat.pop(place))
         self.rank = len(self.pivots)
