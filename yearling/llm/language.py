@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearling.llm.arrays import GOLDEN, find, ranges, tally
@@ -20,6 +20,7 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 MAX_PROFILE_ENTRIES = 2_000_000
 
+_RANKING_LANES = 256
 _SPACE = ord(" ")
 # One sortable word holds a text's number within its chunk, a count and an n-gram's hash.
 _GRAM_BITS, _COUNT_BITS = np.uint64(32), np.uint64(22)
@@ -63,8 +64,13 @@ def fit_languages(docs: DataFrame, size: int = 2_000) -> LanguageProfiles:
     known = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), valid_text())
     partial = map_chunks(known, count, "lang string, gram bigint, n bigint", _COUNTING_CHUNK_BYTES)
     counts = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    ranked = counts.select("lang", "gram", place.alias("place")).where(F.col("place") <= size)
+
+    def leading(rows: DataFrame, *lanes: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("lang", *lanes).orderBy(F.desc("n"), "gram"))
+        return rows.withColumn("place", place).where(F.col("place") <= size)
+
+    # Ranking in lanes first bounds what one task gets of a language with very many n-grams.
+    ranked = leading(leading(counts, F.col("gram") % _RANKING_LANES))
     entries = ranked.limit(MAX_PROFILE_ENTRIES + 1).toArrow().sort_by("gram")
     if len(entries) > MAX_PROFILE_ENTRIES:
         raise ValueError(f"profiles of {size} n-grams are too large for so many languages")
