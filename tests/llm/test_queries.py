@@ -54,6 +54,15 @@ def test_held_out_labels_change_nothing(spark, tmp_path, name):
     assert_rows(QUERIES[name](spark, write_tables(tmp_path / "spoilt", tables(spoil))), expected)
 
 
+def test_tables_may_have_other_widths_and_further_columns(spark, tmp_path):
+    docs = spark.sql("SELECT 3 doc_id, 'ka lo' text, 'aa' lang, '' source, 5 n_chars, '' score")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.sql("SELECT 3 doc_id, 1L quality, 0D toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert queries.quality_scores(spark, str(tmp_path)).first().predicted == 1
+    assert queries.toxicity_scores(spark, str(tmp_path)).first().predicted == 0
+
+
 def test_results_replace_clashing_columns_and_other_columns_pass(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, None)])
     docs = docs.selectExpr("*", "'old' AS Size", "map(1, 2) AS `odd.name`")

@@ -19,7 +19,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The table's declared columns. Their types may differ in width, as float and double do."""
+    columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
+    return spark.read.parquet(f"{folder}/{name}.parquet").select(columns)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
