@@ -27,10 +27,12 @@ def lowest_reachable(nodes, links) -> dict:
     return lowest
 
 
+@pytest.mark.parametrize("portion_links", [7, 10_000])
 @pytest.mark.parametrize("links", GRAPHS.values(), ids=GRAPHS)
-def test_every_node_finds_the_lowest_of_its_component(spark, links):
+def test_every_node_finds_the_lowest_of_its_component(spark, configure, links, portion_links):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(portion_links))
     expected = lowest_reachable(range(200), links)
-    found = connected_components(small_frame(spark, links, LINK_SCHEMA))
+    found = connected_components(small_frame(spark, links, LINK_SCHEMA), portion_links)
     assert sorted(rows_of(found)) == [pair for pair in expected.items() if pair[0] != pair[1]]
     left, right = np.array(links, int).reshape(-1, 2).T
     assert local_roots(200, left, right).tolist() == list(expected.values())

@@ -1,12 +1,17 @@
 """Connected components of a table of links, by alternating large-star and small-star steps."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearling.llm.frames import join_back, stored
+from yearling.llm.frames import Columns, join_back, map_batches, stored
+from yearling.operators.batches import in_bulk
 
 LINK_SCHEMA = "node bigint, root bigint"
+PORTION_LINKS = 500_000
 
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -21,22 +26,36 @@ def local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, portion_links: int = PORTION_LINKS) -> DataFrame:
     """`node` and its component's lowest node `root`, for every node that is not that lowest one.
 
     `links` has the columns `node` and `root`, in either order of size. Each step is a minimum per
     node and a join with it, so no task gathers the neighbours of a node. The number of steps grows
-    with the logarithm of the longest path.
+    with the logarithm of the longest path. Between steps, tasks shorten the paths that they can
+    see, among about `portion_links` links at a time.
     """
     downward = links.where("node != root").select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     )
-    edges = stored(downward.distinct(), "links")
+    edges = _contracted(downward.distinct(), portion_links)
     while not _are_stars(edges):
-        edges = stored(_small_star(_large_star(edges)), "links")
+        edges = _contracted(_small_star(_large_star(edges)), portion_links)
     return edges
 
 
+def _contracted(edges: DataFrame, portion_links: int) -> DataFrame:
+    """Each portion of the edges replaced by the stars that connect the same nodes, stored."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for portion in in_bulk(batches, portion_links):
+            ends = np.concatenate([portion["node"].to_numpy(), portion["root"].to_numpy()])
+            nodes, numbered = np.unique(ends, return_inverse=True)
+            roots = nodes[local_roots(len(nodes), *np.split(numbered, 2))]
+            yield nodes[nodes != roots], roots[nodes != roots]
+
+    return stored(map_batches(edges, contract, LINK_SCHEMA), "links")
+
+
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root")).toDF(name, "lowest")
 
