@@ -85,6 +85,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(rows_of(drop_near_duplicates(docs))) == [("k", *rows[n], 1) for n in (1, 4, 2)]
 
 
+def test_repeated_rows_stay_once_with_or_without_an_id(spark):
+    rows = [(doc_id, prose(40, seed)) for seed, doc_id in enumerate([1, 2, 2, None, None])]
+    kept = rows_of(drop_near_duplicates(documents(spark, rows + rows[2:4])))
+    assert sorted(kept, key=str) == sorted(rows, key=str)
+
+
 def test_the_query_equals_all_pairs(spark, small_tables):
     expected = groups_by_all_pairs(read_texts(small_tables), TRIGRAMS)
     assert_rows(queries.near_duplicate_documents(spark, small_tables), expected)

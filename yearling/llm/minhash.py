@@ -63,9 +63,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows that `near_duplicate_groups` keeps. Of rows equal in id and text, one stays."""
     groups = near_duplicate_groups(docs, similarity)
     dropped = stored(groups.where("NOT kept").select("doc_id"), "dropped")
-    kept = filter_by_keys(docs, dropped, "anti")
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
-    return kept.dropDuplicates(["doc_id", "text"]) if repeated.count() else kept
+    return _each_once(filter_by_keys(docs, dropped, "anti"))
+
+
+def _each_once(docs: DataFrame) -> DataFrame:
+    """One of the rows equal in id and text. Only rows with a repeated or null id are compared."""
+    counts = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    repeated = stored(counts.where("rows > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    single = filter_by_keys(docs.where("doc_id IS NOT NULL"), repeated, "anti")
+    doubtful = filter_by_keys(docs, repeated, "semi").union(docs.where("doc_id IS NULL"))
+    return single.union(doubtful.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
