@@ -240,7 +240,7 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     def is_core(vectors: pa.ListArray, centre: pa.ListArray) -> Iterator[Columns]:
         yield [cosines.paired(vectors, centre) >= least]
 
-    centred = members.join(centres, "component")
+    centred = join_back(members, centres, "component")
     marked = with_results(centred, is_core, "core boolean", F.col("embedding"), F.col("centre"))
     return marked.select("component", "core", "node", "weight", "embedding")
 
