@@ -12,6 +12,10 @@ SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat their plans. With one class loader for all sessions, and
+    # room for more than 100 classes, the code generated for those plans is compiled only once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
