@@ -78,6 +78,15 @@ def test_work_is_linear_in_a_large_group_and_boilerplate_is_never_compared(spark
     assert highest_compared < 800 and meetings < 3 * 800 / 20
 
 
+def test_the_blocks_of_a_huge_component_meet_only_the_outsider(spark):
+    size = 200_000
+    blocks = spark.range(size + 1).selectExpr(
+        "id AS block", "array(7L) AS prefix", f"IF(id = {size}, 1L, 0L) AS component"
+    )
+    meetings = minhash._other_meetings(blocks)
+    assert rows_of(meetings.groupBy("b").count()) == [(size, size)]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(300, 0)
     rows = [(3, text), (2, edited(text, 2, 0)), (9, prose(300, 1)), (9, prose(300, 1)), (7, None)]

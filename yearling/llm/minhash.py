@@ -161,12 +161,17 @@ def _unsettled(blocks: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _other_meetings(blocks: DataFrame) -> DataFrame:
-    """Each two blocks that hold documents of different components in one list."""
+    """Each two blocks that hold documents of different components in one list.
+
+    A block first finds the other *parties* of a list, which are ranges of components, and then
+    their blocks. So the many blocks of one large component are never held against each other.
+    """
     lists = _postings(blocks).groupBy("token", "block").agg(F.min("component"), F.max("component"))
     lists = stored(lists, "lists").toDF("token", "a", "a_low", "a_high")
-    pairs = lists.join(lists.toDF("token", "b", "b_low", "b_high"), "token")
+    others, party = lists.toDF("token", "b", "b_low", "b_high"), ["token", "b_low", "b_high"]
     mixed = F.least("a_low", "b_low") != F.greatest("a_high", "b_high")
-    return pairs.where((F.col("a") <= F.col("b")) & mixed).select("a", "b").distinct()
+    facing = join_back(lists, others.select(party).distinct(), "token").where(mixed)
+    return facing.join(others, party).where("a <= b").select("a", "b").distinct()
 
 
 def _compare(
