@@ -218,8 +218,9 @@ def _count_crowds(members: DataFrame, descent: Descent) -> DataFrame:
     )
     left = stored(blocks, "blocks")
     right = left.toDF("component", "other_core", "other_lane", "others")
-    meetings = left.drop("members").join(right.drop("others"), "component")
-    meetings = meetings.where("NOT (core AND other_core)")
+    hosts, guests = left.drop("members"), right.drop("others")
+    outward = hosts.where("core").join(guests.where("NOT other_core"), "component")
+    meetings = hosts.where("NOT core").join(guests, "component").union(outward)
     meetings = meetings.join(left, left.columns[:3]).join(right, right.columns[:3])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
