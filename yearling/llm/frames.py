@@ -144,9 +144,9 @@ def join_back(
     """Join an aggregate to rows of which one key may hold a large share.
 
     Spark splits a skewed join only if both sides come straight from a shuffle, which the output
-    of an aggregation does not. So it is stored first.
+    of an aggregation does not. So it passes through a generator, whose output is shuffled anew.
     """
-    return rows.join(stored(per_key, "aggregate"), keys, how)
+    return rows.join(per_key.select(F.inline(F.array(F.struct("*")))), keys, how)
 
 
 def with_lanes(rows: DataFrame, keys: list[str], member: str, lane_rows: int) -> DataFrame:

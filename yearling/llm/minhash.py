@@ -124,10 +124,10 @@ def _deal(members: DataFrame, block_docs: int, *apart: str) -> DataFrame:
     """
     postings = _postings(members)
     heads = postings.groupBy("token").agg(F.min("doc_id").alias("head"))
-    leaders = join_back(postings, heads, "token").groupBy("doc_id").agg(F.min("head").alias("head"))
-    leaders = stored(leaders, "leaders")
-    homes = leaders.join(leaders.toDF("head", "home"), "head").drop("head")
-    laned = with_lanes(members.join(homes, "doc_id"), ["home", *apart], "doc_id", block_docs)
+    led = join_back(postings, heads, "token").groupBy("doc_id", "component", *apart)
+    led = stored(led.agg(F.min("head").alias("head"), F.array_agg("token").alias("prefix")), "led")
+    homes = led.selectExpr("doc_id AS head", "head AS home")
+    laned = with_lanes(led.join(homes, "head"), ["home", *apart], "doc_id", block_docs)
     block = F.xxhash64("home", "lane", *apart).alias("block")
     return stored(laned.select("doc_id", "prefix", "component", block), "blocks")
 
