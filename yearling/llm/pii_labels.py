@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearling.llm.frames import map_chunks, sample, valid_text
+from yearling.llm.frames import map_chunks, sample, stored, valid_text
 from yearling.llm.pii_patterns import pattern_spans
 from yearling.llm.tagger import SPANS_TYPE, Span
 
@@ -57,7 +57,9 @@ def weak_labels(docs: DataFrame, max_docs: int = 2_000, excerpts: int = 8_000) -
         rows = [row for text in chunk["text"].to_pylist() for row in _excerpts(text or "", per_doc)]
         return [text for text, _ in rows], [spans for _, spans in rows]
 
-    return map_chunks(drawn.select(valid_text()), label, f"text string, spans {SPANS_TYPE}")
+    labelled = map_chunks(drawn.select(valid_text()), label, f"text string, spans {SPANS_TYPE}")
+    # A further Python step in the same task would leave every core with a second worker.
+    return stored(labelled, "weak-labels")
 
 
 def _excerpts(text: str, count: int) -> Iterator[tuple[str, list[Span]]]:
