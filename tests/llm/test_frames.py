@@ -24,3 +24,10 @@ def test_lanes_split_only_the_large_groups(spark):
     assert sum(row["count"] for row in sizes) == 30_000
     assert max(row["count"] for row in sizes) < 600
     assert {row.lane for row in sizes if row.key} == {0}
+
+
+def test_lanes_split_a_group_with_a_null_key(spark):
+    rows = spark.range(10_000).selectExpr("id", "1 AS home", "nullif(id % 2, 0) AS crowd")
+    laned = with_lanes(rows, ["home", "crowd"], "id", lane_rows=500)
+    sizes = [row["count"] for row in laned.groupBy("crowd", "lane").count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 600

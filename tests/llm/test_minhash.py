@@ -87,6 +87,13 @@ def test_the_blocks_of_a_huge_component_meet_only_the_outsider(spark):
     assert rows_of(meetings.groupBy("b").count()) == [(size, size)]
 
 
+def test_similar_documents_outside_any_crowd_are_dealt_into_small_blocks(spark):
+    loners = spark.range(2_000).selectExpr("id AS doc_id", "id AS component", "array(7L) AS prefix")
+    blocks = minhash._deal(minhash._with_crowd(loners, 100), 100, "crowd")
+    sizes = [size for _, size in blocks.groupBy("block").count().collect()]
+    assert sum(sizes) == 2_000 and max(sizes) < 150
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(300, 0)
     rows = [(3, text), (2, edited(text, 2, 0)), (9, prose(300, 1)), (9, prose(300, 1)), (7, None)]

@@ -139,7 +139,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
 
 
 def join_back(
-    rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str = "inner"
+    rows: DataFrame, per_key: DataFrame, keys: str | list[str] | list[Column], how: str = "inner"
 ) -> DataFrame:
     """Join an aggregate to rows of which one key may hold a large share.
 
@@ -150,8 +150,13 @@ def join_back(
 
 
 def with_lanes(rows: DataFrame, keys: list[str], member: str, lane_rows: int) -> DataFrame:
-    """`rows` with a `lane` that splits each group of `keys` into parts of about `lane_rows`."""
-    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
+    """`rows` with a `lane` that splits each group of `keys` into parts of about `lane_rows`.
+
+    A null is a key like any other, so its group is split too.
+    """
+    names = [unused_name() for _ in keys]
+    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows)).toDF(*names, "lanes")
+    matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, names)]
     lane = F.coalesce(F.pmod(F.xxhash64(member, *keys), "lanes"), F.lit(0))
-    counted = join_back(rows, lanes.where("lanes > 1"), keys, "left")
-    return counted.withColumn("lane", lane).drop("lanes")
+    counted = join_back(rows, lanes.where("lanes > 1"), matches, "left")
+    return counted.withColumn("lane", lane).drop(*names, "lanes")
