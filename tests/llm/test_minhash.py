@@ -1,5 +1,6 @@
 import itertools
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,29 @@ def test_similar_documents_outside_any_crowd_are_dealt_into_small_blocks(spark):
     assert sum(sizes) == 2_000 and max(sizes) < 150
 
 
+def test_long_documents_fill_a_block_sooner(spark, monkeypatch):
+    compare, sizes = minhash._compare, []
+
+    def watched(blocks, *rest):
+        sizes.extend(size for _, size in blocks.groupBy("block").count().collect())
+        return compare(blocks, *rest)
+
+    monkeypatch.setattr(minhash, "_compare", watched)
+    text = prose(16_000, 0)
+    docs = documents(spark, [(n, edited(text, 1, n)) for n in range(32)])
+    assert near_duplicate_groups(docs, TRIGRAMS, block_docs=32).where("kept").count() == 1
+    assert max(sizes) < 12
+
+
+def test_shingling_many_texts_needs_little_more_memory_than_their_sets():
+    texts = pa.array([prose(10_000, 0)] * 100)
+    tracemalloc.start()
+    shingles, _ = TRIGRAMS.shingle_sets(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * shingles.nbytes
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(300, 0)
     rows = [(3, text), (2, edited(text, 2, 0)), (9, prose(300, 1)), (9, prose(300, 1)), (7, None)]

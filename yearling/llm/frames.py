@@ -149,13 +149,15 @@ def join_back(
     return rows.join(per_key.select(F.inline(F.array(F.struct("*")))), keys, how)
 
 
-def with_lanes(rows: DataFrame, keys: list[str], member: str, lane_rows: int) -> DataFrame:
+def with_lanes(
+    rows: DataFrame, keys: list[str], member: str, lane_rows: int, weight: Column | int = 1
+) -> DataFrame:
     """`rows` with a `lane` that splits each group of `keys` into parts of about `lane_rows`.
 
-    A null is a key like any other, so its group is split too.
+    A row counts `weight` times. A null is a key like any other, so its group is split too.
     """
-    names = [unused_name() for _ in keys]
-    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / lane_rows)).toDF(*names, "lanes")
+    names, size = [unused_name() for _ in keys], F.sum(F.lit(weight))
+    lanes = rows.groupBy(*keys).agg(F.ceil(size / lane_rows)).toDF(*names, "lanes")
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, names)]
     lane = F.coalesce(F.pmod(F.xxhash64(member, *keys), "lanes"), F.lit(0))
     counted = join_back(rows, lanes.where("lanes > 1"), matches, "left")

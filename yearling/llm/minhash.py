@@ -22,6 +22,8 @@ from yearling.llm.frames import annotate, filter_by_keys, join_back, stored, val
 from yearling.llm.shingles import Similarity, overlaps
 
 BLOCK_DOCS = 256
+# A long document takes one of a block's places for every so many shingles.
+PLACE_SHINGLES = 2_048
 
 
 def near_duplicate_groups(
@@ -44,13 +46,14 @@ def near_duplicate_groups(
     posted = filter_by_keys(texts, prefixes.select("doc_id"), "semi")
     posted = stored(posted.select("doc_id", valid_text()), "posted")
 
-    blocks = _deal(prefixes.withColumn("component", F.col("doc_id")), block_docs)
+    long = _long_documents(linkable)
+    blocks = _deal(prefixes.withColumn("component", F.col("doc_id")), block_docs, long=long)
     links = _compare(blocks, _first_meetings(blocks), posted, similarity)
     roots = connected_components(links.union(copies.select("doc_id", "root")))
 
     unsettled = stored(_unsettled(blocks, roots), "unsettled")
     if not unsettled.isEmpty():
-        blocks = _deal(_with_crowd(unsettled, block_docs), block_docs, "crowd")
+        blocks = _deal(_with_crowd(unsettled, block_docs), block_docs, "crowd", long=long)
         links = _compare(blocks, _other_meetings(blocks), posted, similarity)
         roots = connected_components(links.union(roots))
 
@@ -116,18 +119,29 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _deal(members: DataFrame, block_docs: int, *apart: str) -> DataFrame:
+def _long_documents(sketches: DataFrame) -> DataFrame:
+    """The documents that take more than one place in a block, with their `places`."""
+    long = sketches.where(F.col("n_shingles") > PLACE_SHINGLES)
+    return long.groupBy("doc_id").agg((F.sum("n_shingles") / PLACE_SHINGLES).alias("places"))
+
+
+def _deal(
+    members: DataFrame, block_docs: int, *apart: str, long: DataFrame | None = None
+) -> DataFrame:
     """`members` with a `block`. Any dealing gives the same links, but a good one few meetings.
 
     Documents follow the lowest document of their lists, and that one's in turn. Those that differ
-    in the columns `apart` never share a block.
+    in the columns `apart` never share a block, and those listed in `long` fill it sooner.
     """
     postings = _postings(members)
     heads = postings.groupBy("token").agg(F.min("doc_id").alias("head"))
     led = join_back(postings, heads, "token").groupBy("doc_id", "component", *apart)
     led = stored(led.agg(F.min("head").alias("head"), F.array_agg("token").alias("prefix")), "led")
     homes = led.selectExpr("doc_id AS head", "head AS home")
-    laned = with_lanes(led.join(homes, "head"), ["home", *apart], "doc_id", block_docs)
+    housed, places = led.join(homes, "head"), F.lit(1)
+    if long is not None:
+        housed, places = housed.join(long, "doc_id", "left"), F.coalesce("places", places)
+    laned = with_lanes(housed, ["home", *apart], "doc_id", block_docs, places)
     block = F.xxhash64("home", "lane", *apart).alias("block")
     return stored(laned.select("doc_id", "prefix", "component", block), "blocks")
 

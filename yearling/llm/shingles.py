@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from yearling.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, runs
-from yearling.llm.text import BETWEEN_SPACES, Words, gram_hashes
+from yearling.llm.text import BETWEEN_SPACES, Words, chunks, gram_hashes
 
 _CELLS_AT_ONCE = 2**16
 _MATRIX_CELLS = 2**21
@@ -46,6 +46,12 @@ class Similarity:
 
     def shingle_sets(self, texts: pa.Array) -> Sets:
         """The distinct shingles of each text as 64-bit hashes. A shorter text is one shingle."""
+        parts = [self._chunk_sets(texts[chunk]) for chunk in chunks(texts)]
+        shingles = np.concatenate([np.zeros(0, np.uint64), *(part for part, _ in parts)])
+        sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(cuts) for _, cuts in parts)])
+        return shingles, offsets_of(sizes)
+
+    def _chunk_sets(self, texts: pa.Array) -> Sets:
         words = Words.of(pc.ascii_lower(texts), BETWEEN_SPACES)
         symbols, starts = words.padded(words.hashes(), self.words - 1)
         counts = np.maximum(words.counts - self.words + 1, np.minimum(words.counts, 1))
