@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force, made_up
@@ -145,6 +146,30 @@ def test_a_merge_rewrites_only_its_buckets_and_a_read_joins_nothing(spark, odd_t
     assert "Join" not in plan_of(table.read()) and "Exchange" not in plan_of(table.read())
 
 
+def numbered_songs(spark, count: int):
+    features = "array_repeat(id / 1e4, 12) AS features"
+    return spark.range(count, numPartitions=1).selectExpr("id AS song_id", "1D AS label", features)
+
+
+def two_model_table(spark, folder) -> PredictionTable:
+    rows = [(number, None, [0.5] * 12, 0.0, 1900.0 + number, True) for number in (1, 2)]
+    return PredictionTable(str(folder), small_frame(spark, rows, SCHEMAS["linear_models"]))
+
+
+def rows_per_file(folder) -> list[int]:
+    return [pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet")]
+
+
+def test_a_large_bucket_is_merged_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("yearling.plans.predictions.PART_ROWS", 1_000)
+    table = two_model_table(spark, tmp_path).publish(numbered_songs(spark, 2_000), 1_000)
+    feed = numbered_songs(spark, 2_500).where("song_id >= 1500")
+    table.merge(feed.selectExpr("*", "song_id AS message_id", "timestamp_seconds(0) AS sent_at"))
+    assert max(rows_per_file(tmp_path / "merges-into-0/commit-00000000/predictions")) < 1_200
+    actions = [("kept", 3_000), ("updated", 1_000), ("inserted", 1_000)]
+    assert_rows(table.read().groupBy("action").count(), actions)
+
+
 def test_a_retired_model_leaves_no_merged_rows_behind(spark, odd_tables, predictions, tmp_path):
     predictions.merge(read_table(spark, odd_tables, "song_feed"))
     remaining = read_table(spark, odd_tables, "linear_models").where("model_id = 50")

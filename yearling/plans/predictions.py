@@ -19,6 +19,8 @@ from yearling.sources.output import OutputFolder
 log = logging.getLogger(__name__)
 
 BUCKET_SONGS = 5_000_000
+# A bucket is joined, sorted and written in parts of about this many predictions.
+PART_ROWS = 500_000
 
 # The song comes first, because sorts are quick when their first column tells rows apart.
 _KEY = ["song_id", "model_id", "bucket"]
@@ -41,7 +43,8 @@ class PredictionTable:
 
     def __init__(self, output: str, models: DataFrame, width: int = WIDTH):
         self._serving, self._width = serving_models(models), width
-        self._scorer = Scorer(usable_models(self._serving, width), width)
+        usable = usable_models(self._serving, width)
+        self._scorer, self._n_models = Scorer(usable, width), usable.count()
         self._spark = models.sparkSession
         self._catalogue = OutputFolder(self._spark, f"{output}/catalogue")
         self._output = output
@@ -86,7 +89,7 @@ class PredictionTable:
         """
         (buckets,) = self._catalogue.read_latest("layout", "buckets int").first() or (1,)
         messages = _in_buckets(feed.dropna(subset="song_id"), buckets)
-        touched = [row.bucket for row in messages.select("bucket").distinct().collect()]
+        touched = dict(messages.groupBy("bucket").count().collect())
         if not touched:
             return self
         latest = latest_messages(scorable_points(messages.drop("label"), self._width))
@@ -94,15 +97,15 @@ class PredictionTable:
             *_KEY, F.col("prediction").alias("new"), F.struct(*MESSAGE_VERSION).alias("sent")
         )
         is_newer = F.isnotnull("sent") & (F.isnull("version") | (F.col("sent") > F.col("version")))
-        stored = self._current().where(F.col("bucket").isin(touched))
-        merged = stored.join(changes, _KEY, "full").select(
+        stored = self._current().where(F.col("bucket").isin(list(touched)))
+        n_rows = stored.count() + sum(touched.values()) * self._n_models
+        stored, changes = (_in_parts(side, list(touched), n_rows) for side in (stored, changes))
+        merged = stored.join(changes, [*_KEY, "part"], "full").select(
             *_KEY,
             F.when(is_newer, F.col("new")).otherwise(F.col("prediction")).alias("prediction"),
             F.coalesce("listed", F.lit(False)).alias("listed"),
             F.when(is_newer, F.col("sent")).otherwise(F.col("version")).alias("version"),
         )
-        if buckets > 1:
-            merged = merged.repartitionById(buckets, "bucket")
         merges = self._merges()
         number = max(merges.commits(), default=-1) + 1
         places = self._places(merges) | dict.fromkeys(touched, number)
@@ -145,3 +148,15 @@ class PredictionTable:
 
 def _in_buckets(songs: DataFrame, buckets: int) -> DataFrame:
     return songs.withColumn("bucket", hash_bucket(buckets, "song_id"))
+
+
+def _in_parts(rows: DataFrame, buckets: list[int], n_rows: int) -> DataFrame:
+    """The rows with a `part` and a task for each. The `buckets` hold `n_rows` predictions in all.
+
+    A part lies within one bucket and holds all the rows of its songs, so two tables that are dealt
+    alike are joined and written without another shuffle.
+    """
+    lanes = max(1, math.ceil(n_rows / len(buckets) / PART_ROWS))
+    place = F.array_position(F.lit(buckets), F.col("bucket")).cast("int") - 1
+    part = place * lanes + hash_bucket(lanes, "song_id", F.lit("part"))
+    return rows.withColumn("part", part).repartitionById(len(buckets) * lanes, "part")
