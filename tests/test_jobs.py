@@ -170,6 +170,14 @@ def test_a_large_bucket_is_merged_in_parts(spark, tmp_path, monkeypatch):
     assert_rows(table.read().groupBy("action").count(), actions)
 
 
+@pytest.mark.parametrize("bucket_songs", [1_500, 3_000])
+def test_a_large_bucket_is_published_in_parts(spark, tmp_path, monkeypatch, bucket_songs):
+    monkeypatch.setattr("yearling.plans.predictions.PART_ROWS", 1_000)
+    two_model_table(spark, tmp_path).publish(numbered_songs(spark, 3_000), bucket_songs)
+    sizes = rows_per_file(tmp_path / "catalogue/commit-00000000/predictions")
+    assert sum(sizes) == 6_000 and max(sizes) < 600
+
+
 def test_a_retired_model_leaves_no_merged_rows_behind(spark, odd_tables, predictions, tmp_path):
     predictions.merge(read_table(spark, odd_tables, "song_feed"))
     remaining = read_table(spark, odd_tables, "linear_models").where("model_id = 50")

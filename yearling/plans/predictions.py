@@ -52,11 +52,11 @@ class PredictionTable:
     def publish(self, catalogue: DataFrame, bucket_songs: int = BUCKET_SONGS) -> "PredictionTable":
         """Replace the catalogue's predictions, one folder per model, and list what is unusable."""
         songs = catalogue.select("song_id", "label", "features")
-        buckets = max(1, math.ceil(songs.count() / bucket_songs))
+        n_listed = songs.count()
+        buckets = max(1, math.ceil(n_listed / bucket_songs))
         placed = _in_buckets(scorable_points(songs, self._width), buckets)
-        if buckets > 1:
-            placed = placed.repartitionById(buckets, "bucket")
-        predictions = self._scorer.predict(placed).drop("features")
+        placed = _in_parts(placed, list(range(buckets)), n_listed * self._n_models)
+        predictions = self._scorer.predict(placed).drop("features", "part")
         left_out = Observation()
         bad_songs = rejects(songs, feature_verdict(self._width))
         bad_songs = bad_songs.observe(left_out, F.count("*").alias("n"))
