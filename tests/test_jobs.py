@@ -178,6 +178,13 @@ def test_a_large_bucket_is_published_in_parts(spark, tmp_path, monkeypatch, buck
     assert sum(sizes) == 6_000 and max(sizes) < 600
 
 
+def test_publishing_shuffles_no_features(spark, tmp_path, plans_run):
+    two_model_table(spark, tmp_path).publish(numbered_songs(spark, 200), bucket_songs=100)
+    (plan,) = (plan for plan in plans_run if "AS prediction" in plan)
+    (shuffle,) = (step for step in plan.split("\n\n") if ") Exchange\n" in step)
+    assert "prediction" in shuffle and "features" not in shuffle
+
+
 def test_a_retired_model_leaves_no_merged_rows_behind(spark, odd_tables, predictions, tmp_path):
     predictions.merge(read_table(spark, odd_tables, "song_feed"))
     remaining = read_table(spark, odd_tables, "linear_models").where("model_id = 50")

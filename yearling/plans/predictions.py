@@ -55,8 +55,10 @@ class PredictionTable:
         n_listed = songs.count()
         buckets = max(1, math.ceil(n_listed / bucket_songs))
         placed = _in_buckets(scorable_points(songs, self._width), buckets)
-        placed = _in_parts(placed, list(range(buckets)), n_listed * self._n_models)
-        predictions = self._scorer.predict(placed).drop("features", "part")
+        # Scoring comes first, so that the features are never shuffled.
+        scored = self._scorer.predict(placed).drop("features")
+        n_rows = n_listed * self._n_models
+        predictions = _in_parts(scored, list(range(buckets)), n_rows).drop("part")
         left_out = Observation()
         bad_songs = rejects(songs, feature_verdict(self._width))
         bad_songs = bad_songs.observe(left_out, F.count("*").alias("n"))
