@@ -1,12 +1,17 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force, made_up
 from tests.brute_force import penalised_optimum, rmse, with_one
 from tests.compare import assert_rows
 from yearling.operators import artists
+from yearling.operators.batches import list_column
 from yearling.queries import fits
 from yearling.queries.inputs import usable_songs
+from yearling.sources.frames import arrow_schema
 
 
 def artist_models(songs) -> list[tuple]:
@@ -30,6 +35,22 @@ def test_models_per_artist_when_artists_span_batches(spark, odd_tables, many_pie
     assert_rows(artists.fit_per_artist(usable_songs(spark, odd_tables).repartition(4)), expected)
 
 
+def test_condensing_holds_the_songs_of_a_task_only_once():
+    x = np.random.default_rng(0).uniform(size=(10_000, 12))
+
+    def batches():
+        for start in range(0, 600_000, len(x)):
+            ids = np.where(x[:, 0] < 0.1, -1, np.arange(start, start + len(x)) // 10)
+            yield pa.record_batch({"artist_id": ids, "label": x[:, 1], "features": list_column(x)})
+
+    tracemalloc.start()
+    parts = artists._condense_large_artists(batches(), arrow_schema(artists._PART_SCHEMA))
+    n_songs = sum(part["n_rows"].to_numpy().sum() for part in parts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_songs == 600_000 and peak < 2 * artists._CONDENSED_AT_ONCE * 14 * 8
+
+
 @pytest.mark.parametrize("data", ["small_tables", "odd_tables"])
 def test_offsets_solve_the_joint_problem(spark, request, data, many_pieces):
     folder = request.getfixturevalue(data)

@@ -16,7 +16,7 @@ from yearling.functions.labels import in_calendar_years
 from yearling.models import FIRST_RIDGE, WIDTH, LinearModel, Settings
 from yearling.operators.batches import (
     feature_matrix,
-    in_bulk,
+    in_slices,
     labelled_matrix,
     list_column,
     positions_by_code,
@@ -40,6 +40,7 @@ _ARTIST_MODEL_SCHEMA = (
     "artist_id bigint, n_rows bigint, weights array<double>, intercept double, rmse double"
 )
 _CONDENSED_AT_ONCE = 250_000
+_COPIED_AT_ONCE = 10_000
 _WORTH_CONDENSING = 30
 
 
@@ -90,18 +91,41 @@ def _condense_large_artists(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Partial aggregation: an artist with many of a task's songs is passed on as their factor."""
-    for batch in in_bulk(batches, _CONDENSED_AT_ONCE):
-        rows = np.insert(labelled_matrix(batch), -1, 1.0, axis=1)
-        ids = batch["artist_id"].to_numpy()
-        artists, codes, sizes = np.unique(ids, return_inverse=True, return_counts=True)
-        is_small = (sizes < _WORTH_CONDENSING)[codes]
-        parts = [(ids[is_small], np.ones(is_small.sum()), rows[is_small])]
-        for code, members in positions_by_code(np.where(is_small, -1, codes)):
-            few = condense(rows[members])
-            counts = np.append(len(members) - len(few) + 1, np.ones(len(few) - 1))
-            parts.append((np.full(len(few), artists[code]), counts, few))
-        ids, counts, rows = map(np.concatenate, zip(*parts))
-        yield pa.record_batch([ids, counts, list_column(rows)], schema=schema)
+    for ids, rows in _song_windows(batches):
+        _, codes, sizes = np.unique(ids, return_inverse=True, return_counts=True)
+        passed, counts = (sizes < _WORTH_CONDENSING)[codes], np.ones(len(ids))
+        for _, members in positions_by_code(np.where(passed, -1, codes)):
+            few = rows[:0]
+            for some in _portions(members):
+                few = condense(np.vstack([few, rows[some]]))
+            # The factor takes the place of the artist's first songs, unless it saves no rows.
+            if len(few) < len(members):
+                counts[members[0]] += len(members) - len(few)
+                members = members[: len(few)]
+                rows[members] = few
+            passed[members] = True
+        for some in _portions(np.flatnonzero(passed)):
+            yield pa.record_batch([ids[some], counts[some], list_column(rows[some])], schema=schema)
+
+
+def _song_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The artists and rows (features, 1, label) of many songs. Each window overwrites the last."""
+    ids, rows, filled = np.empty(_CONDENSED_AT_ONCE, np.int64), None, 0
+    for batch in in_slices(batches, _COPIED_AT_ONCE):
+        songs = np.insert(labelled_matrix(batch), -1, 1.0, axis=1)
+        if rows is None:
+            rows = np.empty((_CONDENSED_AT_ONCE, songs.shape[1]))
+        if filled + len(batch) > _CONDENSED_AT_ONCE:
+            yield ids[:filled], rows[:filled]
+            filled = 0
+        place = slice(filled, filled + len(batch))
+        ids[place], rows[place], filled = batch["artist_id"].to_numpy(), songs, place.stop
+    if filled:
+        yield ids[:filled], rows[:filled]
+
+
+def _portions(positions: np.ndarray) -> list[np.ndarray]:
+    return np.split(positions, range(_COPIED_AT_ONCE, len(positions), _COPIED_AT_ONCE))
 
 
 def _pool_sorted_parts(
