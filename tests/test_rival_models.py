@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.brute_force import rmse, split_of, with_one
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
+from yearling.operators import cells
 from yearling.operators.cells import CellTree
 from yearling.operators.nearby import ranked_nearest
 from yearling.operators.neighbours import CELL_ROWS, neighbour_year_estimate
@@ -68,6 +69,22 @@ def test_neighbours_through_a_tree_of_two_levels(spark, medium_tables):
     assert share_of_true_neighbours(result, brute_force.usable_songs(medium_tables)) >= 0.9
 
 
+def test_neighbours_through_a_level_too_large_to_send(spark, medium_tables, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_SENT_CENTRES", 40)
+    result = search(spark, medium_tables, cell_rows=100, max_fanout=12)
+    assert share_of_true_neighbours(result, brute_force.usable_songs(medium_tables)) >= 0.9
+
+
+def test_choosing_cells_in_two_levels_neither_copies_nor_shuffles_a_song(spark):
+    songs = spark.range(2_000).selectExpr(
+        "id AS song_id", "2000D AS label", "array(rand(1), rand(2), rand(3)) AS features"
+    )
+    tree, _ = CellTree.grow(songs, 2_000, cell_rows=40, min_rows=2, max_fanout=8)
+    visits = tree.visits(songs, beam=20)
+    assert visits.count() == 2_000 and "Exchange" not in plan_of(visits)
+    assert rows_of(visits.select(F.size(F.array_distinct("cells"))).distinct()) == [(20,)]
+
+
 def test_songs_are_spread_over_several_cells(spark, medium_tables):
     songs = usable_songs(spark, medium_tables).select("song_id", "label", "features")
     _, placed = CellTree.grow(songs, songs.count(), CELL_ROWS, 10, 1024)

@@ -1,11 +1,16 @@
 """Feature space cut into cells of similar size by a k-means tree, and search within cells.
 
-The tree is a table per level, so it can grow with the data. Only the first level, which has
-`fanout` centres at most, is sent to the tasks; rows meet the deeper ones in a join.
+The tree is a table per level, so it can grow with the data. Levels of up to
+`MAX_SENT_CENTRES` centres are sent to the tasks; rows meet the larger ones in a join.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearling.functions.splits import hash_bucket, hash_share
-from yearling.operators.batches import feature_matrix, list_column
-from yearling.operators.grouping import every_lane, settled
+from yearling.operators.batches import feature_matrix, in_bulk, list_column, positions_by_key
+from yearling.operators.grouping import settled
 from yearling.operators.nearby import FAR, nearest, ranked_nearest
 from yearling.sources.folders import materialize
 
 MAX_FANOUT = 1_024
-# A cell with more members or visitors than this is searched in several tasks.
-TASK_ROWS = 50_000
+MAX_SENT_CENTRES = 2**17
+# A region with more members or visitors than this is searched in several tasks.
+TASK_ROWS = 1_000_000
 
+_SORTED_ROWS = 500_000
+_VISITORS_AT_ONCE = 50_000
+_MEETING = ("region", "block", "shard")
 _SAMPLE_PER_CENTRE = 64
 _KMEANS_STEPS = 4
 _CENTRE_SCHEMA = "cell bigint, id bigint, features array<double>"
@@ -30,12 +39,26 @@ _FOUND_SCHEMA = (
 )
 
 
+class _Cell(NamedTuple):
+    """The members of one cell, by rising id."""
+
+    ids: np.ndarray
+    years: np.ndarray
+    features: np.ndarray
+
+
 @dataclass(frozen=True)
 class CellTree:
-    """The centres of the first level, and those of the others by their parent `cell` and `id`."""
+    """The deepest centres that are sent to the tasks, and the levels below by `cell` and `id`.
+
+    Each `region_cells` consecutive cells are searched together. With several levels, these are
+    the parts of one parent `cell`.
+    """
 
+    ids: np.ndarray
     top: np.ndarray
     levels: list[DataFrame]
+    region_cells: int
 
     @classmethod
     def grow(
@@ -57,35 +80,61 @@ class CellTree:
             ids = cell * fanout + np.arange(len(centres))
             return pa.table({"cell": cell, "id": ids, "features": list_column(centres)})
 
-        tree = cls(centres_of(songs.where(draw <= quota / n_songs).toArrow()), [])
-        placed = materialize(tree.visits(songs, beam=1).drop("place"), "placed-songs")
+        top = centres_of(songs.where(draw <= quota / n_songs).toArrow())
+        tree = cls(np.arange(len(top)), top, [], fanout if depth > 1 else math.isqrt(fanout))
+        placed = _settle(tree.visits(songs, beam=1))
         for _ in range(depth - 1):
-            sizes = placed.groupBy("cell").count()
+            sizes = settled(placed.groupBy("cell").count())
             sample = placed.join(sizes, "cell").where(draw <= quota / F.col("count"))
             level = sample.groupBy("cell").applyInArrow(split_cell, _CENTRE_SCHEMA)
-            tree.levels.append(materialize(level, "centres"))
-            placed = materialize(_descend(placed, tree.levels[-1], 1).drop("place"), "placed-songs")
+            level = materialize(level, "centres")
+            if not tree.levels and level.count() <= MAX_SENT_CENTRES:
+                sent = level.toArrow().sort_by("id")
+                tree = cls(sent["id"].to_numpy(), feature_matrix(sent["features"]), [], fanout)
+                placed = _settle(tree._nearest_child(placed))
+            else:
+                tree.levels.append(level)
+                homes = placed.withColumn("cells", F.array("cell"))
+                placed = _settle(tree._descend(homes, level, beam=1))
         return tree, placed
 
     def visits(self, songs: DataFrame, beam: int) -> DataFrame:
-        """A copy of each song for each of its `beam` nearest cells, with that `cell`'s `place`."""
-        top = self.top
+        """The songs with their `beam` nearest `cells`, the nearest first."""
+        ids, top = self.ids, self.top
 
         @F.arrow_udf("array<bigint>")
         def nearest_centres(features: pa.Array) -> pa.Array:
-            return list_column(ranked_nearest(feature_matrix(features), top, beam)[0])
+            return list_column(ids[ranked_nearest(feature_matrix(features), top, beam)[0]])
 
-        visits = songs.select("*", F.posexplode(nearest_centres("features")).alias("place", "cell"))
+        visits = songs.withColumn("cells", nearest_centres("features"))
         for level in self.levels:
-            visits = _descend(materialize(visits, "visits"), level, beam)
+            visits = self._descend(materialize(visits, "visits"), level, beam)
         return visits
 
+    def _nearest_child(self, placed: DataFrame) -> DataFrame:
+        """The songs of the level above `top`, with the nearest part of their `cell` as `cells`."""
+        ids, top = self.ids, self.top
+        parents = ids // self.region_cells
+
+        @F.arrow_udf("array<bigint>")
+        def nearest_child(cell: pa.Array, features: pa.Array) -> pa.Array:
+            songs, chosen = feature_matrix(features), np.zeros((len(cell), 1), np.int64)
+            for parent, own in positions_by_key(cell):
+                children = slice(*np.searchsorted(parents, [parent, parent + 1]))
+                chosen[own] = ids[children][nearest(songs[own], top[children], 1)]
+            return list_column(chosen)
+
+        return placed.withColumn("cells", nearest_child("cell", "features"))
+
+    def _descend(self, visits: DataFrame, level: DataFrame, beam: int) -> DataFrame:
+        parents = max(1, MAX_SENT_CENTRES // self.region_cells)
+        children = nearest_members(visits, level.withColumn("year", F.lit(0.0)), beam, parents)
+        children = children.select("song_id", F.col("found.id").alias("cells"))
+        return visits.drop("cells").join(children, "song_id")
 
-def _descend(visits: DataFrame, level: DataFrame, beam: int) -> DataFrame:
-    children = nearest_members(visits, level.withColumn("year", F.lit(0.0)), beam).drop("label")
-    songs = visits.where("place = 0") if "place" in visits.columns else visits
-    placed = songs.drop("place", "cell").join(children, "song_id")
-    return placed.select("*", F.posexplode("found.id").alias("place", "cell")).drop("found")
+
+def _settle(visits: DataFrame) -> DataFrame:
+    return materialize(visits.withColumn("cell", F.col("cells")[0]).drop("cells"), "placed-songs")
 
 
 def kmeans(sample: np.ndarray, count: int, min_members: int) -> np.ndarray:
@@ -101,43 +150,118 @@ def kmeans(sample: np.ndarray, count: int, min_members: int) -> np.ndarray:
 
 
 def nearest_members(
-    visits: DataFrame, members: DataFrame, count: int, task_rows: int = TASK_ROWS
+    visits: DataFrame, members: DataFrame, count: int, region_cells: int, task_rows: int = TASK_ROWS
 ) -> DataFrame:
-    """Per `song_id` and `label`, exactly the `count` nearest members of the cells that it visits.
+    """Per `song_id` and `label`, exactly the `count` nearest members of the `cells` that it visits.
 
-    Members have `cell`, `id`, `year` and `features`. A crowded cell is cut into shards of members
-    and blocks of visitors, and every block meets every shard.
+    Members have `cell`, `id`, `year` and `features`. Every `region_cells` consecutive cells are a
+    region. A visitor travels once to each of its regions and brings back one list from there. A
+    crowded region is cut into shards of members and blocks of visitors, and every block meets
+    every shard.
     """
-    sizes = visits.select("cell", F.lit(True)).union(members.select("cell", F.lit(False)))
-    crowded = sizes.toDF("cell", "visiting").groupBy("cell").agg(
-        F.ceil(F.count_if("visiting") / task_rows).alias("blocks"),
-        F.ceil(F.count_if(~F.col("visiting")) / task_rows).alias("shards"),
+    regions = F.expr(f"explode(array_distinct(transform(cells, c -> c div {region_cells})))")
+    within = F.expr(f"filter(cells, c -> c div {region_cells} = region)")
+    visits = visits.select(F.col("song_id").alias("id"), "label", "features", "cells")
+    visits = visits.withColumns({"region": regions, "visiting": F.lit(True)})
+    visits = visits.withColumn("cells", within)
+    members = members.selectExpr(
+        "id",
+        "year AS label",
+        "features",
+        "array(cell) AS cells",
+        f"cell div {region_cells} AS region",
+        "false AS visiting",
+    )
+    rows, visiting = visits.unionByName(members), F.col("visiting")
+    sizes = rows.groupBy("region").agg(
+        F.ceil(F.count_if(visiting) / task_rows).cast("int").alias("blocks"),
+        F.ceil(F.count_if(~visiting) / task_rows).cast("int").alias("shards"),
+        F.count("*").alias("size"),
     )
-    crowded = settled(crowded.where("blocks * shards > 1"))
-    blocks, shards = (F.coalesce(name, F.lit(1)).cast("int") for name in ("blocks", "shards"))
+    sizes = settled(sizes.where("blocks > 0 AND shards > 0"))
+    (n_rows,) = sizes.agg(F.zeroifnull(F.sum("size"))).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(n_rows / _SORTED_ROWS))
 
-    def dealt(rows: DataFrame, block: Column, shard: Column):
-        placed = rows.join(crowded, "cell", "left").withColumns({"block": block, "shard": shard})
-        # Both sides may come from one table; renaming tells their columns apart.
-        return placed.toDF(*placed.columns).groupBy("cell", "block", "shard")
+    def lane(lanes: str, is_dealt: Column) -> Column:
+        own, every = hash_bucket(F.col(lanes), "id"), F.sequence(F.lit(0), F.col(lanes) - 1)
+        return F.explode(F.when(is_dealt, F.array(own)).otherwise(every))
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, count)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search_meetings(batches, count)
 
-    asking = dealt(visits.drop("place"), hash_bucket(blocks, "song_id"), every_lane(shards))
-    asked = dealt(members, every_lane(blocks), hash_bucket(shards, "id"))
+    found = (
+        rows.join(sizes, "region")
+        .withColumn("block", lane("blocks", visiting))
+        .withColumn("shard", lane("shards", ~visiting))
+        .select(*_MEETING, "visiting", "id", "label", "features", "cells")
+        .repartition(tasks, *_MEETING)
+        .sortWithinPartitions(*_MEETING, "visiting")
+        .mapInArrow(search, _FOUND_SCHEMA)
+        .repartition(tasks, "song_id")
+    )
     best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count)
-    found = asking.cogroup(asked).applyInArrow(search, _FOUND_SCHEMA)
     return found.groupBy("song_id").agg(F.first("label").alias("label"), best.alias("found"))
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, count: int) -> pa.Table:
-    block, shard = block.sort_by("song_id")[: len(block) if len(shard) else 0], shard.sort_by("id")
-    found, distances = np.zeros((0, 0), int), np.zeros((0, 0))
-    if len(block):
-        queries, rows = feature_matrix(block["features"]), feature_matrix(shard["features"])
-        found, distances = ranked_nearest(queries, rows, count)
-    fields = distances, shard["id"].to_numpy()[found], shard["year"].to_numpy()[found]
-    entries = pa.StructArray.from_arrays(map(np.ravel, fields), ["distance", "id", "year"])
-    lists = pa.ListArray.from_arrays(list_column(found).offsets, entries)
-    return pa.table({"song_id": block["song_id"], "label": block["label"], "found": lists})
+def _search_meetings(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """Hold each meeting's members, which come first, and let its visitors pass in portions."""
+    host, members = None, None
+    for (*meeting, visiting), run in groupby(_runs(batches), itemgetter(0)):
+        parts = (part for _, part in run)
+        if not visiting:
+            host, members = meeting, _by_cell(parts)
+        elif meeting == host:
+            for visitors in in_bulk(parts, _VISITORS_AT_ONCE):
+                yield _search_cells(visitors, members, count)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """The batches cut wherever another meeting, or its other side, begins."""
+    for batch in batches:
+        keys = np.column_stack([np.asarray(batch[name]) for name in (*_MEETING, "visiting")])
+        starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1)).tolist()
+        for start, stop in pairwise([*starts, len(batch)]):
+            yield keys[start].tolist(), batch[start:stop]
+
+
+def _by_cell(members: Iterator[pa.RecordBatch]) -> dict[int, _Cell]:
+    pieces = defaultdict(list)
+    for batch in members:
+        ids, years = np.asarray(batch["id"]), np.asarray(batch["label"])
+        features = feature_matrix(batch["features"])
+        for cell, own in positions_by_key(batch["cells"].flatten()):
+            pieces[cell].append((ids[own], years[own], features[own]))
+    cells = {}
+    while pieces:
+        cell, parts = pieces.popitem()
+        ids, years, features = map(np.concatenate, zip(*parts))
+        order = np.argsort(ids, kind="stable")
+        cells[cell] = _Cell(ids[order], years[order], features[order])
+    return cells
+
+
+def _search_cells(visitors: pa.RecordBatch, cells: dict[int, _Cell], count: int) -> pa.RecordBatch:
+    """Each visitor's nearest members in all of its cells, by distance and then id."""
+    queries, shape = feature_matrix(visitors["features"]), (len(visitors), count)
+    owners = np.repeat(np.arange(len(visitors)), visitors["cells"].value_lengths())
+    # A free place has the distance NaN, which sorts last.
+    best = np.full(shape, np.nan), np.zeros(shape, np.int64), np.zeros(shape)
+    for number, places in positions_by_key(visitors["cells"].flatten()):
+        if number not in cells:
+            continue
+        cell, own = cells[number], owners[places]
+        found, distances = ranked_nearest(queries[own], cell.features, count)
+        gains = ~(distances[:, 0] > best[0][own, -1])
+        own, found = own[gains], found[gains]
+        offered = distances[gains], cell.ids[found], cell.years[found]
+        pooled = [np.hstack([field[own], more]) for field, more in zip(best, offered)]
+        order = np.lexsort([pooled[1], pooled[0]])[:, :count]
+        for field, values in zip(best, pooled):
+            field[own] = np.take_along_axis(values, order, axis=1)
+    filled = ~np.isnan(best[0])
+    fields = [field[filled] for field in best]
+    entries = pa.StructArray.from_arrays(fields, ["distance", "id", "year"])
+    offsets = np.append(0, filled.sum(axis=1).cumsum()).astype(np.int32)
+    columns = visitors["id"], visitors["label"], pa.ListArray.from_arrays(offsets, entries)
+    return pa.record_batch(list(columns), ["song_id", "label", "found"])

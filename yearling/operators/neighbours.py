@@ -1,8 +1,9 @@
 """Dating songs by the known songs that sound most like them.
 
-Every known song is assigned to a cell once. A query is joined to its few nearest cells, and
-compared exactly with the songs there. How many cells that takes is measured, not guessed: some
-pilot queries are answered exactly first. Nothing depends on the number of cores or partitions.
+Every known song is assigned to a cell once. A query travels to the regions of its few nearest
+cells, and is compared exactly with the songs in those cells. How many cells that takes is measured,
+not guessed: some pilot queries are answered exactly first. No result depends on the number of cores
+or partitions.
 """
 
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ PILOT_QUERIES = 256
 _SONG = ("song_id", "label", "features")
 _SCHEMA = "song_id bigint, label double, neighbour_ids array<bigint>, prediction double"
 _FIRST_TRIED_BEAM = 64
+_SCANNED_AT_ONCE = 50_000
 
 
 def neighbour_year_estimate(
@@ -50,10 +52,10 @@ def neighbour_year_estimate(
     if not (n_known and len(pilots)):
         return small_frame(known.sparkSession, [], _SCHEMA)
     tree, placed = CellTree.grow(known, n_known, cell_rows, k, max_fanout)
-    visits = tree.visits(queries, _measure_beam(tree, placed, pilots, k))
+    visits = materialize(tree.visits(queries, _measure_beam(tree, placed, pilots, k)), "visits")
     members = placed.withColumnsRenamed({"song_id": "id", "label": "year"})
     years = F.aggregate("found.year", F.lit(0.0), lambda total, year: total + year)
-    return nearest_members(visits, members, k, task_rows).select(
+    return nearest_members(visits, members, k, tree.region_cells, task_rows).select(
         "song_id",
         "label",
         F.col("found.id").alias("neighbour_ids"),
@@ -76,7 +78,7 @@ def _measure_beam(tree: CellTree, placed: DataFrame, pilots: pa.Table, k: int) -
     ids, features = pilots["song_id"].to_numpy(), feature_matrix(pilots["features"])
 
     def best_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_bulk(batches, TASK_ROWS):
+        for batch in in_bulk(batches, _SCANNED_AT_ONCE):
             found, distances = ranked_nearest(features, feature_matrix(batch["features"]), k)
             cells = batch["cell"].take(found.ravel())
             columns = ids.repeat(found.shape[1]), distances.ravel(), cells
@@ -92,8 +94,9 @@ def _measure_beam(tree: CellTree, placed: DataFrame, pilots: pa.Table, k: int) -
         .collect()
     )
     beam, asking = _FIRST_TRIED_BEAM, placed.sparkSession.createDataFrame(pilots).coalesce(1)
+    each_cell = F.posexplode("cells").alias("place", "cell")
     while True:
-        visits = tree.visits(asking, beam).select("song_id", "cell", "place").toArrow().to_pydict()
+        visits = tree.visits(asking, beam).select("song_id", each_cell).toArrow().to_pydict()
         places = dict(zip(zip(visits["song_id"], visits["cell"]), visits["place"]))
         reached_at = [places.get(home, beam) for home in homes]
         needed = np.quantile(reached_at, PILOT_RECALL, method="higher")
