@@ -139,8 +139,10 @@ def _carried_counts(sliced: DataFrame) -> DataFrame:
 
     n_messages, n_usual = F.sum("n").over(week), F.sum(usual_n).over(feature)
     shift = F.sum("total").over(week) / n_messages - F.sum(usual_total).over(feature) / n_usual
+    # A slice may end between a value's two ranks. As within a slice, it counts from the second.
+    passed = F.when(F.col("side") == _AFTER, F.col("n"))
     carried = {
-        "own_before": earlier(F.col("n"), week),
+        "own_before": earlier(passed, Window.partitionBy("pos", "week_start")),
         "usual_before": earlier(usual_n, feature),
         "n_messages": n_messages,
         "n_usual": n_usual,
