@@ -218,6 +218,27 @@ def test_command_line(spark, delivery, odd_tables, tmp_path, capsys, caplog, mon
     assert cli.main(["study", str(tmp_path / "nowhere")]) == 1 and "nowhere" in caplog.text
 
 
+def test_a_result_is_stored_compactly_unless_the_session_names_a_codec(
+    spark, configure, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(cli, "get_spark", lambda: spark)
+    codec = "spark.sql.parquet.compression.codec"
+    # Enough songs to outgrow Parquet's dictionary of values, as a real catalogue does.
+    songs = [(key, 1, *song) for key, song in enumerate(made_up.songs(10_000))]
+    tables = made_up.write_tables(tmp_path, {"song_points": songs})
+    expanded = [(key, year, x + [a * b for a in x for b in x]) for key, _, year, x in songs]
+
+    def stored_bytes(folder) -> int:
+        assert cli.main(["query", "two_way_interactions", tables, "--output", str(folder)]) == 0
+        assert sorted(rows_of(spark.read.parquet(str(folder)))) == expanded
+        return sum(file.stat().st_size for file in folder.glob("*.parquet"))
+
+    compact = stored_bytes(tmp_path / "default")
+    assert spark.conf.get(codec, None) is None
+    configure(codec, "snappy")
+    assert compact < 0.85 * stored_bytes(tmp_path / "snappy")
+
+
 def test_a_custom_study_and_stored_fits_date_songs_from_the_command_line(
     spark, delivery, odd_tables, tmp_path, monkeypatch
 ):
